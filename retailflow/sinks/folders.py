@@ -1,0 +1,36 @@
+"""The few file system calls that the sinks need, on any file system Hadoop can reach."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def entry_names(spark: SparkSession, location: str) -> list[str]:
+    """The names in a folder; none if the folder does not exist yet."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return []
+    # One string for the whole listing: fetching the entries one by one from the JVM is slow.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+    return re.findall(r"[^/\n]+$", listing, re.MULTILINE)
+
+
+def publish(spark: SparkSession, staged: str, final: str) -> None:
+    """Make a finished folder visible in one step by giving it its final name."""
+    file_system, source = _resolve(spark, staged)
+    _, target = _resolve(spark, final)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"could not publish {staged} as {final}; is another job writing this table?")
