@@ -14,6 +14,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
@@ -26,7 +30,7 @@ def player_lines_from_text(text: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A line log (``behavior_log`` or ``activity_log``) from a ``.parquet`` path, else from raw text files."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     text = spark.read.text(path)
     if name == "behavior_log":
