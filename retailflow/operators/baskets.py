@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.functions.numeric import total
 from retailflow.operators.lookups import broadcast_limit, fits_broadcast, lookup
 from retailflow.session import cached, materialize
 
 LARGE_BASKET = 32
 _BYTES_PER_SCORE = 32
 _STEPS_PER_PLAN = 5
+_ROWS_PER_TASK = 250_000
 
 
 def _set_aside(items: DataFrame, per_item: int, large: int) -> DataFrame:
@@ -76,8 +78,8 @@ def co_occurrence_rank(items: DataFrame, steps: int, damping: float) -> DataFram
     """
     sizes = items.groupBy("basket").agg((F.count("*") - 1).alias("others")).where("others > 0")
     shared = materialize(lookup(items, sizes, "basket", spread="item", how="inner", fits=fits_broadcast(items)))
-    weights = materialize(shared.groupBy("item").agg(F.sum("others").alias("weight")))
-    item_count = weights.count()
+    weights = materialize(shared.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("rows")))
+    item_count, row_count = weights.agg(F.count("*"), total("rows")).first()
     few_items = item_count * _BYTES_PER_SCORE <= broadcast_limit(items.sparkSession)
     even_share = 1 / max(item_count, 1)
 
@@ -95,8 +97,11 @@ def co_occurrence_rank(items: DataFrame, steps: int, damping: float) -> DataFram
         return staked.groupBy("item", "weight").agg(F.expr(score))
 
     members = shared.select("basket", "item")
+    if few_items:
+        # Laid out by basket once, the rows need no further shuffle.
+        members = members.repartition(row_count // _ROWS_PER_TASK + 1, "basket").sortWithinPartitions("basket")
     scores = weights.withColumn("score", F.lit(even_share))
-    with cached(members.repartition("basket").sortWithinPartitions("basket") if few_items else members) as members:
+    with cached(members):
         for done in range(1, steps + 1):
             scores = step(members, scores)
             if done == steps or done % _STEPS_PER_PLAN == 0 or not few_items:

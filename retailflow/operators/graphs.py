@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators.lookups import lookup
+from retailflow.operators.lookups import fits_broadcast, lookup
 from retailflow.session import materialize
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the smallest hash among itself and its neighbours."""
-    around = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-    best = F.min(F.least(*(F.struct(F.xxhash64(n, F.lit(seed)).alias("hash"), F.col(n).alias("id")) for n in around.columns)))
-    return around.groupBy("node").agg(best["id"].alias("leader"))
+    ranked = edges.selectExpr(
+        "explode(array(a, b)) AS node",
+        f"least(struct(xxhash64(a, {seed}) AS hash, a AS id), struct(xxhash64(b, {seed}) AS hash, b AS id)) AS best",
+    )
+    return ranked.groupBy("node").agg(F.min("best")["id"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, fits: bool) -> DataFrame:
     """The edges that remain once every node is merged into its leader."""
     ends = edges
-    for end, other in ("ab", "ba"):
-        ends = lookup(ends, leaders.toDF(end, f"new_{end}"), end, spread=other, how="inner", load=edges)
+    for end, other in (("a", "b"), ("b", "a")):
+        ends = lookup(ends, leaders.toDF(end, f"new_{end}"), end, spread=other, how="inner", fits=fits, load=edges)
     return ends.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
@@ -34,11 +36,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b"))
     passes = []
     while not passes or not edges.isEmpty():
-        passes.append(materialize(_leaders(edges, seed=len(passes))))
-        edges = materialize(_contract(edges, passes[-1]))
-
-    components = passes.pop().toDF("node", "component")
-    for leaders in reversed(passes):
-        merged = lookup(leaders, components.toDF("leader", "component"), "leader", spread="node")
-        components = materialize(merged.selectExpr("node", "coalesce(component, leader) AS component"))
-    return components
+        # There are at most two nodes per edge.
+        leaders, fits = _leaders(edges, seed=len(passes)), fits_broadcast(edges, edges)
+        passes.append((leaders, fits))
+        edges = materialize(_contract(edges, leaders, fits))
+
+    components, fits = passes.pop()
+    for leaders, leaders_fit in reversed(passes):
+        merged = lookup(leaders, components.toDF("leader", "component"), "leader", spread="node", fits=fits)
+        components, fits = merged.selectExpr("node", "coalesce(component, leader) AS component"), leaders_fit
+    return materialize(components.toDF("node", "component"))

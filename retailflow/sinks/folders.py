@@ -24,8 +24,8 @@ def entry_names(spark: SparkSession, location: str) -> list[str]:
         return []
     # One string for the whole listing: fetching the entries one by one from the JVM is slow.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
-    return re.findall(r"[^/\n]+$", listing, re.MULTILINE)
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return re.findall(r"/([^/,]+)(?:,|\}$)", listing)
 
 
 def publish(spark: SparkSession, staged: str, final: str) -> None:

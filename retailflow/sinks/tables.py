@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from retailflow.operators.lookups import broadcast_limit, lookup
 from retailflow.operators.versions import latest
+from retailflow.session import cached
 from retailflow.sinks import folders
 
 DELETED = "deleted"
@@ -37,6 +38,7 @@ class TableSpec:
     :param key: the columns that identify a row; none for a table that is only appended to.
     :param order: the columns by which ``keep`` picks among a key's rows. Without
         them the later write wins.
+    :param cluster_by: the columns whose equal values should share a file; by default the partition columns.
 
     Rows of a keyed table are hidden where its boolean column ``deleted``, if it has one, is true.
     """
@@ -47,13 +49,14 @@ class TableSpec:
     order: tuple[str, ...] = ()
     keep: Callable[..., DataFrame] = latest
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] | None = None
 
 
 class Load(NamedTuple):
-    """One run of a batch job, or one micro-batch of a stream."""
+    """One micro-batch of a stream, or one run of a batch job. Without a number it is never taken for a replay."""
 
     job: str
-    number: int
+    number: int | None
 
 
 class _Folder(NamedTuple):
@@ -91,7 +94,8 @@ class _Table:
     def _published(self) -> list[_Folder]:
         matches = filter(None, map(_FOLDER.fullmatch, folders.entry_names(self.spark, self.path)))
         found = [_Folder(int(m[1]), int(m[2]), Load(m[3], int(m[4]))) for m in matches]
-        if self.load and any(f.load.job == self.load.job and f.load.number > self.load.number for f in found):
+        job, number = self.load or (None, None)
+        if number is not None and any(f.load.job == job and f.load.number > number for f in found):
             raise RuntimeError(f"{self.path} is ahead of {self.load}; it belongs to another recovery folder")
         return sorted(found, key=lambda folder: (folder.first, -folder.last))
 
@@ -114,6 +118,11 @@ class _Table:
         """Whether nothing was written before this load."""
         return not self._visible
 
+    @property
+    def is_replay(self) -> bool:
+        """Whether an earlier attempt of this load has written the table."""
+        return self._own is not None
+
     def _scan(self, parts: list[_Folder]) -> DataFrame:
         if not parts:
             return empty_rows(self.spark, self._schema)
@@ -131,13 +140,23 @@ class _Table:
         if folder is None:
             version = self._visible[-1].last + 1 if self._visible else 0
             first, rows = prepare(version)
-            folder, staged = _Folder(first, version, self.load), f"{self.path}/_staged/{uuid.uuid4().hex}"
-            if self.spec.partition_by:
-                rows = rows.hint("rebalance", *self.spec.partition_by)
-            rows.write.partitionBy(*self.spec.partition_by).parquet(staged)
+            load = self.load._replace(number=version) if self.load.number is None else self.load
+            folder, staged = _Folder(first, version, load), f"{self.path}/_staged/{uuid.uuid4().hex}"
+            self._arranged(rows).write.partitionBy(*self.spec.partition_by).parquet(staged)
             folders.publish(self.spark, staged, f"{self.path}/{folder.name}")
         return self._scan([folder]).where(F.col(_VERSION) == folder.last)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Few files per partition, sorted so that a range of keys can skip most of each.
+
+        Unlike a plain repartition, rebalancing splits a day or key that is too large for one task.
+        """
+        spec = self.spec
+        clusters = spec.partition_by if spec.cluster_by is None else spec.cluster_by
+        order = dict.fromkeys([*spec.partition_by, *(spec.key or clusters)])
+        rows = rows.hint("rebalance", *clusters) if clusters else rows
+        return rows.sortWithinPartitions(*order) if order else rows
+
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.withColumn(_VERSION, F.lit(version)).to(self._schema)
 
@@ -218,6 +237,13 @@ class KeyedTable(_Table):
 
         return self._live(self._commit(prepare))
 
+    def insert_missing(self, rows: DataFrame) -> DataFrame:
+        """Store and return those of ``rows``, which hold each key once, whose key is not yet in the table."""
+        if self.is_new:
+            return self.upsert(rows)
+        with cached(rows):
+            return self.upsert(rows.join(self.fetch(rows.select(*self.spec.key)), list(self.spec.key), "left_anti"))
+
     def advance(self, rows: DataFrame) -> Change:
         """Upsert into a table with an order, and tell what the keys of ``rows`` were and are."""
         old = self.fetch(rows.select(*self.spec.key))
@@ -225,9 +251,14 @@ class KeyedTable(_Table):
 
     def accumulate(self, rows: DataFrame, **aggregates: Callable[[str], Column]) -> DataFrame:
         """Fold ``rows`` into the stored rows of their keys, with one aggregate function per column."""
-        old = self.fetch(rows.select(*self.spec.key))
-        both = rows.select(*self.spec.key, *aggregates).unionByName(old.select(*self.spec.key, *aggregates))
-        return self.upsert(both.groupBy(*self.spec.key).agg(*(f(name).alias(name) for name, f in aggregates.items())))
+
+        def fold(parts: DataFrame) -> DataFrame:
+            return parts.groupBy(*self.spec.key).agg(*(f(name).alias(name) for name, f in aggregates.items()))
+
+        if self.is_new:
+            return self.upsert(fold(rows))
+        with cached(fold(rows)) as folded:
+            return self.upsert(fold(folded.unionByName(self.fetch(folded.select(*self.spec.key)))))
 
     def replace(self, old: DataFrame, rows: DataFrame) -> DataFrame:
         """Upsert ``rows`` and delete the keys of ``old`` that are not among them."""

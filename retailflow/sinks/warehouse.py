@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +17,13 @@ _NOT_IN_TOPIC_NAME = "[^A-Za-z0-9._-]"
 _TOPIC_NAME_LENGTH = 200
 
 
-def topic_spec(name: str, columns: str) -> TableSpec:
-    """Messages with a ``topic``, a ``msg_key``, a ``payload`` and the further ``columns``."""
+def topic_spec(name: str, columns: str, keyed: bool = True) -> TableSpec:
+    """Messages with a ``topic``, a ``msg_key``, a ``payload`` and the further ``columns``.
+
+    If they are ``keyed``, the messages of a batch that share a key are stored together.
+    """
     message = f"{columns}, topic string, msg_key string, payload string, channel string"
-    return TableSpec(f"topics/{name}", message, partition_by=("channel",))
+    return TableSpec(f"topics/{name}", message, partition_by=("channel",), cluster_by=("msg_key",) if keyed else ())
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:
@@ -57,9 +59,9 @@ class Warehouse:
     def during(self, job: str, number: int | None = None) -> Warehouse:
         """The warehouse as one load sees it: writable, and without that load's own writes.
 
-        A stream passes its batch number. A run without one counts as a new load.
+        A stream passes its batch number. A run without one always counts as a new load.
         """
-        return replace(self, load=Load(job, time.time_ns() if number is None else number))
+        return replace(self, load=Load(job, number))
 
     def table(self, spec: TableSpec) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{spec.name}", spec, self.load)
@@ -72,7 +74,8 @@ class Warehouse:
         channel = F.regexp_replace("topic", _NOT_IN_TOPIC_NAME, "_").substr(1, _TOPIC_NAME_LENGTH)
         stored = self.log(spec).append(messages.withColumn("channel", channel))
         if self.brokers:
-            kafka_records(stored).write.format("kafka").option("kafka.bootstrap.servers", self.brokers).save()
+            in_order = kafka_records(stored.sortWithinPartitions("seq"))
+            in_order.write.format("kafka").option("kafka.bootstrap.servers", self.brokers).save()
 
     def quarantine(self, job: str | None = None) -> AppendTable:
         """The input that a job has set aside; by default, the job of the current load."""

@@ -35,3 +35,8 @@ SCHEMAS = {
     "activity_log": "line_no bigint, line string, file_day date",
     "ip_ranges": "ip_start bigint, ip_end bigint, region_name string",
 }
+
+
+def column_names(columns: str) -> list[str]:
+    """The names in a list of columns of simple types, such as ``id bigint, name string``."""
+    return [entry.split()[0] for entry in columns.split(",")]

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retailflow.functions.columns import non_empty
+from retailflow.functions.columns import ColumnOrName, non_empty
 from retailflow.functions.times import iso_day, slot_of
-from retailflow.session import cached, concurrently
+from retailflow.operators.versions import earliest
+from retailflow.session import concurrently
 from retailflow.sinks.tables import DELETED, TableSpec
 from retailflow.sinks.warehouse import Warehouse, rejects
 from retailflow.sources.app_log import SESSION_GAP_MS, app_events, distinct_events, parse_app_log
 from retailflow.streaming.context import JobContext
-from retailflow.operators.versions import earliest
 
 DAILY_DEVICES = TableSpec(
     "activity/daily_devices",
@@ -68,10 +68,7 @@ def record_daily_devices(context: JobContext, remembered_days: int = REMEMBERED_
                 visits = visits.join(known, ["dt", "mid"], "left").where("known_ts IS NULL OR ts < known_ts")
             documents.upsert(visits)
 
-        with cached(batch):
-            concurrently(
-                store.spark, store_first_visits, lambda: store.quarantine().append(rejects(batch, "seq", "message"))
-            )
+        concurrently(store.spark, store_first_visits, lambda: store.quarantine().append(rejects(batch, "seq", "message")))
 
     return context.start("record_daily_devices", parsed, process)
 
@@ -87,7 +84,7 @@ def estimate_daily_activity(context: JobContext) -> StreamingQuery:
     The state of a day has a fixed size, so it is kept for good and late events still count.
     """
 
-    def distinct(values) -> F.Column:
+    def distinct(values: ColumnOrName) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(values, SKETCH_BITS))
 
     days = (
@@ -97,12 +94,14 @@ def estimate_daily_activity(context: JobContext) -> StreamingQuery:
     )
 
     def process(batch: DataFrame, store: Warehouse) -> None:
-        # The state is saved as a side effect of computing the batch, so a replay must compute it too.
-        with cached(batch):
-            batch.count()
-            store.table(DAILY_ESTIMATES).upsert(batch)
+        estimates = store.table(DAILY_ESTIMATES)
+        if estimates.is_replay:
+            # Spark saves the sketches while it computes the batch, so it must be computed even now.
+            batch.write.format("noop").mode("append").save()
+        else:
+            estimates.upsert(batch)
 
-    return context.start("estimate_daily_activity", days, process, mode="update")
+    return context.start("estimate_daily_activity", days, process, cache=False, mode="update")
 
 
 def dau_estimate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +131,8 @@ def merge_sessions(pieces: DataFrame, gap_ms: int) -> DataFrame:
     """
     in_order = Window.partitionBy("mid").orderBy("start_ts", "end_ts")
     silence = F.col("start_ts") - F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = pieces.withColumn("opens", (silence > gap_ms).cast("int")).withColumn(
-        "session", F.count_if(F.col("opens") == 1).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = pieces.withColumn("opens", silence > gap_ms).withColumn(
+        "session", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )
     sums = (F.sum(name).alias(name) for name in ("events", "page_views"))
     merged = numbered.groupBy("mid", "session").agg(
@@ -153,14 +152,13 @@ def cut_sessions(context: JobContext, gap_ms: int = SESSION_GAP_MS) -> Streaming
 
     def process(batch: DataFrame, store: Warehouse) -> None:
         seen, sessions = store.table(_SEEN_EVENTS), store.table(SESSIONS)
-        with cached(distinct_events(batch, "mid", "ts", "is_view")) as distinct:
-            fresh = seen.upsert(distinct.join(seen.fetch(distinct.select("ts", "digest")), ["ts", "digest"], "left_anti"))
+        fresh = seen.insert_missing(distinct_events(batch, "mid", "ts", "is_view"))
         spans = fresh.groupBy("mid").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         in_reach = f"end_ts >= first_ts - {gap_ms} AND start_ts <= last_ts + {gap_ms}"
         old = sessions.fetch(fresh.select("mid")).join(spans, "mid").where(in_reach).select(*sessions.columns)
         sessions.replace(old, merge_sessions(session_pieces(fresh, gap_ms).unionByName(old), gap_ms))
 
-    return context.start("cut_sessions", events, process)
+    return context.start("cut_sessions", events, process, cache=False)
 
 
 def app_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.functions.strict_json import members_of
-from retailflow.session import cached, concurrently
+from retailflow.session import concurrently
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse, rejects, topic_spec
 from retailflow.sources.change_feed import ORDER_TABLES, is_marker, row_envelopes, statement_envelopes, statement_rows
@@ -51,12 +51,11 @@ def _split(
     context: JobContext, job: str, envelopes: DataFrame, topics: TableSpec, messages: Callable[[DataFrame], DataFrame]
 ) -> StreamingQuery:
     def process(batch: DataFrame, store: Warehouse) -> None:
-        with cached(batch):
-            concurrently(
-                store.spark,
-                lambda: store.publish(topics, messages(batch)),
-                lambda: store.quarantine().append(rejects(batch, "seq", "message")),
-            )
+        concurrently(
+            store.spark,
+            lambda: store.publish(topics, messages(batch)),
+            lambda: store.quarantine().append(rejects(batch, "seq", "message")),
+        )
 
     # Only rejected envelopes need their raw text any longer.
     return context.start(job, envelopes.withColumn("message", F.expr("if(reason IS NULL, NULL, message)")), process)

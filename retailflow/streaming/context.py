@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from retailflow.session import concurrently
+from retailflow.session import cached, concurrently
 from retailflow.sinks.warehouse import Warehouse
 from retailflow.sources.feeds import DEFAULT_FILES_PER_BATCH, Feeds, FileFeeds
 
@@ -59,16 +60,25 @@ class JobContext:
         return stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{recovery_dir}/{job}")
 
     def start(
-        self, job: str, stream: DataFrame, process: Callable[[DataFrame, Warehouse], object], mode: str = "append"
+        self,
+        job: str,
+        stream: DataFrame,
+        process: Callable[[DataFrame, Warehouse], object],
+        *,
+        cache: bool = True,
+        mode: str = "append",
     ) -> StreamingQuery:
         """Call ``process`` with each batch and the warehouse as that batch sees it.
 
         The position is saved only after ``process`` returns. A batch that was
         cut short is run again and completes the writes that are missing.
+
+        :param cache: whether ``process`` reads its batch more than once.
         """
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            process(rows, replace(self.warehouse, spark=rows.sparkSession).during(job, number))
+            with cached(rows) if cache else nullcontext():
+                process(rows, replace(self.warehouse, spark=rows.sparkSession).during(job, number))
 
         return self.writer(job, stream).outputMode(mode).foreachBatch(on_batch).start()
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.functions.columns import non_empty
 from retailflow.functions.times import MILLIS, SECONDS, compact_day, day_of, iso_day
-from retailflow.session import cached, concurrently
+from retailflow.session import concurrently
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse, rejects
 from retailflow.sources.change_feed import row_envelopes
@@ -49,7 +49,7 @@ def count_daily_ids(context: JobContext, database: str = ACTIVITY_DATABASE, tabl
     def process(batch: DataFrame, store: Warehouse) -> None:
         store.table(DAILY_IDS).accumulate(batch, ts=F.min, events=F.sum)
 
-    return context.start("count_daily_ids", activity, process)
+    return context.start("count_daily_ids", activity, process, cache=False)
 
 
 def change_feed_dau_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def track_todays_ids(
     def process(batch: DataFrame, store: Warehouse) -> None:
         store.table(HOURS_SEEN).accumulate(batch, hours=F.bit_or)
 
-    return context.start("track_todays_ids", hours, process)
+    return context.start("track_todays_ids", hours, process, cache=False)
 
 
 def running_distinct_ids(warehouse: Warehouse) -> DataFrame:
@@ -96,13 +96,12 @@ def record_daily_watchers(context: JobContext) -> StreamingQuery:
 
     def process(batch: DataFrame, store: Warehouse) -> None:
         sets = store.table(DAILY_WATCHERS)
-        with cached(batch):
-            watchers = batch.where("reason IS NULL").select(*sets.columns).distinct()
-            concurrently(
-                store.spark,
-                lambda: sets.upsert(watchers.join(sets.fetch(watchers), sets.columns, "left_anti")),
-                lambda: store.quarantine().append(rejects(batch, "line_id", "line")),
-            )
+        watchers = batch.where("reason IS NULL").select(*sets.columns).distinct()
+        concurrently(
+            store.spark,
+            lambda: sets.insert_missing(watchers),
+            lambda: store.quarantine().append(rejects(batch, "line_id", "line")),
+        )
 
     return context.start("record_daily_watchers", parsed, process)
 

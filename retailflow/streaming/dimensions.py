@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailflow import period
 from retailflow.functions.buyers import age_group, gender_name
-from retailflow.operators.lookups import enrich, fits_broadcast
+from retailflow.operators.lookups import enrich, fits_broadcast, lookup
 from retailflow.session import concurrently
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
@@ -44,7 +44,7 @@ class Dimension:
 
     def sync(self, context: JobContext) -> StreamingQuery:
         """Keep the table current from its feed."""
-        return context.start(f"sync_{self.name}", context.stream(self.feed), self.upsert)
+        return context.start(f"sync_{self.name}", context.stream(self.feed), self.upsert, cache=False)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.table(self.table).read().drop("seq")
@@ -114,19 +114,21 @@ PRODUCT_COLUMNS = "spu_id bigint, tm_id bigint, category3_id bigint, spu_name st
 
 def with_product(lines: DataFrame, warehouse: Warehouse, spread: str) -> DataFrame:
     """Add the product, trademark and category of each line's SKU; nulls where it is unknown."""
-    names = (entry.split()[0] for entry in PRODUCT_COLUMNS.split(","))
-    return enrich(lines, {"sku_id": SKUS.for_facts(warehouse, lines, "sku_id", *names)}, spread=spread)
+    products = SKUS.for_facts(warehouse, lines, "sku_id", *schemas.column_names(PRODUCT_COLUMNS))
+    return lookup(lines, products, "sku_id", spread=spread)
 
 
 def load_dimensions(warehouse: Warehouse, data_dir: str, *dimensions: Dimension) -> None:
-    """Fill dimension tables from all messages so far, as before a fact job first starts."""
+    """Fill dimension tables from all messages so far, as before a fact job first starts.
+
+    The SKU table brings along the three tables from which it copies names.
+    """
     store = warehouse.during("load_dimensions")
 
-    def load(*steps: Dimension) -> None:
-        for dimension in steps:
-            if dimension is SKUS:
-                load_dimensions(warehouse, data_dir, *NAME_DIMENSIONS)
-            dimension.upsert(read_table(store.spark, data_dir, dimension.feed), store)
+    def load(dimension: Dimension) -> None:
+        if dimension is SKUS:
+            load_dimensions(warehouse, data_dir, *NAME_DIMENSIONS)
+        dimension.upsert(read_table(store.spark, data_dir, dimension.feed), store)
 
     concurrently(store.spark, *(partial(load, dimension) for dimension in dimensions))
 

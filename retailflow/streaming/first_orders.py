@@ -47,7 +47,7 @@ def flag_orders_on_arrival(context: JobContext) -> StreamingQuery:
 
             concurrently(store.spark, release, lambda: held_back.append(waiting.where(is_open)))
 
-    return context.start("flag_orders_on_arrival", messages, process)
+    return context.start("flag_orders_on_arrival", messages, process, cache=False)
 
 
 def arrival_flags(warehouse: Warehouse) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.functions.strict_json import with_json
 from retailflow.functions.times import MICROS, SECONDS, epoch_of, slot_of, time_of
-from retailflow.session import cached, concurrently
+from retailflow.session import concurrently
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse, rejects, topic_spec
 from retailflow.sources.app_log import is_launch
@@ -20,7 +20,7 @@ from retailflow.streaming.context import JobContext
 
 PLAYER_LANDING = "landing/behavior_log.parquet"
 RAW_APP_LOG = TableSpec("raw/app_log", SCHEMAS["app_log"])
-APP_TOPICS = topic_spec("app_log", "seq bigint")
+APP_TOPICS = topic_spec("app_log", "seq bigint", keyed=False)
 INTERVAL_COUNTS = TableSpec(
     "metrics/feed_intervals", "feed string, slot bigint, messages bigint, last_seq bigint", key=("feed", "slot")
 )
@@ -59,14 +59,13 @@ def route_app_log(context: JobContext) -> StreamingQuery:
     )
 
     def process(batch: DataFrame, store: Warehouse) -> None:
-        with cached(batch):
-            accepted = batch.where("reason IS NULL").selectExpr("seq", "topic", "message AS payload")
-            concurrently(
-                store.spark,
-                lambda: store.log(RAW_APP_LOG).append(batch),
-                lambda: store.publish(APP_TOPICS, accepted),
-                lambda: store.quarantine().append(rejects(batch, "seq", "message")),
-            )
+        accepted = batch.where("reason IS NULL").selectExpr("seq", "topic", "message AS payload")
+        concurrently(
+            store.spark,
+            lambda: store.log(RAW_APP_LOG).append(batch),
+            lambda: store.publish(APP_TOPICS, accepted),
+            lambda: store.quarantine().append(rejects(batch, "seq", "message")),
+        )
 
     return context.start("route_app_log", routed, process)
 
@@ -87,7 +86,7 @@ def count_feed_intervals(context: JobContext, feeds: Sequence[str] = BUSY_FEEDS)
     def process(batch: DataFrame, store: Warehouse) -> None:
         store.table(INTERVAL_COUNTS).accumulate(batch, messages=F.sum, last_seq=F.max)
 
-    return context.start("count_feed_intervals", arrivals, process)
+    return context.start("count_feed_intervals", arrivals, process, cache=False)
 
 
 def hourly_load(warehouse: Warehouse) -> DataFrame:

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from retailflow import period
 from retailflow.functions.times import MICROS, epoch_of, valid_time_text
@@ -19,6 +18,7 @@ from retailflow.session import cached, concurrently
 from retailflow.sinks.tables import KeyedTable, TableSpec
 from retailflow.sinks.warehouse import Warehouse, topic_spec
 from retailflow.sources import schemas
+from retailflow.sources.schemas import column_names
 from retailflow.sources.shop import ORDER_VERSION
 from retailflow.streaming.context import JobContext
 from retailflow.streaming.dimensions import (
@@ -38,7 +38,7 @@ ORDER_FACT = (
 LINE_FACT = f"{schemas.ORDER_LINE}, {PRODUCT_COLUMNS}"
 
 ORDER_DOCUMENTS = TableSpec("facts/orders", f"{ORDER_FACT}, seq bigint", key=("id",), partition_by=("create_date",))
-USER_STATE = TableSpec("state/buyers", "user_id bigint, if_consumed string, first_order_id bigint", key=("user_id",))
+USER_STATE = TableSpec("state/user_state", "user_id bigint, if_consumed string, first_order_id bigint", key=("user_id",))
 ORDER_TOPIC = topic_spec("order_facts", "seq bigint")
 LINE_TOPIC = topic_spec("line_facts", "seq bigint")
 
@@ -51,7 +51,7 @@ _AS_OF_SLICE = 600 * MICROS
 
 
 def _as_json(columns: str) -> Column:
-    return F.to_json(F.struct(*StructType.fromDDL(columns).names))
+    return F.to_json(F.struct(*column_names(columns)))
 
 
 def _reflagged(newest: DataFrame, replaced: DataFrame, orders: KeyedTable, buyers: KeyedTable) -> DataFrame:
@@ -81,27 +81,25 @@ def _with_buyer_and_place(orders: DataFrame, store: Warehouse) -> DataFrame:
     return enrich(orders, dimensions, spread="id").withColumns(dated)
 
 
-def record_orders(messages: DataFrame, store: Warehouse, orders: TableSpec) -> DataFrame:
+def record_orders(messages: DataFrame, store: Warehouse, orders: TableSpec, buyers: TableSpec) -> DataFrame:
     """Bring a table of enriched orders up to date, and return the orders that were written.
 
-    The caller passes them on to :func:`record_buyers`.
+    The caller passes them on to :func:`record_buyers`, which keeps ``buyers`` in step.
     """
-    table, columns = store.table(orders), [*StructType.fromDDL(schemas.ORDER).names, "seq"]
+    table, columns = store.table(orders), [*column_names(schemas.ORDER), "seq"]
     replaced = table.fetch(messages.select("id"))
     versions = messages.select(*columns).unionByName(replaced.select(*columns))
     with cached(latest(versions, ["id"], ORDER_VERSION)) as newest:
-        changed = _reflagged(newest, replaced, table, store.table(_buyers_of(orders)))
+        if table.is_new:
+            changed = flag_first(newest, first_order_ids(newest), "id")
+        else:
+            changed = _reflagged(newest, replaced, table, store.table(buyers))
         return table.upsert(_with_buyer_and_place(changed, store))
 
 
-def record_buyers(written: DataFrame, store: Warehouse, orders: TableSpec) -> None:
+def record_buyers(written: DataFrame, store: Warehouse, buyers: TableSpec) -> None:
     firsts = written.where("if_first_order = '1'").selectExpr("user_id", "'1' AS if_consumed", "id AS first_order_id")
-    store.table(_buyers_of(orders)).upsert(firsts)
-
-
-def _buyers_of(orders: TableSpec) -> TableSpec:
-    """Each table of orders has a user state of its own, because a table has one writer."""
-    return TableSpec(f"{orders.name}_user_state", USER_STATE.columns, USER_STATE.key)
+    store.table(buyers).upsert(firsts)
 
 
 def publish_order_facts(context: JobContext) -> StreamingQuery:
@@ -112,7 +110,7 @@ def publish_order_facts(context: JobContext) -> StreamingQuery:
     """
 
     def process(batch: DataFrame, store: Warehouse) -> None:
-        written = record_orders(batch, store, ORDER_DOCUMENTS)
+        written = record_orders(batch, store, ORDER_DOCUMENTS, USER_STATE)
         messages = written.select(
             "seq",
             F.lit("DW_ORDER_INFO").alias("topic"),
@@ -121,11 +119,11 @@ def publish_order_facts(context: JobContext) -> StreamingQuery:
         )
         concurrently(
             store.spark,
-            lambda: record_buyers(written, store, ORDER_DOCUMENTS),
+            lambda: record_buyers(written, store, USER_STATE),
             lambda: store.publish(ORDER_TOPIC, messages),
         )
 
-    return context.start("publish_order_facts", context.stream("order_info"), process)
+    return context.start("publish_order_facts", context.stream("order_info").drop("recv_time"), process)
 
 
 def order_fact_stream(spark: SparkSession, data_dir: str, today: date = period.LAST_DAY) -> DataFrame:
@@ -147,7 +145,7 @@ def publish_line_facts(context: JobContext) -> StreamingQuery:
         )
         store.publish(LINE_TOPIC, messages)
 
-    return context.start("publish_line_facts", context.stream("order_detail"), process)
+    return context.start("publish_line_facts", context.stream("order_detail"), process, cache=False)
 
 
 def published_lines(warehouse: Warehouse) -> DataFrame:
@@ -181,9 +179,8 @@ def stamp_lines_with_sku(context: JobContext) -> StreamingQuery:
             recent = stamped.read(F.col("arrival") >= since).select(*line_columns)
             changed_skus = versions.select("sku_id").distinct()
             lines = lines.unionByName(lookup(recent, changed_skus, "sku_id", spread="seq", how="left_semi"))
-        with cached(lines):
-            known = history.with_stored(versions, lines.select("sku_id"))
-            stamped.upsert(as_of_join(lines, known, ["sku_id"], "arrival", slice_width=_AS_OF_SLICE))
+        known = history.with_stored(versions, lines.select("sku_id"))
+        stamped.upsert(as_of_join(lines, known, ["sku_id"], "arrival", slice_width=_AS_OF_SLICE))
 
     needed = feeds.select("feed", *line_columns, "price", "spu_id", "tm_id", "category3_id")
     return context.start("stamp_lines_with_sku", needed, process)

@@ -74,7 +74,7 @@ def sum_spu_revenue(context: JobContext, max_files: int | None = None) -> Stream
         )
         store.log(SPU_STATISTICS).append(sums.withColumn("stat_time", F.current_timestamp()))
 
-    return context.start("sum_spu_revenue", changes, process)
+    return context.start("sum_spu_revenue", changes, process, cache=False)
 
 
 def spu_revenue(warehouse: Warehouse) -> DataFrame:
@@ -165,7 +165,7 @@ def sum_sku_windows(context: JobContext, window_seconds: int = 20, slide_seconds
     def process(batch: DataFrame, store: Warehouse) -> None:
         store.table(SKU_WINDOWS).accumulate(batch, messages=F.sum, units=F.sum, amount=F.sum)
 
-    return context.start("sum_sku_windows", traffic, process)
+    return context.start("sum_sku_windows", traffic, process, cache=False)
 
 
 def sku_sliding_window_sum(

@@ -28,7 +28,7 @@ from retailflow.sources import schemas
 from retailflow.sources.shop import ORDER_VERSION
 from retailflow.streaming.context import JobContext
 from retailflow.streaming.dimensions import PRODUCT_COLUMNS, PROVINCES, SKUS, load_dimensions, users_on, with_product
-from retailflow.streaming.order_facts import ORDER_DOCUMENTS, record_buyers, record_orders
+from retailflow.streaming.order_facts import ORDER_DOCUMENTS, USER_STATE, record_buyers, record_orders
 
 WIDE = TableSpec(
     "wide/rows",
@@ -45,6 +45,7 @@ WIDE_CHANGES = TableSpec(
     "wide/changes", "order_detail_id bigint, spu_id bigint, spu_name string, final_detail_amount double, sign int"
 )
 _WIDE_ORDERS = replace(ORDER_DOCUMENTS, name="wide/orders", partition_by=())
+_WIDE_BUYERS = replace(USER_STATE, name="wide/buyers")
 _WIDE_LINES = TableSpec("wide/lines", f"{schemas.ORDER_LINE}, seq bigint", key=("id",), order=("seq",))
 
 UNMATCHED = TableSpec(
@@ -115,7 +116,7 @@ def join_orders_and_lines(context: JobContext, bound_seconds: int = DEFAULT_BOUN
         order_table, line_table, wide = store.table(_WIDE_ORDERS), store.table(_WIDE_LINES), store.table(WIDE)
         changed_orders, changed_lines = concurrently(
             store.spark,
-            lambda: record_orders(order_messages, store, _WIDE_ORDERS),
+            lambda: record_orders(order_messages, store, _WIDE_ORDERS, _WIDE_BUYERS),
             lambda: line_table.advance(line_messages.select(*line_table.columns)).new,
         )
         lines = line_table.with_stored(changed_lines, changed_orders.selectExpr("id AS order_id"))
@@ -129,11 +130,11 @@ def join_orders_and_lines(context: JobContext, bound_seconds: int = DEFAULT_BOUN
         concurrently(
             store.spark,
             lambda: store.log(WIDE_CHANGES).append(wide_changes(previous, -1).union(wide_changes(written, 1))),
-            lambda: record_buyers(changed_orders, store, _WIDE_ORDERS),
+            lambda: record_buyers(changed_orders, store, _WIDE_BUYERS),
             lambda: _report_counts(store, line_messages, written),
         )
 
-    return context.start("join_orders_and_lines", context.streams("order_info", "order_detail"), process)
+    return context.start("join_orders_and_lines", context.streams("order_info", "order_detail").drop("recv_time"), process)
 
 
 def order_wide_stream(
@@ -252,7 +253,7 @@ def join_by_arrival(context: JobContext, window_seconds: int = 15, slide_seconds
             written = emitted.upsert(firsts.join(earlier, ["order_detail_id", *_PAIR_RANK], "left_anti"))
             _report_counts(store, pairs, written)
 
-    return context.start("join_by_arrival", messages, process)
+    return context.start("join_by_arrival", messages, process, cache=False)
 
 
 def order_wide_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
