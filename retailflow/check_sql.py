@@ -14,9 +14,12 @@ from pathlib import Path
 _VIEWS = Path(__file__).parent / "sources" / "sql" / "views.sql"
 
 
+def with_views(select: str) -> str:
+    """A statement that may use the shared views, made self-contained."""
+    return f"{_VIEWS.read_text()}\nSELECT * FROM (\n{select})"
+
+
 def check_sql(query: Callable) -> str | None:
     """The self-contained statement for a query function; None if its result is not fixed exactly."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    return f"{_VIEWS.read_text()}\nSELECT * FROM (\n{path.read_text()})"
+    return with_views(path.read_text()) if path.exists() else None

@@ -70,10 +70,13 @@ def route_app_log(context: JobContext) -> StreamingQuery:
     return context.start("route_app_log", routed, process)
 
 
+def routed_messages(warehouse: Warehouse) -> DataFrame:
+    return warehouse.log(APP_TOPICS).read().selectExpr("seq", "topic", "payload AS message")
+
+
 def app_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app log message that is a JSON object, with the topic it was sent to."""
-    warehouse = JobContext.replay(spark, data_dir).run(route_app_log)
-    return warehouse.log(APP_TOPICS).read().selectExpr("seq", "topic", "payload AS message")
+    return routed_messages(JobContext.replay(spark, data_dir).run(route_app_log))
 
 
 def count_feed_intervals(context: JobContext, feeds: Sequence[str] = BUSY_FEEDS) -> StreamingQuery:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from retailflow.check_sql import check_sql
+from retailflow.check_sql import check_sql, with_views
 from retailflow.sources.schemas import SCHEMAS
 
 
@@ -25,8 +26,11 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 def run_with_views(select: str, data_dir: str) -> list[tuple]:
     """The rows of a statement that may use the shared views."""
-    views = Path(check_sql.__code__.co_filename).parent / "sources" / "sql" / "views.sql"
-    return run_sql(f"{views.read_text()} SELECT * FROM ({select})", data_dir)[1]
+    return run_sql(with_views(select), data_dir)[1]
+
+
+def sql_columns(query: Callable, data_dir: str) -> list[str]:
+    return run_sql(f"{check_sql(query)} LIMIT 0", data_dir)[0]
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -46,11 +50,12 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     different = [(a, e) for a, e in zip(actual, expected) if not all(map(_same, a, e))]
     if len(actual) != len(expected):
         extra, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
-        raise AssertionError(f"{len(actual)} rows for {len(expected)}; extra {list(extra)[:3]}, missing {list(missing)[:3]}")
+        examples = f"extra {list(extra)[:3]}, missing {list(missing)[:3]}"
+        raise AssertionError(f"{len(actual)} rows for {len(expected)}; {examples}")
     assert not different, f"{len(different)} rows differ, first {different[:2]}"
 
 
-def assert_matches_sql(result: DataFrame, query, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str) -> None:
     columns, rows = run_sql(check_sql(query), data_dir)
     assert result.columns == columns
     assert_same_rows(result.collect(), rows)
