@@ -9,6 +9,8 @@ from retailflow.plans import (
     change_audits,
     copurchases,
     dimension_upkeep,
+    journeys,
+    lateness,
     member_activity,
     order_audits,
     orders,
@@ -61,6 +63,7 @@ QUERIES = {
         order_totals.hourly_order_totals_stream,
         order_totals.sku_sliding_window_sum,
         order_totals.order_payment_timeouts_stream,
+        order_totals.order_status_rates_stream,
         order_wide.order_wide_stream,
         order_wide.order_join_unmatched,
         order_wide.order_wide_arrival_window,
@@ -71,11 +74,14 @@ QUERIES = {
         active_devices.new_device_retention,
         active_devices.rolling_active_devices,
         app_usage.app_log_typed_table,
-        app_usage.page_transitions,
         app_usage.heavy_devices,
         app_usage.device_user_identity,
-        app_usage.active_to_buyer_conversion,
-        app_usage.sku_exposure_and_sales,
+        journeys.active_to_buyer_conversion,
+        journeys.sku_exposure_and_sales,
+        journeys.page_transitions,
+        journeys.purchase_funnel,
+        journeys.display_attribution,
+        lateness.feed_lateness_profile,
         change_audits.change_feed_audit,
         change_audits.change_feed_field_profile,
         change_audits.change_feed_typed_details,
@@ -86,6 +92,7 @@ QUERIES = {
         dimension_upkeep.sku_stale_name_repair,
         member_activity.activity_log_by_day,
         member_activity.phone_mask_fixed_width,
+        member_activity.member_video_completion,
         order_audits.order_total_reconciliation,
         order_audits.dimension_miss_audit,
         order_audits.order_join_window_loss,
@@ -93,6 +100,7 @@ QUERIES = {
         orders.first_order_with_saved_state,
         orders.order_status_transitions,
         outlet_layers.change_feed_to_spu_revenue,
+        outlet_layers.outlet_paid_revenue_stream,
         player_logs.behavior_log_to_tsv,
         player_logs.behavior_log_day_partition,
         player_logs.warehouse_table_preview,
@@ -105,10 +113,13 @@ QUERIES = {
         sales.new_and_returning_buyers,
         sales.buyer_cohort_repurchase,
         sales.order_amount_quantiles,
+        sales.category_refund_rates,
+        sales.flash_sale_bursts,
         watching.watch_records_with_region,
         watching.region_daily_watchers,
         watching.course_daily_watch_time,
         watching.video_watch_coverage,
+        watching.video_audience_retention,
         watching.rolling_watchers_estimate,
         automation.automated_device_detection,
         automation.dau_without_automated_devices,
@@ -144,6 +155,7 @@ STREAM_JOBS = {
     "sum_spu_revenue": order_totals.sum_spu_revenue,
     "total_orders_by_hour": order_totals.total_orders_by_hour,
     "sum_sku_windows": order_totals.sum_sku_windows,
+    "count_status_rates": order_totals.count_status_rates,
     "report_payment_timeouts": order_totals.report_payment_timeouts,
     "record_daily_devices": app_activity.record_daily_devices,
     "estimate_daily_activity": app_activity.estimate_daily_activity,

@@ -1,12 +1,18 @@
-"""The few file system calls that the sinks need, on any file system Hadoop can reach."""
+"""The few file system calls that Spark's readers and writers lack, on any file system Hadoop can reach."""
 
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Content(NamedTuple):
+    files: int
+    size: int
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -17,6 +23,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def content(spark: SparkSession, location: str) -> Content:
+    """The number of files at or below an existing location, and their size in bytes."""
+    file_system, path = _resolve(spark, location)
+    summary = file_system.getContentSummary(path)
+    return Content(summary.getFileCount(), summary.getLength())
+
+
 def entry_names(spark: SparkSession, location: str) -> list[str]:
     """The names in a folder; none if the folder does not exist yet."""
     file_system, path = _resolve(spark, location)

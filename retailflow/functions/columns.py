@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# 2^14 registers take at most 16 KB per sketch and have a standard error of 0.8%.
+_SKETCH_BITS = 14
+
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -30,3 +33,8 @@ def computed_once(value: Column) -> Column:
 def fingerprint(text: ColumnOrName) -> Column:
     """A 32-byte stand-in for a long text, to compare messages without shuffling them."""
     return F.unhex(F.sha2(text, 256))
+
+
+def distinct_sketch(values: ColumnOrName) -> Column:
+    """Aggregates the non-null values into a HyperLogLog sketch, which can be stored and merged."""
+    return F.hll_sketch_agg(values, _SKETCH_BITS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.columns import ColumnOrName, column
 
 MONEY = "decimal(20,2)"
+_EXACT_IN_DOUBLE = 1e12
 
 _INTEGER = r"\A-?[0-9]+\z"
 # The second form is how Spark's JSON reader spells very large and very small fractions.
@@ -41,23 +42,31 @@ def total(value: ColumnOrName) -> Column:
 
 
 def to_cents(amount: ColumnOrName) -> Column:
-    """The amount as an exact decimal of two places, halves away from zero."""
-    return column(amount).cast(MONEY)
+    """A double as a whole number of cents, halves away from zero."""
+    amount = column(amount)
+    nearest = F.rint(amount * 100)
+    # Nearly all amounts have two places. Only the others need the slow way through a decimal.
+    has_two_places = (nearest / 100 == amount) & (F.abs(amount) < _EXACT_IN_DOUBLE)
+    return F.when(has_two_places, nearest.cast("bigint")).otherwise((amount.cast(MONEY) * 100).cast("bigint"))
 
 
-def exact_line_amount(price: ColumnOrName = "order_price", quantity: ColumnOrName = "sku_num") -> Column:
+def from_cents(cents: ColumnOrName) -> Column:
+    return (column(cents).cast("decimal(20,0)") * F.expr("0.01BD")).cast(MONEY)
+
+
+def line_cents(price: ColumnOrName = "order_price", quantity: ColumnOrName = "sku_num") -> Column:
     """Unit price in cents times quantity; 0 where either is missing."""
-    return or_zero(to_cents(price) * column(quantity)).cast(MONEY)
+    return or_zero(to_cents(price) * column(quantity))
+
 
+def prorate(amount: ColumnOrName, part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``amount * part / whole`` of integers, rounded with halves away from zero; null where ``whole`` is 0."""
+    amount, part, whole = column(amount), column(part), column(whole)
 
-def prorate(amount: Column, part: Column, whole: Column) -> Column:
-    """``amount * part / whole`` to the cent, halves away from zero; null where ``whole`` is 0.
+    def quotient(data_type: str) -> Column:
+        product, divisor = amount.cast(data_type) * part.cast(data_type), whole.cast(data_type)
+        half = F.when(product < 0, -F.abs(divisor)).otherwise(F.abs(divisor))
+        return F.call_function("div", product * 2 + half, divisor * 2)
 
-    Decimal division would first cut the quotient to six places, which can tip
-    it over the half, so the division is done on whole cents.
-    """
-    amount, part, whole = ((value * 100).cast("decimal(18,0)") for value in (amount, part, whole))
-    product, divisor = amount * part, F.abs(F.nullif(whole, F.lit(0)))
-    cents = F.call_function("div", F.abs(product) * 2 + divisor, divisor * 2)
-    signed = F.when((product < 0) != (whole < 0), -cents).otherwise(cents)
-    return (signed.cast("decimal(20,0)") / 100).cast(MONEY)
+    fits_bigint = F.abs(amount.cast("double") * part) + F.abs(whole) < 1e18
+    return F.when(whole != 0, F.when(fits_bigint, quotient("bigint")).otherwise(quotient("decimal(19,0)")))

@@ -17,6 +17,8 @@ _END = "_end_of_text"
 _DAMAGE = "_damage"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 _SHAPES = {"[]": "array<string>", "{}": "map<string,string>"}
+# A fraction with more than the 15 digits that a double keeps has eight before its point or nine after it.
+_LONG_FRACTION = r"\.(?:(?<=[0-9]{8}\.)|[0-9]{9})"
 
 
 def members_schema(paths: Iterable[str]) -> str:
@@ -92,6 +94,16 @@ def object_text(message: ColumnOrName, member: str) -> Column:
     return F.when(_without_lookalikes(message, member, value).startswith("{"), value)
 
 
+def unrounded(text: ColumnOrName, message: ColumnOrName, member: str) -> Column:
+    """``text``, the JSON of a top-level ``member``, with all digits of its fractions.
+
+    ``from_json`` passes fractions through a double. The few messages in which
+    that could lose digits are read again as a variant, which keeps 38.
+    """
+    reread = F.to_json(F.try_variant_get(F.try_parse_json(message), f"$.{member}", "variant"))
+    return F.coalesce(F.when(column(message).rlike(_LONG_FRACTION), reread), text)
+
+
 def object_texts(message: ColumnOrName, member: str) -> Column:
     """The array ``member`` of ``doc``, with null in place of each element that is no object."""
     values = F.col("doc")[member]

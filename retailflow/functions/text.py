@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,16 +31,19 @@ def has_stray_percent(text: ColumnOrName) -> Column:
     return column(text).rlike(_STRAY_PERCENT)
 
 
-def drop_stray_percents(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, _STRAY_PERCENT, "")
-
-
 def url_decode(text: ColumnOrName) -> Column:
     """Decode ``+`` and ``%XX``; null if some ``%`` lacks two hex digits.
 
-    The check comes first because the JVM's decoder also accepts ``%+1``.
+    The JVM's decoder also takes a sign or non-ASCII digits after ``%``. Only texts that may hold those are checked.
     """
-    return F.when(~has_stray_percent(text), F.try_url_decode(text))
+    text = column(text)
+    is_doubtful = text.contains("%+") | text.contains("%-") | (F.length(text) != F.octet_length(text))
+    return F.when(~(is_doubtful & has_stray_percent(text)), F.try_url_decode(text))
+
+
+def lenient_url_decode(text: ColumnOrName) -> Column:
+    """Decode ``+`` and ``%XX`` after deleting every ``%`` that lacks two hex digits."""
+    return F.coalesce(url_decode(text), F.try_url_decode(F.regexp_replace(text, _STRAY_PERCENT, "")))
 
 
 def form_value(form: ColumnOrName, name: str) -> Column:
@@ -50,8 +51,9 @@ def form_value(form: ColumnOrName, name: str) -> Column:
 
     The form is cut before it is decoded, so an encoded ``&`` or ``=`` stays in its value.
     """
-    values = F.regexp_extract_all(form, F.lit(rf"(?:\A|&){re.escape(name)}(?:=([^&]*)|(?=&|\z))"), 1)
-    return F.try_url_decode(F.coalesce(F.try_element_at(values, F.lit(-1)), F.lit("")))
+    named = F.filter(F.split(form, "&"), lambda piece: piece.startswith(f"{name}=") | (piece == name))
+    value = F.substr(F.try_element_at(named, F.lit(-1)), F.lit(len(f"{name}=") + 1))
+    return F.try_url_decode(F.coalesce(value, F.lit("")))
 
 
 def from_first_brace(text: ColumnOrName) -> Column:

@@ -13,6 +13,8 @@ SECONDS = 1
 MILLIS = 1_000
 MICROS = 1_000_000
 
+MINUTE_SECONDS = 60
+HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 _START_OF_2100 = 4_102_444_800
 

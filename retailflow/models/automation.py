@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import non_empty
-from retailflow.functions.times import MILLIS, iso_day, slot_of
+from retailflow.functions.times import HOUR_SECONDS, MILLIS, iso_day, slot_of
 from retailflow.session import materialize
 from retailflow.sources.app_log import distinct_events, read_app_events
 
@@ -19,7 +19,6 @@ SIGNALS = {
     "many_accounts": "accounts >= 12",
 }
 _RAPID_MS = 500
-_HOUR_MS = 3600 * MILLIS
 
 
 def behaviour_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def behaviour_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_devices(events: DataFrame) -> DataFrame:
     """One row per device with its behaviour, the ``signals`` that it shows, and ``is_automated``."""
     # Gaps are measured within each hour, which leaves out the pauses between visits and splits a busy device.
-    hourly = events.withColumn("hour", slot_of("ts", _HOUR_MS))
+    hourly = events.withColumn("hour", slot_of("ts", HOUR_SECONDS * MILLIS))
     gap = F.col("ts") - F.lag("ts").over(Window.partitionBy("mid", "hour").orderBy("ts"))
     days = (
         hourly.withColumn("gap", gap.cast("double"))
@@ -54,7 +53,9 @@ def judge_devices(events: DataFrame) -> DataFrame:
         F.expr(f"try_divide(sum(rapid), {gaps}) AS rapid_share"),
         F.expr(f"sqrt(abs(try_divide({gaps} * sum(gap_squares), pow(sum(gap_sum), 2)) - 1)) AS gap_variation"),
     )
-    identities = events.groupBy("mid").agg(F.count_distinct("md").alias("models"), F.count_distinct("uid").alias("accounts"))
+    identities = events.groupBy("mid").agg(
+        F.count_distinct("md").alias("models"), F.count_distinct("uid").alias("accounts")
+    )
     signals = F.concat_ws(",", *(F.when(F.expr(rule), name) for name, rule in SIGNALS.items()))
     return timing.join(identities, "mid").withColumns({"signals": signals, "is_automated": signals != ""})
 

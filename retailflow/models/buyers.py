@@ -48,7 +48,8 @@ def repeat_purchase_model(
         )
     )
     assemble = VectorAssembler(inputCols=["log_rate", "idle_days"], outputCol="features").transform
-    examples = users.select("then.*").where("past_orders > 0").selectExpr("log_rate", "idle_days", "double(reordered) AS label")
+    known = users.select("then.*").where("past_orders > 0")
+    examples = known.selectExpr("log_rate", "idle_days", "double(reordered) AS label")
     # One neutral example of each outcome keeps the fit finite when the history is empty or one-sided.
     prior = spark.sql("SELECT -1D AS log_rate, 7D AS idle_days, explode(array(0D, 1D)) AS label")
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(assemble(examples.union(prior)))
@@ -70,7 +71,8 @@ def buyer_segments(spark: SparkSession, data_dir: str, today: date = period.DAY_
         )
     )
     coordinates = ["recency_days", "log1p(order_count)", "log1p(greatest(spend, 0))"]
-    moments = buyers.selectExpr(*(f"array(avg({c}), if(min({c}) < max({c}), stddev_pop({c}), 1))" for c in coordinates)).first()
+    mean_and_deviation = (f"array(avg({c}), if(min({c}) < max({c}), stddev_pop({c}), 1))" for c in coordinates)
+    moments = buyers.selectExpr(*mean_and_deviation).first()
     if moments[0][0] is None:
         return buyers.withColumn("segment", F.lit(0))
     scaled = F.array(*((F.expr(c) - mean) / deviation for c, (mean, deviation) in zip(coordinates, moments)))

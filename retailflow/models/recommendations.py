@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow import period
-from retailflow.operators.lookups import enrich, lookup
+from retailflow.operators.lookups import lookup
+from retailflow.operators.sequences import scan, up_to
+from retailflow.operators.versions import first_rows
 from retailflow.session import materialize
 from retailflow.sources.shop import Shop
 
@@ -24,6 +26,10 @@ _PRIOR_MEMBERS = 10
 _SEED_SHARE = 0.01
 _REFINEMENTS = 2
 
+_SHOP_LIST = "shop"
+_TIE_SLICES = 64
+_PLACES_PER_BLOCK = 1_000
+
 
 def _strongest(label: str, strength: Column) -> Column:
     """The label with the greatest strength; the smallest label wins a tie."""
@@ -34,7 +40,9 @@ def _assign_buyers(purchases: DataFrame, sku_votes: DataFrame) -> DataFrame:
     """Each buyer's ``taste``: the one that the SKUs they bought vote for most."""
     votes = lookup(purchases, sku_votes, "sku_id", spread="user_id", how="inner")
     tallies = votes.groupBy("user_id", "taste").agg(F.sum("vote").alias("votes"), F.count("*").alias("owned"))
-    buyers = tallies.groupBy("user_id").agg(_strongest("taste", F.col("votes")).alias("taste"), F.sum("owned").alias("owned"))
+    buyers = tallies.groupBy("user_id").agg(
+        _strongest("taste", F.col("votes")).alias("taste"), F.sum("owned").alias("owned")
+    )
     return materialize(buyers)
 
 
@@ -45,8 +53,9 @@ def _group_sizes(buyers: DataFrame) -> DataFrame:
 def _group_purchases(purchases: DataFrame, buyers: DataFrame, skus: DataFrame) -> DataFrame:
     """Per taste and SKU: how many of the group's ``members`` bought it, and its ``share`` among all buyers."""
     grouped = lookup(purchases, buyers.select("user_id", "taste"), "user_id", spread="sku_id", how="inner")
-    counts = grouped.groupBy("taste", "sku_id").agg(F.count("*").alias("bought")).withColumn("row", F.xxhash64("taste", "sku_id"))
-    return materialize(enrich(counts, {"taste": _group_sizes(buyers), "sku_id": skus}, spread="row").drop("row"))
+    counts = grouped.groupBy("taste", "sku_id").agg(F.count("*").alias("bought"))
+    sized = lookup(counts, _group_sizes(buyers), "taste", spread="sku_id", keys_from=buyers)
+    return materialize(lookup(sized, skus, "sku_id", spread="taste", keys_from=purchases))
 
 
 def _sku_votes(groups: DataFrame, buyer_count: int) -> DataFrame:
@@ -69,28 +78,32 @@ def _taste_groups(purchases: DataFrame, skus: DataFrame, buyer_count: int) -> tu
     return buyers, groups
 
 
-def _candidates(buyers: DataFrame, groups: DataFrame, skus: DataFrame, top: int) -> DataFrame:
+def _ranked_lists(groups: DataFrame, skus: DataFrame) -> DataFrame:
+    """The SKUs of each group's list and of the shop's, with their ``weight`` and their ``place``, heaviest first."""
+    prior = f"{_PRIOR_MEMBERS} * share"
+    lists = groups.selectExpr("string(taste) AS list", "sku_id", f"bought + {prior} AS weight").union(
+        skus.selectExpr(f"'{_SHOP_LIST}'", "sku_id", prior)
+    )
+    # Most SKUs tie at a low weight. Breaking ties by a hash lets a long list be cut inside a tie.
+    lists = lists.withColumn("tier", F.struct(-F.col("weight"), F.pmod(F.xxhash64("sku_id"), F.lit(_TIE_SLICES))))
+    return scan(lists, ["list"], ["tier", "sku_id"], F.col("tier"), place=up_to(F.sum, F.lit(1))).drop("tier")
+
+
+def _candidates(buyers: DataFrame, lists: DataFrame, top: int) -> DataFrame:
     """For each buyer, SKUs with their ``weight``, among which are the ``top`` heaviest that the buyer lacks.
 
-    Those must lie within the first ``top + owned`` places of the group's list or of the shop's.
+    Those must lie within the first ``top + owned`` places of the group's list or of
+    the shop's. The places are asked for in blocks, which splits a buyer who owns very many.
     """
-    places = buyers.selectExpr("user_id", "taste", "members", f"explode(sequence(1, owned + {top})) AS place")
-    longest = (buyers.agg(F.max("owned")).first()[0] or 0) + top
-    heaviest_first = (F.desc("weight"), "sku_id")
-    group_lists = (
-        groups.selectExpr("taste", "sku_id", f"bought + {_PRIOR_MEMBERS} * share AS weight")
-        .withColumn("place", F.row_number().over(Window.partitionBy("taste").orderBy(*heaviest_first)))
-        .where(F.col("place") <= longest)
+    asked = buyers.selectExpr(
+        "user_id", "members", f"owned + {top} AS depth", f"explode(array(string(taste), '{_SHOP_LIST}')) AS list"
     )
-    shop_list = (
-        skus.selectExpr("sku_id", f"{_PRIOR_MEMBERS} * share AS weight")
-        .orderBy(*heaviest_first)
-        .limit(longest)
-        .withColumn("place", F.row_number().over(Window.orderBy(*heaviest_first)))
+    blocks = asked.selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_BLOCK})) AS block")
+    places = blocks.repartition("user_id", "block").selectExpr(
+        "*", f"explode(sequence(block, least(block + {_PLACES_PER_BLOCK - 1}, depth))) AS place"
     )
-    from_group = lookup(places, group_lists, ["taste", "place"], spread="user_id", how="inner")
-    from_shop = lookup(places, shop_list, "place", spread="user_id", how="inner")
-    return from_group.unionByName(from_shop).groupBy("user_id", "sku_id", "members").agg(F.max("weight").alias("weight"))
+    offers = lookup(places, lists, ["list", "place"], spread="user_id", how="inner")
+    return offers.groupBy("user_id", "sku_id").agg(F.max("weight").alias("weight"), F.max("members").alias("members"))
 
 
 def recommend(purchases: DataFrame, top: int) -> DataFrame:
@@ -101,13 +114,15 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
     buyers, groups = _taste_groups(purchases, skus, buyer_count)
     buyers = lookup(buyers, _group_sizes(buyers), "taste", spread="user_id")
 
-    unowned = _candidates(buyers, groups, skus, top).join(purchases, ["user_id", "sku_id"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("weight"), "sku_id"))
-    best = unowned.withColumn("rank", rank).where(F.col("rank") <= top)
+    candidates = _candidates(buyers, materialize(_ranked_lists(groups, skus)), top)
+    unowned = candidates.join(purchases, ["user_id", "sku_id"], "left_anti")
+    best = first_rows(unowned, ["user_id"], [F.desc("weight"), "sku_id"], top)
     return best.selectExpr("user_id", "rank", "sku_id", f"weight / (members + {_PRIOR_MEMBERS}) AS score")
 
 
-def sku_recommendations(spark: SparkSession, data_dir: str, cut: date = period.PREDICTED_WEEK, top: int = 10) -> DataFrame:
+def sku_recommendations(
+    spark: SparkSession, data_dir: str, cut: date = period.PREDICTED_WEEK, top: int = 10
+) -> DataFrame:
     """Ten SKUs for each buyer that they have not bought yet, learned from the orders created before ``cut``."""
     sales = Shop(spark, data_dir).sales("user_id").where(F.col("day") < cut)
     return recommend(sales.select("user_id", "sku_id").dropna().distinct(), top)

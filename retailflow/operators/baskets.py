@@ -8,11 +8,13 @@ only probed for the partners found elsewhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.numeric import total
-from retailflow.operators.lookups import broadcast_limit, fits_broadcast, lookup
+from retailflow.operators.lookups import lookup
+from retailflow.operators.sizes import broadcast_limit, fits_broadcast
+from retailflow.operators.versions import first_rows
 from retailflow.session import cached, materialize
 
 LARGE_BASKET = 32
@@ -25,9 +27,7 @@ def _set_aside(items: DataFrame, per_item: int, large: int) -> DataFrame:
     """Each item's ``per_item`` largest baskets with their ``size``, as far as they are large."""
     sizes = items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > large)
     in_large = lookup(items, sizes, "basket", spread="item", how="inner")
-    # Spark applies a limit on the rank before the shuffle, so a frequent item sends few rows.
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-    return materialize(in_large.withColumn("rank", rank).where(F.col("rank") <= per_item).drop("rank"))
+    return materialize(first_rows(in_large, ["item"], [F.desc("size"), "basket"], per_item).drop("rank"))
 
 
 def _partners(items: DataFrame, aside: DataFrame) -> DataFrame:
@@ -85,14 +85,14 @@ def co_occurrence_rank(items: DataFrame, steps: int, damping: float) -> DataFram
 
     def step(members: DataFrame, scores: DataFrame) -> DataFrame:
         stakes = scores.selectExpr("item", "weight", "score / weight AS stake")
-        staked = lookup(members, stakes, "item", spread="basket", how="inner", fits=few_items, load=shared)
+        staked = lookup(members, stakes, "item", spread="basket", how="inner", fits=few_items, keys_from=shared)
         if few_items:
             # No basket is larger than the set of items, which was just found to be small.
             staked = staked.selectExpr("*", "sum(stake) OVER (PARTITION BY basket) AS pot")
         else:
             staked = materialize(staked)
             pots = staked.groupBy("basket").agg(F.sum("stake").alias("pot"))
-            staked = lookup(staked, pots, "basket", spread="item", how="inner", load=shared)
+            staked = lookup(staked, pots, "basket", spread="item", how="inner", keys_from=shared)
         score = f"{(1 - damping) * even_share!r}D + {damping!r}D * sum(pot - stake) AS score"
         return staked.groupBy("item", "weight").agg(F.expr(score))
 

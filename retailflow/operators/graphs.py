@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators.lookups import fits_broadcast, lookup
+from retailflow.operators.lookups import lookup
+from retailflow.operators.sizes import fits_broadcast
 from retailflow.session import materialize
 
 
@@ -22,7 +23,7 @@ def _contract(edges: DataFrame, leaders: DataFrame, fits: bool) -> DataFrame:
     """The edges that remain once every node is merged into its leader."""
     ends = edges
     for end, other in (("a", "b"), ("b", "a")):
-        ends = lookup(ends, leaders.toDF(end, f"new_{end}"), end, spread=other, how="inner", fits=fits, load=edges)
+        ends = lookup(ends, leaders.toDF(end, f"new_{end}"), end, spread=other, how="inner", fits=fits, keys_from=edges)
     return ends.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 

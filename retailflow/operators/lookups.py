@@ -2,30 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A hot key is cut into pieces of this fraction of a task's fair share.
-_PIECES_PER_TASK = 4
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, which starts from the input files and errs on the large side."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(*tables: DataFrame) -> bool:
-    """Whether the tables together are small enough to be sent to every executor."""
-    return sum(map(estimated_bytes, tables)) <= broadcast_limit(tables[0].sparkSession)
+from retailflow.operators.sizes import broadcast_limit, fits_broadcast, hot_keys, lacks_key, piece_count
 
 
 def lookup(
@@ -36,49 +18,66 @@ def lookup(
     spread: str,
     how: str = "left",
     fits: bool | None = None,
-    load: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dimension`` on columns of the same name.
 
     :param spread: a column of ``facts`` that differs between the rows of one key.
     :param fits: whether the dimension may be broadcast, if the caller has a
         better measure of its size than Spark's estimate.
-    :param load: rows with about the same key frequencies as ``facts`` that are cheaper to read.
+    :param keys_from: rows with about the same key frequencies as ``facts`` that are cheaper to read.
     """
     key = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension) if fits is None else fits:
+    if fits is None:
+        fits = fits_broadcast(dimension)
+    if fits:
         return facts.join(F.broadcast(dimension), key, how)
-    return _salted_join(facts, dimension, key, spread, how, facts if load is None else load)
+    hot = hot_keys(facts if keys_from is None else keys_from, key)
+    return _salted_join(facts, dimension, key, spread, how, hot)
 
 
 def enrich(facts: DataFrame, dimensions: Mapping[str, DataFrame], *, spread: str) -> DataFrame:
     """Left-join several dimensions, each on the column it is listed under."""
     enriched = facts
     for key, dimension in dimensions.items():
-        enriched = lookup(enriched, dimension, key, spread=spread, load=facts)
+        enriched = lookup(enriched, dimension, key, spread=spread, keys_from=facts)
     return enriched
 
 
+def matching(wanted: DataFrame, *, spread: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that agree with some row of ``wanted`` in all of its columns.
+
+    ``wanted`` is measured once. Its size decides on the kind of semi-join, and
+    the range of its values becomes a condition that a file scan can skip by.
+    """
+    names, wanted = wanted.columns, wanted.dropna()
+    row_bytes = " + ".join(f"16 + octet_length(CAST({name} AS string))" for name in names)
+    ranges = (f"array(min({name}), max({name})) AS {name}" for name in names)
+    summary = wanted.selectExpr(f"coalesce(sum({row_bytes}), 0) AS _bytes", *ranges).first()
+    fits = summary["_bytes"] <= broadcast_limit(wanted.sparkSession)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        if not summary["_bytes"]:
+            return rows.limit(0)
+        for name in names:
+            rows = rows.where(F.col(name).between(*summary[name]))
+        return lookup(rows, wanted if fits else wanted.distinct(), names, spread=spread, how="left_semi", fits=fits)
+
+    return keep
+
+
 def _salted_join(
-    facts: DataFrame, dimension: DataFrame, key: list[str], spread: str, how: str, load: DataFrame
+    facts: DataFrame, dimension: DataFrame, key: list[str], spread: str, how: str, hot: DataFrame
 ) -> DataFrame:
     """Spread the facts of each hot key over several tasks and copy its dimension rows to each.
 
     Adaptive execution cannot do this for a dimension that is itself an
-    aggregate, as most are here. A key is hot if it holds more than one piece
-    of all rows, so there are fewer hot keys than pieces and their list is safe
-    to broadcast. The salt is a hash, so a repeated task makes the same choice.
+    aggregate, as most are here. The salt is a hash, so a repeated task makes
+    the same choice. Facts without a key match nothing and are spread over all tasks.
     """
-    pieces = _PIECES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = load.groupBy(*key).agg(F.count("*").alias("_rows"))
-    all_rows = counts.agg(F.sum("_rows")).scalar()
-    shares = counts.select(*key, F.ceil(F.col("_rows") * pieces / all_rows).alias("_pieces"))
-    hot = F.broadcast(shares.where("_pieces > 1"))
-
     own_pieces = F.coalesce("_pieces", F.lit(1))
-    keyless = reduce(or_, map(F.isnull, key))
-    salt = F.pmod(F.xxhash64(spread), F.when(keyless, pieces).otherwise(own_pieces))
-    left = facts.join(hot, key, "left").withColumn("_salt", salt).drop("_pieces")
+    pieces = F.when(lacks_key(key), piece_count(facts.sparkSession)).otherwise(own_pieces)
+    left = facts.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), pieces)).drop("_pieces")
     every_salt = F.explode(F.sequence(F.lit(0), own_pieces - 1))
     right = dimension.join(hot, key, "left").withColumn("_salt", every_salt).drop("_pieces")
     return left.join(right, [*key, "_salt"], how).drop("_salt")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.network import LAST_ADDRESS, ipv4_number
-from retailflow.operators.lookups import broadcast_limit, estimated_bytes, lookup
+from retailflow.operators.lookups import lookup
+from retailflow.operators.sizes import broadcast_limit, estimated_bytes
 
 # Ranges are cut at every 2^16th address, which turns the range join into an equi-join.
 _BLOCK_BITS = 16
@@ -20,10 +21,11 @@ def disjoint_segments(ranges: DataFrame) -> DataFrame:
     """
     block_start = f"shiftleft(_block, {_BLOCK_BITS})"
     next_block_start = f"shiftleft(_block + 1, {_BLOCK_BITS})"
+    blocks = f"sequence(shiftright(low, {_BLOCK_BITS}), shiftright(high, {_BLOCK_BITS}))"
     pieces = (
         ranges.selectExpr("*", "greatest(ip_start, 0) AS low", f"least(ip_end, {LAST_ADDRESS}) AS high")
         .where("low <= high")
-        .selectExpr("*", f"explode(sequence(shiftright(low, {_BLOCK_BITS}), shiftright(high, {_BLOCK_BITS}))) AS _block")
+        .selectExpr("*", f"explode({blocks}) AS _block")
     )
     # A block holds a bounded number of addresses, which bounds every group and join key below.
     borders = (
@@ -42,9 +44,12 @@ def disjoint_segments(ranges: DataFrame) -> DataFrame:
     return named.withColumn("_last", F.coalesce(next_border, F.expr(next_block_start)) - 1)
 
 
-def with_region(rows: DataFrame, address: str, ranges: DataFrame, *, spread: str, unknown: str = "unknown") -> DataFrame:
+def with_region(
+    rows: DataFrame, address: str, ranges: DataFrame, *, spread: str, unknown: str = "unknown"
+) -> DataFrame:
     """Add ``region`` for the dotted text in ``address``, neither dropping nor repeating a row."""
-    located = rows.withColumn("_address", ipv4_number(address)).withColumn("_block", F.shiftright("_address", _BLOCK_BITS))
+    numbered = rows.withColumn("_address", ipv4_number(address))
+    located = numbered.withColumn("_block", F.shiftright("_address", _BLOCK_BITS))
     fits = 2 * estimated_bytes(ranges) <= broadcast_limit(rows.sparkSession)
     candidates = lookup(located, disjoint_segments(ranges), "_block", spread=spread, fits=fits)
     inside = candidates.where("_first IS NULL OR _address BETWEEN _first AND _last")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import ColumnOrName
+from retailflow.operators.sizes import hot_keys, lacks_key
 
 _COMBINE = {
     F.max: F.greatest,
@@ -45,32 +46,33 @@ def _frame(partition: Sequence[str], order: Sequence[str], forward: bool, inclus
     return Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, last_row)
 
 
-def scan(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], slices: Column, **running: Running
-) -> DataFrame:
-    """Add running aggregates over each key's rows.
+def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], slices: Column, **running: Running) -> DataFrame:
+    """Add running aggregates over the rows of each non-null key.
 
-    The result is that of a window partitioned by ``key``, but a key is cut
-    into ``slices`` (a column that never falls as ``order`` rises). Each slice is
-    scanned on its own, and then combined with a summary of the other slices.
-    ``rows`` is read twice.
+    The result is that of a window partitioned by ``key``, but a hot key is cut
+    into ``slices`` (a value that never falls as ``order`` rises). Each slice is
+    scanned on its own, and then combined with a summary of the key's other slices.
+    ``rows`` should be cheap to read, because it is read three times.
     """
-    part = [*key, "_slice"]
-    sliced = rows.withColumn("_slice", slices)
-    summaries = sliced.groupBy(*part).agg(*(r.aggregate(r.value).alias(name) for name, r in running.items()))
-    carried = summaries.select(
-        *(F.col(name).alias(f"_of_{name}") for name in part),
-        *(
-            r.aggregate(name).over(_frame(key, ["_slice"], r.forward, False)).alias(f"_far_{name}")
-            for name, r in running.items()
-        ),
-    )
+    part, is_hot = [*key, "_slice"], F.isnotnull("_pieces")
+    own_slice = F.when(is_hot | lacks_key(key), slices).otherwise(0)
+    sliced = rows.join(hot_keys(rows, key), list(key), "left").withColumn("_slice", own_slice)
     near = sliced.withColumns(
         {name: r.aggregate(r.value).over(_frame(part, order, r.forward, r.inclusive)) for name, r in running.items()}
     )
-    joined = near.join(carried, [F.col(name) == F.col(f"_of_{name}") for name in part], "left")
+    far = _other_slices(sliced.where(is_hot), key, running)
     combined = (_COMBINE[r.aggregate](F.col(name), F.col(f"_far_{name}")).alias(name) for name, r in running.items())
-    return joined.select(*rows.columns, *combined)
+    return near.join(far, part, "left").select(*rows.columns, *combined)
+
+
+def _other_slices(sliced: DataFrame, key: Sequence[str], running: Mapping[str, Running]) -> DataFrame:
+    """For each slice, every aggregate over all of its key's slices on that aggregate's side."""
+    summaries = sliced.groupBy(*key, "_slice").agg(*(r.aggregate(r.value).alias(name) for name, r in running.items()))
+    carried = (
+        r.aggregate(name).over(_frame(key, ["_slice"], r.forward, inclusive=False)).alias(f"_far_{name}")
+        for name, r in running.items()
+    )
+    return summaries.select(*key, "_slice", *carried)
 
 
 def as_of_join(

@@ -1,15 +1,25 @@
 """One row per key out of many versions.
 
-These are aggregations, not windows: each task reduces its own rows before the
-shuffle, so a key with very many versions costs no more than any other.
+Each task reduces its own rows to one per key before the shuffle, so a key with
+very many versions costs no more than any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+
+def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """Per key, the first ``count`` rows in ``order``, with their ``rank``.
+
+    Spark applies a limit of up to 1,000 on the rank inside each input task as well as after the shuffle.
+    """
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -18,20 +28,21 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     Rows that tie must be equal. A single order column must not be null; among
     several, null sorts lowest.
     """
-    return _pick(F.max_by, rows, key, order)
+    return _pick(rows, key, order, F.max_by, F.desc)
 
 
 def earliest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is least by ``order``; see :func:`latest`."""
-    return _pick(F.min_by, rows, key, order)
+    return _pick(rows, key, order, F.min_by, F.asc)
 
 
-def _pick(choose: Callable[..., Column], rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    values = [name for name in rows.columns if name not in key]
-    groups = rows.groupBy(*key)
-    if len(order) == 1:
-        # Separate aggregates can be pruned, and numeric ones need no sort.
-        picked = groups.agg(*(choose(name, order[0]).alias(name) for name in values))
+def _pick(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], aggregate: Callable, direction: Callable
+) -> DataFrame:
+    values = [field for field in rows.schema if field.name not in key]
+    if len(order) == 1 and all(isinstance(field.dataType, NumericType) for field in values):
+        # Only numbers can be aggregated in a hash table, without sorting.
+        picked = rows.groupBy(*key).agg(*(aggregate(field.name, order[0]).alias(field.name) for field in values))
     else:
-        picked = groups.agg(choose(F.struct(*values), F.struct(*order)).alias("_row")).select(*key, "_row.*")
+        picked = first_rows(rows, key, [direction(name) for name in order], 1)
     return picked.select(*rows.columns)

@@ -12,20 +12,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow import period
-from retailflow.functions.times import MILLIS, iso_day, slot_of
-from retailflow.session import materialize, scratch_folder
-from retailflow.sinks import folders
-from retailflow.sinks.files import overwrite_days
+from retailflow.functions.times import HOUR_SECONDS, MILLIS, iso_day, slot_of
+from retailflow.session import materialize
+from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
 from retailflow.sources.app_log import read_app_events
 from retailflow.streaming.app_activity import DAILY_DEVICES, REMEMBERED_DAYS, record_daily_devices
 from retailflow.streaming.context import JobContext
 
+DAILY_TOTALS = TableSpec(
+    "activity/daily_totals", "dt string, published bigint, within_three_days bigint, restated bigint", key=("dt",)
+)
+
 RETENTION_DAYS = (1, 3, 7)
-WEEK, MONTH = 7, 30
+ROLLING_DAYS = {"dau": 1, "wau": 7, "mau": 30}
 
 _RESPONSE = '[{"id":"dau","name":"add","value":"%d"}]'
-_RESTATED_COLUMNS = "published bigint, within_three_days bigint, restated bigint, dt string"
 
 
 def _responses(documents: DataFrame, day: date) -> DataFrame:
@@ -49,8 +51,9 @@ def dau_total_response(spark: SparkSession, data_dir: str, day: date = period.DA
 def dau_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which hour each day's devices first appear, and their running total next to the day before."""
     visits = read_app_events(spark, data_dir).groupBy("day", "mid").agg(F.min("ts").alias("ts"))
-    per_hour = ", ".join(f"count_if(hour = {hour})" for hour in range(24))
-    days = visits.withColumn("hour", slot_of("ts", 3600 * MILLIS) % 24).groupBy("day").agg(F.expr(f"array({per_hour}) AS hours"))
+    # One counter per hour gives every day its 24 rows, the empty hours included.
+    counters = F.array(*(F.expr(f"count_if(hour = {hour})") for hour in range(24))).alias("hours")
+    days = visits.withColumn("hour", slot_of("ts", HOUR_SECONDS * MILLIS) % 24).groupBy("day").agg(counters)
     hours = days.select("day", F.posexplode("hours").alias("visit_hour", "first_visits")).withColumn(
         "running_dau", F.sum("first_visits").over(Window.partitionBy("day").orderBy("visit_hour"))
     )
@@ -87,23 +90,19 @@ def totals_by_delay(events: DataFrame) -> DataFrame:
     )
 
 
-def restate_daily_totals(events: DataFrame, path: str) -> DataFrame:
-    """Rewrite the days at ``path`` whose totals have changed, and return all stored days."""
-    spark, changed = events.sparkSession, totals_by_delay(events)
-    columns = changed.columns
-
-    def stored() -> DataFrame:
-        return spark.read.schema(_RESTATED_COLUMNS).parquet(path).select(*columns)
-
-    if folders.exists(spark, path):
-        changed = materialize(changed.join(stored(), columns, "left_anti"))
-    overwrite_days(changed, path)
-    return stored()
+def store_daily_totals(totals: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write the days whose totals differ from the stored ones, and return those days."""
+    table = warehouse.during("store_daily_totals").table(DAILY_TOTALS)
+    return table.upsert(totals.join(table.read(), table.columns, "left_anti"))
 
 
 def dau_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily active totals as published, and as corrected for events that came after their day."""
-    return restate_daily_totals(read_app_events(spark, data_dir), scratch_folder(spark, "daily-totals"))
+    """The daily active totals as published at each day's close, and as corrected for events that came later."""
+    warehouse, totals = Warehouse.scratch(spark), materialize(totals_by_delay(read_app_events(spark, data_dir)))
+    at_close = totals.selectExpr("dt", "published", "published AS within_three_days", "published AS restated")
+    store_daily_totals(at_close, warehouse)
+    store_daily_totals(totals, warehouse)
+    return warehouse.table(DAILY_TOTALS).read()
 
 
 def _device_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +118,7 @@ def new_device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("devices"))
     )
     # Each group counts as active on its own day, and as a return for the day its devices were new.
-    reported = cohorts.selectExpr(
-        "devices",
-        "inline(array(struct(day, CAST(NULL AS int) AS age), struct(first_day AS day, datediff(day, first_day) AS age)))",
-    )
+    reported = cohorts.selectExpr("devices", "stack(2, day, NULL, first_day, datediff(day, first_day)) AS (day, age)")
     conditions = {
         "active_devices": "age IS NULL",
         "new_devices": "age = 0",
@@ -141,11 +137,11 @@ def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     next_day = F.lead("day").over(Window.partitionBy("mid").orderBy("day"))
     spans = (
         _device_days(spark, data_dir)
-        .withColumn("span", F.least(F.datediff(next_day, "day"), F.lit(MONTH)))
+        .withColumn("span", F.least(F.datediff(next_day, "day"), F.lit(max(ROLLING_DAYS.values()))))
         .groupBy("day", "span")
         .agg(F.count("*").alias("devices"))
     )
     covered = spans.selectExpr("day", "devices", "explode(sequence(0, span - 1)) AS age")
-    sums = (F.expr(f"sum(if(age < {days}, devices, 0)) AS {name}") for name, days in {"dau": 1, "wau": WEEK, "mau": MONTH}.items())
+    sums = (F.expr(f"sum(if(age < {days}, devices, 0)) AS {name}") for name, days in ROLLING_DAYS.items())
     days = covered.groupBy(iso_day(F.date_add("day", "age")).alias("dt")).agg(*sums)
     return days.where("dau > 0").withColumn("stickiness", F.expr("dau / mau"))

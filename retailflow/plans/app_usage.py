@@ -1,31 +1,21 @@
-"""What people do in the shop app, and how that relates to what they buy."""
+"""The shop app's events as a table, and the devices and people behind them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import fingerprint, non_empty
-from retailflow.functions.numeric import as_integer, or_zero, total
-from retailflow.functions.strict_json import members_of
-from retailflow.functions.times import MILLIS, iso_day, slot_of
+from retailflow.functions.numeric import as_integer, or_zero
+from retailflow.functions.times import iso_day
 from retailflow.operators.graphs import connected_components
-from retailflow.operators.lookups import fits_broadcast, lookup
-from retailflow.operators.sequences import after, scan
+from retailflow.operators.lookups import lookup
+from retailflow.operators.sizes import fits_broadcast
 from retailflow.operators.versions import earliest
 from retailflow.session import cached, concurrently, materialize
 from retailflow.sinks.tables import TableSpec
-from retailflow.sinks.warehouse import Warehouse, rejects
-from retailflow.sources.app_log import (
-    COMMON_MEMBERS,
-    PLACEHOLDER_DEVICE,
-    SESSION_GAP_MS,
-    distinct_events,
-    is_launch,
-    parse_app_log,
-    read_app_events,
-)
-from retailflow.sources.shop import Shop
+from retailflow.sinks.warehouse import Warehouse, if_rejected, rejects
+from retailflow.sources.app_log import COMMON_MEMBERS, PLACEHOLDER_DEVICE, is_launch, parse_app_log, read_app_events
 from retailflow.sources.tables import read_table
 
 APP_EVENTS = TableSpec(
@@ -40,7 +30,6 @@ APP_EVENTS = TableSpec(
 )
 
 HEAVY_SHARE = 1 / 1000
-_VIEW_SLICE_MS = 3600 * MILLIS
 
 
 def load_app_events(messages: DataFrame, store: Warehouse) -> None:
@@ -60,7 +49,7 @@ def load_app_events(messages: DataFrame, store: Warehouse) -> None:
         or_zero(F.array_size("displays")).alias("display_count"),
         fingerprint("message").alias("digest"),
         "reason",
-        F.expr("if(reason IS NULL, NULL, message)").alias("message"),
+        if_rejected("message"),
     )
     with cached(parsed):
         concurrently(
@@ -77,24 +66,6 @@ def app_log_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(APP_EVENTS).read().drop("digest")
 
 
-def page_transitions(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Moves from page to page with the time spent on the first. A null ``to_page`` is an exit."""
-    events = read_app_events(spark, data_dir, "page_id", "during_time").where("page_id IS NOT NULL")
-    views = distinct_events(events, "mid", "ts", "page_id", as_integer("during_time").alias("during_time"))
-    followed = scan(
-        materialize(views.drop("digest")),
-        ["mid"],
-        ["ts", "seq"],
-        slot_of("ts", _VIEW_SLICE_MS),
-        following=after(F.min, F.struct("ts", "seq", "page_id")),
-    )
-    moves = followed.groupBy(
-        F.col("page_id").alias("from_page"), F.expr(f"if(following.ts - ts <= {gap_ms}, following.page_id, NULL) AS to_page")
-    ).agg(F.count("*").alias("moves"), F.avg("during_time").alias("average_during_time"))
-    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page"))
-    return moves.select("from_page", "to_page", "moves", share.alias("share"), "average_during_time")
-
-
 def heavy_devices(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
     """The devices that send more than ``share`` of all app events. The counts are exact."""
     counts = read_app_events(spark, data_dir).groupBy("mid").agg(F.count("*").alias("events"))
@@ -127,48 +98,3 @@ def device_user_identity(spark: SparkSession, data_dir: str, placeholder: str =
     )
     members = devices.select("mid", "component")
     return lookup(members, groups, "component", spread="mid", fits=fits_broadcast(sign_ins, sign_ins)).drop("component")
-
-
-def active_to_buyer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each day's signed-in app users who order that day, and the buyers who were not in the app."""
-    active = read_app_events(spark, data_dir, "uid").select(
-        "day", as_integer("uid").alias("user_id"), F.lit(True).alias("active")
-    )
-    buying = Shop(spark, data_dir).dated_orders("user_id").selectExpr("day", "user_id", "false")
-    users = (
-        active.union(buying)
-        .where("user_id IS NOT NULL")
-        .groupBy("day", "user_id")
-        .agg(F.expr("bool_or(active) AS active"), F.expr("bool_or(NOT active) AS buys"))
-    )
-    days = users.groupBy(iso_day("day").alias("dt")).agg(
-        F.expr("count_if(active) AS active_users"),
-        F.expr("count_if(active AND buys) AS active_buyers"),
-        F.expr("count_if(NOT active) AS other_buyers"),
-    )
-    return days.where("active_users > 0").withColumn("conversion", F.expr("active_buyers / active_users"))
-
-
-def sku_exposure_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and on how many devices each SKU was displayed, next to how much of it was sold."""
-
-    def shown_sku(display):
-        return F.when(display["item_type"] == "sku_id", as_integer(display["item"]))
-
-    displays = F.transform("displays", lambda text: members_of(text, ["item_type", "item"]))
-    events = read_app_events(spark, data_dir, "displays").where("size(displays) > 0")
-    shown = distinct_events(events, "mid", F.array_compact(F.transform(displays, shown_sku)).alias("skus"))
-    exposure = (
-        shown.select("mid", F.explode("skus").alias("sku_id"))
-        .groupBy("sku_id")
-        .agg(F.count("*").alias("impressions"), F.count_distinct("mid").alias("devices"))
-    )
-    sales = (
-        Shop(spark, data_dir)
-        .lines("sku_id", "sku_num")
-        .where("sku_id IS NOT NULL")
-        .groupBy("sku_id")
-        .agg(F.count("*").alias("lines"), total("sku_num").alias("units"))
-    )
-    counts = (or_zero(name).alias(name) for name in ("impressions", "devices", "lines", "units"))
-    return exposure.join(sales, "sku_id", "full").select("sku_id", *counts)

@@ -86,7 +86,9 @@ def type_line_changes(messages: DataFrame, store: Warehouse) -> DataFrame:
     envelopes = row_envelopes(messages, *_LINE_NUMBERS, *_LINE_TEXTS)
     candidates = envelopes.where("source_table = 'order_detail' AND data IS NOT NULL").where(~is_marker())
     typed = candidates.withColumns({name: parse(f"data.{name}") for name, parse in _LINE_NUMBERS.items()})
-    unreadable = " ".join(f"WHEN {name} IS NULL AND data.{name} IS NOT NULL THEN 'bad_{name}'" for name in _LINE_NUMBERS)
+    unreadable = " ".join(
+        f"WHEN {name} IS NULL AND data.{name} IS NOT NULL THEN 'bad_{name}'" for name in _LINE_NUMBERS
+    )
     judged = typed.selectExpr(
         "seq",
         "message",

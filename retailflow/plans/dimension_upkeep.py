@@ -7,14 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.times import DAY_SECONDS, MICROS, epoch_of, slot_of
+from retailflow.functions.times import MICROS, epoch_of, slot_of
 from retailflow.operators.lookups import lookup
 from retailflow.operators.sequences import after, as_of_join, before, scan, up_to
 from retailflow.operators.versions import latest
-from retailflow.session import cached, concurrently
+from retailflow.session import cached, concurrently, materialize
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
-from retailflow.sources.shop import CATEGORY_SOURCE, TRADEMARK_SOURCE, Shop, base_records
+from retailflow.sources.schemas import CATEGORY_SOURCE, TRADEMARK_SOURCE
+from retailflow.sources.shop import Shop
 from retailflow.streaming.dimensions import NAME_DIMENSIONS, SKUS, load_dimensions, with_product_names
 
 USER_ATTRIBUTES = ("user_level", "birthday", "gender")
@@ -25,11 +26,13 @@ USER_HISTORY = TableSpec(
     key=("id", "version"),
 )
 # Positions are unique, so this bounds the rows of one user that a task sorts.
-_POSITIONS_PER_SLICE = 1 << 20
+_POSITIONS_PER_SLICE = 1 << 14
 
 # Each name that is copied into the SKU table, and the key it is looked up by.
 COPIED_NAMES = {"spu_name": "spu_id", "tm_name": "tm_id", "category3_name": "category3_id"}
-NAME_REPAIRS = TableSpec("reports/sku_name_repairs", "sku_id bigint, attribute string, stored_name string, current_name string")
+NAME_REPAIRS = TableSpec(
+    "reports/sku_name_repairs", "sku_id bigint, attribute string, stored_name string, current_name string"
+)
 
 
 def merge_user_history(messages: DataFrame, store: Warehouse) -> None:
@@ -50,11 +53,10 @@ def merge_user_history(messages: DataFrame, store: Warehouse) -> None:
     slices = slot_of("seq", _POSITIONS_PER_SLICE)
     compared = scan(rows, ["id"], ["seq"], slices, previous=before(F.max, F.struct("seq", *USER_ATTRIBUTES)))
     unchanged = " AND ".join(f"previous.{name} <=> {name}" for name in USER_ATTRIBUTES)
-    with cached(compared.where(f"previous IS NULL OR NOT ({unchanged})").drop("previous")) as openings:
-        versions = scan(
-            openings, ["id"], ["seq"], slices, version=up_to(F.sum, "step"), successor=after(F.min, F.struct("seq", "valid_from"))
-        )
-        history.upsert(versions.selectExpr("*", "successor.valid_from AS valid_to", "successor IS NULL AS is_current"))
+    openings = materialize(compared.where(f"previous IS NULL OR NOT ({unchanged})").drop("previous"))
+    successor = after(F.min, F.struct("seq", "valid_from"))
+    versions = scan(openings, ["id"], ["seq"], slices, version=up_to(F.sum, "step"), successor=successor)
+    history.upsert(versions.selectExpr("*", "successor.valid_from AS valid_to", "successor IS NULL AS is_current"))
 
 
 def user_dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,20 +69,20 @@ def user_dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def skus_as_first_stored(shop: Shop) -> DataFrame:
     """Each SKU's current message with the names that had arrived when it did."""
     arrival = epoch_of("recv_time", MICROS).alias("arrival")
-    base = shop.messages("base_info")
     feeds = {
-        "spu_name": shop.messages("spu_info").withColumnRenamed("spu_name", "name"),
-        "tm_name": base_records(base, TRADEMARK_SOURCE),
-        "category3_name": base_records(base, CATEGORY_SOURCE),
+        "spu_name": shop.records("spu_info").withColumnRenamed("spu_name", "name"),
+        "tm_name": shop.records(TRADEMARK_SOURCE),
+        "category3_name": shop.records(CATEGORY_SOURCE),
     }
-    names = reduce(
-        DataFrame.union,
-        (feed.select(F.lit(name).alias("attribute"), F.col("id").alias("key"), arrival, "seq", "name") for name, feed in feeds.items()),
+    versions = (
+        feed.select(F.lit(attribute).alias("attribute"), F.col("id").alias("key"), arrival, "seq", "name")
+        for attribute, feed in feeds.items()
     )
+    names = reduce(DataFrame.union, versions)
     skus = latest(shop.messages("sku_info"), ["id"], ["seq"])
     keys = ", ".join(f"'{name}', {key}" for name, key in COPIED_NAMES.items())
     wanted = skus.select("id", arrival, F.expr(f"stack({len(COPIED_NAMES)}, {keys}) AS (attribute, key)"))
-    found = as_of_join(wanted, names, ["attribute", "key"], "arrival", slice_width=DAY_SECONDS * MICROS // 24)
+    found = as_of_join(wanted, names, ["attribute", "key"], "arrival", slice_width=MICROS)
     return skus.join(found.groupBy("id").pivot("attribute", list(COPIED_NAMES)).agg(F.max("name")), "id")
 
 
@@ -95,7 +97,9 @@ def repair_sku_names(warehouse: Warehouse) -> DataFrame:
     is_stale = " OR ".join(f"stored_{name} IS DISTINCT FROM {name}" for name in COPIED_NAMES)
     pairs = ", ".join(f"'{name}', stored_{name}, {name}" for name in COPIED_NAMES)
     with cached(with_product_names(stored, store).where(is_stale)) as stale:
-        names = stale.selectExpr("id AS sku_id", f"stack({len(COPIED_NAMES)}, {pairs}) AS (attribute, stored_name, current_name)")
+        names = stale.selectExpr(
+            "id AS sku_id", f"stack({len(COPIED_NAMES)}, {pairs}) AS (attribute, stored_name, current_name)"
+        )
         repairs = store.log(NAME_REPAIRS).append(names.where("stored_name IS DISTINCT FROM current_name"))
         table.upsert(stale)
     return repairs

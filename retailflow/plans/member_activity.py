@@ -11,7 +11,8 @@ from retailflow.functions.text import mask_phone_digits, mask_phone_positions, t
 from retailflow.functions.times import SECONDS, as_epoch, compact_day, day_of
 from retailflow.operators.versions import earliest
 from retailflow.session import concurrently, scratch_folder
-from retailflow.sinks.files import write_text
+from retailflow.sinks.files import rejects_path, write_text
+from retailflow.sinks.warehouse import rejects
 from retailflow.sources.tables import read_lines, table_path
 
 # The fields of a line, in order, with their types.
@@ -53,15 +54,21 @@ def _typed(index: int, name: str) -> Column:
     return text if FIELDS[name] == "string" else as_integer(text, FIELDS[name])
 
 
-def store_activity_by_day(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Write the events to a new folder with one subfolder per event day, and return them as stored.
+def read_member_events(spark: SparkSession, path: str) -> DataFrame:
+    """The typed events with masked phones, and ``dt``, the day on which they happened.
 
     Lines with a field that does not fit its type are skipped. Of the lines that
     repeat an event, the first is kept. Phones are masked before the shuffle.
     """
     typed = F.struct("line_no", *(_typed(index, name).alias(name) for index, name in enumerate(FIELDS)))
-    good = _complete_lines(spark, input_path).select(F.inline(F.array(typed))).dropna()
-    events = earliest(good, EVENT_KEY, ["line_no"]).select(*FIELDS, compact_day(day_of("event_time", SECONDS)).alias("dt"))
+    good = _complete_lines(spark, path).select(computed_once(typed).alias("event")).select("event.*").dropna()
+    event_day = compact_day(day_of("event_time", SECONDS))
+    return earliest(good, EVENT_KEY, ["line_no"]).select(*FIELDS, event_day.alias("dt"))
+
+
+def store_activity_by_day(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Write the events to a new folder with one subfolder per event day, and return them as stored."""
+    events = read_member_events(spark, input_path)
     events.hint("rebalance", "dt").write.partitionBy("dt").parquet(output_path)
     return spark.read.schema(events.schema).parquet(output_path)
 
@@ -71,6 +78,20 @@ def activity_log_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_activity_by_day(spark, table_path(data_dir, "activity_log"), scratch_folder(spark, "activity-days"))
 
 
+def member_video_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's active members and how many videos they finish per video started, for VIPs and for the others."""
+    days = (
+        read_member_events(spark, table_path(data_dir, "activity_log"))
+        .groupBy("dt", "is_vip")
+        .agg(
+            F.count_distinct("uid").alias("members"),
+            F.count_if(F.col("event_key") == "play_video").alias("plays"),
+            F.count_if(F.col("event_key") == "finish_video").alias("finishes"),
+        )
+    )
+    return days.withColumn("completion", F.try_divide("finishes", "plays"))
+
+
 def release_masked_lines(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the complete lines as text with the middle of the phone hidden.
 
@@ -81,11 +102,11 @@ def release_masked_lines(spark: SparkSession, input_path: str, output_path: str)
         "line_no", "phone", with_field(F.col("fields"), _PHONE_FIELD, F.coalesce("phone", F.lit(""))).alias("line")
     )
     masked = rewritten.where("phone IS NOT NULL")
-    rejected = rewritten.where("phone IS NULL").selectExpr("line_no AS position", "'short_phone' AS reason", "line AS raw")
+    rejected = rejects(rewritten.withColumn("reason", F.when(F.isnull("phone"), "short_phone")), "line_no", "line")
     concurrently(
         spark,
         lambda: write_text(masked.select("line"), output_path),
-        lambda: rejected.write.parquet(f"{output_path.rstrip('/')}.rejected"),
+        lambda: rejected.write.parquet(rejects_path(output_path)),
     )
     return masked
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.numeric import MONEY, exact_line_amount, or_zero, to_cents
+from retailflow.functions.numeric import from_cents, line_cents, or_zero, to_cents
 from retailflow.functions.times import MICROS, epoch_of
 from retailflow.operators.versions import earliest
-from retailflow.sources.shop import CATEGORY_SOURCE, PROVINCE_SOURCE, TRADEMARK_SOURCE, Shop, base_records
+from retailflow.sources.schemas import CATEGORY_SOURCE, PROVINCE_SOURCE, TRADEMARK_SOURCE
+from retailflow.sources.shop import Shop
 
 JOIN_BOUNDS_SECONDS = (5, 10, 15, 60, 600, 86_400)
 
@@ -34,7 +35,7 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     line_totals = (
         shop.lines("order_id", "order_price", "sku_num")
         .groupBy("order_id")
-        .agg(F.count("*").alias("lines"), F.sum(exact_line_amount()).alias("line_total"))
+        .agg(F.count("*").alias("lines"), F.sum(line_cents()).alias("line_total"))
     )
     gaps = (
         shop.orders(*amounts)
@@ -42,11 +43,23 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "order_id",
             or_zero("lines").alias("lines"),
-            (list_total - or_zero("line_total")).cast(MONEY).alias("lines_gap"),
-            (paid - (list_total - discount + freight)).cast(MONEY).alias("total_gap"),
+            (list_total - or_zero("line_total")).alias("lines_gap"),
+            (paid - (list_total - discount + freight)).alias("total_gap"),
         )
     )
-    return gaps.where("lines = 0 OR lines_gap != 0 OR total_gap != 0")
+    suspect = gaps.where("lines = 0 OR lines_gap != 0 OR total_gap != 0")
+    return suspect.withColumns({name: from_cents(name) for name in ("lines_gap", "total_gap")})
+
+
+def _lookup_keys(shop: Shop, table: str, rows: DataFrame) -> DataFrame:
+    """For each ``lookup`` of a table, a row per ``key`` that one of its rows ``uses`` or that can be ``found``."""
+    names = {key: f"'{table}.{key}'" for key in LOOKUPS[table]}
+    used = ", ".join(f"{name}, {key}" for key, name in names.items())
+    keys = rows.selectExpr(f"stack({len(names)}, {used}) AS (lookup, key)", "1 AS uses", "false AS found")
+    for key, target in LOOKUPS[table].items():
+        keys = keys.union(shop.records(target).selectExpr(names[key], "id", "0", "true"))
+    # This gives a lookup its result even if both of its tables are empty.
+    return keys.union(shop.spark.sql(f"SELECT explode(array({', '.join(names.values())})), NULL, 0, false"))
 
 
 def dimension_miss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,42 +69,41 @@ def dimension_miss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = Shop(spark, data_dir)
     current = {"order_info": shop.orders, "order_detail": shop.lines, "sku_info": shop.skus}
-
-    def ids_of(target: str) -> DataFrame:
-        return base_records(shop.messages("base_info"), target) if target.startswith("base_") else shop.messages(target)
-
-    parts = []
-    for table, targets in LOOKUPS.items():
-        used = ", ".join(f"'{table}.{key}', {key}" for key in targets)
-        rows = current[table](*targets)
-        parts.append(rows.selectExpr(f"stack({len(targets)}, {used}) AS (lookup, key)", "1 AS uses", "false AS found"))
-        parts += [ids_of(target).selectExpr(f"'{table}.{key}'", "id", "0", "true") for key, target in targets.items()]
-        # This gives a lookup its row even if both of its tables are empty.
-        parts.append(spark.sql("SELECT explode(:names), NULL, 0, false", {"names": F.array(*(F.lit(f"{table}.{key}") for key in targets))}))
-
-    keys = reduce(DataFrame.union, parts).groupBy("lookup", "key").agg(F.sum("uses").alias("uses"), F.bool_or("found").alias("found"))
-    return keys.groupBy("lookup").agg(
-        F.expr("sum(uses) AS checked_rows"),
-        F.expr("sum(if(key IS NULL, uses, 0)) AS null_rows"),
-        F.expr("sum(if(key IS NULL OR found, 0, uses)) AS missed_rows"),
-        F.expr("count_if(key IS NOT NULL AND NOT found) AS missed_keys"),
+    parts = (_lookup_keys(shop, table, current[table](*keys)) for table, keys in LOOKUPS.items())
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy("lookup", "key")
+        .agg(F.sum("uses").alias("uses"), F.bool_or("found").alias("found"))
+        .groupBy("lookup")
+        .agg(
+            F.expr("sum(uses) AS checked_rows"),
+            F.expr("sum(if(key IS NULL, uses, 0)) AS null_rows"),
+            F.expr("sum(if(key IS NULL OR found, 0, uses)) AS missed_rows"),
+            F.expr("count_if(key IS NOT NULL AND NOT found) AS missed_keys"),
+        )
     )
 
 
-def order_join_window_loss(spark: SparkSession, data_dir: str, bounds: Sequence[int] = JOIN_BOUNDS_SECONDS) -> DataFrame:
+def order_join_window_loss(
+    spark: SparkSession, data_dir: str, bounds: Sequence[int] = JOIN_BOUNDS_SECONDS
+) -> DataFrame:
     """How many lines would meet their order if a join waited so many seconds, going by first arrivals."""
-    shop = Shop(spark, data_dir)
-    arrival = epoch_of("recv_time", MICROS)
-    orders = shop.messages("order_info").groupBy(F.col("id").alias("order_id")).agg(F.min(arrival).alias("order_arrival"))
-    messages = shop.messages("order_detail").select(F.col("id").alias("order_detail_id"), "order_id", arrival.alias("arrival"), "seq")
+    shop, arrival = Shop(spark, data_dir), epoch_of("recv_time", MICROS)
+    orders = shop.messages("order_info").groupBy("id").agg(F.min(arrival)).toDF("order_id", "order_arrival")
+    messages = shop.messages("order_detail").select(
+        F.col("id").alias("order_detail_id"), "order_id", arrival.alias("arrival"), "seq"
+    )
     lines = earliest(messages, ["order_detail_id"], ["arrival", "seq"])
-    gaps = shop.join_lines(lines, orders, "order_id").selectExpr("arrival - order_arrival AS gap")
-
-    def outcome(bound: int) -> str:
-        limit = bound * MICROS
-        return (
-            f"struct({bound} AS bound_seconds, count_if(abs(gap) <= {limit}) AS matched, "
-            f"count_if(gap < -{limit}) AS too_early, count_if(gap > {limit}) AS too_late, count_if(gap IS NULL) AS no_order)"
+    gap = F.col("arrival") - F.col("order_arrival")
+
+    def outcome(bound: int) -> Column:
+        return F.struct(
+            F.lit(bound).alias("bound_seconds"),
+            F.count_if(F.abs(gap) <= bound * MICROS).alias("matched"),
+            F.count_if(gap < -bound * MICROS).alias("too_early"),
+            F.count_if(gap > bound * MICROS).alias("too_late"),
+            F.count_if(gap.isNull()).alias("no_order"),
         )
 
-    return gaps.selectExpr(f"array({', '.join(map(outcome, bounds))}) AS outcomes").select(F.inline("outcomes"))
+    outcomes = shop.join_lines(lines, orders, "order_id").agg(F.array(*map(outcome, bounds)).alias("outcomes"))
+    return outcomes.select(F.inline("outcomes"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow import period
-from retailflow.functions.numeric import MONEY, exact_line_amount, or_zero, prorate, to_cents
+from retailflow.functions.numeric import from_cents, line_cents, or_zero, prorate, to_cents
 from retailflow.functions.times import SECONDS, as_time, epoch_of
 from retailflow.operators.order_lines import first_order_ids, flag_first
 from retailflow.operators.versions import earliest
@@ -31,17 +31,20 @@ def order_amount_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = shop.orders("final_total_amount", "original_total_amount").select(
         "order_id", to_cents("final_total_amount").alias("paid"), to_cents("original_total_amount").alias("list_total")
     )
-    valued = shop.join_lines(lines, orders, "order_id", "inner").withColumn("line_amount", exact_line_amount())
-    share = or_zero(prorate(F.col("paid"), F.col("line_amount"), F.col("list_total")))
-    shares = materialize(
-        valued.select("order_detail_id", "order_id", "line_amount", "paid", F.when(F.isnotnull("paid"), share).alias("share"))
-    )
+    valued = shop.join_lines(lines, orders, "order_id", "inner").withColumn("value", line_cents())
+    share = F.when(F.isnotnull("paid"), or_zero(prorate("paid", "value", "list_total")))
+    shares = materialize(valued.select("order_detail_id", "order_id", "value", "paid", share.alias("share")))
     remainders = shares.groupBy("order_id").agg(
         F.max("order_detail_id").alias("order_detail_id"), (F.max("paid") - F.sum("share")).alias("remainder")
     )
+    # The remainder finds its line by that line's own id, so a very large order cannot skew the join.
     settled = shares.join(remainders.where("remainder != 0").drop("order_id"), "order_detail_id", "left")
-    final_share = (F.col("share") + or_zero("remainder")).cast(MONEY)
-    return settled.select("order_detail_id", "order_id", "line_amount", final_share.alias("final_detail_amount"))
+    return settled.select(
+        "order_detail_id",
+        "order_id",
+        from_cents("value").alias("line_amount"),
+        from_cents(F.col("share") + or_zero("remainder")).alias("final_detail_amount"),
+    )
 
 
 def mark_buyers(users: DataFrame, store: Warehouse) -> None:
@@ -92,5 +95,9 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         moves.where("from_status IS NOT NULL")
         .groupBy("from_status", "to_status")
-        .agg(F.count("*").alias("moves"), F.avg("seconds").alias("average_seconds"), F.max("seconds").alias("max_seconds"))
+        .agg(
+            F.count("*").alias("moves"),
+            F.avg("seconds").alias("average_seconds"),
+            F.max("seconds").alias("max_seconds"),
+        )
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +13,33 @@ from retailflow.functions.strict_json import members_of
 from retailflow.operators.lookups import enrich
 from retailflow.operators.order_lines import DEFAULT_BOUND_SECONDS, pair_lines
 from retailflow.operators.versions import latest
-from retailflow.sources.change_feed import OUTLET_DATABASE
+from retailflow.sinks.tables import TableSpec
+from retailflow.sinks.warehouse import Warehouse
+from retailflow.sources.change_feed import OUTLET_DATABASE, SHOP_TABLES, STATEMENT_TOPIC_PREFIX
 from retailflow.sources.shop import Shop
-from retailflow.streaming.change_split import STATEMENT_TOPIC_PREFIX, STATEMENT_TOPICS, split_statement_changes
+from retailflow.streaming.change_split import STATEMENT_TOPICS, TopicFeeds, split_row_changes, split_statement_changes
 from retailflow.streaming.context import JobContext
+from retailflow.streaming.dimensions import NAME_DIMENSIONS, PROVINCES, SKUS, USERS
+from retailflow.streaming.order_totals import spu_revenue, sum_spu_revenue
+from retailflow.streaming.order_wide import join_orders_and_lines
 
-WIDE_LAYER = "outlet/wide_lines"
-TOTALS_LAYER = "outlet/daily_product_totals"
+# Each write to these two is a whole new edition of its layer.
+WIDE_LAYER = TableSpec(
+    "outlet/wide_lines",
+    "order_detail_id bigint, order_id bigint, sku_id bigint, sku_num bigint, order_price double, "
+    "create_time string, spu_id bigint, dt string",
+)
+TOTALS_LAYER = TableSpec(
+    "outlet/daily_product_totals", "dt string, spu_id bigint, spu_name string, lines bigint, amount double"
+)
 
 
 def current_rows(changes: DataFrame, table: str, *members: str) -> DataFrame:
     """The rows of an outlet table that its latest change did not delete: ``id`` and ``members`` as text."""
-    own = changes.where(
-        f"channel = '{STATEMENT_TOPIC_PREFIX}{table.upper()}' AND source_table = '{table}' "
-        f"AND source_database = '{OUTLET_DATABASE}' AND change_type IN ('INSERT', 'UPDATE', 'DELETE') AND es IS NOT NULL"
+    own = (
+        changes.where(F.col("channel") == STATEMENT_TOPIC_PREFIX + table.upper())
+        .where((F.col("source_database") == OUTLET_DATABASE) & (F.col("source_table") == table))
+        .where("change_type IN ('INSERT', 'UPDATE', 'DELETE') AND es IS NOT NULL")
     )
     order = ("es", "seq", "pos")
     rows = own.select(*order, "change_type", F.inline(F.array(members_of("payload", ["id", *members]))))
@@ -54,19 +70,34 @@ def daily_product_totals(wide: DataFrame, shop: Shop) -> DataFrame:
 def build_outlet_layers(context: JobContext, shop: Shop, bound_seconds: int = DEFAULT_BOUND_SECONDS) -> DataFrame:
     """Bring the change layer up to date, rebuild the two layers above it, and return the totals.
 
-    The first layer resumes from its saved position and the others are replaced
-    whole, so a rerun after a stop doubles nothing. ``context`` must have no interval.
+    The first layer resumes from its saved position and the others get a whole new
+    edition, so a rerun after a stop doubles nothing. ``context`` must have no interval.
     """
     warehouse = context.run(split_statement_changes)
-
-    def store(layer: str, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").parquet(f"{warehouse.root}/{layer}")
-        return warehouse.spark.read.schema(rows.schema).parquet(f"{warehouse.root}/{layer}")
-
-    wide = store(WIDE_LAYER, wide_lines(warehouse.log(STATEMENT_TOPICS).read(), shop, bound_seconds))
-    return store(TOTALS_LAYER, daily_product_totals(wide, shop))
+    store = warehouse.during("build_outlet_layers")
+    wide = store.log(WIDE_LAYER).append(wide_lines(warehouse.log(STATEMENT_TOPICS).read(), shop, bound_seconds))
+    return store.log(TOTALS_LAYER).append(daily_product_totals(wide, shop))
 
 
 def change_feed_to_spu_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlet's lines and sales per day and product, built up from the statement-level capture."""
     return build_outlet_layers(JobContext.replay(spark, data_dir), Shop(spark, data_dir))
+
+
+def run_streaming_layers(context: JobContext, database: str = OUTLET_DATABASE) -> Warehouse:
+    """Work off the row-level capture through every streaming layer: topics, dimensions, wide table, revenue.
+
+    Each layer reads what the one before it has stored and keeps its own position,
+    so a further run handles only new messages. ``context`` must have no interval.
+    """
+    context.run(partial(split_row_changes, tables=SHOP_TABLES))
+    downstream = replace(context, feeds=TopicFeeds(context.warehouse, database))
+    downstream.run(*(dimension.sync for dimension in (PROVINCES, USERS, *NAME_DIMENSIONS)))
+    for job in (SKUS.sync, join_orders_and_lines, sum_spu_revenue):
+        downstream.run(job)
+    return context.warehouse
+
+
+def outlet_paid_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the outlet was paid per product, with orders and dimensions alike taken from the row-level capture."""
+    return spu_revenue(run_streaming_layers(JobContext.replay(spark, data_dir)))

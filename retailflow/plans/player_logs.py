@@ -8,24 +8,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow import folders
 from retailflow.functions.columns import computed_once
 from retailflow.functions.strict_json import with_json
 from retailflow.functions.text import (
-    drop_stray_percents,
     form_value,
     from_first_brace,
-    has_stray_percent,
+    lenient_url_decode,
     single_line,
     tab_fields,
+    url_decode,
     with_field,
 )
 from retailflow.functions.times import compact_day
-from retailflow.operators.lookups import estimated_bytes
-from retailflow.session import cached, concurrently, scratch_folder
-from retailflow.sinks import folders
-from retailflow.sinks.files import overwrite_days, write_text
+from retailflow.operators.sizes import estimated_bytes
+from retailflow.session import concurrently, materialize, scratch_folder
+from retailflow.sinks.files import overwrite_days, rejects_path, write_text
 from retailflow.sinks.named_tables import overwrite_table_days, scratch_table
-from retailflow.sinks.warehouse import rejects
+from retailflow.sinks.warehouse import if_rejected, rejects
 from retailflow.sources.player_log import FIELD_COUNT, NICKNAME_FIELD, parse_player_log, with_form
 from retailflow.sources.tables import is_parquet, read_lines, read_table, table_path
 
@@ -48,7 +48,7 @@ def player_records(lines: DataFrame, fields: str = DEFAULT_FIELDS) -> DataFrame:
     Stray percent signs are dropped before decoding. A missing member prints as ``null``.
     """
     paths = field_paths(fields)
-    decoded = with_form(lines).withColumn("_decoded", F.try_url_decode(drop_stray_percents("form")))
+    decoded = with_form(lines).withColumn("_decoded", lenient_url_decode("form"))
     texts = (F.coalesce(single_line(f"doc.{path}"), F.lit("null")) for path in paths)
     return with_json(decoded, from_first_brace("_decoded"), paths).select(
         *lines.columns,
@@ -68,14 +68,13 @@ def export_player_records(
         raise FileExistsError(output_path)
     lines = read_lines(spark, input_path, "behavior_log")
     files = files or max(DEFAULT_FILES, math.ceil(estimated_bytes(lines) / _INPUT_BYTES_PER_FILE))
-    parsed = player_records(lines, fields).selectExpr("line_id", "record", "reason", "if(record IS NULL, line, NULL) AS line")
+    parsed = materialize(player_records(lines, fields).select("line_id", "record", "reason", if_rejected("line")))
     records = parsed.where("record IS NOT NULL").select("line_id", "record")
-    with cached(parsed):
-        concurrently(
-            spark,
-            lambda: write_text(records.select("record"), output_path, files),
-            lambda: rejects(parsed, "line_id", "line").write.parquet(f"{output_path.rstrip('/')}.rejected"),
-        )
+    concurrently(
+        spark,
+        lambda: write_text(records.select("record"), output_path, files),
+        lambda: rejects(parsed, "line_id", "line").write.parquet(rejects_path(output_path)),
+    )
     return records
 
 
@@ -102,7 +101,8 @@ def load_player_log(
     if day:
         lines = lines.where(F.col("dt") == day) if is_parquet(input_path) else lines.withColumn("dt", F.lit(day))
     forms = with_form(lines).select(*lines.columns, computed_once(F.col("form")).alias("form"))
-    judged = forms.withColumn("reason", F.when(F.isnull("form"), "field_count").when(has_stray_percent("form"), "bad_escape"))
+    reason = F.when(F.isnull("form"), "field_count").when(url_decode("form").isNull(), "bad_escape")
+    judged = forms.withColumn("reason", reason)
     rows = judged.where("reason IS NULL").select(
         form_value("form", "ltype").alias("en_type"), form_value("form", "log").alias("log_str"), "dt"
     )
@@ -117,13 +117,15 @@ def load_player_log(
 def behavior_log_day_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table of event types and log texts after every day of the player log is loaded."""
     table, location = scratch_table(spark, "player_events")
-    load_player_log(spark, table_path(data_dir, "behavior_log"), None, table, f"{location}.rejected", location)
+    load_player_log(spark, table_path(data_dir, "behavior_log"), None, table, rejects_path(location), location)
     return spark.table(table)
 
 
 def store_player_forms(lines: DataFrame, table: str, location: str | None = None) -> None:
     """Store the still encoded forms of the well-formed lines as a named table, by day of arrival."""
-    forms = with_form(lines).select("line_id", computed_once(F.col("form")).alias("form"), compact_day("recv_time").alias("dt"))
+    forms = with_form(lines).select(
+        "line_id", computed_once(F.col("form")).alias("form"), compact_day("recv_time").alias("dt")
+    )
     overwrite_table_days(forms.where("form IS NOT NULL"), table, location)
 
 
@@ -141,9 +143,9 @@ def warehouse_table_preview(spark: SparkSession, data_dir: str, rows: int = 10)
 def repair_nicknames(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the well-formed lines as text, with the line feeds taken out of their nicknames."""
     lines = read_lines(spark, input_path, "behavior_log")
-    split = lines.select("line_id", computed_once(tab_fields("line")).alias("fields")).where(F.size("fields") == FIELD_COUNT)
+    split = lines.select("line_id", computed_once(tab_fields("line")).alias("fields"))
     nickname = F.replace(F.get("fields", NICKNAME_FIELD), F.lit("\n"))
-    repaired = split.select(
+    repaired = split.where(F.size("fields") == FIELD_COUNT).select(
         "line_id", nickname.alias("nickname"), with_field(F.col("fields"), NICKNAME_FIELD, nickname).alias("line")
     )
     write_text(repaired.select("line"), output_path)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from retailflow import period
 from retailflow.functions.buyers import age_group, gender_name
-from retailflow.functions.numeric import MONEY, exact_line_amount, or_zero, total
-from retailflow.functions.times import iso_day
-from retailflow.operators.lookups import fits_broadcast, lookup
+from retailflow.functions.numeric import from_cents, line_cents, or_zero, total
+from retailflow.functions.times import DAY_SECONDS, MINUTE_SECONDS, SECONDS, epoch_of, iso_day, slot_of, time_of
+from retailflow.operators.lookups import lookup
+from retailflow.operators.sizes import fits_broadcast
+from retailflow.operators.versions import first_rows
 from retailflow.sources.shop import Shop
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -32,8 +34,9 @@ def province_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     orders = shop.dated_orders("province_id", "user_id", "final_total_amount")
     days = orders.groupBy(iso_day("day").alias("dt"), "province_id").agg(*_order_measures())
-    return days.join(shop.provinces("name", "area_code"), "province_id", "left").selectExpr(
-        "dt", "province_id", "name AS province_name", "area_code AS province_area_code", "order_count", "buyers", "amount"
+    provinces = shop.provinces("name", "area_code").toDF("province_id", "province_name", "province_area_code")
+    return days.join(provinces, "province_id", "left").select(
+        "dt", *provinces.columns, "order_count", "buyers", "amount"
     )
 
 
@@ -87,7 +90,7 @@ def daily_top_spus(spark: SparkSession, data_dir: str, top: int = 10) -> DataFra
     """Each day's best-selling products by value, to the cent; the smaller id wins a tie."""
     shop = Shop(spark, data_dir)
     measures = (total("units").alias("units"), F.sum("amount").alias("amount"))
-    lines = shop.sales().select("day", "sku_id", F.col("sku_num").alias("units"), exact_line_amount().alias("amount"))
+    lines = shop.sales().select("day", "sku_id", F.col("sku_num").alias("units"), line_cents().alias("amount"))
     # Summing per SKU first leaves one row per day for the join, however popular the SKU.
     products = (
         lines.groupBy("day", "sku_id")
@@ -96,10 +99,9 @@ def daily_top_spus(spark: SparkSession, data_dir: str, top: int = 10) -> DataFra
         .groupBy("day", "spu_id")
         .agg(*measures)
     )
-    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("amount"), "spu_id"))
-    best = products.withColumn("rank", rank).where(F.col("rank") <= top)
+    best = first_rows(products, ["day"], [F.desc("amount"), "spu_id"], top)
     return best.join(shop.spus("spu_name"), "spu_id", "left").select(
-        iso_day("day").alias("dt"), "rank", "spu_id", "spu_name", "units", F.col("amount").cast(MONEY)
+        iso_day("day").alias("dt"), "rank", "spu_id", "spu_name", "units", from_cents("amount").alias("amount")
     )
 
 
@@ -113,7 +115,10 @@ def new_and_returning_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     buyer_days = (
         _buyer_orders(spark, data_dir)
         .groupBy("user_id", "day")
-        .agg(F.sum("amount").alias("amount"), F.min_by("amount", F.struct("created", "order_id")).alias("opening_amount"))
+        .agg(
+            F.sum("amount").alias("amount"),
+            F.min_by("amount", F.struct("created", "order_id")).alias("opening_amount"),
+        )
         .withColumn("is_new", F.col("day") == F.min("day").over(Window.partitionBy("user_id")))
     )
     return buyer_days.groupBy(iso_day("day").alias("dt")).agg(
@@ -137,7 +142,9 @@ def buyer_cohort_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.count("*").alias("buyers"), F.sum("amount").alias("amount"))
     # Every member orders in the first week, so no week has more buyers.
     sized = weeks.withColumn("cohort_size", F.max("buyers").over(Window.partitionBy("cohort_week")))
-    return sized.selectExpr("cohort_week", "week_offset", "buyers", "cohort_size", "buyers / cohort_size AS share", "amount")
+    return sized.selectExpr(
+        "cohort_week", "week_offset", "buyers", "cohort_size", "buyers / cohort_size AS share", "amount"
+    )
 
 
 def order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,4 +152,58 @@ def order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = Shop(spark, data_dir).orders("province_id", "final_total_amount").where("final_total_amount IS NOT NULL")
     estimates = F.percentile_approx("final_total_amount", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     provinces = orders.groupBy("province_id").agg(F.count("*").alias("order_count"), estimates.alias("quantiles"))
-    return provinces.selectExpr("province_id", "order_count", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES)))
+    named = (F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES))
+    return provinces.select("province_id", "order_count", *named)
+
+
+def category_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's ordered value is lost to cancellations and refunds, to the cent."""
+    shop = Shop(spark, data_dir)
+    measures = {
+        "lines": F.lit(1),
+        "amount": line_cents(),
+        "cancelled_amount": F.when(F.col("order_status") == "CANCELLED", line_cents()),
+        "refunded_amount": F.when(F.col("order_status") == "REFUNDED", line_cents()),
+    }
+    categories = (
+        shop.sales("order_status")
+        .groupBy("sku_id")
+        .agg(*(total(value).alias(name) for name, value in measures.items()))
+        .join(shop.skus("category3_id"), "sku_id", "left")
+        .groupBy("category3_id")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
+    return categories.join(shop.categories("name"), "category3_id", "left").select(
+        "category3_id",
+        F.col("name").alias("category3_name"),
+        "lines",
+        *(from_cents(name).alias(name) for name in measures if name != "lines"),
+        F.expr("try_divide(cancelled_amount + refunded_amount, amount) AS lost_share"),
+    )
+
+
+def flash_sale_bursts(spark: SparkSession, data_dir: str, factor: int = 10, min_orders: int = 5) -> DataFrame:
+    """The runs of minutes in which orders come at least ``factor`` times as fast as on average that day.
+
+    A minute also needs ``min_orders``, or every order of a quiet day would be a burst. A run ends at midnight.
+    """
+    minutes = (
+        Shop(spark, data_dir)
+        .dated_orders("final_total_amount")
+        .groupBy("day", slot_of(epoch_of("created", SECONDS), MINUTE_SECONDS).alias("minute"))
+        .agg(F.count("*").alias("orders"), total("final_total_amount").alias("amount"))
+    )
+    same_day = Window.partitionBy("day")
+    at_this_pace = F.col("orders") * (DAY_SECONDS // MINUTE_SECONDS)
+    is_busy = (F.col("orders") >= min_orders) & (at_this_pace >= factor * F.sum("orders").over(same_day))
+    busy = minutes.withColumn("is_busy", is_busy).where("is_busy")
+    # Within a run, the minute and its row number rise together.
+    runs = busy.withColumn("run", F.col("minute") - F.row_number().over(same_day.orderBy("minute")))
+    bursts = runs.groupBy("day", "run").agg(
+        time_of(F.min("minute") * MINUTE_SECONDS, SECONDS).cast("string").alias("start_time"),
+        F.count("*").alias("minutes"),
+        F.sum("orders").alias("order_count"),
+        F.max("orders").alias("peak_orders"),
+        F.sum("amount").alias("amount"),
+    )
+    return bursts.drop("day", "run")

@@ -1,13 +1 @@
-SELECT * EXCLUDE (line_no), strftime(DATE '1970-01-01' + (event_time // 86400)::INTEGER, '%Y%m%d') AS dt
-FROM (
-    SELECT line_no, f[1] AS uid, f[2] AS nickname, f[3] AS gender, TRY_CAST(f[4] AS INTEGER) AS level,
-           TRY_CAST(f[5] AS INTEGER) AS is_vip, f[6] AS os, f[7] AS channel, f[8] AS network, f[9] AS ip,
-           regexp_replace(f[10], '([0-9]{3})[0-9]{4}([0-9]{4})', '\1****\2', 'g') AS phone, f[11] AS video_id,
-           TRY_CAST(f[12] AS INTEGER) AS video_length, TRY_CAST(f[13] AS INTEGER) AS start_pos,
-           TRY_CAST(f[14] AS BIGINT) AS end_pos, f[15] AS app_version, f[16] AS event_key, TRY_CAST(f[17] AS BIGINT) AS event_time
-    FROM activity_lines
-    WHERE regexp_full_match(concat_ws(chr(9), f[4], f[5], f[12], f[13], f[14], f[17]), '-?[0-9]+(\t-?[0-9]+){5}')
-)
-WHERE level IS NOT NULL AND is_vip IS NOT NULL AND video_length IS NOT NULL AND start_pos IS NOT NULL
-  AND end_pos IS NOT NULL AND event_time BETWEEN 0 AND 4102444799
-QUALIFY row_number() OVER (PARTITION BY uid, event_key, event_time ORDER BY line_no) = 1
+SELECT * FROM member_events

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.columns import non_empty
+from retailflow.functions.columns import distinct_sketch, non_empty
 from retailflow.functions.numeric import as_integer, total, within
 from retailflow.functions.times import compact_day
 from retailflow.operators.lookups import lookup
@@ -18,7 +18,6 @@ from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
 from retailflow.sources.player_log import read_watch_records
 from retailflow.sources.tables import read_table
-from retailflow.streaming.app_activity import SKETCH_BITS
 
 WATCHER_SKETCHES = TableSpec("summaries/course_watchers", "day date, cosid string, sketch binary", key=("day", "cosid"))
 
@@ -52,7 +51,9 @@ def region_daily_watchers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's distinct watchers per region. Someone seen in two regions counts in both."""
     visits = read_watch_records(spark, data_dir, "ip").select("day", "uid", "ip").distinct()
     located = with_region(visits, "ip", read_table(spark, data_dir, "ip_ranges"), spread="uid")
-    return located.groupBy(compact_day("day").alias("watch_date"), "region").agg(F.count_distinct("uid").alias("watchers"))
+    return located.groupBy(compact_day("day").alias("watch_date"), "region").agg(
+        F.count_distinct("uid").alias("watchers")
+    )
 
 
 def course_daily_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,32 +72,54 @@ def course_daily_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches from ``start`` to ``end`` that each ``uid`` has played of a video ``cid`` of length ``vdsize``."""
+    lengths = ("stapos", "wsize", "vdsize")
+    records = read_watch_records(spark, data_dir, "value.cid", *(f"value.{name}" for name in lengths))
+    typed = records.where("cid != ''").select("uid", "cid", *(_milliseconds(name).alias(name) for name in lengths))
+    return typed.dropna().selectExpr("uid", "cid", "greatest(stapos - wsize, 0) AS start", "stapos AS end", "vdsize")
+
+
 def video_watch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each video each user has seen: replayed stretches count once, skipped ones not at all."""
     key = ["uid", "cid"]
-    records = read_watch_records(spark, data_dir, "value.cid", "value.stapos", "value.wsize", "value.vdsize")
-    plays = records.where("cid != ''").select(*key, *(_milliseconds(m).alias(m) for m in ("stapos", "wsize", "vdsize")))
     stretches = materialize(
-        plays.dropna()
-        .groupBy(*key, F.expr("greatest(stapos - wsize, 0) AS start"))
-        .agg(F.max("stapos").alias("end"), F.max("vdsize").alias("vdsize"))
+        _plays(spark, data_dir).groupBy(*key, "start").agg(F.max("end").alias("end"), F.max("vdsize").alias("vdsize"))
     )
     videos = stretches.groupBy(*key).agg(F.max("vdsize").alias("video_ms"))
     # What each stretch adds to the earlier ones. The pieces are disjoint, so there is one per position at most.
     pieces = with_reach(stretches, key, "start", "end", slice_width=_POSITION_SLICE_MS).selectExpr(
         *key, "greatest(start, reach) AS start", "end"
     )
-    measured = lookup(pieces, videos, key, spread="start", how="inner", load=stretches)
-    covered = measured.groupBy(*key, "video_ms").agg(F.expr("sum(greatest(least(end, video_ms) - start, 0)) AS covered_ms"))
+    measured = lookup(pieces, videos, key, spread="start", how="inner", keys_from=stretches)
+    inside_video = F.expr("greatest(least(end, video_ms) - start, 0)")
+    covered = measured.groupBy(*key, "video_ms").agg(F.sum(inside_video).alias("covered_ms"))
     return covered.withColumn("coverage", F.expr("covered_ms / video_ms"))
 
 
+def video_audience_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where viewers drop off: for each tenth of each video, how many of its viewers played any of that tenth."""
+    played = {
+        f"played_{tenth}": F.expr(f"start * 10 < vdsize * {tenth} AND end * 10 > vdsize * {tenth - 1}")
+        for tenth in range(1, 11)
+    }
+    videos = (
+        _plays(spark, data_dir)
+        .groupBy("cid", "uid")
+        .agg(*(F.bool_or(overlaps).alias(name) for name, overlaps in played.items()))
+        .groupBy("cid")
+        .agg(F.count("*").alias("audience"), F.array(*map(F.count_if, played)).alias("curve"))
+    )
+    tenths = videos.select("cid", "audience", F.posexplode("curve").alias("index", "viewers"))
+    return tenths.selectExpr("cid", "index + 1 AS tenth", "viewers", "viewers / audience AS share")
+
+
 def summarize_watchers(records: DataFrame, store: Warehouse) -> None:
     """Merge watch records into one stored HyperLogLog sketch of users per course and day.
 
     Merging a record a second time changes nothing.
     """
-    sketches = records.where("cosid != ''").groupBy("day", "cosid").agg(F.hll_sketch_agg("uid", SKETCH_BITS).alias("sketch"))
+    sketches = records.where("cosid != ''").groupBy("day", "cosid").agg(distinct_sketch("uid").alias("sketch"))
     store.table(WATCHER_SKETCHES).accumulate(sketches, sketch=F.hll_union_agg)
 
 

@@ -14,6 +14,11 @@ def write_text(lines: DataFrame, path: str, files: int | None = None) -> None:
     (lines.repartition(files) if files else lines).write.mode("errorifexists").text(path)
 
 
+def rejects_path(output_path: str) -> str:
+    """Where a batch job quarantines the input that did not make it into ``output_path``."""
+    return f"{output_path.rstrip('/')}.rejected"
+
+
 def overwrite_days(rows: DataFrame, path: str, day: str = "dt") -> None:
     """Replace the day folders that ``rows`` has rows for and keep all others.
 

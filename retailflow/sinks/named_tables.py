@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailflow import folders
 from retailflow.session import scratch_folder
-from retailflow.sinks import folders
 
 
 def scratch_table(spark: SparkSession, label: str) -> tuple[str, str]:

@@ -1,17 +1,14 @@
-"""Parquet tables that take one all-or-nothing write per micro-batch.
+"""Appends and upserts on plain Parquet, all or nothing per micro-batch.
 
-Each write becomes one folder, named after the job and batch that made it. So a
-replayed batch finds its folder and writes nothing, and it reads the table as it
-stood before that folder, which makes it reach the same decisions as the first
-attempt. Published files are never changed, so readers need no coordination. A
-table has one writer at a time.
+Each write is staged and then renamed into place (see :mod:`retailflow.sinks.loads`).
+Published files are never changed, so readers need no coordination. A table has
+one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -20,15 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retailflow.operators.lookups import broadcast_limit, lookup
-from retailflow.operators.versions import latest
+from retailflow import folders
+from retailflow.operators.lookups import matching
+from retailflow.operators.versions import earliest, latest
 from retailflow.session import cached
-from retailflow.sinks import folders
+from retailflow.sinks.loads import Load, LoadFolder, covering, load_folders
 
 DELETED = "deleted"
 _VERSION = "_version"
-_FOLDER = re.compile(r"load=(\d+)-(\d+)\.(\w+)\.(\d+)")
 _FOLDERS_PER_MERGE = 8
+_SMALL_FOLDER_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -52,25 +50,6 @@ class TableSpec:
     cluster_by: tuple[str, ...] | None = None
 
 
-class Load(NamedTuple):
-    """One micro-batch of a stream, or one run of a batch job. Without a number it is never taken for a replay."""
-
-    job: str
-    number: int | None
-
-
-class _Folder(NamedTuple):
-    """The rows of the table's writes ``first`` to ``last``."""
-
-    first: int
-    last: int
-    load: Load
-
-    @property
-    def name(self) -> str:
-        return f"load={self.first}-{self.last}.{self.load.job}.{self.load.number}"
-
-
 class Change(NamedTuple):
     """The rows of some keys before and after a write."""
 
@@ -85,66 +64,64 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class _Table:
+    """A table as it stood before ``load``; without one, as it stands now and for reading only."""
+
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, load: Load | None = None):
         self.spark, self.path, self.spec, self.load = spark, path, spec, load
         self._schema = StructType.fromDDL(f"{spec.columns}, {_VERSION} bigint")
         self.columns = [name for name in self._schema.names if name not in (DELETED, _VERSION)]
 
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing was written before this load."""
+        return not self._visible
+
+    @property
+    def is_replay(self) -> bool:
+        """Whether an earlier attempt of this load has written the table."""
+        return self._own is not None
+
     @cached_property
-    def _published(self) -> list[_Folder]:
-        matches = filter(None, map(_FOLDER.fullmatch, folders.entry_names(self.spark, self.path)))
-        found = [_Folder(int(m[1]), int(m[2]), Load(m[3], int(m[4]))) for m in matches]
+    def _published(self) -> list[LoadFolder]:
+        found = load_folders(folders.entry_names(self.spark, self.path))
         job, number = self.load or (None, None)
-        if number is not None and any(f.load.job == job and f.load.number > number for f in found):
+        if number is not None and any(folder.load.job == job and folder.load.number > number for folder in found):
             raise RuntimeError(f"{self.path} is ahead of {self.load}; it belongs to another recovery folder")
-        return sorted(found, key=lambda folder: (folder.first, -folder.last))
+        return found
 
     @cached_property
-    def _own(self) -> _Folder | None:
+    def _own(self) -> LoadFolder | None:
         return next((folder for folder in self._published if folder.load == self.load), None)
 
     @cached_property
-    def _visible(self) -> list[_Folder]:
-        """The fewest folders that hold every write before this load."""
-        chosen: list[_Folder] = []
-        for folder in self._published:
-            is_earlier = self._own is None or folder.last < self._own.last
-            if is_earlier and (not chosen or folder.first > chosen[-1].last):
-                chosen.append(folder)
-        return chosen
+    def _visible(self) -> list[LoadFolder]:
+        return covering([folder for folder in self._published if not self._own or folder.last < self._own.last])
 
     @property
-    def is_new(self) -> bool:
-        """Whether nothing was written before this load."""
-        return not self._visible
-
-    @property
-    def is_replay(self) -> bool:
-        """Whether an earlier attempt of this load has written the table."""
-        return self._own is not None
+    def _version(self) -> int:
+        """The number of this load's write."""
+        return self._visible[-1].last + 1 if self._visible else 0
 
-    def _scan(self, parts: list[_Folder]) -> DataFrame:
+    def _scan(self, parts: Sequence[LoadFolder]) -> DataFrame:
         if not parts:
             return empty_rows(self.spark, self._schema)
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{part.name}" for part in parts)).select(*self._schema.names)
+        return reader.parquet(*(f"{self.path}/{part.name}" for part in parts)).selectExpr(*self._schema.names)
 
-    def _commit(self, prepare: Callable[[int], tuple[int, DataFrame]]) -> DataFrame:
-        """Publish this load's folder unless it exists, and read this load's rows from it.
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_VERSION, F.lit(self._version)).to(self._schema)
 
-        ``prepare`` turns the number of the write into the first write that the folder covers, and its rows.
-        """
+    def _commit(self, rows: DataFrame, first: int) -> DataFrame:
+        """Publish the rows of the writes from ``first`` on, unless this is a replay, and read back this load's."""
         if self.load is None:
             raise RuntimeError(f"{self.path} was opened for reading only")
         folder = self._own
         if folder is None:
-            version = self._visible[-1].last + 1 if self._visible else 0
-            first, rows = prepare(version)
-            load = self.load._replace(number=version) if self.load.number is None else self.load
-            folder, staged = _Folder(first, version, load), f"{self.path}/_staged/{uuid.uuid4().hex}"
+            load = self.load._replace(number=self._version) if self.load.number is None else self.load
+            folder, staged = LoadFolder(first, self._version, load), f"{self.path}/_staged/{uuid.uuid4().hex}"
             self._arranged(rows).write.partitionBy(*self.spec.partition_by).parquet(staged)
             folders.publish(self.spark, staged, f"{self.path}/{folder.name}")
-        return self._scan([folder]).where(F.col(_VERSION) == folder.last)
+        return self._scan([folder]).where(f"{_VERSION} = {folder.last}")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Few files per partition, sorted so that a range of keys can skip most of each.
@@ -157,9 +134,6 @@ class _Table:
         rows = rows.hint("rebalance", *clusters) if clusters else rows
         return rows.sortWithinPartitions(*order) if order else rows
 
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.withColumn(_VERSION, F.lit(version)).to(self._schema)
-
 
 class AppendTable(_Table):
     """Rows that are only ever added."""
@@ -168,37 +142,31 @@ class AppendTable(_Table):
         return self._scan(self._visible).drop(_VERSION)
 
     def read_last(self) -> DataFrame:
-        """The rows of the most recent write alone."""
+        """The rows of the most recent write alone, for a table in which each write stands for the whole."""
         return self._scan(self._visible[-1:]).drop(_VERSION)
 
-    def stream(self, options: dict[str, str]) -> DataFrame:
-        """All rows, and those of later writes as they are published."""
-        return self.spark.readStream.schema(self.spec.columns).options(**options).parquet(f"{self.path}/load=*")
+    def stream(self, options: dict[str, str], partitions: Sequence[str] = ("*",)) -> DataFrame:
+        """All rows, and those of later writes as they are published, without the partition column."""
+        pattern = "".join(f"/{name}={{{','.join(partitions)}}}" for name in self.spec.partition_by)
+        reader = self.spark.readStream.schema(self.spec.columns).options(**options)
+        return reader.parquet(f"{self.path}/load=*{pattern}").drop(*self.spec.partition_by)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as stored."""
-        return self._commit(lambda version: (version, self._stamped(rows, version))).drop(_VERSION)
+        return self._commit(self._stamped(rows), first=self._version).drop(_VERSION)
 
 
 class KeyedTable(_Table):
-    """One row per key.
+    """One row per key. A write stores only the rows it changes, and a reader takes each key's winning row.
 
-    A write stores only the rows it changes, and a reader takes each key's
-    winning row. Every 8th write also takes in the 7 before it, every 64th the 63
-    before it, and so on, which keeps the number of folders to read logarithmic.
+    The conditions named ``where`` are applied before that choice, inside the scan.
+    So once one holds for a key, it must hold for the key's later rows too.
     """
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """All rows, or those that meet a condition on columns that never change for a key."""
-        stored = self._scan(self._visible)
-        return self._live(self._merged(stored if where is None else stored.where(where), self._visible))
-
-    def search(self, where: Column) -> DataFrame:
-        """The rows that meet a condition on any columns, merging only the keys that ever met it."""
-        candidates = self._scan(self._visible).where(where).select(*self.spec.key)
-        return self.fetch(candidates).where(where)
+        return self._current(self._stored(where))
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
+    def fetch(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
         """The rows that agree with some row of ``wanted`` in all of its columns.
 
         The range of the wanted values is pushed into the scan, so a batch of
@@ -206,11 +174,16 @@ class KeyedTable(_Table):
         """
         if self.is_new:
             return self.read()
-        narrow = _narrowing(wanted, spread=self.spec.key[-1])
-        candidates = narrow(self._scan(self._visible))
+        keep_wanted = matching(wanted, spread=self.spec.key[-1])
+        candidates = keep_wanted(self._stored(where))
         if set(wanted.columns) <= set(self.spec.key) or len(self._visible) == 1:
-            return self._live(self._merged(candidates, self._visible))
-        return narrow(self.fetch(candidates.select(*self.spec.key)))
+            return self._current(candidates)
+        # A later row of the same key may have other values, so the keys are looked up again.
+        return keep_wanted(self.fetch(candidates.select(*self.spec.key), where))
+
+    def search(self, condition: Column) -> DataFrame:
+        """The rows that meet any condition, merging only the keys that ever met it."""
+        return self.fetch(self._stored(condition).select(*self.spec.key)).where(condition)
 
     def with_stored(self, changed: DataFrame, wanted: DataFrame) -> DataFrame:
         """``changed``, and the stored rows matching ``wanted`` that it does not replace."""
@@ -224,18 +197,12 @@ class KeyedTable(_Table):
 
         Unless the table has an order, ``rows`` must hold each key once.
         """
-
-        def prepare(version: int) -> tuple[int, DataFrame]:
-            width = 1
-            while (version + 1) % (width * _FOLDERS_PER_MERGE) == 0:
-                width *= _FOLDERS_PER_MERGE
-            absorbed = [folder for folder in self._visible if folder.first > version - width]
-            stamped = self._stamped(rows, version)
-            if absorbed or self.spec.order:
-                stamped = self._winners(stamped.unionByName(self._scan(absorbed)))
-            return version + 1 - width, stamped
-
-        return self._live(self._commit(prepare))
+        stamped, merged = self._stamped(rows), self._due_for_merge()
+        if merged:
+            stamped = stamped.unionByName(self._scan(merged))
+        if merged or self.spec.order:
+            stamped = self._winners(stamped)
+        return self._live(self._commit(stamped, first=merged[0].first if merged else self._version))
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Store and return those of ``rows``, which hold each key once, whose key is not yet in the table."""
@@ -266,12 +233,32 @@ class KeyedTable(_Table):
         if self.is_new:
             return self.upsert(rows)
         gone = old.withColumn(DELETED, F.lit(True))
-        both = rows.unionByName(gone, allowMissingColumns=True).withColumn("_stays", ~F.col(DELETED))
-        return self.upsert(latest(both, self.spec.key, ["_stays"]))
+        return self.upsert(earliest(rows.unionByName(gone, allowMissingColumns=True), self.spec.key, [DELETED]))
+
+    def _due_for_merge(self) -> list[LoadFolder]:
+        """The newest folders, once there are enough of a similar size for this write to take them in.
 
-    def superseded(self) -> list[str]:
-        """Folders that no new reader will open, for a retention policy to expire."""
-        return [f"{self.path}/{folder.name}" for folder in self._published if folder not in self._visible]
+        That keeps the folders to read few. A far larger one, such as an initial
+        load, is not rewritten until the changes after it have grown to match.
+        """
+        if len(self._visible) < _FOLDERS_PER_MERGE:
+            return []
+        run, run_bytes = [], 0
+        for folder in reversed(self._visible):
+            size = folders.content(self.spark, f"{self.path}/{folder.name}").size
+            if run and size > max(2 * run_bytes, _SMALL_FOLDER_BYTES):
+                break
+            run.insert(0, folder)
+            run_bytes += size
+        return run if len(run) >= _FOLDERS_PER_MERGE else []
+
+    def _stored(self, where: Column | None) -> DataFrame:
+        rows = self._scan(self._visible)
+        return rows if where is None else rows.where(where)
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        # A single folder holds each key once.
+        return self._live(self._winners(stored) if len(self._visible) > 1 else stored)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         if not self.spec.order:
@@ -280,29 +267,7 @@ class KeyedTable(_Table):
         newer = F.col(_VERSION) if self.spec.keep is latest else -F.col(_VERSION)
         return self.spec.keep(rows.withColumn("_tie", newer), self.spec.key, [*self.spec.order, "_tie"]).drop("_tie")
 
-    def _merged(self, rows: DataFrame, parts: list[_Folder]) -> DataFrame:
-        return self._winners(rows) if len(parts) > 1 else rows
-
     def _live(self, rows: DataFrame) -> DataFrame:
         if DELETED in self._schema.names:
             rows = rows.where(f"{DELETED} IS NOT TRUE")
-        return rows.select(*self.columns)
-
-
-def _narrowing(wanted: DataFrame, spread: str) -> Callable[[DataFrame], DataFrame]:
-    """A semi-join with ``wanted`` that is preceded by a filter on the range of its values."""
-    names = wanted.columns
-    wanted = wanted.dropna().distinct()
-    row_bytes = " + ".join(f"16 + octet_length(CAST({name} AS string))" for name in names)
-    ranges = (f"array(min({name}), max({name})) AS {name}" for name in names)
-    summary = wanted.selectExpr(f"coalesce(sum({row_bytes}), 0) AS _bytes", *ranges).first()
-    fits = summary["_bytes"] <= broadcast_limit(wanted.sparkSession)
-
-    def narrow(rows: DataFrame) -> DataFrame:
-        if not summary["_bytes"]:
-            return rows.limit(0)
-        for name in names:
-            rows = rows.where(F.col(name).between(*summary[name]))
-        return lookup(rows, wanted, names, spread=spread, how="left_semi", fits=fits)
-
-    return narrow
+        return rows.selectExpr(*self.columns)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.session import scratch_folder
-from retailflow.sinks.tables import AppendTable, KeyedTable, Load, TableSpec
+from retailflow.sinks.databases import Database
+from retailflow.sinks.loads import Load
+from retailflow.sinks.tables import AppendTable, KeyedTable, TableSpec
 
 REJECT_COLUMNS = "position bigint, reason string, raw string"
 
@@ -33,6 +35,11 @@ def kafka_records(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("channel AS topic", "msg_key AS key", "payload AS value", f"array({headers}) AS headers")
 
 
+def if_rejected(raw: str) -> Column:
+    """The raw text of the rows that have a ``reason``. The others need not carry theirs any further."""
+    return F.when(F.isnotnull("reason"), F.col(raw)).alias(raw)
+
+
 def rejects(rows: DataFrame, position: str, raw: str) -> DataFrame:
     """The rows that have a ``reason``, in the shape in which they are quarantined."""
     return rows.where("reason IS NOT NULL").selectExpr(f"{position} AS position", "reason", f"{raw} AS raw")
@@ -43,12 +50,14 @@ class Warehouse:
     """Tables below ``root``.
 
     :param brokers: Kafka servers that get a copy of every published message.
+    :param database: a database that gets a copy of all reported figures.
     :param load: the load on whose behalf tables are written; see :meth:`during`.
     """
 
     spark: SparkSession
     root: str
     brokers: str | None = None
+    database: Database | None = None
     load: Load | None = None
 
     @classmethod
@@ -77,6 +86,12 @@ class Warehouse:
             in_order = kafka_records(stored.sortWithinPartitions("seq"))
             in_order.write.format("kafka").option("kafka.bootstrap.servers", self.brokers).save()
 
+    def report(self, spec: TableSpec, figures: DataFrame) -> None:
+        """Append a batch's distinct rows to a table and to its copy in the database, exactly once to each."""
+        stored = self.log(spec).append(figures)
+        if self.database:
+            self.database.append_once(stored, spec.name.replace("/", "_"), self.load)
+
     def quarantine(self, job: str | None = None) -> AppendTable:
         """The input that a job has set aside; by default, the job of the current load."""
         return self.log(TableSpec(f"quarantine/{job or self.load.job}", REJECT_COLUMNS))

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import fingerprint, non_empty
-from retailflow.functions.strict_json import object_texts, with_json
+from retailflow.functions.numeric import as_integer
+from retailflow.functions.strict_json import members_of, object_texts, with_json
 from retailflow.functions.times import MILLIS, as_epoch, day_of
 from retailflow.sources.tables import read_table
 
@@ -33,6 +34,17 @@ def is_launch(start: str = "start") -> Column:
     return non_empty(start).isNotNull()
 
 
+def displayed_skus(displays: str = "displays") -> Column:
+    """The displays that show a SKU, as structs of ``sku_id`` and ``display_type``."""
+
+    def typed(display: Column) -> Column:
+        sku_id = F.when(display["item_type"] == "sku_id", as_integer(display["item"]))
+        return F.struct(sku_id.alias("sku_id"), display["display_type"].alias("display_type"))
+
+    parsed = F.transform(displays, lambda text: members_of(text, ["item_type", "item", "display_type"]))
+    return F.filter(F.transform(parsed, typed), lambda display: display["sku_id"].isNotNull())
+
+
 def parse_app_log(messages: DataFrame, *details: str) -> DataFrame:
     """Add ``mid``, ``ts``, ``day``, the named ``details`` as text, and the ``reason`` why a message is no event.
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.times import MICROS, time_of
-from retailflow.sources.schemas import RECORD_FEEDS, SCHEMAS
-from retailflow.sources.tables import player_lines_from_text
+from retailflow.sources.change_feed import ROW_TOPIC_PREFIX, typed_records
+from retailflow.sources.schemas import RECORD_FEEDS, SCHEMAS, column_names, source_tables
+from retailflow.sources.tables import player_lines_from_text, spread_for_parsing, table_path
 
 DEFAULT_FILES_PER_BATCH = 10_000
 DEFAULT_RECORDS_PER_BATCH = 10_000_000
@@ -46,49 +47,54 @@ class FileFeeds:
         if name == "behavior_log" and self.player_text_dir:
             return player_lines_from_text(reader.text(self.player_text_dir))
         # As a pattern, the path may be a single file or a folder, and need not exist yet.
-        return reader.schema(SCHEMAS[name]).parquet(f"{str(self.data_dir).rstrip('/')}/{{{name}.parquet}}")
+        rows = reader.schema(SCHEMAS[name]).parquet(table_path(self.data_dir, f"{{{name}}}"))
+        return spread_for_parsing(rows, name, table_path(self.data_dir, name))
 
 
 @dataclass(frozen=True)
 class KafkaFeeds:
     """Feeds that are Kafka topics; needs the ``spark-sql-kafka`` package.
 
+    A raw feed is read from the topic of its own name, and a table's records from
+    ``ODS_T_<TABLE>``, where the change splitter sends them.
+
     :param max_records: the cap on each feed's intake per batch.
-    :param topics: the topic of each feed that is not named like the feed.
+    :param topics: the topic of each raw feed or table for which that is not so.
     """
 
     brokers: str
     max_records: int = DEFAULT_RECORDS_PER_BATCH
     topics: Mapping[str, str] = field(default_factory=dict)
 
+    def stream(self, spark: SparkSession, name: str) -> DataFrame:
+        return self.as_feed(spark.readStream.format("kafka").options(**self.options(name)).load(), name)
+
     def options(self, name: str) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.brokers,
-            "subscribe": self.topics.get(name, name),
+            "subscribe": ",".join(self._sources(name)),
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": str(self.max_records),
         }
 
-    def stream(self, spark: SparkSession, name: str) -> DataFrame:
-        return feed_from_kafka(spark.readStream.format("kafka").options(**self.options(name)).load(), name)
-
-
-def feed_from_kafka(records: DataFrame, name: str) -> DataFrame:
-    """Kafka records with the columns of the feed ``name``.
-
-    The position is unique in the topic and rises within a partition, so it
-    orders the versions of one key. Typed feeds drop records without an id.
-    """
-    position = F.col("offset") * _MAX_PARTITIONS + F.col("partition")
-    arrival = time_of(F.unix_micros("timestamp"), MICROS).alias("recv_time")
-    text = F.col("value").cast("string")
-    if name == "behavior_log":
-        return records.select(position.alias("line_id"), arrival, text.alias("line"))
-    messages = records.select(position.alias("seq"), arrival, text.alias("message"))
-    if name not in RECORD_FEEDS:
-        return messages
-    # Change captures quote their numbers, so members are read as text and cast afterwards.
-    fields = [entry.split() for entry in RECORD_FEEDS[name].split(",")]
-    record = F.from_json("message", ", ".join(f"{member} string" for member, _ in fields))
-    typed = (f"try_cast(record.{member} AS {data_type}) AS {member}" for member, data_type in fields)
-    return messages.withColumn("record", record).selectExpr("seq", "recv_time", *typed).where("id IS NOT NULL")
+    def as_feed(self, records: DataFrame, name: str) -> DataFrame:
+        """Kafka records with the columns of the feed ``name``.
+
+        The position is unique in its topic and rises within a partition, so it orders the versions of one key.
+        """
+        source_of = F.create_map(*(F.lit(text) for pair in self._sources(name).items() for text in pair))
+        messages = records.select(
+            (F.col("offset") * _MAX_PARTITIONS + F.col("partition")).alias("seq"),
+            time_of(F.unix_micros("timestamp"), MICROS).alias("recv_time"),
+            F.col("value").cast("string").alias("payload"),
+            source_of[F.col("topic")].alias("source_table"),
+        )
+        if name in RECORD_FEEDS:
+            return typed_records(messages, name)
+        return messages.drop("source_table").toDF(*column_names(SCHEMAS[name]))
+
+    def _sources(self, name: str) -> dict[str, str]:
+        """The topics that make up a feed, each with the table or raw feed that it carries."""
+        if name not in RECORD_FEEDS:
+            return {self.topics.get(name, name): name}
+        return {self.topics.get(table, ROW_TOPIC_PREFIX + table.upper()): table for table in source_tables(name)}

@@ -27,6 +27,13 @@ RECORD_FEEDS = {
 }
 # Feeds whose messages are JSON text of any quality.
 MESSAGE_FEEDS = ("maxwell_log", "canal_log", "app_log")
+# Feeds whose rows have to be parsed.
+TEXT_FEEDS = (*MESSAGE_FEEDS, "behavior_log", "activity_log")
+
+# The three small dimensions that share the feed ``base_info``.
+PROVINCE_SOURCE = "base_province"
+CATEGORY_SOURCE = "base_category3"
+TRADEMARK_SOURCE = "base_trademark"
 
 SCHEMAS = {
     **{name: f"{ENVELOPE}, {record}" for name, record in RECORD_FEEDS.items()},
@@ -37,6 +44,15 @@ SCHEMAS = {
 }
 
 
+def column_types(columns: str) -> dict[str, str]:
+    """The type of each name in a list of columns of simple types, such as ``id bigint, name string``."""
+    return dict(entry.split() for entry in columns.split(","))
+
+
 def column_names(columns: str) -> list[str]:
-    """The names in a list of columns of simple types, such as ``id bigint, name string``."""
-    return [entry.split()[0] for entry in columns.split(",")]
+    return list(column_types(columns))
+
+
+def source_tables(feed: str) -> tuple[str, ...]:
+    """The database tables whose changes make up a feed of typed records."""
+    return (PROVINCE_SOURCE, CATEGORY_SOURCE, TRADEMARK_SOURCE) if feed == "base_info" else (feed,)

@@ -13,16 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.times import as_time
-from retailflow.operators.lookups import fits_broadcast, lookup
+from retailflow.operators.lookups import lookup
+from retailflow.operators.sizes import fits_broadcast
 from retailflow.operators.versions import latest
+from retailflow.sources.schemas import CATEGORY_SOURCE, PROVINCE_SOURCE, source_tables
 from retailflow.sources.tables import read_table
 
 ORDER_VERSION = ("operate_time", "seq")
 
-PROVINCE_SOURCE = "base_province"
-CATEGORY_SOURCE = "base_category3"
-TRADEMARK_SOURCE = "base_trademark"
-
 
 def base_records(base_info: DataFrame, source_table: str) -> DataFrame:
     """The messages of one of the three small dimensions that share a feed."""
@@ -43,6 +41,12 @@ class Shop:
     def messages(self, feed: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, feed)
 
+    def records(self, table: str) -> DataFrame:
+        """The messages of one table, whether it has a feed of its own or shares ``base_info``."""
+        if table in source_tables("base_info"):
+            return base_records(self.messages("base_info"), table)
+        return self.messages(table)
+
     def orders(self, *columns: str) -> DataFrame:
         messages = self.messages("order_info").select(*dict.fromkeys(["id", *columns, *ORDER_VERSION]))
         return latest(messages, ["id"], ORDER_VERSION).select(F.col("id").alias("order_id"), *columns)
@@ -53,25 +57,22 @@ class Shop:
         return orders.where("created IS NOT NULL").selectExpr("order_id", "created", "date(created) AS day", *columns)
 
     def lines(self, *columns: str) -> DataFrame:
-        return self._current(self.messages("order_detail"), "order_detail_id", columns)
+        return self._current("order_detail", "order_detail_id", columns)
 
     def users(self, *columns: str) -> DataFrame:
-        return self._current(self.messages("user_info"), "user_id", columns)
+        return self._current("user_info", "user_id", columns)
 
     def skus(self, *columns: str) -> DataFrame:
-        return self._current(self.messages("sku_info"), "sku_id", columns)
+        return self._current("sku_info", "sku_id", columns)
 
     def spus(self, *columns: str) -> DataFrame:
-        return self._current(self.messages("spu_info"), "spu_id", columns)
+        return self._current("spu_info", "spu_id", columns)
 
     def provinces(self, *columns: str) -> DataFrame:
-        return self._current(base_records(self.messages("base_info"), PROVINCE_SOURCE), "province_id", columns)
+        return self._current(PROVINCE_SOURCE, "province_id", columns)
 
     def categories(self, *columns: str) -> DataFrame:
-        return self._current(base_records(self.messages("base_info"), CATEGORY_SOURCE), "category3_id", columns)
-
-    def trademarks(self, *columns: str) -> DataFrame:
-        return self._current(base_records(self.messages("base_info"), TRADEMARK_SOURCE), "tm_id", columns)
+        return self._current(CATEGORY_SOURCE, "category3_id", columns)
 
     def join_lines(
         self, lines: DataFrame, other: DataFrame, on: str, how: str = "left", fits: bool | None = None
@@ -81,7 +82,7 @@ class Shop:
         Hot keys are found from that one column of the raw feed.
         """
         feed = self.messages("order_detail")
-        return lookup(lines, other, on, spread="order_detail_id", how=how, fits=fits, load=feed)
+        return lookup(lines, other, on, spread="order_detail_id", how=how, fits=fits, keys_from=feed)
 
     def with_product_name(self, lines: DataFrame) -> DataFrame:
         """Add the ``spu_id`` of each line's SKU and that product's ``spu_name``; nulls where unknown."""
@@ -94,7 +95,6 @@ class Shop:
         lines = self.lines("order_id", "sku_id", "order_price", "sku_num")
         return self.join_lines(lines, self.dated_orders(*order_columns), "order_id", "inner")
 
-    @staticmethod
-    def _current(messages: DataFrame, id_name: str, columns: tuple[str, ...]) -> DataFrame:
-        rows = latest(messages.select("id", "seq", *columns), ["id"], ["seq"])
+    def _current(self, table: str, id_name: str, columns: tuple[str, ...]) -> DataFrame:
+        rows = latest(self.records(table).select("id", "seq", *columns), ["id"], ["seq"])
         return rows.select(F.col("id").alias(id_name), *columns)

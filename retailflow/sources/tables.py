@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow import folders
 from retailflow.functions.times import MICROS, time_of
-from retailflow.sources.schemas import SCHEMAS
+from retailflow.sources.schemas import SCHEMAS, TEXT_FEEDS
+
+_LEAST_BYTES_PER_TASK = 256 << 10
+_MOST_BYTES_PER_TASK = 16 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,8 +22,28 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def spread_for_parsing(rows: DataFrame, name: str, path: str) -> DataFrame:
+    """The feed ``name``, dealt out to all cores if it is raw text that lies in a few small files.
+
+    Spark would give such input one task per file, although parsing it costs far
+    more than moving it. Larger input is never shuffled here.
+    """
+    spark = rows.sparkSession
+    if name not in TEXT_FEEDS or not folders.exists(spark, path):
+        return rows
+    cores, found = spark.sparkContext.defaultParallelism, folders.content(spark, path)
+    tasks = min(cores, found.size // _LEAST_BYTES_PER_TASK)
+    if found.files < tasks and found.size < cores * _MOST_BYTES_PER_TASK:
+        return rows.repartition(tasks, rows.columns[0])
+    return rows
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _read_parquet(spark, table_path(data_dir, name), name)
+
+
+def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spread_for_parsing(spark.read.schema(SCHEMAS[name]).parquet(path), name, path)
 
 
 def player_lines_from_text(text: DataFrame) -> DataFrame:
@@ -31,7 +55,7 @@ def player_lines_from_text(text: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A line log (``behavior_log`` or ``activity_log``) from a ``.parquet`` path, else from raw text files."""
     if is_parquet(path):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return _read_parquet(spark, path, name)
     text = spark.read.text(path)
     if name == "behavior_log":
         return player_lines_from_text(text)

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retailflow.functions.columns import ColumnOrName, non_empty
+from retailflow.functions.columns import ColumnOrName, distinct_sketch, non_empty
 from retailflow.functions.times import iso_day, slot_of
 from retailflow.operators.versions import earliest
 from retailflow.session import concurrently
-from retailflow.sinks.tables import DELETED, TableSpec
-from retailflow.sinks.warehouse import Warehouse, rejects
+from retailflow.sinks.tables import DELETED, KeyedTable, TableSpec
+from retailflow.sinks.warehouse import Warehouse, if_rejected, rejects
 from retailflow.sources.app_log import SESSION_GAP_MS, app_events, distinct_events, parse_app_log
 from retailflow.streaming.context import JobContext
 
@@ -27,16 +27,28 @@ DAILY_DEVICES = TableSpec(
 )
 REMEMBERED_DAYS = 3
 
-DAILY_ESTIMATES = TableSpec("activity/daily_estimates", "dt string, events bigint, devices bigint, users bigint", ("dt",))
-# 2^14 registers take at most 16 KB per sketch and have a standard error of 0.8%.
-SKETCH_BITS = 14
+DAILY_ESTIMATES = TableSpec(
+    "activity/daily_estimates", "dt string, events bigint, devices bigint, users bigint", key=("dt",)
+)
 
 SESSIONS = TableSpec(
     "activity/sessions",
     f"mid string, start_ts bigint, end_ts bigint, events bigint, page_views bigint, {DELETED} boolean",
     key=("mid", "start_ts"),
 )
-_SEEN_EVENTS = TableSpec("state/seen_events", "ts bigint, digest binary, mid string, is_view boolean", ("ts", "digest"))
+_SEEN_EVENTS = TableSpec(
+    "state/seen_events", "ts bigint, digest binary, mid string, is_view boolean", key=("ts", "digest")
+)
+
+
+def _store_first_visits(events: DataFrame, documents: KeyedTable, remembered_days: int) -> None:
+    visits = events.groupBy("dt", "mid").agg(F.min("ts").alias("ts"))
+    today = None if documents.is_new else events.agg(F.max("arrival_day")).first()[0]
+    if today:
+        recent = visits.where(F.col("dt") >= (today - timedelta(remembered_days)).isoformat())
+        known = documents.fetch(recent.select("dt", "mid")).withColumnRenamed("ts", "known_ts")
+        visits = visits.join(known, ["dt", "mid"], "left").where("known_ts IS NULL OR ts < known_ts")
+    documents.upsert(visits)
 
 
 def record_daily_devices(context: JobContext, remembered_days: int = REMEMBERED_DAYS) -> StreamingQuery:
@@ -53,24 +65,17 @@ def record_daily_devices(context: JobContext, remembered_days: int = REMEMBERED_
         iso_day("day").alias("dt"),
         F.to_date("recv_time").alias("arrival_day"),
         "reason",
-        F.expr("if(reason IS NULL, NULL, message)").alias("message"),
+        if_rejected("message"),
     )
 
     def process(batch: DataFrame, store: Warehouse) -> None:
-        documents = store.table(DAILY_DEVICES)
-
-        def store_first_visits() -> None:
-            visits = batch.where("reason IS NULL").groupBy("dt", "mid").agg(F.min("ts").alias("ts"))
-            today = None if documents.is_new else batch.agg(F.max("arrival_day")).first()[0]
-            if today:
-                recent = visits.where(F.col("dt") >= (today - timedelta(remembered_days)).isoformat())
-                known = documents.fetch(recent.select("dt", "mid")).withColumnRenamed("ts", "known_ts")
-                visits = visits.join(known, ["dt", "mid"], "left").where("known_ts IS NULL OR ts < known_ts")
-            documents.upsert(visits)
-
-        concurrently(store.spark, store_first_visits, lambda: store.quarantine().append(rejects(batch, "seq", "message")))
+        concurrently(
+            store.spark,
+            lambda: _store_first_visits(batch.where("reason IS NULL"), store.table(DAILY_DEVICES), remembered_days),
+            lambda: store.quarantine().append(rejects(batch, "seq", "message")),
+        )
 
-    return context.start("record_daily_devices", parsed, process)
+    return context.start("record_daily_devices", parsed, process, cache=True)
 
 
 def app_dau_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,23 +90,14 @@ def estimate_daily_activity(context: JobContext) -> StreamingQuery:
     """
 
     def distinct(values: ColumnOrName) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(values, SKETCH_BITS))
+        return F.hll_sketch_estimate(distinct_sketch(values))
 
     days = (
         app_events(context.stream("app_log"), "uid")
         .groupBy(iso_day("day").alias("dt"))
         .agg(F.count("*").alias("events"), distinct("mid").alias("devices"), distinct(non_empty("uid")).alias("users"))
     )
-
-    def process(batch: DataFrame, store: Warehouse) -> None:
-        estimates = store.table(DAILY_ESTIMATES)
-        if estimates.is_replay:
-            # Spark saves the sketches while it computes the batch, so it must be computed even now.
-            batch.write.format("noop").mode("append").save()
-        else:
-            estimates.upsert(batch)
-
-    return context.start("estimate_daily_activity", days, process, cache=False, mode="update")
+    return context.start_aggregate("estimate_daily_activity", days, DAILY_ESTIMATES)
 
 
 def dau_estimate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +137,17 @@ def merge_sessions(pieces: DataFrame, gap_ms: int) -> DataFrame:
     return merged.drop("session")
 
 
+def _sessions_in_reach(sessions: KeyedTable, events: DataFrame, gap_ms: int) -> DataFrame:
+    """The stored sessions that ``events`` may extend. Those that ended before all of them are not read."""
+    earliest_ts = None if sessions.is_new else events.agg(F.min("ts")).first()[0]
+    if earliest_ts is None:
+        return sessions.read().limit(0)
+    spans = events.groupBy("mid").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    recent = sessions.read(F.col("end_ts") >= earliest_ts - gap_ms)
+    in_reach = f"end_ts >= first_ts - {gap_ms} AND start_ts <= last_ts + {gap_ms}"
+    return recent.join(spans, "mid").where(in_reach).select(*sessions.columns)
+
+
 def cut_sessions(context: JobContext, gap_ms: int = SESSION_GAP_MS) -> StreamingQuery:
     """Keep each device's visits, which end after more than ``gap_ms`` of silence.
 
@@ -153,9 +160,7 @@ def cut_sessions(context: JobContext, gap_ms: int = SESSION_GAP_MS) -> Streaming
     def process(batch: DataFrame, store: Warehouse) -> None:
         seen, sessions = store.table(_SEEN_EVENTS), store.table(SESSIONS)
         fresh = seen.insert_missing(distinct_events(batch, "mid", "ts", "is_view"))
-        spans = fresh.groupBy("mid").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        in_reach = f"end_ts >= first_ts - {gap_ms} AND start_ts <= last_ts + {gap_ms}"
-        old = sessions.fetch(fresh.select("mid")).join(spans, "mid").where(in_reach).select(*sessions.columns)
+        old = _sessions_in_reach(sessions, fresh, gap_ms)
         sessions.replace(old, merge_sessions(session_pieces(fresh, gap_ms).unionByName(old), gap_ms))
 
     return context.start("cut_sessions", events, process, cache=False)

@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retailflow.functions.strict_json import members_of
+from retailflow.functions.strict_json import members_of, unrounded
 from retailflow.session import concurrently
 from retailflow.sinks.tables import TableSpec
-from retailflow.sinks.warehouse import Warehouse, rejects, topic_spec
-from retailflow.sources.change_feed import ORDER_TABLES, is_marker, row_envelopes, statement_envelopes, statement_rows
+from retailflow.sinks.warehouse import Warehouse, if_rejected, rejects, topic_spec
+from retailflow.sources.change_feed import (
+    ORDER_TABLES,
+    OUTLET_DATABASE,
+    ROW_TOPIC_PREFIX,
+    STATEMENT_TOPIC_PREFIX,
+    is_marker,
+    row_envelopes,
+    statement_envelopes,
+    statement_rows,
+    typed_records,
+)
+from retailflow.sources.feeds import DEFAULT_FILES_PER_BATCH, file_stream_options
+from retailflow.sources.schemas import RECORD_FEEDS, source_tables
 from retailflow.streaming.context import JobContext
 
 _ORIGIN = "seq bigint, source_database string, source_table string, change_type string"
-ROW_TOPICS = topic_spec("row_changes", _ORIGIN)
+ROW_TOPICS = topic_spec("row_changes", f"{_ORIGIN}, recv_time timestamp_ntz")
 STATEMENT_TOPICS = topic_spec("statement_changes", f"{_ORIGIN}, pos int, es bigint")
 
-ROW_TOPIC_PREFIX = "ODS_T_"
-STATEMENT_TOPIC_PREFIX = "DW_"
-
 
 def with_outcome(envelopes: DataFrame, tables: Sequence[str] = ORDER_TABLES) -> DataFrame:
     """Add ``outcome``: 'forwarded', or the first filter that stops a row-level envelope."""
@@ -57,14 +67,15 @@ def _split(
             lambda: store.quarantine().append(rejects(batch, "seq", "message")),
         )
 
-    # Only rejected envelopes need their raw text any longer.
-    return context.start(job, envelopes.withColumn("message", F.expr("if(reason IS NULL, NULL, message)")), process)
+    return context.start(job, envelopes.withColumn("message", if_rejected("message")), process, cache=True)
 
 
 def split_row_changes(context: JobContext, tables: Sequence[str] = ORDER_TABLES) -> StreamingQuery:
     """Forward the changes of ``tables`` to ``ODS_T_<TABLE>``. Updates and deletes pass like inserts."""
     envelopes = with_outcome(row_envelopes(context.stream("maxwell_log")), tables)
-    judged = envelopes.withColumn("reason", F.expr("if(readable, NULL, outcome)"))
+    judged = envelopes.withColumns(
+        {"reason": F.expr("if(readable, NULL, outcome)"), "data": unrounded("data", "message", "data")}
+    )
 
     def messages(batch: DataFrame) -> DataFrame:
         return _keyed_messages(batch.where("outcome = 'forwarded'"), ROW_TOPIC_PREFIX)
@@ -78,6 +89,25 @@ def maxwell_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.log(ROW_TOPICS).read().select("seq", "topic", "msg_key", "change_type", "payload")
 
 
+@dataclass(frozen=True)
+class TopicFeeds:
+    """The typed feeds of one database, read from the topics that :func:`split_row_changes` has stored.
+
+    With these, the dimension and fact jobs run downstream of the splitter without a message broker.
+    """
+
+    warehouse: Warehouse
+    database: str = OUTLET_DATABASE
+    max_files: int | None = DEFAULT_FILES_PER_BATCH
+
+    def stream(self, spark: SparkSession, name: str) -> DataFrame:
+        if name not in RECORD_FEEDS:
+            raise ValueError(f"{name} is a raw feed; the topics carry {', '.join(RECORD_FEEDS)}")
+        topics = [ROW_TOPIC_PREFIX + table.upper() for table in source_tables(name)]
+        changes = self.warehouse.log(ROW_TOPICS).stream(file_stream_options(self.max_files), partitions=topics)
+        return typed_records(changes.where(F.col("source_database") == self.database), name)
+
+
 def split_statement_changes(context: JobContext) -> StreamingQuery:
     """Send each row of each captured statement to ``DW_<TABLE>``."""
     reason = F.expr("CASE WHEN NOT readable THEN 'not_json' WHEN source_table IS NULL THEN 'no_table' END")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from retailflow.session import cached, concurrently
+from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
 from retailflow.sources.feeds import DEFAULT_FILES_PER_BATCH, Feeds, FileFeeds
 
@@ -65,7 +66,7 @@ class JobContext:
         stream: DataFrame,
         process: Callable[[DataFrame, Warehouse], object],
         *,
-        cache: bool = True,
+        cache: bool | None = None,
         mode: str = "append",
     ) -> StreamingQuery:
         """Call ``process`` with each batch and the warehouse as that batch sees it.
@@ -73,15 +74,30 @@ class JobContext:
         The position is saved only after ``process`` returns. A batch that was
         cut short is run again and completes the writes that are missing.
 
-        :param cache: whether ``process`` reads its batch more than once.
+        :param cache: whether to keep a batch cached while it is processed. By default that is done for
+            all but the first, which holds the backlog and meets empty tables, so it is large and rarely reread.
         """
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            with cached(rows) if cache else nullcontext():
+            keep = number > 0 if cache is None else cache
+            with cached(rows) if keep else nullcontext():
                 process(rows, replace(self.warehouse, spark=rows.sparkSession).during(job, number))
 
         return self.writer(job, stream).outputMode(mode).foreachBatch(on_batch).start()
 
+    def start_aggregate(self, job: str, groups: DataFrame, spec: TableSpec) -> StreamingQuery:
+        """Upsert into a table the groups of a streaming aggregation that each batch changes."""
+
+        def process(changed: DataFrame, store: Warehouse) -> None:
+            table = store.table(spec)
+            if table.is_replay:
+                # Spark saves the aggregation's state while it computes the batch, so it must be computed even now.
+                changed.write.format("noop").mode("append").save()
+            else:
+                table.upsert(changed)
+
+        return self.start(job, groups, process, cache=False, mode="update")
+
     def run(self, *jobs: Callable[[JobContext], StreamingQuery]) -> Warehouse:
         """Run jobs side by side until they stop, and return the warehouse they wrote."""
         concurrently(self.spark, *(lambda job=job: job(self).awaitTermination() for job in jobs))

@@ -10,7 +10,7 @@ from retailflow.functions.columns import non_empty
 from retailflow.functions.times import MILLIS, SECONDS, compact_day, day_of, iso_day
 from retailflow.session import concurrently
 from retailflow.sinks.tables import TableSpec
-from retailflow.sinks.warehouse import Warehouse, rejects
+from retailflow.sinks.warehouse import Warehouse, if_rejected, rejects
 from retailflow.sources.change_feed import row_envelopes
 from retailflow.sources.player_log import parse_player_log
 from retailflow.streaming.context import JobContext
@@ -40,7 +40,9 @@ def _activity(context: JobContext, database: str, table: str) -> DataFrame:
     return activity.withColumn("dt", iso_day(day_of("ts", SECONDS)))
 
 
-def count_daily_ids(context: JobContext, database: str = ACTIVITY_DATABASE, table: str = ACTIVITY_TABLE) -> StreamingQuery:
+def count_daily_ids(
+    context: JobContext, database: str = ACTIVITY_DATABASE, table: str = ACTIVITY_TABLE
+) -> StreamingQuery:
     """Store one document per id and day, with its first time and a running count of its changes."""
     activity = _activity(context, database, table).selectExpr(
         "mid", "dt", "concat(dt, '_', mid) AS doc_id", f"ts * {MILLIS} AS ts", "1 AS events"
@@ -91,7 +93,7 @@ def record_daily_watchers(context: JobContext) -> StreamingQuery:
         compact_day("day").alias("watch_date"),
         "uid",
         "reason",
-        F.expr("if(reason IS NULL, NULL, line)").alias("line"),
+        if_rejected("line"),
     )
 
     def process(batch: DataFrame, store: Warehouse) -> None:
@@ -103,7 +105,7 @@ def record_daily_watchers(context: JobContext) -> StreamingQuery:
             lambda: store.quarantine().append(rejects(batch, "line_id", "line")),
         )
 
-    return context.start("record_daily_watchers", parsed, process)
+    return context.start("record_daily_watchers", parsed, process, cache=True)
 
 
 def daily_watchers_stream(spark: SparkSession, data_dir: str) -> DataFrame:

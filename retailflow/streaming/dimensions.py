@@ -16,12 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailflow import period
 from retailflow.functions.buyers import age_group, gender_name
-from retailflow.operators.lookups import enrich, fits_broadcast, lookup
+from retailflow.operators.lookups import enrich, lookup
+from retailflow.operators.sizes import fits_broadcast
 from retailflow.session import concurrently
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
 from retailflow.sources import schemas
-from retailflow.sources.shop import CATEGORY_SOURCE, PROVINCE_SOURCE, TRADEMARK_SOURCE, base_records
+from retailflow.sources.schemas import CATEGORY_SOURCE, PROVINCE_SOURCE, TRADEMARK_SOURCE
+from retailflow.sources.shop import base_records
 from retailflow.sources.tables import read_table
 from retailflow.streaming.context import JobContext
 
@@ -109,7 +111,9 @@ SKUS = Dimension(
     "skus", f"{schemas.SKU}, category3_name string, spu_name string, tm_name string", "sku_info", with_product_names
 )
 NAME_DIMENSIONS = (CATEGORIES, SPUS, TRADEMARKS)
-PRODUCT_COLUMNS = "spu_id bigint, tm_id bigint, category3_id bigint, spu_name string, tm_name string, category3_name string"
+PRODUCT_COLUMNS = (
+    "spu_id bigint, tm_id bigint, category3_id bigint, spu_name string, tm_name string, category3_name string"
+)
 
 
 def with_product(lines: DataFrame, warehouse: Warehouse, spread: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.functions.strict_json import with_json
-from retailflow.functions.times import MICROS, SECONDS, epoch_of, slot_of, time_of
+from retailflow.functions.times import HOUR_SECONDS, MICROS, SECONDS, epoch_of, slot_of, time_of
 from retailflow.session import concurrently
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse, rejects, topic_spec
@@ -67,7 +67,7 @@ def route_app_log(context: JobContext) -> StreamingQuery:
             lambda: store.quarantine().append(rejects(batch, "seq", "message")),
         )
 
-    return context.start("route_app_log", routed, process)
+    return context.start("route_app_log", routed, process, cache=True)
 
 
 def routed_messages(warehouse: Warehouse) -> DataFrame:
@@ -93,7 +93,7 @@ def count_feed_intervals(context: JobContext, feeds: Sequence[str] = BUSY_FEEDS)
 
 
 def hourly_load(warehouse: Warehouse) -> DataFrame:
-    hour_start = time_of(slot_of("slot", 3600 // _INTERVAL_SECONDS) * 3600, SECONDS).cast("string")
+    hour_start = time_of(slot_of("slot", HOUR_SECONDS // _INTERVAL_SECONDS) * HOUR_SECONDS, SECONDS).cast("string")
     return (
         warehouse.table(INTERVAL_COUNTS)
         .read()

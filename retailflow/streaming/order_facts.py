@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow import period
-from retailflow.functions.times import MICROS, epoch_of, valid_time_text
+from retailflow.functions.times import MICROS, MINUTE_SECONDS, epoch_of, valid_time_text
 from retailflow.operators.lookups import enrich, lookup
 from retailflow.operators.order_lines import first_order_ids, flag_first
 from retailflow.operators.sequences import as_of_join
@@ -38,16 +38,20 @@ ORDER_FACT = (
 LINE_FACT = f"{schemas.ORDER_LINE}, {PRODUCT_COLUMNS}"
 
 ORDER_DOCUMENTS = TableSpec("facts/orders", f"{ORDER_FACT}, seq bigint", key=("id",), partition_by=("create_date",))
-USER_STATE = TableSpec("state/user_state", "user_id bigint, if_consumed string, first_order_id bigint", key=("user_id",))
+USER_STATE = TableSpec(
+    "state/user_state", "user_id bigint, if_consumed string, first_order_id bigint", key=("user_id",)
+)
 ORDER_TOPIC = topic_spec("order_facts", "seq bigint")
 LINE_TOPIC = topic_spec("line_facts", "seq bigint")
 
 _SKU_VALUES = "sku_seq bigint, price string, spu_id bigint, tm_id bigint, category3_id bigint"
-SKU_VERSIONS = TableSpec("state/sku_versions", f"sku_id bigint, arrival bigint, {_SKU_VALUES}", key=("sku_id", "sku_seq"))
+SKU_VERSIONS = TableSpec(
+    "state/sku_versions", f"sku_id bigint, arrival bigint, {_SKU_VALUES}", key=("sku_id", "sku_seq")
+)
 LINES_AT_ARRIVAL = TableSpec(
     "facts/lines_at_arrival", f"seq bigint, id bigint, sku_id bigint, {_SKU_VALUES}, arrival bigint", key=("seq",)
 )
-_AS_OF_SLICE = 600 * MICROS
+_AS_OF_SLICE = MINUTE_SECONDS * MICROS
 
 
 def _as_json(columns: str) -> Column:
@@ -75,7 +79,9 @@ def _with_buyer_and_place(orders: DataFrame, store: Warehouse) -> DataFrame:
         "province_id": PROVINCES.for_facts(
             store, orders, "province_id", "name AS province_name", "area_code AS province_area_code"
         ),
-        "user_id": USERS.for_facts(store, orders, "user_id", "age_group AS user_age_group", "gender_name AS user_gender"),
+        "user_id": USERS.for_facts(
+            store, orders, "user_id", "age_group AS user_age_group", "gender_name AS user_gender"
+        ),
     }
     dated = {"create_date": created.substr(1, 10), "create_hour": created.substr(12, 2)}
     return enrich(orders, dimensions, spread="id").withColumns(dated)

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retailflow.functions.numeric import or_zero
-from retailflow.functions.times import MICROS, SECONDS, as_time, epoch_of, slot_of, valid_time_text
+from retailflow.functions.numeric import or_zero, total
+from retailflow.functions.times import MICROS, SECONDS, as_time, epoch_of, slot_of, time_of, valid_time_text
 from retailflow.operators.order_lines import DEFAULT_BOUND_SECONDS, paid_share, pair_lines
 from retailflow.session import concurrently
 from retailflow.sinks.tables import DELETED, TableSpec
 from retailflow.sinks.warehouse import Warehouse
-from retailflow.sources.feeds import file_stream_options
+from retailflow.sources.feeds import DEFAULT_FILES_PER_BATCH, file_stream_options
 from retailflow.sources.shop import ORDER_VERSION, Shop
 from retailflow.streaming.context import JobContext
 from retailflow.streaming.order_wide import WIDE_CHANGES, wide_changes
@@ -43,6 +43,12 @@ SKU_WINDOWS = TableSpec(
     key=("window_start", "sku_id"),
 )
 
+STATUS_RATES = TableSpec(
+    "statistics/status_rates",
+    "minute_start string, order_status string, messages bigint, amount double",
+    key=("minute_start", "order_status"),
+)
+
 TIMEOUTS = TableSpec(
     "reports/payment_timeouts",
     f"id bigint, user_id bigint, expire_time string, late_paid_time string, {DELETED} boolean",
@@ -57,7 +63,7 @@ _DEADLINES = TableSpec(
 _FEED_CLOCK = TableSpec("state/order_feed_clock", "now bigint")
 
 
-def sum_spu_revenue(context: JobContext, max_files: int | None = None) -> StreamingQuery:
+def sum_spu_revenue(context: JobContext, max_files: int | None = DEFAULT_FILES_PER_BATCH) -> StreamingQuery:
     """Append each batch's paid amounts per product to the statistics table.
 
     The input is the change log of the wide table, so a corrected line is taken
@@ -72,7 +78,7 @@ def sum_spu_revenue(context: JobContext, max_files: int | None = None) -> Stream
             F.sum(F.col("sign") * F.col("final_detail_amount")).alias("amount"),
             F.sum("sign").alias("lines"),
         )
-        store.log(SPU_STATISTICS).append(sums.withColumn("stat_time", F.current_timestamp()))
+        store.report(SPU_STATISTICS, sums.withColumn("stat_time", F.current_timestamp()))
 
     return context.start("sum_spu_revenue", changes, process, cache=False)
 
@@ -176,6 +182,30 @@ def sku_sliding_window_sum(
     return JobContext.replay(spark, data_dir).run(job).table(SKU_WINDOWS).read()
 
 
+def count_status_rates(context: JobContext, reading_lag: str = "1 day") -> StreamingQuery:
+    """Total the order messages per status and minute of arrival, in which an outage of payments shows at once.
+
+    Spark keeps a minute's counters until the feed has been read ``reading_lag`` beyond it. Minutes
+    go by arrival, so that only has to cover how far one file or partition is read behind another.
+    """
+    arrival = F.timestamp_micros(epoch_of("recv_time", MICROS))
+    minutes = (
+        context.stream("order_info")
+        .withColumn("arrival", arrival)
+        .withWatermark("arrival", reading_lag)
+        .groupBy(F.window("arrival", "1 minute"), F.expr("coalesce(order_status, 'unknown') AS order_status"))
+        .agg(F.count("*").alias("messages"), total("final_total_amount").alias("amount"))
+        .withColumn("minute_start", time_of(F.unix_seconds("window.start"), SECONDS).cast("string"))
+    )
+    return context.start_aggregate("count_status_rates", minutes.drop("window"), STATUS_RATES)
+
+
+def order_status_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order messages and their value per status and minute of arrival."""
+    # Files that have piled up are in no known order, so they are taken as one batch.
+    return JobContext.replay(spark, data_dir, max_files=None).run(count_status_rates).table(STATUS_RATES).read()
+
+
 def report_payment_timeouts(context: JobContext) -> StreamingQuery:
     """Report orders that were neither paid nor cancelled by their deadline.
 

@@ -73,7 +73,9 @@ FIRST_PAIRS = TableSpec(
     key=("order_detail_id",),
 )
 _ARRIVALS = TableSpec(
-    "arrival_window/messages", f"feed string, seq bigint, arrival bigint, id bigint, {_PAIR_VALUES}", key=("feed", "seq")
+    "arrival_window/messages",
+    f"feed string, seq bigint, arrival bigint, id bigint, {_PAIR_VALUES}",
+    key=("feed", "seq"),
 )
 _ARRIVAL_SLICE = MICROS // 100
 
@@ -88,7 +90,7 @@ def _report_counts(store: Warehouse, before: DataFrame, after: DataFrame) -> Non
     counts = marks.selectExpr(
         f"{store.load.number} AS batch", "count_if(is_before) AS rows_before", "count_if(NOT is_before) AS rows_after"
     )
-    store.log(row_counts(store.load.job)).append(counts)
+    store.report(row_counts(store.load.job), counts)
 
 
 def _sides(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -134,7 +136,8 @@ def join_orders_and_lines(context: JobContext, bound_seconds: int = DEFAULT_BOUN
             lambda: _report_counts(store, line_messages, written),
         )
 
-    return context.start("join_orders_and_lines", context.streams("order_info", "order_detail").drop("recv_time"), process)
+    messages = context.streams("order_info", "order_detail").drop("recv_time")
+    return context.start("join_orders_and_lines", messages, process)
 
 
 def order_wide_stream(
@@ -146,6 +149,22 @@ def order_wide_stream(
     return context.run(partial(join_orders_and_lines, bound_seconds=bound_seconds)).table(WIDE).read()
 
 
+def _left_out(pairs: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines among ``pairs`` that do not match, and the ``orders`` that no line matches."""
+    lone_lines = pairs.where("reason IS NOT NULL").selectExpr(
+        "'detail' AS side",
+        "order_detail_id AS id",
+        "order_id",
+        "reason",
+        "if(reason = 'outside_bound', gap_seconds, NULL) AS gap_seconds",
+    )
+    served = pairs.where("reason IS NULL").selectExpr("order_id AS id").distinct()
+    lone_orders = orders.join(served, "id", "left_anti").selectExpr(
+        "'order' AS side", "id", "id AS order_id", "'no_detail' AS reason"
+    )
+    return lone_lines.unionByName(lone_orders, allowMissingColumns=True)
+
+
 def track_unmatched(context: JobContext, bound_seconds: int = DEFAULT_BOUND_SECONDS) -> StreamingQuery:
     """Keep a side output of the lines and orders that the wide join leaves out.
 
@@ -164,22 +183,10 @@ def track_unmatched(context: JobContext, bound_seconds: int = DEFAULT_BOUND_SECO
         touched = order_change.new.selectExpr("id AS order_id").union(moved_between)
         lines = line_table.with_stored(line_change.new, touched)
         orders = order_table.with_stored(order_change.new, touched.selectExpr("order_id AS id"))
-
-        with cached(_pairs(lines, orders, bound_seconds)) as pairs:
-            lone_lines = pairs.where("reason IS NOT NULL").selectExpr(
-                "'detail' AS side",
-                "order_detail_id AS id",
-                "order_id",
-                "reason",
-                "if(reason = 'outside_bound', gap_seconds, NULL) AS gap_seconds",
-            )
-            served = pairs.where("reason IS NULL").selectExpr("order_id AS id").distinct()
-            lone_orders = orders.join(served, "id", "left_anti").selectExpr(
-                "'order' AS side", "id", "id AS order_id", "'no_detail' AS reason"
-            )
-            side_output = store.table(UNMATCHED)
-            judged = lines.selectExpr("'detail' AS side", "id").union(orders.selectExpr("'order'", "id"))
-            side_output.replace(side_output.fetch(judged), lone_lines.unionByName(lone_orders, allowMissingColumns=True))
+        judged = lines.selectExpr("'detail' AS side", "id").union(orders.selectExpr("'order'", "id"))
+        side_output = store.table(UNMATCHED)
+        with cached(_pairs(lines, orders.drop("operate_time"), bound_seconds).drop("create_time")) as pairs:
+            side_output.replace(side_output.fetch(judged), _left_out(pairs, orders))
 
     feeds = context.streams("order_info", "order_detail")
     needed = feeds.select("feed", "seq", "id", "order_id", "create_time", "operate_time")

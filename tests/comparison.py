@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Callable
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -55,7 +57,16 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert not different, f"{len(different)} rows differ, first {different[:2]}"
 
 
+def _with_parsed_payload(rows: list[tuple], columns: list[str]) -> list[tuple]:
+    """A JSON ``payload`` is compared by its exact values, whatever their order and spelling."""
+
+    def values(payload: str) -> str:
+        return json.dumps(json.loads(payload, parse_float=Fraction), sort_keys=True, default=repr)
+
+    return [tuple(values(cell) if name == "payload" else cell for name, cell in zip(columns, row)) for row in rows]
+
+
 def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str) -> None:
     columns, rows = run_sql(check_sql(query), data_dir)
     assert result.columns == columns
-    assert_same_rows(result.collect(), rows)
+    assert_same_rows(_with_parsed_payload(result.collect(), columns), _with_parsed_payload(rows, columns))

@@ -15,7 +15,7 @@ from urllib.parse import quote_plus
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from retailflow.sources.schemas import SCHEMAS
+from retailflow.sources.schemas import SCHEMAS, column_types
 
 _TYPES = {
     "bigint": pa.int64(),
@@ -28,16 +28,20 @@ _MISSING = object()
 
 # The moments around which everything happens; the last lies in an hour that New York skips.
 _ANCHORS = [datetime(2023, 2, day, 23, 59, 50) for day in (5, 6, 8, 14, 21, 27)] + [datetime(2023, 3, 12, 2, 30)]
-_BAD_TIMES = [None, "", "2023-02-30 10:00:00", "2023-02-06", "0000-00-00 00:00:00", "2023-2-6 1:02:03",
-              "2023-02-06 24:00:00", "2023-02-06T10:00:00", "2023-02-06 10:00:00\n", "2100-01-01 00:00:00"]
+_BAD_TIMES = [
+    *(None, "", "2023-02-06", "2023-2-6 1:02:03", "2023-02-06T10:00:00", "2023-02-06 10:00:00\n"),
+    *("2023-02-30 10:00:00", "0000-00-00 00:00:00", "2023-02-06 24:00:00", "2100-01-01 00:00:00"),
+]
 _BAD_INTEGERS = [None, _MISSING, "", "n/a", " 7", "+7", "7.0", 7.5, "9223372036854775808", "1e3", True, "٣", "7\n", [7]]
 _NAMES = [None, "", "kettle", "Kettle", "kettle ", 'tab\t"quoted"', "墨绿 😀"]
+_ADDRESSES = ["0.0.0.0", "0.0.1.0", "0.0.1.44", "0.0.1.45", "0.1.0.0", "000.001.0.5", "0.3.0.0", "255.255.255.255"]
+_ODD_FORM_STARTS = ["ltype=a&ltype&log=x&log=", "xltype=a=b&", "p=5%&log=", "p=%+1&log=", "p=%٣٣&log="]
 _BROKEN_MESSAGES = [None, "", "null", "[]", "7", "<html>gone</html>", "{'ts': 1}", "{}"]
 
 
 def write_feed(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows, of which each may leave out columns, as one Parquet file of the feed ``name``."""
-    schema = pa.schema((entry.split()[0], _TYPES[entry.split()[1]]) for entry in SCHEMAS[name].split(","))
+    schema = pa.schema((member, _TYPES[data_type]) for member, data_type in column_types(SCHEMAS[name]).items())
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
@@ -84,7 +88,8 @@ class _Maker(random.Random):
 
     def message(self, members: dict):
         text = json.dumps(_present(members), ensure_ascii=False, separators=(",", ":"))
-        return self.pick([text], [*_BROKEN_MESSAGES, text[:-1], text + "}", text + " x", f"[{text}]", f" {text}\n"], 0.08)
+        damaged = [text[:-1], text + "}", text + " x", f"[{text}]"]
+        return self.pick([text], [*_BROKEN_MESSAGES, *damaged, f" {text}\n"], 0.08)
 
     def feed(self, count: int, make) -> list[dict]:
         """Messages of which a tenth are sent again, at positions unrelated to their arrival."""
@@ -100,7 +105,7 @@ class _Maker(random.Random):
             "id": order_id,
             "recv_time": self.arrival(anchor),
             "province_id": self.key(4),
-            "order_status": self.pick(["CREATED", "PAID", "SHIPPED", "CANCELLED"], [None, "paid"]),
+            "order_status": self.pick(["CREATED", "PAID", "SHIPPED", "CANCELLED", "REFUNDED"], [None, "paid"]),
             "user_id": self.pick([order_id % 14 or 1, order_id % 3 + 1], [None, 999, 2, 3], 0.25),
             **{name: self.amount() for name in ("final_total_amount", "original_total_amount")},
             **{name: self.amount() for name in ("benefit_reduce_amount", "feight_fee")},
@@ -131,8 +136,8 @@ class _Maker(random.Random):
 
     def sku(self) -> dict:
         keys = {name: self.key(5) for name in ("spu_id", "tm_id", "category3_id")}
-        texts = {"price": self.choice(["1.50", "n/a", None]), "sku_name": self.choice(_NAMES), "create_time": self.time_text()}
-        return {"id": self.key(10, odd=()), **keys, **texts}
+        texts = {"price": self.choice(["1.50", "n/a", None]), "sku_name": self.choice(_NAMES)}
+        return {"id": self.key(10, odd=()), **keys, **texts, "create_time": self.time_text()}
 
     def base(self) -> dict:
         return {
@@ -149,12 +154,14 @@ class _Maker(random.Random):
         if table not in ("order_info", "order_detail"):
             names = {name: self.choice(_NAMES) for name in ("name", "tm_name", "spu_name", "sku_name", "user_level")}
             dag_id = self.pick(["a", "a", "a:b", "A", 7], [None, "", _MISSING])
-            return {"id": self.integer(row_id), "tm_id": self.integer(row_id + 1), "dag_id": dag_id, **names}
+            keys = {name: self.integer(row_id + 1) for name in ("tm_id", "spu_id")}
+            return {"id": self.integer(row_id), **keys, "dag_id": dag_id, **names}
         order_id = row_id if table == "order_info" else self.key(9, odd=())
+        amounts = ("order_price", "final_total_amount", "original_total_amount")
         return {
             "id": self.integer(row_id),
             **{name: self.integer(order_id) for name in ("order_id", "user_id", "province_id", "sku_id", "sku_num")},
-            **{name: self.pick([2.5, "2.50", 3, 12345678.9], _BAD_INTEGERS) for name in ("order_price", "final_total_amount")},
+            **{name: self.pick([2.5, "2.50", 3, 12345678.9], _BAD_INTEGERS) for name in amounts},
             **{name: self.choice(_NAMES) for name in ("order_status", "sku_name")},
             **{name: self.time_text(order_id) for name in ("create_time", "operate_time")},
         }
@@ -187,6 +194,17 @@ class _Maker(random.Random):
         }
         return {"message": self.message(envelope)}
 
+    def display(self) -> dict:
+        return {
+            "item": self.integer(self.key(14, odd=())),
+            "item_type": self.pick(["sku_id"], ["SKU_ID", None]),
+            "display_type": self.pick(["query", "promotion"], [None, ""]),
+        }
+
+    def page(self) -> dict:
+        page_id = self.pick(["home", "product", "product", "cart", "checkout", "payment"], [None, "", "Home"])
+        return {"page_id": page_id, "during_time": self.integer(self.randrange(9))}
+
     def app_message(self) -> dict:
         anchor, device = self.randrange(7), self.key(25, odd=())
         common = {
@@ -194,21 +212,20 @@ class _Maker(random.Random):
             "uid": self.pick([str(device), str(device), ""], [None, str(device + 1), "mid_3", "01", 2, _MISSING], 0.3),
             **{name: self.pick(["x", "y"], [None, "", 1, _MISSING]) for name in ("ar", "ba", "ch", "md", "os", "vc")},
         }
-        display = lambda: {"item": self.integer(self.key(14, odd=())), "item_type": self.pick(["sku_id"], ["SKU_ID", None])}
-        displays = [self.pick([display()], [None, 7, '{"item":1,"item_type":"sku_id"}']) for _ in range(self.randrange(4))]
-        page = {"page_id": self.pick(["home", "cart"], [None, "", "Home"]), "during_time": self.integer(self.randrange(9))}
+        no_displays = [None, 7, '{"item":1,"item_type":"sku_id"}']
+        displays = [self.pick([self.display()], no_displays) for _ in range(self.randrange(4))]
+        ts = epoch_ms(self.moment(anchor)) + self.choice([0, 0, 1])
         members = {
             "common": self.pick([common], [None, "text", [common], _MISSING], 0.05),
-            "displays": self.pick([displays], [None, display(), "", _MISSING], 0.3),
-            "page": self.pick([page], [None, "home", [], _MISSING], 0.2),
+            "displays": self.pick([displays], [None, self.display(), "", _MISSING], 0.3),
+            "page": self.pick([self.page()], [None, "home", [], _MISSING], 0.2),
             "start": self.pick([_MISSING], [None, "", {}, {"entry": "icon"}, 0, False], 0.4),
-            "ts": self.pick([self.integer(epoch_ms(self.moment(anchor)) + self.choice([0, 0, 1]))], [-1, 4102444800000], 0.03),
+            "ts": self.pick([self.integer(ts)], [-1, 4102444800000], 0.03),
         }
         return {"recv_time": self.arrival(anchor), "message": self.message(members)}
 
     def player_request(self):
         moment = self.moment()
-        addresses = ["0.0.0.0", "0.0.1.0", "0.0.1.44", "0.0.1.45", "0.1.0.0", "000.001.0.5", "0.3.0.0", "255.255.255.255"]
         value = {
             **{name: self.pick(["1", "1", "2"], [None, "", 1, _MISSING]) for name in ("cid", "cosid", "cpid")},
             "optype": self.choice(["timing", "a=b&c", "tab\tbreak\r\n", "100%", "墨 +"]),
@@ -219,23 +236,24 @@ class _Maker(random.Random):
         payload = {
             "uid": self.pick([str(self.key(6, odd=()) - 1)], [None, "", 3, _MISSING]),
             "ts": self.pick([str(moment), epoch_ms(moment) // 1000], [*_BAD_TIMES, epoch_ms(moment)], 0.1),
-            "ip": self.pick(addresses, [None, "", "::1", "0.0.1.256", "0.0.1", "0.0.1.0\n", "0.0.1.0000"]),
+            "ip": self.pick(_ADDRESSES, [None, "", "::1", "0.0.1.256", "0.0.1", "0.0.1.0\n", "0.0.1.0000"]),
             "os": self.choice(_NAMES),
             "value": self.pick([value], [None, "text", _MISSING], 0.08),
         }
-        form_start = self.pick(["enc=0&ltype=watch+video&log="], ["ltype=a&ltype&log=x&log=", "xltype=a=b&", "p=5%&log=", "p=%+1&log="])
+        form_start = self.pick(["enc=0&ltype=watch+video&log="], _ODD_FORM_STARTS)
         line = player_line(self.message(payload) or "", self.choice(["", "Null", "a\nb\n", "a\\nb\r"]), form_start)
-        return self.pick([line], [None, "", line + "\t\t", "\t" + line, line.partition("\t")[2], line + "&x=1", "\t" * 9 + " "])
+        altered = [line + "\t\t", "\t" + line, line.partition("\t")[2], line + "&x=1"]
+        return self.pick([line], [None, "", "\t" * 9 + " ", *altered])
 
     def activity_line(self) -> str:
         def number(value: int) -> str:
             return self.pick([str(value)], ["", "x", "1.0", "+1", "2147483648", "-007"], 0.03)
 
         phone = self.choice(["", "123", "10000000001", "1000000000123", "100-0000-0001", "1" * 22 + "x", "😀" * 11])
-        uid, key = self.choice(["u0", "u0", "u1", ""]), self.choice(["play", "share"])
+        uid, key = self.choice(["u0", "u0", "u1", ""]), self.choice(["play_video", "finish_video"])
         time = number(epoch_ms(self.moment()) // self.pick([1000], [1], 0.05))
-        fields = [uid, "N", "F", number(1), number(0), "os", "ch", "4G", "ip", phone, "", *map(number, (3, 4, 5)), "v1", key, time]
-        line = "\t".join(fields)
+        member = [uid, "N", "F", number(1), number(0), "os", "ch", "4G", "ip", phone]
+        line = "\t".join([*member, "", *map(number, (3, 4, 5)), "v1", key, time])
         return self.pick([line], ["", line + "\t", line + "\tx", line.partition("\t")[2]])
 
 
@@ -248,8 +266,10 @@ def _present(value):
 def make_feeds(seed: int) -> dict[str, list[dict]]:
     maker = _Maker(seed)
     requests = [{"line_id": i, "recv_time": maker.arrival(), "line": maker.player_request()} for i in range(300)]
-    ranges = [(0, 200_000, "wide"), (256, 300, "nested"), (280, 290, "deeper"), (65_530, 65_540, None),
-              (500, 400, "reversed"), (2**32 - 10, 2**33, "last"), (-5, 0, "below")]
+    ranges = [
+        *((0, 200_000, "wide"), (256, 300, "nested"), (280, 290, "deeper"), (65_530, 65_540, None)),
+        *((500, 400, "reversed"), (2**32 - 10, 2**33, "last"), (-5, 0, "below")),
+    ]
     return {
         "order_info": maker.feed(200, maker.order),
         "order_detail": maker.feed(320, maker.order_line),
@@ -261,6 +281,8 @@ def make_feeds(seed: int) -> dict[str, list[dict]]:
         "canal_log": maker.feed(200, maker.statement),
         "app_log": maker.feed(400, maker.app_message),
         "behavior_log": requests + requests[:2] + maker.choices(requests, k=30),
-        "activity_log": [{"line_no": i, "line": maker.activity_line(), "file_day": _ANCHORS[0].date()} for i in range(200)],
+        "activity_log": [
+            {"line_no": i, "line": maker.activity_line(), "file_day": _ANCHORS[0].date()} for i in range(200)
+        ],
         "ip_ranges": [dict(zip(("ip_start", "ip_end", "region_name"), row)) for row in ranges],
     }
