@@ -144,7 +144,7 @@ STREAM_JOBS = {
     "sync_trademarks": dimensions.TRADEMARKS.sync,
     "sync_spus": dimensions.SPUS.sync,
     "sync_skus": dimensions.SKUS.sync,
-    "sync_users": dimensions.USERS.sync,
+    "sync_users": dimensions.sync_users,
     "publish_order_facts": order_facts.publish_order_facts,
     "publish_line_facts": order_facts.publish_line_facts,
     "stamp_lines_with_sku": order_facts.stamp_lines_with_sku,

@@ -3,18 +3,37 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+import tomllib
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from retailflow import folders
 from retailflow.catalog import QUERIES, STREAM_JOBS
-from retailflow.plans import active_devices, dimension_upkeep, member_activity, outlet_layers, player_logs
+from retailflow.plans import (
+    active_devices,
+    app_usage,
+    dimension_upkeep,
+    exchange,
+    member_activity,
+    outlet_layers,
+    player_logs,
+    watching,
+)
 from retailflow.session import build_session
+from retailflow.sinks.databases import Database
+from retailflow.sinks.loads import load_folders, superseded
 from retailflow.sinks.warehouse import Warehouse
-from retailflow.sources.feeds import DEFAULT_FILES_PER_BATCH, DEFAULT_RECORDS_PER_BATCH, FileFeeds, KafkaFeeds
+from retailflow.sources.feeds import DEFAULT_FILES_PER_BATCH, DEFAULT_RECORDS_PER_BATCH, Feeds, FileFeeds, KafkaFeeds
+from retailflow.sources.player_log import read_watch_records
 from retailflow.sources.shop import Shop
+from retailflow.sources.tables import read_table
 from retailflow.streaming import dimensions
+from retailflow.streaming.change_split import TopicFeeds
 from retailflow.streaming.context import DEFAULT_INTERVAL, JobContext
 
 
@@ -30,15 +49,35 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.data), args.output)
 
 
+def _database(settings_file: str | None) -> Database | None:
+    """The database that a TOML file describes: its ``url`` and any further JDBC options."""
+    if settings_file is None:
+        return None
+    settings = tomllib.loads(Path(settings_file).read_text())
+    return Database(settings.pop("url"), settings)
+
+
+def _feeds(warehouse: Warehouse, args: argparse.Namespace) -> Feeds:
+    if args.kafka:
+        return KafkaFeeds(args.kafka, args.max_records, dict(pair.split("=", 1) for pair in args.topic))
+    if args.captured:
+        return TopicFeeds(warehouse, args.captured, args.max_files)
+    return FileFeeds(args.data, args.max_files, args.player_text)
+
+
+def _configured(name: str, settings_file: str | None) -> Callable[[JobContext], StreamingQuery]:
+    """A streaming job with the parameters in its section of a TOML file."""
+    sections = tomllib.loads(Path(settings_file).read_text()) if settings_file else {}
+    if unknown := sections.keys() - STREAM_JOBS.keys():
+        raise ValueError(f"{settings_file} has sections for unknown jobs: {', '.join(sorted(unknown))}")
+    return partial(STREAM_JOBS[name], **sections.get(name, {}))
+
+
 def run_streams(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run streaming jobs against a warehouse."""
-    if args.kafka:
-        feeds = KafkaFeeds(args.kafka, args.max_records, dict(pair.split("=", 1) for pair in args.topic))
-    else:
-        feeds = FileFeeds(args.data, args.max_files, args.player_text)
-    warehouse = Warehouse(spark, args.warehouse, args.publish_to)
-    context = JobContext(feeds, warehouse, None if args.drain else args.interval, args.recovery)
-    context.run(*(STREAM_JOBS[name] for name in args.jobs))
+    warehouse = Warehouse(spark, args.warehouse, args.publish_to, _database(args.database))
+    context = JobContext(_feeds(warehouse, args), warehouse, None if args.drain else args.interval, args.recovery)
+    context.run(*(_configured(name, args.settings) for name in args.jobs))
 
 
 def load_dimensions(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -47,6 +86,18 @@ def load_dimensions(spark: SparkSession, args: argparse.Namespace) -> None:
     dimensions.load_dimensions(Warehouse(spark, args.warehouse), args.data, *tables)
 
 
+def import_dimension(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Seed a dimension table from a table in a database."""
+    warehouse, dimension = Warehouse(spark, args.warehouse), dimensions.DIMENSIONS[args.dimension]
+    exchange.import_dimension(warehouse, dimension, _database(args.database), args.table, args.split_by)
+
+
+def merge_user_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge new user messages into the table of all versions."""
+    store = Warehouse(spark, args.warehouse).during("merge_user_history")
+    dimension_upkeep.merge_user_history(read_table(spark, args.data, "user_info"), store)
+
+
 def repair_sku_names(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the stale names in the SKU table."""
     _deliver(dimension_upkeep.repair_sku_names(Warehouse(spark, args.warehouse)), None)
@@ -63,6 +114,35 @@ def answer_dau(spark: SparkSession, args: argparse.Namespace) -> None:
     print(active_devices.dau_response(Warehouse(spark, args.warehouse), args.day).first()["response"])
 
 
+def export_documents(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one day's documents as bulk requests for a search index."""
+    spec = exchange.DOCUMENT_TABLES[args.documents]
+    exchange.export_documents(Warehouse(spark, args.warehouse), spec, args.day, args.documents, args.output)
+
+
+def load_app_events(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add app messages to the typed event table."""
+    store = Warehouse(spark, args.warehouse).during("load_app_events")
+    app_usage.load_app_events(read_table(spark, args.data, "app_log"), store)
+
+
+def summarize_watchers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the player log into the daily summaries of each course's watchers."""
+    store = Warehouse(spark, args.warehouse).during("summarize_watchers")
+    watching.summarize_watchers(read_watch_records(spark, args.data, "value.cosid"), store)
+
+
+def count_watchers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Estimate each course's watchers in a range of days from the summaries."""
+    _deliver(watching.watchers_between(Warehouse(spark, args.warehouse), args.first_day, args.last_day), args.output)
+
+
+def list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of a stored table that are no longer read and may be expired."""
+    for folder in superseded(load_folders(folders.entry_names(spark, args.table))):
+        print(f"{args.table}/{folder.name}")
+
+
 def export_player_records(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the player log into tab-separated records."""
     player_logs.export_player_records(spark, args.input, args.output, args.fields, args.files)
@@ -88,47 +168,61 @@ def mask_phones(spark: SparkSession, args: argparse.Namespace) -> None:
     member_activity.release_masked_lines(spark, args.input, args.output)
 
 
+def _add_stream_options(stream: argparse.ArgumentParser) -> None:
+    stream.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="JOB")
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="the folder in which the feeds land as NAME.parquet")
+    source.add_argument("--kafka", metavar="SERVERS", help="read the feeds from Kafka")
+    source.add_argument("--captured", metavar="DATABASE", help="read that database's changes from the stored topics")
+    stream.add_argument("--topic", action="append", default=[], metavar="FEED=TOPIC", help="a feed's Kafka topic")
+    stream.add_argument("--player-text", help="a folder of raw text files to take the player log from")
+    stream.add_argument("--publish-to", metavar="SERVERS", help="also send published messages to Kafka")
+    stream.add_argument("--database", metavar="FILE", help="also write reported figures to this database")
+    stream.add_argument("--settings", metavar="FILE", help="job parameters, one TOML section per job")
+    stream.add_argument("--recovery", help="the folder for saved positions; by default inside the warehouse")
+    stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between batches")
+    stream.add_argument("--drain", action="store_true", help="work off what has arrived, then stop")
+    stream.add_argument("--max-files", type=int, default=DEFAULT_FILES_PER_BATCH, help="per feed and batch")
+    stream.add_argument("--max-records", type=int, default=DEFAULT_RECORDS_PER_BATCH, help="per feed and batch")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="retailflow")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action, *positionals: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *positionals: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
         for positional in positionals:
-            sub.add_argument(positional, type=date.fromisoformat if positional == "day" else str)
+            sub.add_argument(positional, type=date.fromisoformat if positional.endswith("day") else str)
         return sub
 
     commands.add_parser("list", help="List the queries and streaming jobs.").set_defaults(action=None)
-
     query = command("query", run_query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("data", help="the folder that holds the feeds as NAME.parquet")
     query.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
-
-    stream = command("stream", run_streams, "warehouse")
-    stream.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="JOB")
-    source = stream.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help="the folder in which the feeds land as NAME.parquet")
-    source.add_argument("--kafka", metavar="SERVERS", help="read the feeds from Kafka")
-    stream.add_argument("--topic", action="append", default=[], metavar="FEED=TOPIC", help="a feed's Kafka topic")
-    stream.add_argument("--player-text", help="a folder of raw text files to take the player log from")
-    stream.add_argument("--publish-to", metavar="SERVERS", help="also send published messages to Kafka")
-    stream.add_argument("--recovery", help="the folder for saved positions; by default inside the warehouse")
-    stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between batches")
-    stream.add_argument("--drain", action="store_true", help="work off what has arrived, then stop")
-    stream.add_argument("--max-files", type=int, default=DEFAULT_FILES_PER_BATCH, help="per feed and batch")
-    stream.add_argument("--max-records", type=int, default=DEFAULT_RECORDS_PER_BATCH, help="per topic and batch")
+    _add_stream_options(command("stream", run_streams, "warehouse"))
 
     load = command("load-dimensions", load_dimensions, "warehouse", "data")
     load.add_argument("--today", type=date.fromisoformat, help="the day for which ages are worked out")
+    seed = command("import-dimension", import_dimension, "warehouse", "database", "table")
+    seed.add_argument("dimension", choices=dimensions.DIMENSIONS)
+    seed.add_argument("--split-by", help="a numeric column by which to read in parallel")
+    command("merge-user-history", merge_user_history, "warehouse", "data")
     command("repair-sku-names", repair_sku_names, "warehouse")
     command("outlet-layers", build_outlet_layers, "warehouse", "data")
+    command("load-app-events", load_app_events, "warehouse", "data")
     command("dau", answer_dau, "warehouse", "day")
+    documents = command("export-documents", export_documents, "warehouse", "day", "output")
+    documents.add_argument("documents", choices=exchange.DOCUMENT_TABLES)
+    command("summarize-watchers", summarize_watchers, "warehouse", "data")
+    command("watchers", count_watchers, "warehouse", "first_day", "last_day").add_argument("--output")
+    command("superseded", list_superseded, "table")
 
     export = command("export-player-records", export_player_records, "input", "output")
-    export.add_argument("--fields", default=player_logs.DEFAULT_FIELDS, help="top-level members, a dash, members of value")
-    export.add_argument("--files", type=int)
+    export.add_argument("--fields", default=player_logs.DEFAULT_FIELDS, help="members, a dash, members of value")
+    export.add_argument("--files", type=int, help="the number of files to write")
     day = command("load-player-log", load_player_log, "input", "day", "table", "quarantine")
     day.add_argument("--location", help="where to create the table if it does not exist")
     command("repair-nicknames", repair_nicknames, "input", "output")

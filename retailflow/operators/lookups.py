@@ -61,7 +61,8 @@ def matching(wanted: DataFrame, *, spread: str) -> Callable[[DataFrame], DataFra
             return rows.limit(0)
         for name in names:
             rows = rows.where(F.col(name).between(*summary[name]))
-        return lookup(rows, wanted if fits else wanted.distinct(), names, spread=spread, how="left_semi", fits=fits)
+        kept = lookup(rows, wanted if fits else wanted.distinct(), names, spread=spread, how="left_semi", fits=fits)
+        return kept.selectExpr(*rows.columns)
 
     return keep
 

@@ -55,7 +55,7 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], slices: Colu
     ``rows`` should be cheap to read, because it is read three times.
     """
     part, is_hot = [*key, "_slice"], F.isnotnull("_pieces")
-    own_slice = F.when(is_hot | lacks_key(key), slices).otherwise(0)
+    own_slice = F.when(is_hot | lacks_key(key), slices)
     sliced = rows.join(hot_keys(rows, key), list(key), "left").withColumn("_slice", own_slice)
     near = sliced.withColumns(
         {name: r.aggregate(r.value).over(_frame(part, order, r.forward, r.inclusive)) for name, r in running.items()}

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable
-from contextlib import nullcontext
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -11,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from retailflow.session import cached, concurrently
+from retailflow.session import cached
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
 from retailflow.sources.feeds import DEFAULT_FILES_PER_BATCH, Feeds, FileFeeds
 
 DEFAULT_INTERVAL = "5 seconds"
+_WATCH_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,17 @@ class JobContext:
         return self.start(job, groups, process, cache=False, mode="update")
 
     def run(self, *jobs: Callable[[JobContext], StreamingQuery]) -> Warehouse:
-        """Run jobs side by side until they stop, and return the warehouse they wrote."""
-        concurrently(self.spark, *(lambda job=job: job(self).awaitTermination() for job in jobs))
+        """Run jobs side by side until they stop, and return the warehouse they wrote.
+
+        If one fails, the others are stopped and its error is raised.
+        """
+        with ExitStack() as stopping:
+            running = deque()
+            for job in jobs:
+                running.append(job(self))
+                stopping.callback(running[-1].stop)
+            while running:
+                query = running.popleft()
+                if not query.awaitTermination(_WATCH_SECONDS):
+                    running.append(query)
         return self.warehouse

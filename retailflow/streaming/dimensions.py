@@ -97,6 +97,11 @@ def users_on(today: date | None) -> Dimension:
 USERS = users_on(None)
 
 
+def sync_users(context: JobContext, today: date | None = None) -> StreamingQuery:
+    """Keep the user table current, with age groups as of ``today`` or else as of the day a batch runs."""
+    return users_on(today).sync(context)
+
+
 def with_product_names(skus: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the current category, product and trademark names to rows with their ids and a ``seq``."""
     names = {
@@ -111,6 +116,7 @@ SKUS = Dimension(
     "skus", f"{schemas.SKU}, category3_name string, spu_name string, tm_name string", "sku_info", with_product_names
 )
 NAME_DIMENSIONS = (CATEGORIES, SPUS, TRADEMARKS)
+DIMENSIONS = {dimension.name: dimension for dimension in (PROVINCES, USERS, *NAME_DIMENSIONS, SKUS)}
 PRODUCT_COLUMNS = (
     "spu_id bigint, tm_id bigint, category3_id bigint, spu_name string, tm_name string, category3_name string"
 )

@@ -1,16 +1,19 @@
-"""Comparing a query's result with its check SQL."""
+"""Building small inputs, and comparing results with expected rows or with check SQL."""
 
 from __future__ import annotations
 
 import json
 import math
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from fractions import Fraction
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from retailflow.check_sql import check_sql, with_views
 from retailflow.sources.schemas import SCHEMAS
@@ -35,6 +38,13 @@ def sql_columns(query: Callable, data_dir: str) -> list[str]:
     return run_sql(f"{check_sql(query)} LIMIT 0", data_dir)[0]
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of local rows. Going through Arrow spares it the start of Python workers."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

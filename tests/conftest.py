@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from retailflow.session import build_session
 from retailflow.sinks.warehouse import Warehouse
+from tests.landing import Landing
 from tests.odd_feeds import make_feeds, write_feeds
 
 _CASES_AT_ONCE = 6
@@ -65,6 +66,11 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def landing(spark: SparkSession, tmp_path: Path) -> Landing:
+    return Landing(spark, tmp_path)
+
+
 @pytest.fixture(scope="module")
 def started_cases() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
     pool = ThreadPoolExecutor(_CASES_AT_ONCE)

@@ -9,11 +9,16 @@ from retailflow.check_sql import check_sql
 from tests.comparison import assert_matches_sql
 
 EXACT_QUERIES = [name for name, query in QUERIES.items() if check_sql(query)]
+# Joins of everything with everything, and rows that leave the JVM.
+UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
 def matches_sql(spark, data_dir):
     def check(name):
-        assert_matches_sql(QUERIES[name](spark, str(data_dir)), QUERIES[name], str(data_dir))
+        result = QUERIES[name](spark, str(data_dir))
+        plan = spark.sql("EXPLAIN SELECT * FROM {result}", result=result).first()[0]
+        assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
+        assert_matches_sql(result, QUERIES[name], str(data_dir))
 
     return check
 
