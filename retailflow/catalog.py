@@ -21,6 +21,7 @@ from retailflow.plans import (
 )
 from retailflow.streaming import (
     app_activity,
+    arrival_window,
     change_split,
     change_tables,
     daily_sets,
@@ -30,6 +31,7 @@ from retailflow.streaming import (
     order_facts,
     order_totals,
     order_wide,
+    payment_timeouts,
 )
 
 # Each takes a session and a folder of feeds, and returns a DataFrame.
@@ -62,11 +64,11 @@ QUERIES = {
         order_totals.spu_revenue_stream,
         order_totals.hourly_order_totals_stream,
         order_totals.sku_sliding_window_sum,
-        order_totals.order_payment_timeouts_stream,
+        payment_timeouts.order_payment_timeouts_stream,
         order_totals.order_status_rates_stream,
         order_wide.order_wide_stream,
         order_wide.order_join_unmatched,
-        order_wide.order_wide_arrival_window,
+        arrival_window.order_wide_arrival_window,
         active_devices.dau_total_response,
         active_devices.dau_by_hour,
         active_devices.dau_by_channel_and_version,
@@ -151,12 +153,12 @@ STREAM_JOBS = {
     "flag_orders_on_arrival": first_orders.flag_orders_on_arrival,
     "join_orders_and_lines": order_wide.join_orders_and_lines,
     "track_unmatched": order_wide.track_unmatched,
-    "join_by_arrival": order_wide.join_by_arrival,
+    "join_by_arrival": arrival_window.join_by_arrival,
     "sum_spu_revenue": order_totals.sum_spu_revenue,
     "total_orders_by_hour": order_totals.total_orders_by_hour,
     "sum_sku_windows": order_totals.sum_sku_windows,
     "count_status_rates": order_totals.count_status_rates,
-    "report_payment_timeouts": order_totals.report_payment_timeouts,
+    "report_payment_timeouts": payment_timeouts.report_payment_timeouts,
     "record_daily_devices": app_activity.record_daily_devices,
     "estimate_daily_activity": app_activity.estimate_daily_activity,
     "cut_sessions": app_activity.cut_sessions,

@@ -11,39 +11,47 @@ from retailflow.session import materialize
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the smallest hash among itself and its neighbours."""
-    ranked = edges.selectExpr(
-        "explode(array(a, b)) AS node",
-        f"least(struct(xxhash64(a, {seed}) AS hash, a AS id), struct(xxhash64(b, {seed}) AS hash, b AS id)) AS best",
-    )
-    return ranked.groupBy("node").agg(F.min("best")["id"].alias("leader"))
+    """Each node points at its neighbour with the smallest hash. Its leader is the smaller of the next two in line.
+
+    Looking two steps ahead lets a star, such as a shared device makes, collapse at once.
+    """
+
+    def rank(node: str) -> str:
+        # As text, the seed stays out of the generated code, which all passes can therefore share.
+        return f"xxhash64({node}, '{seed}')"
+
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    pointers = both_ways.groupBy("node").agg(F.expr(f"min_by(neighbour, {rank('neighbour')}) AS near"))
+    # There are at most two nodes per edge.
+    ahead = lookup(pointers, pointers.toDF("near", "far"), "near", spread="node", fits=fits_broadcast(edges, edges))
+    return materialize(ahead.selectExpr("node", f"if({rank('near')} < {rank('far')}, near, far) AS leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, fits: bool) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that remain once every node is merged into its leader."""
     ends = edges
     for end, other in (("a", "b"), ("b", "a")):
-        ends = lookup(ends, leaders.toDF(end, f"new_{end}"), end, spread=other, how="inner", fits=fits, keys_from=edges)
-    return ends.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+        ends = lookup(ends, leaders.toDF(end, f"new_{end}"), end, spread=other, how="inner", keys_from=edges)
+    between_leaders = ends.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+    return materialize(between_leaders.distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``a``-``b`` a ``component``, which is one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass
-    merges nodes into neighbours picked by a fresh hash and removes a constant
-    share of them, so even a long chain takes a logarithmic number of passes.
+    merges nodes into others picked by a fresh hash and removes a constant share
+    of them, so even a long chain takes a logarithmic number of passes.
     """
     edges = materialize(edges.select("a", "b"))
     passes = []
     while not passes or not edges.isEmpty():
-        # There are at most two nodes per edge.
-        leaders, fits = _leaders(edges, seed=len(passes)), fits_broadcast(edges, edges)
-        passes.append((leaders, fits))
-        edges = materialize(_contract(edges, leaders, fits))
-
-    components, fits = passes.pop()
-    for leaders, leaders_fit in reversed(passes):
-        merged = lookup(leaders, components.toDF("leader", "component"), "leader", spread="node", fits=fits)
-        components, fits = merged.selectExpr("node", "coalesce(component, leader) AS component"), leaders_fit
+        passes.append(_leaders(edges, seed=len(passes)))
+        edges = _contract(edges, passes[-1])
+
+    components = later = passes.pop()
+    for leaders in reversed(passes):
+        known = components.toDF("leader", "component")
+        merged = lookup(leaders, known, "leader", spread="node", fits=fits_broadcast(later))
+        components, later = merged.selectExpr("node", "coalesce(component, leader) AS component"), leaders
     return materialize(components.toDF("node", "component"))

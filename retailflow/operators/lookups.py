@@ -22,6 +22,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to ``dimension`` on columns of the same name.
 
+    If the dimension is too large to broadcast, the keys of the facts are counted first, to salt the hot ones.
+
     :param spread: a column of ``facts`` that differs between the rows of one key.
     :param fits: whether the dimension may be broadcast, if the caller has a
         better measure of its size than Spark's estimate.
@@ -33,6 +35,8 @@ def lookup(
     if fits:
         return facts.join(F.broadcast(dimension), key, how)
     hot = hot_keys(facts if keys_from is None else keys_from, key)
+    if hot is None:
+        return facts.join(dimension, key, how)
     return _salted_join(facts, dimension, key, spread, how, hot)
 
 

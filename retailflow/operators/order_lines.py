@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.numeric import or_zero
 from retailflow.functions.times import SECONDS, as_time, epoch_of
 from retailflow.operators.lookups import lookup
+from retailflow.operators.versions import earliest
 
 DEFAULT_BOUND_SECONDS = 10
 
@@ -37,11 +38,11 @@ def paid_share(price: str = "order_price") -> Column:
     return or_zero(F.try_divide(paid_for_value, "original_total_amount"))
 
 
-def first_order_ids(orders: DataFrame, order_id: str = "id") -> DataFrame:
+def first_order_ids(orders: DataFrame) -> DataFrame:
     """Per user, the id of the earliest order with a valid ``create_time``; the smallest id breaks a tie."""
     candidates = orders.where(F.col("user_id").isNotNull() & as_time("create_time").isNotNull())
-    rank = F.struct(epoch_of(as_time("create_time"), SECONDS), order_id)
-    return candidates.groupBy("user_id").agg(F.min_by(order_id, rank).alias(order_id))
+    firsts = earliest(candidates.select("user_id", "create_time", "id"), ["user_id"], ["create_time", "id"])
+    return firsts.drop("create_time")
 
 
 def flag_first(rows: DataFrame, firsts: DataFrame, on: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import ColumnOrName
@@ -26,6 +26,12 @@ class Running(NamedTuple):
     forward: bool
     inclusive: bool
 
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        # A frame that runs to the end of the partition takes quadratic time, so the order is reversed instead.
+        ordered = Window.partitionBy(*partition).orderBy(*(order if self.forward else map(F.desc, order)))
+        last_row = Window.currentRow if self.inclusive else -1
+        return self.aggregate(self.value).over(ordered.rowsBetween(Window.unboundedPreceding, last_row))
+
 
 def before(aggregate: Callable, value: ColumnOrName) -> Running:
     return Running(aggregate, value, forward=True, inclusive=False)
@@ -39,37 +45,33 @@ def after(aggregate: Callable, value: ColumnOrName) -> Running:
     return Running(aggregate, value, forward=False, inclusive=False)
 
 
-def _frame(partition: Sequence[str], order: Sequence[str], forward: bool, inclusive: bool) -> WindowSpec:
-    # A frame that runs to the end of the partition takes quadratic time, so the order is reversed instead.
-    ordering = order if forward else map(F.desc, order)
-    last_row = Window.currentRow if inclusive else -1
-    return Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, last_row)
-
-
 def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], slices: Column, **running: Running) -> DataFrame:
     """Add running aggregates over the rows of each non-null key.
 
     The result is that of a window partitioned by ``key``, but a hot key is cut
     into ``slices`` (a value that never falls as ``order`` rises). Each slice is
     scanned on its own, and then combined with a summary of the key's other slices.
-    ``rows`` should be cheap to read, because it is read three times.
+    ``rows`` should be cheap to read, because it is read up to three times.
     """
+
+    def scanned(table: DataFrame, partition: Sequence[str]) -> DataFrame:
+        return table.withColumns({name: r.over(partition, order) for name, r in running.items()})
+
+    hot = hot_keys(rows, key)
+    if hot is None:
+        return scanned(rows, key)
     part, is_hot = [*key, "_slice"], F.isnotnull("_pieces")
-    own_slice = F.when(is_hot | lacks_key(key), slices)
-    sliced = rows.join(hot_keys(rows, key), list(key), "left").withColumn("_slice", own_slice)
-    near = sliced.withColumns(
-        {name: r.aggregate(r.value).over(_frame(part, order, r.forward, r.inclusive)) for name, r in running.items()}
-    )
+    sliced = rows.join(hot, list(key), "left").withColumn("_slice", F.when(is_hot | lacks_key(key), slices))
     far = _other_slices(sliced.where(is_hot), key, running)
     combined = (_COMBINE[r.aggregate](F.col(name), F.col(f"_far_{name}")).alias(name) for name, r in running.items())
-    return near.join(far, part, "left").select(*rows.columns, *combined)
+    return scanned(sliced, part).join(far, part, "left").select(*rows.columns, *combined)
 
 
 def _other_slices(sliced: DataFrame, key: Sequence[str], running: Mapping[str, Running]) -> DataFrame:
     """For each slice, every aggregate over all of its key's slices on that aggregate's side."""
     summaries = sliced.groupBy(*key, "_slice").agg(*(r.aggregate(r.value).alias(name) for name, r in running.items()))
     carried = (
-        r.aggregate(name).over(_frame(key, ["_slice"], r.forward, inclusive=False)).alias(f"_far_{name}")
+        r._replace(value=name, inclusive=False).over(key, ["_slice"]).alias(f"_far_{name}")
         for name, r in running.items()
     )
     return summaries.select(*key, "_slice", *carried)

@@ -41,12 +41,15 @@ def lacks_key(key: Sequence[str]) -> Column:
     return reduce(or_, map(F.isnull, key))
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that hold more than one piece of ``rows``, with the number of ``_pieces`` they fill.
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The keys, null included, that hold more than one piece of ``rows``, with the number of ``_pieces`` they fill.
 
-    There are fewer such keys than pieces, however large the input, so the result is marked for broadcast.
+    There are fewer such keys than pieces, however large the input. So they are
+    fetched once and marked for broadcast. The result is None if no key is hot.
     """
-    counts = rows.where(~lacks_key(key)).groupBy(*key).agg(F.count("*").alias("_rows"))
+    spark = rows.sparkSession
+    counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    filled = counts.select(*key, F.ceil(share * piece_count(rows.sparkSession)).alias("_pieces"))
-    return F.broadcast(filled.where("_pieces > 1"))
+    hot = counts.select(*key, F.ceil(share * piece_count(spark)).alias("_pieces")).where("_pieces > 1")
+    found = hot.toArrow()
+    return F.broadcast(spark.createDataFrame(found, hot.schema)) if found.num_rows else None

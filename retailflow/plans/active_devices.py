@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from retailflow import period
 from retailflow.functions.times import HOUR_SECONDS, MILLIS, iso_day, slot_of
 from retailflow.session import materialize
-from retailflow.sinks.tables import TableSpec
+from retailflow.sinks.tables import KeyedTable, TableSpec
 from retailflow.sinks.warehouse import Warehouse
 from retailflow.sources.app_log import read_app_events
 from retailflow.streaming.app_activity import DAILY_DEVICES, REMEMBERED_DAYS, record_daily_devices
@@ -90,8 +90,8 @@ def totals_by_delay(events: DataFrame) -> DataFrame:
     )
 
 
-def store_daily_totals(totals: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write the days whose totals differ from the stored ones, and return those days."""
+def store_daily_totals(totals: DataFrame, warehouse: Warehouse) -> KeyedTable:
+    """Write the days whose totals differ from the stored ones."""
     table = warehouse.during("store_daily_totals").table(DAILY_TOTALS)
     return table.upsert(totals.join(table.read(), table.columns, "left_anti"))
 

@@ -103,7 +103,7 @@ def type_line_changes(messages: DataFrame, store: Warehouse) -> DataFrame:
             lambda: store.log(TYPED_LINE_CHANGES).append(judged.where("reason IS NULL")),
             lambda: store.quarantine().append(rejects(judged, "seq", "message")),
         )
-    return records
+    return records.written()
 
 
 def change_feed_typed_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def repair_sku_names(warehouse: Warehouse) -> DataFrame:
         )
         repairs = store.log(NAME_REPAIRS).append(names.where("stored_name IS DISTINCT FROM current_name"))
         table.upsert(stale)
-    return repairs
+    return repairs.written()
 
 
 def sku_stale_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:

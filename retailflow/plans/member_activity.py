@@ -61,7 +61,9 @@ def read_member_events(spark: SparkSession, path: str) -> DataFrame:
     repeat an event, the first is kept. Phones are masked before the shuffle.
     """
     typed = F.struct("line_no", *(_typed(index, name).alias(name) for index, name in enumerate(FIELDS)))
-    good = _complete_lines(spark, path).select(computed_once(typed).alias("event")).select("event.*").dropna()
+    lines = _complete_lines(spark, path).select(computed_once(typed).alias("event")).select("event.*")
+    # Not dropna: one condition on this many aliases takes the optimizer exponential time.
+    good = lines.where(" AND ".join(f"{name} IS NOT NULL" for name in FIELDS if FIELDS[name] != "string"))
     event_day = compact_day(day_of("event_time", SECONDS))
     return earliest(good, EVENT_KEY, ["line_no"]).select(*FIELDS, event_day.alias("dt"))
 

@@ -61,7 +61,7 @@ def flag_new_orders(orders: DataFrame, warehouse: Warehouse, load_number: int) -
     store = warehouse.during("flag_new_orders", load_number)
     with cached(orders):
         newcomers = first_order_ids(orders).join(store.table(EARLIER_BUYERS).read(), "user_id", "left_anti")
-        flagged = store.log(LOAD_FLAGS).append(flag_first(orders, newcomers, "id"))
+        flagged = store.log(LOAD_FLAGS).append(flag_first(orders, newcomers, "id")).written()
     mark_buyers(flagged.where("if_first_order = '1'"), store)
     return flagged
 

@@ -76,7 +76,7 @@ def build_outlet_layers(context: JobContext, shop: Shop, bound_seconds: int = DE
     warehouse = context.run(split_statement_changes)
     store = warehouse.during("build_outlet_layers")
     wide = store.log(WIDE_LAYER).append(wide_lines(warehouse.log(STATEMENT_TOPICS).read(), shop, bound_seconds))
-    return store.log(TOTALS_LAYER).append(daily_product_totals(wide, shop))
+    return store.log(TOTALS_LAYER).append(daily_product_totals(wide.written(), shop)).written()
 
 
 def change_feed_to_spu_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

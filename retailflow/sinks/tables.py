@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +70,7 @@ class _Table:
         self.spark, self.path, self.spec, self.load = spark, path, spec, load
         self._schema = StructType.fromDDL(f"{spec.columns}, {_VERSION} bigint")
         self.columns = [name for name in self._schema.names if name not in (DELETED, _VERSION)]
+        self._written: LoadFolder | None = None
 
     @property
     def is_new(self) -> bool:
@@ -81,6 +82,10 @@ class _Table:
         """Whether an earlier attempt of this load has written the table."""
         return self._own is not None
 
+    def written(self) -> DataFrame:
+        """The rows that this load has just written, as they are stored."""
+        return self._live(self._scan([self._written]).where(f"{_VERSION} = {self._written.last}"))
+
     @cached_property
     def _published(self) -> list[LoadFolder]:
         found = load_folders(folders.entry_names(self.spark, self.path))
@@ -108,11 +113,16 @@ class _Table:
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{part.name}" for part in parts)).selectExpr(*self._schema.names)
 
+    def _live(self, rows: DataFrame) -> DataFrame:
+        if DELETED in self._schema.names:
+            rows = rows.where(f"{DELETED} IS NOT TRUE")
+        return rows.selectExpr(*self.columns)
+
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_VERSION, F.lit(self._version)).to(self._schema)
 
-    def _commit(self, rows: DataFrame, first: int) -> DataFrame:
-        """Publish the rows of the writes from ``first`` on, unless this is a replay, and read back this load's."""
+    def _commit(self, rows: DataFrame, first: int) -> Self:
+        """Publish ``rows``, which stand for the writes from ``first`` on, unless this is a replay."""
         if self.load is None:
             raise RuntimeError(f"{self.path} was opened for reading only")
         folder = self._own
@@ -121,7 +131,8 @@ class _Table:
             folder, staged = LoadFolder(first, self._version, load), f"{self.path}/_staged/{uuid.uuid4().hex}"
             self._arranged(rows).write.partitionBy(*self.spec.partition_by).parquet(staged)
             folders.publish(self.spark, staged, f"{self.path}/{folder.name}")
-        return self._scan([folder]).where(f"{_VERSION} = {folder.last}")
+        self._written = folder
+        return self
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Few files per partition, sorted so that a range of keys can skip most of each.
@@ -151,9 +162,8 @@ class AppendTable(_Table):
         reader = self.spark.readStream.schema(self.spec.columns).options(**options)
         return reader.parquet(f"{self.path}/load=*{pattern}").drop(*self.spec.partition_by)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` and return them as stored."""
-        return self._commit(self._stamped(rows), first=self._version).drop(_VERSION)
+    def append(self, rows: DataFrame) -> Self:
+        return self._commit(self._stamped(rows), first=self._version)
 
 
 class KeyedTable(_Table):
@@ -192,20 +202,17 @@ class KeyedTable(_Table):
         others = self.fetch(wanted).join(changed, list(self.spec.key), "left_anti")
         return changed.unionByName(others, allowMissingColumns=True)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace ``rows`` and return what was stored.
-
-        Unless the table has an order, ``rows`` must hold each key once.
-        """
+    def upsert(self, rows: DataFrame) -> Self:
+        """Insert or replace ``rows``. Unless the table has an order, they must hold each key once."""
         stamped, merged = self._stamped(rows), self._due_for_merge()
         if merged:
             stamped = stamped.unionByName(self._scan(merged))
         if merged or self.spec.order:
             stamped = self._winners(stamped)
-        return self._live(self._commit(stamped, first=merged[0].first if merged else self._version))
+        return self._commit(stamped, first=merged[0].first if merged else self._version)
 
-    def insert_missing(self, rows: DataFrame) -> DataFrame:
-        """Store and return those of ``rows``, which hold each key once, whose key is not yet in the table."""
+    def insert_missing(self, rows: DataFrame) -> Self:
+        """Store those of ``rows``, which hold each key once, whose key is not yet in the table."""
         if self.is_new:
             return self.upsert(rows)
         with cached(rows):
@@ -214,9 +221,9 @@ class KeyedTable(_Table):
     def advance(self, rows: DataFrame) -> Change:
         """Upsert into a table with an order, and tell what the keys of ``rows`` were and are."""
         old = self.fetch(rows.select(*self.spec.key))
-        return Change(old, self.upsert(rows.unionByName(old, allowMissingColumns=True)))
+        return Change(old, self.upsert(rows.unionByName(old, allowMissingColumns=True)).written())
 
-    def accumulate(self, rows: DataFrame, **aggregates: Callable[[str], Column]) -> DataFrame:
+    def accumulate(self, rows: DataFrame, **aggregates: Callable[[str], Column]) -> Self:
         """Fold ``rows`` into the stored rows of their keys, with one aggregate function per column."""
 
         def fold(parts: DataFrame) -> DataFrame:
@@ -227,7 +234,7 @@ class KeyedTable(_Table):
         with cached(fold(rows)) as folded:
             return self.upsert(fold(folded.unionByName(self.fetch(folded.select(*self.spec.key)))))
 
-    def replace(self, old: DataFrame, rows: DataFrame) -> DataFrame:
+    def replace(self, old: DataFrame, rows: DataFrame) -> Self:
         """Upsert ``rows`` and delete the keys of ``old`` that are not among them."""
         rows = rows.withColumn(DELETED, F.lit(False))
         if self.is_new:
@@ -266,8 +273,3 @@ class KeyedTable(_Table):
         # Among equal rows the later write must win, or it would not find its own rows again.
         newer = F.col(_VERSION) if self.spec.keep is latest else -F.col(_VERSION)
         return self.spec.keep(rows.withColumn("_tie", newer), self.spec.key, [*self.spec.order, "_tie"]).drop("_tie")
-
-    def _live(self, rows: DataFrame) -> DataFrame:
-        if DELETED in self._schema.names:
-            rows = rows.where(f"{DELETED} IS NOT TRUE")
-        return rows.selectExpr(*self.columns)

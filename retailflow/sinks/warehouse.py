@@ -81,16 +81,16 @@ class Warehouse:
     def publish(self, spec: TableSpec, messages: DataFrame) -> None:
         """Store messages in one folder per topic, exactly once, and send them to Kafka at least once."""
         channel = F.regexp_replace("topic", _NOT_IN_TOPIC_NAME, "_").substr(1, _TOPIC_NAME_LENGTH)
-        stored = self.log(spec).append(messages.withColumn("channel", channel))
+        table = self.log(spec).append(messages.withColumn("channel", channel))
         if self.brokers:
-            in_order = kafka_records(stored.sortWithinPartitions("seq"))
+            in_order = kafka_records(table.written().sortWithinPartitions("seq"))
             in_order.write.format("kafka").option("kafka.bootstrap.servers", self.brokers).save()
 
     def report(self, spec: TableSpec, figures: DataFrame) -> None:
         """Append a batch's distinct rows to a table and to its copy in the database, exactly once to each."""
-        stored = self.log(spec).append(figures)
+        table = self.log(spec).append(figures)
         if self.database:
-            self.database.append_once(stored, spec.name.replace("/", "_"), self.load)
+            self.database.append_once(table.written(), spec.name.replace("/", "_"), self.load)
 
     def quarantine(self, job: str | None = None) -> AppendTable:
         """The input that a job has set aside; by default, the job of the current load."""

@@ -159,7 +159,7 @@ def cut_sessions(context: JobContext, gap_ms: int = SESSION_GAP_MS) -> Streaming
 
     def process(batch: DataFrame, store: Warehouse) -> None:
         seen, sessions = store.table(_SEEN_EVENTS), store.table(SESSIONS)
-        fresh = seen.insert_missing(distinct_events(batch, "mid", "ts", "is_view"))
+        fresh = seen.insert_missing(distinct_events(batch, "mid", "ts", "is_view")).written()
         old = _sessions_in_reach(sessions, fresh, gap_ms)
         sessions.replace(old, merge_sessions(session_pieces(fresh, gap_ms).unionByName(old), gap_ms))
 

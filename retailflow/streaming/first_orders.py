@@ -42,7 +42,7 @@ def flag_orders_on_arrival(context: JobContext) -> StreamingQuery:
             is_open = F.col("slot") == F.lit(waiting.agg(F.max("slot")).first()[0])
 
             def release() -> None:
-                released = store.log(FLAGS).append(_flagged(waiting.where(~is_open), has_ordered))
+                released = store.log(FLAGS).append(_flagged(waiting.where(~is_open), has_ordered)).written()
                 has_ordered.upsert(released.where("if_first_order = '1'").selectExpr("user_id", "'1' AS if_consumed"))
 
             concurrently(store.spark, release, lambda: held_back.append(waiting.where(is_open)))

@@ -100,7 +100,7 @@ def record_orders(messages: DataFrame, store: Warehouse, orders: TableSpec, buye
             changed = flag_first(newest, first_order_ids(newest), "id")
         else:
             changed = _reflagged(newest, replaced, table, store.table(buyers))
-        return table.upsert(_with_buyer_and_place(changed, store))
+        return table.upsert(_with_buyer_and_place(changed, store)).written()
 
 
 def record_buyers(written: DataFrame, store: Warehouse, buyers: TableSpec) -> None:
@@ -178,7 +178,7 @@ def stamp_lines_with_sku(context: JobContext) -> StreamingQuery:
 
     def process(batch: DataFrame, store: Warehouse) -> None:
         stamped, history = store.table(LINES_AT_ARRIVAL), store.table(SKU_VERSIONS)
-        versions = history.upsert(batch.where("feed = 'sku_info'").selectExpr(*sku_columns))
+        versions = history.upsert(batch.where("feed = 'sku_info'").selectExpr(*sku_columns)).written()
         lines = batch.where("feed = 'order_detail'").select(*line_columns)
         since = None if stamped.is_new else versions.agg(F.min("arrival")).first()[0]
         if since is not None:

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.functions.numeric import or_zero, total
-from retailflow.functions.times import MICROS, SECONDS, as_time, epoch_of, slot_of, time_of, valid_time_text
+from retailflow.functions.times import MICROS, SECONDS, epoch_of, time_of, valid_time_text
 from retailflow.operators.order_lines import DEFAULT_BOUND_SECONDS, paid_share, pair_lines
-from retailflow.session import concurrently
-from retailflow.sinks.tables import DELETED, TableSpec
+from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
 from retailflow.sources.feeds import DEFAULT_FILES_PER_BATCH, file_stream_options
 from retailflow.sources.shop import ORDER_VERSION, Shop
@@ -49,19 +48,6 @@ STATUS_RATES = TableSpec(
     key=("minute_start", "order_status"),
 )
 
-TIMEOUTS = TableSpec(
-    "reports/payment_timeouts",
-    f"id bigint, user_id bigint, expire_time string, late_paid_time string, {DELETED} boolean",
-    key=("id",),
-)
-_DEADLINES = TableSpec(
-    "state/payment_deadlines",
-    "id bigint, newest struct<operate_time:string,seq:bigint,user_id:bigint,expire_time:string,deadline:bigint>, "
-    "settled_time string, paid_time string",
-    key=("id",),
-)
-_FEED_CLOCK = TableSpec("state/order_feed_clock", "now bigint")
-
 
 def sum_spu_revenue(context: JobContext, max_files: int | None = DEFAULT_FILES_PER_BATCH) -> StreamingQuery:
     """Append each batch's paid amounts per product to the statistics table.
@@ -204,45 +190,3 @@ def order_status_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order messages and their value per status and minute of arrival."""
     # Files that have piled up are in no known order, so they are taken as one batch.
     return JobContext.replay(spark, data_dir, max_files=None).run(count_status_rates).table(STATUS_RATES).read()
-
-
-def report_payment_timeouts(context: JobContext) -> StreamingQuery:
-    """Report orders that were neither paid nor cancelled by their deadline.
-
-    The clock is the feed's latest arrival. A batch judges the orders it brings
-    and those whose deadline it passes. A report is withdrawn if a timely
-    payment or cancellation arrives late.
-    """
-    changed_at, status = valid_time_text("operate_time"), F.col("order_status")
-    deadline = epoch_of(as_time("expire_time"), SECONDS).alias("deadline")
-    messages = context.stream("order_info").select(
-        "id",
-        F.struct(*ORDER_VERSION, "user_id", "expire_time", deadline).alias("newest"),
-        F.when(status.isin("PAID", "CANCELLED"), changed_at).alias("settled_time"),
-        F.when(status == "PAID", changed_at).alias("paid_time"),
-        slot_of(epoch_of("recv_time", MICROS), MICROS).alias("now"),
-    )
-
-    def process(batch: DataFrame, store: Warehouse) -> None:
-        deadlines, clock, reports = store.table(_DEADLINES), store.log(_FEED_CLOCK), store.table(TIMEOUTS)
-        ticks = batch.select("now").union(clock.read_last()).selectExpr("max(now) AS now")
-        changed, now = concurrently(
-            store.spark,
-            lambda: deadlines.accumulate(batch, newest=F.max, settled_time=F.min, paid_time=F.min),
-            lambda: clock.append(ticks).first()["now"],
-        )
-        is_due = F.col("newest.deadline") <= F.lit(now)
-        judged = changed
-        if not clock.is_new:
-            was_due = F.col("newest.deadline") <= F.lit(clock.read_last().first()["now"])
-            judged = deadlines.with_stored(changed, deadlines.search(is_due & ~was_due).select("id"))
-        overdue = judged.where(is_due).where("settled_time IS NULL OR settled_time > newest.expire_time")
-        rows = overdue.selectExpr("id", "newest.user_id", "newest.expire_time", "paid_time AS late_paid_time")
-        reports.replace(reports.fetch(changed.select("id")), rows)
-
-    return context.start("report_payment_timeouts", messages, process)
-
-
-def order_payment_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that missed their payment deadline, with the time of a payment made after it."""
-    return JobContext.replay(spark, data_dir).run(report_payment_timeouts).table(TIMEOUTS).read()

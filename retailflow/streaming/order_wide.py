@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow import period
-from retailflow.functions.times import MICROS, epoch_of, slot_of
 from retailflow.operators.order_lines import DEFAULT_BOUND_SECONDS, paid_share, pair_lines
-from retailflow.operators.sequences import as_of_join
-from retailflow.operators.versions import earliest
 from retailflow.session import cached, concurrently
 from retailflow.sinks.tables import DELETED, TableSpec
 from retailflow.sinks.warehouse import Warehouse
@@ -29,6 +26,7 @@ from retailflow.sources.shop import ORDER_VERSION
 from retailflow.streaming.context import JobContext
 from retailflow.streaming.dimensions import PRODUCT_COLUMNS, PROVINCES, SKUS, load_dimensions, users_on, with_product
 from retailflow.streaming.order_facts import ORDER_DOCUMENTS, USER_STATE, record_buyers, record_orders
+from retailflow.streaming.order_feeds import report_counts, sides
 
 WIDE = TableSpec(
     "wide/rows",
@@ -60,42 +58,6 @@ _STAMPED_LINES = TableSpec(
     "unmatched/lines", "id bigint, order_id bigint, create_time string, seq bigint", ("id",), ("seq",)
 )
 
-_ORDER_VALUES = ("order_status", "user_id", "final_total_amount", "original_total_amount")
-_LINE_VALUES = ("sku_id", "sku_num", "sku_price")
-_PAIR_VALUES = (
-    "order_id bigint, order_status string, user_id bigint, final_total_amount double, "
-    "original_total_amount double, sku_id bigint, sku_num bigint, sku_price double"
-)
-_PAIR_RANK = ("paired_at", "seq", "order_seq")
-FIRST_PAIRS = TableSpec(
-    "arrival_window/pairs",
-    f"order_detail_id bigint, {_PAIR_VALUES}, paired_at bigint, seq bigint, order_seq bigint",
-    key=("order_detail_id",),
-)
-_ARRIVALS = TableSpec(
-    "arrival_window/messages",
-    f"feed string, seq bigint, arrival bigint, id bigint, {_PAIR_VALUES}",
-    key=("feed", "seq"),
-)
-_ARRIVAL_SLICE = MICROS // 100
-
-
-def row_counts(job: str) -> TableSpec:
-    """Where a job reports, per batch, its rows before and after de-duplication."""
-    return TableSpec(f"metrics/{job}", "batch bigint, rows_before bigint, rows_after bigint")
-
-
-def _report_counts(store: Warehouse, before: DataFrame, after: DataFrame) -> None:
-    marks = before.selectExpr("true AS is_before").union(after.selectExpr("false"))
-    counts = marks.selectExpr(
-        f"{store.load.number} AS batch", "count_if(is_before) AS rows_before", "count_if(NOT is_before) AS rows_after"
-    )
-    store.report(row_counts(store.load.job), counts)
-
-
-def _sides(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return batch.where("feed = 'order_info'"), batch.where("feed = 'order_detail'")
-
 
 def _pairs(lines: DataFrame, orders: DataFrame, bound_seconds: int) -> DataFrame:
     lines = lines.withColumnRenamed("id", "order_detail_id").drop("seq")
@@ -114,7 +76,7 @@ def join_orders_and_lines(context: JobContext, bound_seconds: int = DEFAULT_BOUN
     """
 
     def process(batch: DataFrame, store: Warehouse) -> None:
-        order_messages, line_messages = _sides(batch)
+        order_messages, line_messages = sides(batch)
         order_table, line_table, wide = store.table(_WIDE_ORDERS), store.table(_WIDE_LINES), store.table(WIDE)
         changed_orders, changed_lines = concurrently(
             store.spark,
@@ -128,12 +90,12 @@ def join_orders_and_lines(context: JobContext, bound_seconds: int = DEFAULT_BOUN
             {"order_price": "sku_price", "create_date": "dt"}
         )
         previous = wide.fetch(lines.selectExpr("id AS order_detail_id"))
-        written = wide.replace(previous, rows.select(*wide.columns))
+        written = wide.replace(previous, rows.select(*wide.columns)).written()
         concurrently(
             store.spark,
             lambda: store.log(WIDE_CHANGES).append(wide_changes(previous, -1).union(wide_changes(written, 1))),
             lambda: record_buyers(changed_orders, store, _WIDE_BUYERS),
-            lambda: _report_counts(store, line_messages, written),
+            lambda: report_counts(store, line_messages, written),
         )
 
     messages = context.streams("order_info", "order_detail").drop("recv_time")
@@ -172,7 +134,7 @@ def track_unmatched(context: JobContext, bound_seconds: int = DEFAULT_BOUND_SECO
     """
 
     def process(batch: DataFrame, store: Warehouse) -> None:
-        order_messages, line_messages = _sides(batch)
+        order_messages, line_messages = sides(batch)
         order_table, line_table = store.table(_STAMPED_ORDERS), store.table(_STAMPED_LINES)
         order_change, line_change = concurrently(
             store.spark,
@@ -197,72 +159,3 @@ def order_join_unmatched(spark: SparkSession, data_dir: str, bound_seconds: int
     """The order lines and orders that the wide join leaves out, each with the reason."""
     job = partial(track_unmatched, bound_seconds=bound_seconds)
     return JobContext.replay(spark, data_dir).run(job).table(UNMATCHED).read()
-
-
-def window_pairs(messages: DataFrame, window_seconds: int, slide_seconds: int) -> DataFrame:
-    """Each line message with the first order message that shares a sliding window with it.
-
-    Two messages share a window if they arrive at most ``reach`` slides apart.
-    The first partner of a line is the order message with the smallest position
-    among those already there, or else the next to arrive. Each order message is
-    offered to the slides in reach under both ranks, and an as-of join takes the
-    best offer, so messages of a busy order are never paired one by one.
-    """
-    if window_seconds % slide_seconds:
-        raise ValueError("the window must be a whole number of slides")
-    slide, reach = slide_seconds * MICROS, window_seconds // slide_seconds - 1
-    orders, lines = _sides(messages.withColumn("slot", slot_of("arrival", slide)))
-
-    def offers(first_slot: str, last_slot: str, valid_from: str, wait_until: str) -> DataFrame:
-        in_reach = orders.selectExpr("*", f"explode(sequence({first_slot}, {last_slot})) AS offered")
-        return in_reach.selectExpr(
-            "id AS order_id",
-            "offered AS slot",
-            f"{valid_from} AS arrival",
-            f"{wait_until} AS wait_until",
-            "seq AS order_seq",
-            *_ORDER_VALUES,
-        )
-
-    present = offers("slot", f"slot + {reach}", valid_from="arrival", wait_until="CAST(NULL AS bigint)")
-    expected = offers(f"slot - {reach}", "slot", valid_from=f"offered * {slide}", wait_until="arrival")
-    lines = lines.where("order_id IS NOT NULL").selectExpr(
-        "id AS order_detail_id", "order_id", "slot", "arrival", "seq", *_LINE_VALUES
-    )
-    pairs = as_of_join(
-        lines, present.union(expected), ["order_id", "slot"], "arrival", slice_width=_ARRIVAL_SLICE, choose=F.min
-    )
-    paired = pairs.where("order_seq IS NOT NULL").withColumn("paired_at", F.coalesce("wait_until", "arrival"))
-    return paired.drop("slot", "arrival", "wait_until")
-
-
-def join_by_arrival(context: JobContext, window_seconds: int = 15, slide_seconds: int = 5) -> StreamingQuery:
-    """Emit each order line once, the first time it shares a sliding window of arrival with its order.
-
-    A batch is joined with the stored messages that arrived within a window of
-    it. The counts reported are the line messages that found a partner and the lines emitted.
-    """
-    feeds = context.streams("order_info", "order_detail").withColumnRenamed("order_price", "sku_price")
-    messages = feeds.select(
-        "feed", "seq", epoch_of("recv_time", MICROS).alias("arrival"), "id", "order_id", *_ORDER_VALUES, *_LINE_VALUES
-    )
-    window = window_seconds * MICROS
-
-    def process(batch: DataFrame, store: Warehouse) -> None:
-        seen, emitted = store.table(_ARRIVALS), store.table(FIRST_PAIRS)
-        nearby = seen.upsert(batch)
-        first, last = (None, None) if seen.is_new else nearby.agg(F.min("arrival"), F.max("arrival")).first()
-        if first is not None:
-            nearby = nearby.unionByName(seen.read(F.col("arrival").between(first - window, last + window)))
-        with cached(window_pairs(nearby, window_seconds, slide_seconds)) as pairs:
-            earlier = emitted.fetch(pairs.select("order_detail_id"))
-            firsts = earliest(pairs.unionByName(earlier), ["order_detail_id"], _PAIR_RANK)
-            written = emitted.upsert(firsts.join(earlier, ["order_detail_id", *_PAIR_RANK], "left_anti"))
-            _report_counts(store, pairs, written)
-
-    return context.start("join_by_arrival", messages, process, cache=False)
-
-
-def order_wide_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order line with the order message it first met in a 15-second window that slides by five."""
-    return JobContext.replay(spark, data_dir).run(join_by_arrival).table(FIRST_PAIRS).read().drop(*_PAIR_RANK)

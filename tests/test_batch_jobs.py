@@ -95,8 +95,8 @@ def test_a_repaired_record_takes_one_line(spark, tmp_path):
 def test_only_days_with_changed_totals_are_written_again(spark, warehouse):
     first, second = ("2023-02-06", 1, 1, 1), ("2023-02-07", 4, 5, 6)
     store_daily_totals(frame(spark, DAILY_TOTALS.columns, [first, ("2023-02-07", 4, 4, 4)]), warehouse)
-    written = store_daily_totals(frame(spark, DAILY_TOTALS.columns, [first, second]), warehouse)
-    assert_same_rows(written.collect(), [second])
+    totals = store_daily_totals(frame(spark, DAILY_TOTALS.columns, [first, second]), warehouse)
+    assert_same_rows(totals.written().collect(), [second])
     assert_same_rows(warehouse.table(DAILY_TOTALS).read().collect(), [first, second])
 
 

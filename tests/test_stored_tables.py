@@ -30,7 +30,7 @@ def test_a_replayed_load_writes_nothing_and_sees_the_table_as_before(spark, ware
     warehouse.during("job", 1).log(EVENTS).append(names(spark, (2, "b")))
     replay = warehouse.during("job", 1).log(EVENTS)
     assert_same_rows(replay.read().collect(), [(1, "a")])
-    assert_same_rows(replay.append(names(spark, (3, "c"))).collect(), [(2, "b")])
+    assert_same_rows(replay.append(names(spark, (3, "c"))).written().collect(), [(2, "b")])
     assert_same_rows(warehouse.log(EVENTS).read().collect(), [(1, "a"), (2, "b")])
 
 
@@ -71,8 +71,8 @@ def test_merging_folders_keeps_upserts_and_deletes(spark, warehouse):
     for number in range(11):
         gone, *kept = chance.sample(range(8), 3)
         rows = [(key, f"write {number}") for key in kept]
-        written = warehouse.during("job", number).table(NAMES).replace(names(spark, (gone, None)), names(spark, *rows))
-        assert_same_rows(written.collect(), rows)
+        table = warehouse.during("job", number).table(NAMES).replace(names(spark, (gone, None)), names(spark, *rows))
+        assert_same_rows(table.written().collect(), rows)
         expected.pop(gone, None)
         expected.update(rows)
 

@@ -24,8 +24,9 @@ from retailflow.streaming.order_facts import (
     publish_order_facts,
     published_lines,
 )
-from retailflow.streaming.order_totals import TIMEOUTS, report_payment_timeouts, spu_revenue
-from retailflow.streaming.order_wide import row_counts
+from retailflow.streaming.order_feeds import row_counts
+from retailflow.streaming.order_totals import spu_revenue
+from retailflow.streaming.payment_timeouts import TIMEOUTS, report_payment_timeouts
 from tests.comparison import assert_same_rows
 from tests.landing import NOON
 from tests.odd_feeds import epoch_ms, player_line
