@@ -15,7 +15,7 @@ def lookup(
     dimension: DataFrame,
     on: str | Sequence[str],
     *,
-    spread: str,
+    spread: str | None,
     how: str = "left",
     fits: bool | None = None,
     keys_from: DataFrame | None = None,
@@ -24,7 +24,7 @@ def lookup(
 
     If the dimension is too large to broadcast, the keys of the facts are counted first, to salt the hot ones.
 
-    :param spread: a column of ``facts`` that differs between the rows of one key.
+    :param spread: a column of ``facts`` that differs between the rows of one key; None if no key can be hot.
     :param fits: whether the dimension may be broadcast, if the caller has a
         better measure of its size than Spark's estimate.
     :param keys_from: rows with about the same key frequencies as ``facts`` that are cheaper to read.
@@ -34,7 +34,7 @@ def lookup(
         fits = fits_broadcast(dimension)
     if fits:
         return facts.join(F.broadcast(dimension), key, how)
-    hot = hot_keys(facts if keys_from is None else keys_from, key)
+    hot = hot_keys(facts if keys_from is None else keys_from, key) if spread else None
     if hot is None:
         return facts.join(dimension, key, how)
     return _salted_join(facts, dimension, key, spread, how, hot)
@@ -48,11 +48,12 @@ def enrich(facts: DataFrame, dimensions: Mapping[str, DataFrame], *, spread: str
     return enriched
 
 
-def matching(wanted: DataFrame, *, spread: str) -> Callable[[DataFrame], DataFrame]:
+def matching(wanted: DataFrame, *, spread: str | None) -> Callable[[DataFrame], DataFrame]:
     """A filter for the rows that agree with some row of ``wanted`` in all of its columns.
 
     ``wanted`` is measured once. Its size decides on the kind of semi-join, and
     the range of its values becomes a condition that a file scan can skip by.
+    See :func:`lookup` for ``spread``.
     """
     names, wanted = wanted.columns, wanted.dropna()
     row_bytes = " + ".join(f"16 + octet_length(CAST({name} AS string))" for name in names)

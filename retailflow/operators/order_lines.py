@@ -38,11 +38,10 @@ def paid_share(price: str = "order_price") -> Column:
     return or_zero(F.try_divide(paid_for_value, "original_total_amount"))
 
 
-def first_order_ids(orders: DataFrame) -> DataFrame:
-    """Per user, the id of the earliest order with a valid ``create_time``; the smallest id breaks a tie."""
+def first_orders_of(orders: DataFrame) -> DataFrame:
+    """Per user, the earliest order with a valid ``create_time``; the smallest id breaks a tie."""
     candidates = orders.where(F.col("user_id").isNotNull() & as_time("create_time").isNotNull())
-    firsts = earliest(candidates.select("user_id", "create_time", "id"), ["user_id"], ["create_time", "id"])
-    return firsts.drop("create_time")
+    return earliest(candidates, ["user_id"], ["create_time", "id"])
 
 
 def flag_first(rows: DataFrame, firsts: DataFrame, on: str) -> DataFrame:

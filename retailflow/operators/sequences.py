@@ -77,21 +77,13 @@ def _other_slices(sliced: DataFrame, key: Sequence[str], running: Mapping[str, R
     return summaries.select(*key, "_slice", *carried)
 
 
-def as_of_join(
-    facts: DataFrame,
-    versions: DataFrame,
-    key: Sequence[str],
-    time: str,
-    *,
-    slice_width: int,
-    choose: Callable = F.max,
-) -> DataFrame:
+def as_of_join(facts: DataFrame, versions: DataFrame, key: Sequence[str], time: str, *, slice_width: int) -> DataFrame:
     """Give each fact the values of a version of its key whose ``time`` is not after its own.
 
     ``versions`` holds the key, the time (an integer) and the values. Of all
-    versions in reach, ``choose`` takes the greatest or least by the value
-    columns, in their order. Facts without one get nulls. The two sides are
-    sorted together and never paired, so a key may be frequent on both.
+    versions in reach, the greatest by the value columns, in their order, is
+    taken. Facts without one get nulls. The two sides are sorted together and
+    never paired, so a key may be frequent on both.
     """
     values = [name for name in versions.columns if name not in (*key, time)]
     packed = versions.dropna(subset=list(key)).select(
@@ -99,7 +91,7 @@ def as_of_join(
     )
     timeline = facts.withColumn("_is_fact", F.lit(True)).unionByName(packed, allowMissingColumns=True)
     slices = F.floor(F.col(time) / slice_width)
-    matched = scan(timeline, key, [time, "_is_fact"], slices, _match=up_to(choose, "_version"))
+    matched = scan(timeline, key, [time, "_is_fact"], slices, _match=up_to(F.max, "_version"))
     return matched.where("_is_fact").select(*facts.columns, "_match.*")
 
 

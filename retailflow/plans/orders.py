@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from retailflow import period
 from retailflow.functions.numeric import from_cents, line_cents, or_zero, prorate, to_cents
 from retailflow.functions.times import SECONDS, as_time, epoch_of
-from retailflow.operators.order_lines import first_order_ids, flag_first
+from retailflow.operators.order_lines import first_orders_of, flag_first
 from retailflow.operators.versions import earliest
 from retailflow.session import cached, materialize
 from retailflow.sinks.tables import TableSpec
@@ -60,7 +60,7 @@ def flag_new_orders(orders: DataFrame, warehouse: Warehouse, load_number: int) -
     """
     store = warehouse.during("flag_new_orders", load_number)
     with cached(orders):
-        newcomers = first_order_ids(orders).join(store.table(EARLIER_BUYERS).read(), "user_id", "left_anti")
+        newcomers = first_orders_of(orders).join(store.table(EARLIER_BUYERS).read(), "user_id", "left_anti")
         flagged = store.log(LOAD_FLAGS).append(flag_first(orders, newcomers, "id")).written()
     mark_buyers(flagged.where("if_first_order = '1'"), store)
     return flagged

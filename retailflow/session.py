@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of the order jobs generates more classes than the default of 100, and would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # The jobs add no jars of their own. With one class loader for all streams, they share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -62,11 +66,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several outputs are written from them."""
-    rows.persist()
-    try:
+def cached(rows: DataFrame, when: bool = True) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached while several outputs are written from them, unless ``when`` is false."""
+    if not when:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()
 

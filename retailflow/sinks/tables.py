@@ -86,9 +86,12 @@ class _Table:
         """The rows that this load has just written, as they are stored."""
         return self._live(self._scan([self._written]).where(f"{_VERSION} = {self._written.last}"))
 
+    def _list(self) -> list[LoadFolder]:
+        return load_folders(folders.entry_names(self.spark, self.path))
+
     @cached_property
     def _published(self) -> list[LoadFolder]:
-        found = load_folders(folders.entry_names(self.spark, self.path))
+        found = self._list()
         job, number = self.load or (None, None)
         if number is not None and any(folder.load.job == job and folder.load.number > number for folder in found):
             raise RuntimeError(f"{self.path} is ahead of {self.load}; it belongs to another recovery folder")
@@ -130,6 +133,8 @@ class _Table:
             load = self.load._replace(number=self._version) if self.load.number is None else self.load
             folder, staged = LoadFolder(first, self._version, load), f"{self.path}/_staged/{uuid.uuid4().hex}"
             self._arranged(rows).write.partitionBy(*self.spec.partition_by).parquet(staged)
+            if self._list() != self._published:
+                raise RuntimeError(f"another job has written {self.path} during {self.load}")
             folders.publish(self.spark, staged, f"{self.path}/{folder.name}")
         self._written = folder
         return self
@@ -184,7 +189,8 @@ class KeyedTable(_Table):
         """
         if self.is_new:
             return self.read()
-        keep_wanted = matching(wanted, spread=self.spec.key[-1])
+        open_key = [name for name in self.spec.key if name not in wanted.columns]
+        keep_wanted = matching(wanted, spread=open_key[-1] if open_key else None)
         candidates = keep_wanted(self._stored(where))
         if set(wanted.columns) <= set(self.spec.key) or len(self._visible) == 1:
             return self._current(candidates)

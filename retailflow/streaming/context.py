@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable
-from contextlib import ExitStack, nullcontext
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -81,8 +81,7 @@ class JobContext:
         """
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            keep = number > 0 if cache is None else cache
-            with cached(rows) if keep else nullcontext():
+            with cached(rows, when=number > 0 if cache is None else cache):
                 process(rows, replace(self.warehouse, spark=rows.sparkSession).during(job, number))
 
         return self.writer(job, stream).outputMode(mode).foreachBatch(on_batch).start()

@@ -54,12 +54,12 @@ class Dimension:
     def for_facts(self, warehouse: Warehouse, facts: DataFrame, key: str, *columns: str) -> DataFrame:
         """The entries as they now stand, with their id named ``key``, ready to be joined to ``facts``.
 
-        Of a table that is too large to broadcast, only the entries that the facts name are read.
+        A small batch does not shuffle a table that is too large to broadcast, but picks out the entries it names.
         """
         table = warehouse.table(self.table)
-        entries = table.read()
-        if not fits_broadcast(entries):
-            entries = table.fetch(facts.select(F.col(key).alias("id")))
+        entries, named = table.read(), facts.select(F.col(key).alias("id"))
+        if not fits_broadcast(entries) and fits_broadcast(named):
+            entries = table.fetch(named)
         return entries.selectExpr(f"id AS {key}", *columns)
 
 

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow import period
 from retailflow.functions.times import MICROS, MINUTE_SECONDS, epoch_of, valid_time_text
 from retailflow.operators.lookups import enrich, lookup
-from retailflow.operators.order_lines import first_order_ids, flag_first
+from retailflow.operators.order_lines import first_orders_of, flag_first
 from retailflow.operators.sequences import as_of_join
 from retailflow.operators.versions import latest
-from retailflow.session import cached, concurrently
-from retailflow.sinks.tables import KeyedTable, TableSpec
+from retailflow.session import cached
+from retailflow.sinks.tables import DELETED, Change, KeyedTable, TableSpec
 from retailflow.sinks.warehouse import Warehouse, topic_spec
 from retailflow.sources import schemas
 from retailflow.sources.schemas import column_names
@@ -38,8 +38,11 @@ ORDER_FACT = (
 LINE_FACT = f"{schemas.ORDER_LINE}, {PRODUCT_COLUMNS}"
 
 ORDER_DOCUMENTS = TableSpec("facts/orders", f"{ORDER_FACT}, seq bigint", key=("id",), partition_by=("create_date",))
+# The users who have ordered, each with the id and time of their first order.
 USER_STATE = TableSpec(
-    "state/user_state", "user_id bigint, if_consumed string, first_order_id bigint", key=("user_id",)
+    "state/user_state",
+    f"user_id bigint, if_consumed string, id bigint, create_time string, {DELETED} boolean",
+    key=("user_id",),
 )
 ORDER_TOPIC = topic_spec("order_facts", "seq bigint")
 LINE_TOPIC = topic_spec("line_facts", "seq bigint")
@@ -54,23 +57,27 @@ LINES_AT_ARRIVAL = TableSpec(
 _AS_OF_SLICE = MINUTE_SECONDS * MICROS
 
 
-def _as_json(columns: str) -> Column:
-    return F.to_json(F.struct(*column_names(columns)))
+def _as_messages(facts: DataFrame, topic: str, key: str, columns: str) -> DataFrame:
+    return facts.select(
+        "seq",
+        F.lit(topic).alias("topic"),
+        F.col(key).cast("string").alias("msg_key"),
+        F.to_json(F.struct(*column_names(columns))).alias("payload"),
+    )
 
 
-def _reflagged(newest: DataFrame, replaced: DataFrame, orders: KeyedTable, buyers: KeyedTable) -> DataFrame:
-    """``newest`` with first-order flags, and the stored orders whose flag they overturn.
+def _record_first_orders(newest: DataFrame, replaced: DataFrame, orders: KeyedTable, buyers: KeyedTable) -> Change:
+    """Update the first order of each user whom the ``newest`` versions of some orders concern.
 
-    A new order only has to beat its user's stored first order. All of a user's
-    orders are read again only when that first order changed its time or its user.
+    A new order only has to beat its user's stored first order. A user's other
+    orders are read only when that first order has changed its time or its user.
     """
-    known = buyers.fetch(newest.select("user_id")).selectExpr("user_id", "first_order_id AS id")
-    holders = orders.fetch(known.select("id")).join(known, ["user_id", "id"], "left_semi")
-    moved = replaced.where("if_first_order = '1'").join(newest, ["id", "user_id", "create_time"], "left_anti")
-    rivals = holders.unionByName(orders.fetch(moved.select("user_id"))).dropDuplicates(["id"])
-    rivals = rivals.join(newest, "id", "left_anti").select(*newest.columns, F.col("if_first_order").alias("_was"))
-    pool = newest.unionByName(rivals, allowMissingColumns=True)
-    return flag_first(pool, first_order_ids(pool), "id").where("_was IS DISTINCT FROM if_first_order").drop("_was")
+    contest = ["user_id", "id", "create_time"]
+    unseated = replaced.where("if_first_order = '1'").join(newest, contest, "left_anti").select("user_id")
+    old = buyers.fetch(newest.select("user_id").union(unseated)).select(*contest)
+    rivals = old.union(orders.fetch(unseated).select(*contest)).join(newest, "id", "left_anti")
+    new = first_orders_of(newest.select(*contest).unionByName(rivals))
+    return Change(old, buyers.replace(old, new.withColumn("if_consumed", F.lit("1"))).written())
 
 
 def _with_buyer_and_place(orders: DataFrame, store: Warehouse) -> DataFrame:
@@ -88,24 +95,18 @@ def _with_buyer_and_place(orders: DataFrame, store: Warehouse) -> DataFrame:
 
 
 def record_orders(messages: DataFrame, store: Warehouse, orders: TableSpec, buyers: TableSpec) -> DataFrame:
-    """Bring a table of enriched orders up to date, and return the orders that were written.
+    """Bring a table of enriched orders and the table of their buyers up to date.
 
-    The caller passes them on to :func:`record_buyers`, which keeps ``buyers`` in step.
+    Returns the orders written: those of ``messages``, and stored ones that have gained or lost the first-order flag.
     """
     table, columns = store.table(orders), [*column_names(schemas.ORDER), "seq"]
-    replaced = table.fetch(messages.select("id"))
-    versions = messages.select(*columns).unionByName(replaced.select(*columns))
-    with cached(latest(versions, ["id"], ORDER_VERSION)) as newest:
-        if table.is_new:
-            changed = flag_first(newest, first_order_ids(newest), "id")
-        else:
-            changed = _reflagged(newest, replaced, table, store.table(buyers))
-        return table.upsert(_with_buyer_and_place(changed, store)).written()
-
-
-def record_buyers(written: DataFrame, store: Warehouse, buyers: TableSpec) -> None:
-    firsts = written.where("if_first_order = '1'").selectExpr("user_id", "'1' AS if_consumed", "id AS first_order_id")
-    store.table(buyers).upsert(firsts)
+    with cached(table.fetch(messages.select("id")), when=not table.is_new) as replaced:
+        versions = messages.select(*columns).union(replaced.select(*columns))
+        with cached(latest(versions, ["id"], ORDER_VERSION)) as newest:
+            firsts = _record_first_orders(newest, replaced, table, store.table(buyers))
+            mentions = firsts.old.select("id").union(firsts.new.select("id")).groupBy("id").count()
+            changed = table.with_stored(newest, mentions.where("count = 1").select("id")).select(*columns)
+            return table.upsert(flag_first(_with_buyer_and_place(changed, store), firsts.new, "id")).written()
 
 
 def publish_order_facts(context: JobContext) -> StreamingQuery:
@@ -117,17 +118,7 @@ def publish_order_facts(context: JobContext) -> StreamingQuery:
 
     def process(batch: DataFrame, store: Warehouse) -> None:
         written = record_orders(batch, store, ORDER_DOCUMENTS, USER_STATE)
-        messages = written.select(
-            "seq",
-            F.lit("DW_ORDER_INFO").alias("topic"),
-            F.col("id").cast("string").alias("msg_key"),
-            _as_json(ORDER_FACT).alias("payload"),
-        )
-        concurrently(
-            store.spark,
-            lambda: record_buyers(written, store, USER_STATE),
-            lambda: store.publish(ORDER_TOPIC, messages),
-        )
+        store.publish(ORDER_TOPIC, _as_messages(written, "DW_ORDER_INFO", "id", ORDER_FACT))
 
     return context.start("publish_order_facts", context.stream("order_info").drop("recv_time"), process)
 
@@ -143,15 +134,10 @@ def publish_line_facts(context: JobContext) -> StreamingQuery:
     """Send every order-line message with its product to ``DW_ORDER_DETAIL``, keyed by its order."""
 
     def process(batch: DataFrame, store: Warehouse) -> None:
-        messages = with_product(batch, store, spread="seq").select(
-            "seq",
-            F.lit("DW_ORDER_DETAIL").alias("topic"),
-            F.col("order_id").cast("string").alias("msg_key"),
-            _as_json(LINE_FACT).alias("payload"),
-        )
-        store.publish(LINE_TOPIC, messages)
-
-    return context.start("publish_line_facts", context.stream("order_detail"), process, cache=False)
+        lines = with_product(batch, store, spread="seq")
+        store.publish(LINE_TOPIC, _as_messages(lines, "DW_ORDER_DETAIL", "order_id", LINE_FACT))
+
+    return context.start("publish_line_facts", context.stream("order_detail").drop("recv_time"), process)
 
 
 def published_lines(warehouse: Warehouse) -> DataFrame:

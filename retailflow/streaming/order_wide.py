@@ -25,7 +25,7 @@ from retailflow.sources import schemas
 from retailflow.sources.shop import ORDER_VERSION
 from retailflow.streaming.context import JobContext
 from retailflow.streaming.dimensions import PRODUCT_COLUMNS, PROVINCES, SKUS, load_dimensions, users_on, with_product
-from retailflow.streaming.order_facts import ORDER_DOCUMENTS, USER_STATE, record_buyers, record_orders
+from retailflow.streaming.order_facts import ORDER_DOCUMENTS, USER_STATE, record_orders
 from retailflow.streaming.order_feeds import report_counts, sides
 
 WIDE = TableSpec(
@@ -52,10 +52,13 @@ UNMATCHED = TableSpec(
     key=("side", "id"),
 )
 _STAMPED_ORDERS = TableSpec(
-    "unmatched/orders", "id bigint, create_time string, operate_time string, seq bigint", ("id",), ORDER_VERSION
+    "unmatched/orders",
+    "id bigint, create_time string, operate_time string, seq bigint",
+    key=("id",),
+    order=ORDER_VERSION,
 )
 _STAMPED_LINES = TableSpec(
-    "unmatched/lines", "id bigint, order_id bigint, create_time string, seq bigint", ("id",), ("seq",)
+    "unmatched/lines", "id bigint, order_id bigint, create_time string, seq bigint", key=("id",), order=("seq",)
 )
 
 
@@ -94,7 +97,6 @@ def join_orders_and_lines(context: JobContext, bound_seconds: int = DEFAULT_BOUN
         concurrently(
             store.spark,
             lambda: store.log(WIDE_CHANGES).append(wide_changes(previous, -1).union(wide_changes(written, 1))),
-            lambda: record_buyers(changed_orders, store, _WIDE_BUYERS),
             lambda: report_counts(store, line_messages, written),
         )
 

@@ -47,6 +47,14 @@ def test_a_job_that_lost_its_position_may_not_skip_batches(spark, warehouse):
         warehouse.during("job", 0).log(EVENTS).append(names(spark, (2, "b")))
 
 
+def test_a_second_writer_is_noticed(spark, warehouse):
+    slow = warehouse.during("slow").table(NAMES)
+    assert slow.is_new
+    warehouse.during("quick").table(NAMES).upsert(names(spark, (1, "a")))
+    with pytest.raises(RuntimeError, match="another job"):
+        slow.upsert(names(spark, (2, "b")))
+
+
 def test_only_a_load_may_write(spark, warehouse):
     with pytest.raises(RuntimeError, match="reading only"):
         warehouse.table(NAMES).upsert(names(spark, (1, "a")))

@@ -112,7 +112,7 @@ def test_an_order_that_loses_the_first_order_flag_is_sent_again(landing):
         warehouse = landing.run(publish_order_facts)
     sent = warehouse.log(ORDER_TOPIC).read().selectExpr("msg_key", "get_json_object(payload, '$.if_first_order')")
     assert_same_rows(sent.collect(), [("2", "1"), ("2", "0"), ("1", "1")])
-    assert warehouse.table(USER_STATE).read().collect() == [(9, "1", 1)]
+    assert warehouse.table(USER_STATE).read().collect() == [(9, "1", 1, at(0))]
 
 
 def test_a_timeout_is_withdrawn_when_a_timely_payment_arrives_late(landing):
