@@ -1,7 +1,11 @@
-"""The ready-made queries and the streaming jobs, by name."""
+"""The ready-made queries, the streaming jobs and what the jobs store, by name."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
 from retailflow.models import automation, buyers, demand, recommendations
 from retailflow.plans import (
     active_devices,
@@ -19,6 +23,8 @@ from retailflow.plans import (
     sales,
     watching,
 )
+from retailflow.sinks.tables import TableSpec
+from retailflow.sinks.warehouse import Warehouse
 from retailflow.streaming import (
     app_activity,
     arrival_window,
@@ -28,6 +34,7 @@ from retailflow.streaming import (
     dimensions,
     first_orders,
     ingest,
+    live_wide,
     order_facts,
     order_totals,
     order_wide,
@@ -152,6 +159,7 @@ STREAM_JOBS = {
     "stamp_lines_with_sku": order_facts.stamp_lines_with_sku,
     "flag_orders_on_arrival": first_orders.flag_orders_on_arrival,
     "join_orders_and_lines": order_wide.join_orders_and_lines,
+    "publish_live_wide_rows": live_wide.publish_live_wide_rows,
     "track_unmatched": order_wide.track_unmatched,
     "join_by_arrival": arrival_window.join_by_arrival,
     "sum_spu_revenue": order_totals.sum_spu_revenue,
@@ -166,3 +174,47 @@ STREAM_JOBS = {
     "track_todays_ids": daily_sets.track_todays_ids,
     "record_daily_watchers": daily_sets.record_daily_watchers,
 }
+
+
+def _stored(spec: TableSpec) -> Callable[[Warehouse], DataFrame]:
+    return lambda warehouse: (warehouse.table if spec.key else warehouse.log)(spec).read()
+
+
+# Each takes a warehouse and returns what it now holds; no rows if the job behind it has not run.
+VIEWS = {
+    "landed_lines": ingest.landed_lines,
+    "app_messages": ingest.routed_messages,
+    "feed_load": ingest.hourly_load,
+    "row_changes": _stored(change_split.ROW_TOPICS),
+    "statement_changes": _stored(change_split.STATEMENT_TOPICS),
+    "outlet_orders": _stored(change_tables.ORDER_SNAPSHOT),
+    "outlet_dimensions": change_tables.dimension_entries,
+    **{name: dimension.read for name, dimension in dimensions.DIMENSIONS.items()},
+    "user_history": _stored(dimension_upkeep.USER_HISTORY),
+    "user_state": _stored(order_facts.USER_STATE),
+    "order_facts": _stored(order_facts.ORDER_DOCUMENTS),
+    "line_facts": order_facts.published_lines,
+    "lines_at_arrival": _stored(order_facts.LINES_AT_ARRIVAL),
+    "arrival_flags": first_orders.arrival_flags,
+    "wide_rows": _stored(order_wide.WIDE),
+    "unmatched_rows": _stored(order_wide.UNMATCHED),
+    "arrival_pairs": _stored(arrival_window.FIRST_PAIRS),
+    "spu_revenue": order_totals.spu_revenue,
+    "hourly_orders": order_totals.hourly_totals,
+    "sku_windows": _stored(order_totals.SKU_WINDOWS),
+    "status_rates": _stored(order_totals.STATUS_RATES),
+    "payment_timeouts": _stored(payment_timeouts.TIMEOUTS),
+    "app_events": _stored(app_usage.APP_EVENTS),
+    "daily_devices": _stored(app_activity.DAILY_DEVICES),
+    "daily_estimates": _stored(app_activity.DAILY_ESTIMATES),
+    "sessions": _stored(app_activity.SESSIONS),
+    "daily_ids": _stored(daily_sets.DAILY_IDS),
+    "running_ids": daily_sets.running_distinct_ids,
+    "daily_watchers": _stored(daily_sets.DAILY_WATCHERS),
+}
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Make the warehouse, as it now stands, available to SQL under the names of ``VIEWS``."""
+    for name, read in VIEWS.items():
+        read(warehouse).createOrReplaceTempView(name)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow import folders
-from retailflow.catalog import QUERIES, STREAM_JOBS
+from retailflow.catalog import QUERIES, STREAM_JOBS, VIEWS, register_views
 from retailflow.plans import (
     active_devices,
     app_usage,
@@ -49,6 +49,12 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.data), args.output)
 
 
+def run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ask in SQL about what the jobs have stored in a warehouse."""
+    register_views(Warehouse(spark, args.warehouse))
+    _deliver(spark.sql(args.statement), args.output)
+
+
 def _database(settings_file: str | None) -> Database | None:
     """The database that a TOML file describes: its ``url`` and any further JDBC options."""
     if settings_file is None:
@@ -197,11 +203,14 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(positional, type=date.fromisoformat if positional.endswith("day") else str)
         return sub
 
-    commands.add_parser("list", help="List the queries and streaming jobs.").set_defaults(action=None)
+    commands.add_parser("list", help="List the queries, streaming jobs and views.").set_defaults(action=None)
     query = command("query", run_query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("data", help="the folder that holds the feeds as NAME.parquet")
-    query.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
+    sql = command("sql", run_sql, "warehouse", "statement")
+    watchers = command("watchers", count_watchers, "warehouse", "first_day", "last_day")
+    for report in (query, sql, watchers):
+        report.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
     _add_stream_options(command("stream", run_streams, "warehouse"))
 
     load = command("load-dimensions", load_dimensions, "warehouse", "data")
@@ -217,7 +226,6 @@ def build_parser() -> argparse.ArgumentParser:
     documents = command("export-documents", export_documents, "warehouse", "day", "output")
     documents.add_argument("documents", choices=exchange.DOCUMENT_TABLES)
     command("summarize-watchers", summarize_watchers, "warehouse", "data")
-    command("watchers", count_watchers, "warehouse", "first_day", "last_day").add_argument("--output")
     command("superseded", list_superseded, "table")
 
     export = command("export-player-records", export_player_records, "input", "output")
@@ -236,6 +244,7 @@ def _print_catalog() -> None:
         print(f"{title}:")
         for name, function in entries.items():
             print(f"  {name}: {function.__doc__.splitlines()[0]}")
+    print("Views:", *VIEWS, sep="\n  ")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

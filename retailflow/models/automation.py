@@ -10,54 +10,64 @@ from retailflow.functions.times import HOUR_SECONDS, MILLIS, iso_day, slot_of
 from retailflow.session import materialize
 from retailflow.sources.app_log import distinct_events, read_app_events
 
-# Each signal is something that a person with one phone does not do. Timing is judged from 20 gaps on.
+# Each signal is something that a person with one phone does not do. Timing is judged from 20 steps on.
 SIGNALS = {
-    "metronome": "gaps >= 20 AND gap_variation < 0.15",
-    "too_fast": "gaps >= 20 AND rapid_share > 0.5",
+    "metronome": "steps >= 20 AND steady_share > 0.7",
+    "too_fast": "steps >= 20 AND rapid_share > 0.5",
+    "fixed_stay": "steps >= 20 AND same_stay_share > 0.7",
     "never_sleeps": "busiest_day_hours >= 20",
     "many_models": "models >= 4",
     "many_accounts": "accounts >= 12",
 }
-_RAPID_MS = 500
+# What may set a step from one event to the next apart. Gaps are in milliseconds.
+_STEP_TRAITS = {
+    "steady": "gap > 0 AND abs(gap - previous_gap) <= gap / 10",
+    "rapid": "gap < 500",
+    "same_stay": "during_time = previous_stay",
+}
 
 
 def behaviour_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app's events without resent copies, which would look like impossibly fast taps."""
-    events = read_app_events(spark, data_dir, "uid", "md")
-    distinct = distinct_events(events, "mid", "ts", "day", non_empty("uid").alias("uid"), non_empty("md").alias("md"))
-    return materialize(distinct.drop("digest", "seq"))
+    events = read_app_events(spark, data_dir, "uid", "md", "during_time")
+    identity = (non_empty(name).alias(name) for name in ("uid", "md"))
+    return materialize(distinct_events(events, "mid", "ts", "day", "during_time", *identity).drop("digest"))
 
 
-def judge_devices(events: DataFrame) -> DataFrame:
-    """One row per device with its behaviour, the ``signals`` that it shows, and ``is_automated``."""
-    # Gaps are measured within each hour, which leaves out the pauses between visits and splits a busy device.
-    hourly = events.withColumn("hour", slot_of("ts", HOUR_SECONDS * MILLIS))
-    gap = F.col("ts") - F.lag("ts").over(Window.partitionBy("mid", "hour").orderBy("ts"))
-    days = (
-        hourly.withColumn("gap", gap.cast("double"))
-        .groupBy("mid", "day")
-        .agg(
-            F.count("*").alias("events"),
-            F.expr("count_if(gap IS NULL) AS hours"),
-            F.expr(f"count_if(gap < {_RAPID_MS}) AS rapid"),
-            F.expr("sum(gap) AS gap_sum"),
-            F.expr("sum(gap * gap) AS gap_squares"),
-        )
+def _timing(events: DataFrame) -> DataFrame:
+    """Per device, its rhythm over the day and the share of its steps that have each trait."""
+    # Steps are taken within each hour, which leaves out the pauses between visits and splits a busy device.
+    same_hour = Window.partitionBy("mid", slot_of("ts", HOUR_SECONDS * MILLIS)).orderBy("ts", "seq")
+    last, second_last = (F.lag("ts", back).over(same_hour) for back in (1, 2))
+    steps = events.withColumns(
+        {
+            "gap": F.col("ts") - last,
+            "previous_gap": last - second_last,
+            "previous_stay": F.lag("during_time").over(same_hour),
+        }
+    )
+    days = steps.groupBy("mid", "day").agg(
+        F.count("*").alias("events"),
+        F.count("gap").alias("steps"),
+        *(F.count_if(F.expr(rule)).alias(trait) for trait, rule in _STEP_TRAITS.items()),
     )
-    gaps = "sum(events - hours)"
-    timing = days.groupBy("mid").agg(
+    return days.groupBy("mid").agg(
         F.sum("events").alias("events"),
         F.count("*").alias("active_days"),
-        F.max("hours").alias("busiest_day_hours"),
-        F.expr(f"{gaps} AS gaps"),
-        F.expr(f"try_divide(sum(rapid), {gaps}) AS rapid_share"),
-        F.expr(f"sqrt(abs(try_divide({gaps} * sum(gap_squares), pow(sum(gap_sum), 2)) - 1)) AS gap_variation"),
+        # The first event of each hour is no step.
+        F.max(F.col("events") - F.col("steps")).alias("busiest_day_hours"),
+        F.sum("steps").alias("steps"),
+        *(F.try_divide(F.sum(trait), F.sum("steps")).alias(f"{trait}_share") for trait in _STEP_TRAITS),
     )
+
+
+def judge_devices(events: DataFrame) -> DataFrame:
+    """One row per device with its behaviour, the ``signals`` that it shows, and ``is_automated``."""
     identities = events.groupBy("mid").agg(
         F.count_distinct("md").alias("models"), F.count_distinct("uid").alias("accounts")
     )
     signals = F.concat_ws(",", *(F.when(F.expr(rule), name) for name, rule in SIGNALS.items()))
-    return timing.join(identities, "mid").withColumns({"signals": signals, "is_automated": signals != ""})
+    return _timing(events).join(identities, "mid").withColumns({"signals": signals, "is_automated": signals != ""})
 
 
 def automated_device_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,6 @@ _SEED_SHARE = 0.01
 _REFINEMENTS = 2
 
 _SHOP_LIST = "shop"
-_TIE_SLICES = 64
 _PLACES_PER_BLOCK = 1_000
 
 
@@ -84,9 +83,8 @@ def _ranked_lists(groups: DataFrame, skus: DataFrame) -> DataFrame:
     lists = groups.selectExpr("string(taste) AS list", "sku_id", f"bought + {prior} AS weight").union(
         skus.selectExpr(f"'{_SHOP_LIST}'", "sku_id", prior)
     )
-    # Most SKUs tie at a low weight. Breaking ties by a hash lets a long list be cut inside a tie.
-    lists = lists.withColumn("tier", F.struct(-F.col("weight"), F.pmod(F.xxhash64("sku_id"), F.lit(_TIE_SLICES))))
-    return scan(lists, ["list"], ["tier", "sku_id"], F.col("tier"), place=up_to(F.sum, F.lit(1))).drop("tier")
+    heaviest_first = lists.withColumn("lightness", -F.col("weight"))
+    return scan(heaviest_first, ["list"], ["lightness", "sku_id"], place=up_to(F.sum, F.lit(1))).drop("lightness")
 
 
 def _candidates(buyers: DataFrame, lists: DataFrame, top: int) -> DataFrame:

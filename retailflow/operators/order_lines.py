@@ -32,9 +32,9 @@ def pair_lines(lines: DataFrame, orders: DataFrame, bound_seconds: int) -> DataF
     return pairs.withColumns({"gap_seconds": gap, "reason": reason}).drop("_line_stamp", "_order_stamp", "_known")
 
 
-def paid_share(price: str = "order_price") -> Column:
+def paid_share() -> Column:
     """A line's part of what was paid for its order, unrounded; 0 where it cannot be worked out."""
-    paid_for_value = F.col("final_total_amount") * F.col(price) * F.col("sku_num")
+    paid_for_value = F.col("final_total_amount") * F.col("order_price") * F.col("sku_num")
     return or_zero(F.try_divide(paid_for_value, "original_total_amount"))
 
 

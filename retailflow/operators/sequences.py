@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import ColumnOrName
-from retailflow.operators.sizes import hot_keys, lacks_key
+from retailflow.operators.sizes import hot_keys, lacks_key, shuffle_tasks
+from retailflow.session import materialize
 
 _COMBINE = {
     F.max: F.greatest,
@@ -45,13 +46,12 @@ def after(aggregate: Callable, value: ColumnOrName) -> Running:
     return Running(aggregate, value, forward=False, inclusive=False)
 
 
-def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], slices: Column, **running: Running) -> DataFrame:
-    """Add running aggregates over the rows of each non-null key.
+def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **running: Running) -> DataFrame:
+    """Add running aggregates over each key's rows, as a window partitioned by ``key`` would.
 
-    The result is that of a window partitioned by ``key``, but a hot key is cut
-    into ``slices`` (a value that never falls as ``order`` rises). Each slice is
-    scanned on its own, and then combined with a summary of the key's other slices.
-    ``rows`` should be cheap to read, because it is read up to three times.
+    Ordinary keys get just such a window. Hot keys are cut into slices, each of
+    which is scanned on its own and then combined with a summary of the others.
+    ``rows`` should be cheap to read, because it is read several times.
     """
 
     def scanned(table: DataFrame, partition: Sequence[str]) -> DataFrame:
@@ -60,11 +60,27 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], slices: Colu
     hot = hot_keys(rows, key)
     if hot is None:
         return scanned(rows, key)
-    part, is_hot = [*key, "_slice"], F.isnotnull("_pieces")
-    sliced = rows.join(hot, list(key), "left").withColumn("_slice", F.when(is_hot | lacks_key(key), slices))
-    far = _other_slices(sliced.where(is_hot), key, running)
+    # A struct equals itself even if its fields are null, so the null key is joined like any other.
+    packed = F.struct(*key).alias("_key")
+    keyed, hot = rows.select("*", packed), hot.select(packed)
+    ordinary = scanned(keyed.join(hot, "_key", "left_anti").drop("_key"), key)
+
+    sliced = _sliced(keyed.join(hot, "_key", "left_semi").drop("_key"), [*key, *order])
+    # There is at most one row per slice and one more per hot key.
+    far = F.broadcast(_other_slices(sliced, key, running).select("*", packed).drop(*key))
+    slice_per_task = sliced.repartitionById(shuffle_tasks(rows.sparkSession), "_slice")
+    near = scanned(slice_per_task, [*key, "_slice"]).select("*", packed)
     combined = (_COMBINE[r.aggregate](F.col(name), F.col(f"_far_{name}")).alias(name) for name, r in running.items())
-    return scanned(sliced, part).join(far, part, "left").select(*rows.columns, *combined)
+    return ordinary.unionByName(near.join(far, ["_key", "_slice"]).select(*rows.columns, *combined))
+
+
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut the sorted rows into one ``_slice`` per shuffle partition, also inside a run of rows that tie.
+
+    Spark picks the cuts anew for each job, so the slices are stored before they are used.
+    """
+    ranges = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
 def _other_slices(sliced: DataFrame, key: Sequence[str], running: Mapping[str, Running]) -> DataFrame:
@@ -77,28 +93,18 @@ def _other_slices(sliced: DataFrame, key: Sequence[str], running: Mapping[str, R
     return summaries.select(*key, "_slice", *carried)
 
 
-def as_of_join(facts: DataFrame, versions: DataFrame, key: Sequence[str], time: str, *, slice_width: int) -> DataFrame:
+def as_of_join(facts: DataFrame, versions: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """Give each fact the values of a version of its key whose ``time`` is not after its own.
 
-    ``versions`` holds the key, the time (an integer) and the values. Of all
-    versions in reach, the greatest by the value columns, in their order, is
-    taken. Facts without one get nulls. The two sides are sorted together and
-    never paired, so a key may be frequent on both.
+    ``versions`` holds the key, the time and the values. Of all versions in
+    reach, the greatest by the value columns, in their order, is taken. Facts
+    without one get nulls. The two sides are sorted together and never paired,
+    so a key may be frequent on both.
     """
     values = [name for name in versions.columns if name not in (*key, time)]
-    packed = versions.dropna(subset=list(key)).select(
+    packed = versions.where(~lacks_key(key)).select(
         *key, time, F.struct(*values).alias("_version"), F.lit(False).alias("_is_fact")
     )
     timeline = facts.withColumn("_is_fact", F.lit(True)).unionByName(packed, allowMissingColumns=True)
-    slices = F.floor(F.col(time) / slice_width)
-    matched = scan(timeline, key, [time, "_is_fact"], slices, _match=up_to(F.max, "_version"))
+    matched = scan(timeline, key, [time, "_is_fact"], _match=up_to(F.max, "_version"))
     return matched.where("_is_fact").select(*facts.columns, "_match.*")
-
-
-def with_reach(stretches: DataFrame, key: Sequence[str], start: str, end: str, *, slice_width: int) -> DataFrame:
-    """Add ``reach``: the furthest end among the key's stretches that start earlier, null for the first.
-
-    Whatever a stretch covers beyond its reach is covered by no earlier one.
-    """
-    slices = F.floor(F.col(start) / slice_width)
-    return scan(stretches, key, [start, end], slices, reach=before(F.max, end))

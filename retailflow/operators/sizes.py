@@ -32,9 +32,13 @@ def fits_broadcast(*tables: DataFrame) -> bool:
     return sum(map(estimated_bytes, tables)) <= broadcast_limit(tables[0].sparkSession)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces of equal size the rows of a shuffle are thought to fall."""
-    return _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _PIECES_PER_TASK * shuffle_tasks(spark)
 
 
 def lacks_key(key: Sequence[str]) -> Column:

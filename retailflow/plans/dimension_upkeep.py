@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.times import MICROS, epoch_of, slot_of
+from retailflow.functions.times import MICROS, epoch_of
 from retailflow.operators.lookups import lookup
 from retailflow.operators.sequences import after, as_of_join, before, scan, up_to
 from retailflow.operators.versions import latest
@@ -25,8 +25,6 @@ USER_HISTORY = TableSpec(
     "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean, seq bigint",
     key=("id", "version"),
 )
-# Positions are unique, so this bounds the rows of one user that a task sorts.
-_POSITIONS_PER_SLICE = 1 << 14
 
 # Each name that is copied into the SKU table, and the key it is looked up by.
 COPIED_NAMES = {"spu_name": "spu_id", "tm_name": "tm_id", "category3_name": "category3_id"}
@@ -50,12 +48,11 @@ def merge_user_history(messages: DataFrame, store: Warehouse) -> None:
     rows = unseen.selectExpr(*columns, "recv_time AS valid_from", "1 AS step").union(
         open_versions.select(*columns, "valid_from", "version")
     )
-    slices = slot_of("seq", _POSITIONS_PER_SLICE)
-    compared = scan(rows, ["id"], ["seq"], slices, previous=before(F.max, F.struct("seq", *USER_ATTRIBUTES)))
+    compared = scan(rows, ["id"], ["seq"], previous=before(F.max, F.struct("seq", *USER_ATTRIBUTES)))
     unchanged = " AND ".join(f"previous.{name} <=> {name}" for name in USER_ATTRIBUTES)
     openings = materialize(compared.where(f"previous IS NULL OR NOT ({unchanged})").drop("previous"))
     successor = after(F.min, F.struct("seq", "valid_from"))
-    versions = scan(openings, ["id"], ["seq"], slices, version=up_to(F.sum, "step"), successor=successor)
+    versions = scan(openings, ["id"], ["seq"], version=up_to(F.sum, "step"), successor=successor)
     history.upsert(versions.selectExpr("*", "successor.valid_from AS valid_to", "successor IS NULL AS is_current"))
 
 
@@ -82,7 +79,7 @@ def skus_as_first_stored(shop: Shop) -> DataFrame:
     skus = latest(shop.messages("sku_info"), ["id"], ["seq"])
     keys = ", ".join(f"'{name}', {key}" for name, key in COPIED_NAMES.items())
     wanted = skus.select("id", arrival, F.expr(f"stack({len(COPIED_NAMES)}, {keys}) AS (attribute, key)"))
-    found = as_of_join(wanted, names, ["attribute", "key"], "arrival", slice_width=MICROS)
+    found = as_of_join(wanted, names, ["attribute", "key"], "arrival")
     return skus.join(found.groupBy("id").pivot("attribute", list(COPIED_NAMES)).agg(F.max("name")), "id")
 
 

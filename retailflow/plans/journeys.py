@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.numeric import as_integer, or_zero, total
-from retailflow.functions.times import DAY_SECONDS, MILLIS, MINUTE_SECONDS, epoch_of, iso_day, slot_of
+from retailflow.functions.times import DAY_SECONDS, MILLIS, epoch_of, iso_day
 from retailflow.operators.lookups import lookup
 from retailflow.operators.sequences import after, as_of_join, scan
 from retailflow.operators.sizes import fits_broadcast
@@ -20,20 +20,13 @@ from retailflow.sources.shop import Shop
 FUNNEL_PAGES = ("product", "cart", "checkout", "payment")
 ATTRIBUTION_MS = DAY_SECONDS * MILLIS
 
-_SLICE_MS = MINUTE_SECONDS * MILLIS
-
 
 def page_transitions(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Moves from page to page with the time spent on the first. A null ``to_page`` is an exit."""
     events = read_app_events(spark, data_dir, "page_id", "during_time").where("page_id IS NOT NULL")
     views = distinct_events(events, "mid", "ts", "page_id", as_integer("during_time").alias("during_time"))
-    followed = scan(
-        materialize(views.drop("digest")),
-        ["mid"],
-        ["ts", "seq"],
-        slot_of("ts", _SLICE_MS),
-        following=after(F.min, F.struct("ts", "seq", "page_id")),
-    )
+    next_view = after(F.min, F.struct("ts", "seq", "page_id"))
+    followed = scan(materialize(views.drop("digest")), ["mid"], ["ts", "seq"], following=next_view)
     to_page = F.when(F.col("following.ts") - F.col("ts") <= gap_ms, F.col("following.page_id"))
     moves = followed.groupBy(F.col("page_id").alias("from_page"), to_page.alias("to_page")).agg(
         F.count("*").alias("moves"), F.avg("during_time").alias("average_during_time")
@@ -47,8 +40,8 @@ def purchase_funnel(spark: SparkSession, data_dir: str, pages: Sequence[str] = F
 
     Other pages may lie in between. ``share`` compares a step with the one before it.
     """
-    events = read_app_events(spark, data_dir, "page_id")
-    views = materialize(events.where(F.col("page_id").isin(*pages)).select("day", "mid", "page_id", "ts"))
+    events = read_app_events(spark, data_dir, "page_id").where(F.col("page_id").isin(*pages))
+    views = materialize(events.select("day", "mid", "page_id", "ts").distinct())
     visit, fits = ["day", "mid"], fits_broadcast(views)
     steps, reached = [], None
     for step, page in enumerate(pages, start=1):
@@ -117,7 +110,7 @@ def display_attribution(spark: SparkSession, data_dir: str, within_ms: int = ATT
         lambda: materialize(displays),
         lambda: materialize(sales.select("user_id", "sku_id", "ts", "day", "order_price", "sku_num")),
     )
-    last_seen = as_of_join(lines, displays, ["user_id", "sku_id"], "ts", slice_width=_SLICE_MS)
+    last_seen = as_of_join(lines, displays, ["user_id", "sku_id"], "ts")
     attributed = F.coalesce(F.col("ts") - F.col("shown_at") <= within_ms, F.lit(False))
     return last_seen.groupBy(
         iso_day("day").alias("dt"),

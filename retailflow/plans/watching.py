@@ -12,7 +12,7 @@ from retailflow.functions.numeric import as_integer, total, within
 from retailflow.functions.times import compact_day
 from retailflow.operators.lookups import lookup
 from retailflow.operators.regions import with_region
-from retailflow.operators.sequences import with_reach
+from retailflow.operators.sequences import before, scan
 from retailflow.session import materialize
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
@@ -22,7 +22,6 @@ from retailflow.sources.tables import read_table
 WATCHER_SKETCHES = TableSpec("summaries/course_watchers", "day date, cosid string, sketch binary", key=("day", "cosid"))
 
 _LONGEST_MS = 2**31 - 1
-_POSITION_SLICE_MS = 60_000
 
 
 def _milliseconds(member: str) -> Column:
@@ -87,11 +86,10 @@ def video_watch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         _plays(spark, data_dir).groupBy(*key, "start").agg(F.max("end").alias("end"), F.max("vdsize").alias("vdsize"))
     )
     videos = stretches.groupBy(*key).agg(F.max("vdsize").alias("video_ms"))
-    # What each stretch adds to the earlier ones. The pieces are disjoint, so there is one per position at most.
-    pieces = with_reach(stretches, key, "start", "end", slice_width=_POSITION_SLICE_MS).selectExpr(
-        *key, "greatest(start, reach) AS start", "end"
-    )
-    measured = lookup(pieces, videos, key, spread="start", how="inner", keys_from=stretches)
+    # A stretch adds only what lies beyond the furthest end of those that start before it.
+    reached = scan(stretches, key, ["start"], reach=before(F.max, "end"))
+    pieces = reached.selectExpr(*key, "greatest(start, reach) AS start", "end")
+    measured = lookup(pieces, videos, key, spread="end", how="inner", keys_from=stretches)
     inside_video = F.expr("greatest(least(end, video_ms) - start, 0)")
     covered = measured.groupBy(*key, "video_ms").agg(F.sum(inside_video).alias("covered_ms"))
     return covered.withColumn("coverage", F.expr("covered_ms / video_ms"))

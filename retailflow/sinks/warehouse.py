@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,16 @@ def topic_spec(name: str, columns: str, keyed: bool = True) -> TableSpec:
     return TableSpec(f"topics/{name}", message, partition_by=("channel",), cluster_by=("msg_key",) if keyed else ())
 
 
+def as_messages(rows: DataFrame, topic: str, key: str, columns: Sequence[str]) -> DataFrame:
+    """Rows that have a ``seq`` as messages: the ``columns`` as JSON, keyed by the column ``key``."""
+    return rows.select(
+        "seq",
+        F.lit(topic).alias("topic"),
+        F.col(key).cast("string").alias("msg_key"),
+        F.to_json(F.struct(*columns)).alias("payload"),
+    )
+
+
 def kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the shape of Spark's Kafka sink. Their further columns travel as headers."""
     further = [name for name in messages.columns if name not in ("topic", "msg_key", "payload", "channel")]

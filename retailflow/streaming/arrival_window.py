@@ -32,7 +32,6 @@ _ARRIVALS = TableSpec(
     f"feed string, seq bigint, arrival bigint, id bigint, {_PAIR_VALUES}",
     key=("feed", "seq"),
 )
-_ARRIVAL_SLICE = MICROS
 
 
 def window_pairs(messages: DataFrame, window_seconds: int, slide_seconds: int) -> DataFrame:
@@ -55,10 +54,9 @@ def window_pairs(messages: DataFrame, window_seconds: int, slide_seconds: int) -
     # Windows whose starts are a whole window apart do not overlap, so one minimum serves each such series.
     starts = {f"present_{series}": F.expr(f"slot - pmod(slot - {series}, {slides})") for series in range(slides)}
     scanned = scan(
-        timeline.where("order_id IS NOT NULL"),
+        timeline.where("order_id IS NOT NULL").drop("feed"),
         ["order_id"],
         ["arrival", "is_line"],
-        slot_of("arrival", _ARRIVAL_SLICE),
         coming=after(F.min, offer(F.col("arrival"))),
         **{name: before(F.min, offer(-start)) for name, start in starts.items()},
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from retailflow import folders
 from retailflow.functions.strict_json import with_json
 from retailflow.functions.times import HOUR_SECONDS, MICROS, SECONDS, epoch_of, slot_of, time_of
 from retailflow.session import concurrently
@@ -40,7 +41,9 @@ def validate_lines(context: JobContext) -> StreamingQuery:
 
 
 def landed_lines(warehouse: Warehouse) -> DataFrame:
-    return warehouse.spark.read.schema(SCHEMAS["behavior_log"]).parquet(f"{warehouse.root}/{PLAYER_LANDING}")
+    spark, path = warehouse.spark, f"{warehouse.root}/{PLAYER_LANDING}"
+    reader = spark.read.schema(SCHEMAS["behavior_log"])
+    return reader.parquet(path) if folders.exists(spark, path) else reader.parquet()
 
 
 def ingest_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:

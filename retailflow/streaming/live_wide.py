@@ -1,0 +1,85 @@
+"""Wide rows within seconds, for dashboards that value speed over completeness.
+
+The work of a batch follows its own size, because Spark keeps only the last few
+minutes of both feeds. Corrections and rows that come later than that are left
+to :func:`retailflow.streaming.order_wide.join_orders_and_lines`, which keeps the complete table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from retailflow.functions.times import MINUTE_SECONDS, SECONDS, as_time, epoch_of
+from retailflow.operators.order_lines import DEFAULT_BOUND_SECONDS
+from retailflow.session import concurrently
+from retailflow.sinks.tables import DELETED
+from retailflow.sinks.warehouse import Warehouse, as_messages, rejects, topic_spec
+from retailflow.sources.schemas import column_names
+from retailflow.streaming.context import JobContext
+from retailflow.streaming.dimensions import with_product
+from retailflow.streaming.order_facts import with_buyer_and_place
+from retailflow.streaming.order_wide import WIDE, as_wide_rows
+
+LIVE_WIDE_TOPIC = topic_spec("live_wide", "seq bigint")
+DEFAULT_LATENESS_SECONDS = 10 * MINUTE_SECONDS
+
+# Whether an order is its buyer's first cannot be told from a few minutes of the feed.
+_SENT_COLUMNS = [name for name in column_names(WIDE.columns) if name not in ("if_first_order", DELETED)]
+
+
+def _first_versions(messages: DataFrame, stamp: str, lateness_seconds: int) -> DataFrame:
+    """One message per id, with its ``create_time`` as the watermarked column ``stamp``.
+
+    A message stamped far ahead of its arrival would push the watermark past the others, so it is left out.
+    """
+    created = epoch_of(as_time("create_time"), SECONDS)
+    return (
+        messages.where(created <= epoch_of("recv_time", SECONDS) + lateness_seconds // 2)
+        .withColumn(stamp, F.timestamp_seconds(created))
+        .withWatermark(stamp, f"{lateness_seconds} seconds")
+        .dropDuplicatesWithinWatermark(["id"])
+        .drop("recv_time")
+    )
+
+
+def publish_live_wide_rows(
+    context: JobContext,
+    bound_seconds: int = DEFAULT_BOUND_SECONDS,
+    lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
+    lanes: int = 4,
+) -> StreamingQuery:
+    """Send each order line to ``DWS_ORDER_DETAIL_WIDE`` as soon as it and its order have both arrived.
+
+    A line whose order has not come when the watermark passes is quarantined. The
+    stream's progress reports the line messages read and the rows that left the join.
+
+    :param lanes: over how many tasks the lines of one order are spread. Each gets a copy of the order.
+    """
+    orders = _first_versions(context.stream("order_info"), "order_stamp", lateness_seconds)
+    line_messages = context.stream("order_detail").observe("line_messages", F.count("*").alias("rows"))
+    lines = _first_versions(line_messages, "line_stamp", lateness_seconds)
+    left = lines.withColumnRenamed("id", "order_detail_id").drop("create_time")
+    right = orders.drop("seq").withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    bound = f"INTERVAL {bound_seconds} SECONDS"
+    is_match = F.expr(
+        f"order_id = id AND pmod(hash(order_detail_id), {lanes}) = lane "
+        f"AND line_stamp >= order_stamp - {bound} AND line_stamp <= order_stamp + {bound}"
+    )
+    pairs = left.join(right, is_match, "left").observe("joined", F.count("*").alias("rows"))
+
+    def process(batch: DataFrame, store: Warehouse) -> None:
+        # Spark saves the join's state while it computes the batch, which a replay would otherwise skip.
+        batch.count()
+        matched = with_buyer_and_place(batch.where("id IS NOT NULL"), store, spread="seq")
+        rows = as_wide_rows(with_product(matched, store, spread="seq"))
+        messages = as_messages(rows, "DWS_ORDER_DETAIL_WIDE", "order_id", _SENT_COLUMNS)
+        lone = batch.where("id IS NULL").withColumn("reason", F.lit("no_order"))
+        concurrently(
+            store.spark,
+            lambda: store.publish(LIVE_WIDE_TOPIC, messages),
+            lambda: store.quarantine().append(rejects(lone, "seq", "to_json(struct(order_detail_id, order_id))")),
+        )
+
+    return context.start("publish_live_wide_rows", pairs, process, cache=True)

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow import period
-from retailflow.functions.times import MICROS, MINUTE_SECONDS, epoch_of, valid_time_text
+from retailflow.functions.times import MICROS, epoch_of, valid_time_text
 from retailflow.operators.lookups import enrich, lookup
 from retailflow.operators.order_lines import first_orders_of, flag_first
 from retailflow.operators.sequences import as_of_join
 from retailflow.operators.versions import latest
 from retailflow.session import cached
 from retailflow.sinks.tables import DELETED, Change, KeyedTable, TableSpec
-from retailflow.sinks.warehouse import Warehouse, topic_spec
+from retailflow.sinks.warehouse import Warehouse, as_messages, topic_spec
 from retailflow.sources import schemas
 from retailflow.sources.schemas import column_names
 from retailflow.sources.shop import ORDER_VERSION
@@ -54,16 +54,6 @@ SKU_VERSIONS = TableSpec(
 LINES_AT_ARRIVAL = TableSpec(
     "facts/lines_at_arrival", f"seq bigint, id bigint, sku_id bigint, {_SKU_VALUES}, arrival bigint", key=("seq",)
 )
-_AS_OF_SLICE = MINUTE_SECONDS * MICROS
-
-
-def _as_messages(facts: DataFrame, topic: str, key: str, columns: str) -> DataFrame:
-    return facts.select(
-        "seq",
-        F.lit(topic).alias("topic"),
-        F.col(key).cast("string").alias("msg_key"),
-        F.to_json(F.struct(*column_names(columns))).alias("payload"),
-    )
 
 
 def _record_first_orders(newest: DataFrame, replaced: DataFrame, orders: KeyedTable, buyers: KeyedTable) -> Change:
@@ -80,7 +70,8 @@ def _record_first_orders(newest: DataFrame, replaced: DataFrame, orders: KeyedTa
     return Change(old, buyers.replace(old, new.withColumn("if_consumed", F.lit("1"))).written())
 
 
-def _with_buyer_and_place(orders: DataFrame, store: Warehouse) -> DataFrame:
+def with_buyer_and_place(orders: DataFrame, store: Warehouse, spread: str) -> DataFrame:
+    """Add each order's date and hour, its province and the labels of its buyer; nulls where they are unknown."""
     created = valid_time_text("create_time")
     dimensions = {
         "province_id": PROVINCES.for_facts(
@@ -91,7 +82,7 @@ def _with_buyer_and_place(orders: DataFrame, store: Warehouse) -> DataFrame:
         ),
     }
     dated = {"create_date": created.substr(1, 10), "create_hour": created.substr(12, 2)}
-    return enrich(orders, dimensions, spread="id").withColumns(dated)
+    return enrich(orders, dimensions, spread=spread).withColumns(dated)
 
 
 def record_orders(messages: DataFrame, store: Warehouse, orders: TableSpec, buyers: TableSpec) -> DataFrame:
@@ -106,7 +97,8 @@ def record_orders(messages: DataFrame, store: Warehouse, orders: TableSpec, buye
             firsts = _record_first_orders(newest, replaced, table, store.table(buyers))
             mentions = firsts.old.select("id").union(firsts.new.select("id")).groupBy("id").count()
             changed = table.with_stored(newest, mentions.where("count = 1").select("id")).select(*columns)
-            return table.upsert(flag_first(_with_buyer_and_place(changed, store), firsts.new, "id")).written()
+            enriched = with_buyer_and_place(changed, store, spread="id")
+            return table.upsert(flag_first(enriched, firsts.new, "id")).written()
 
 
 def publish_order_facts(context: JobContext) -> StreamingQuery:
@@ -118,7 +110,7 @@ def publish_order_facts(context: JobContext) -> StreamingQuery:
 
     def process(batch: DataFrame, store: Warehouse) -> None:
         written = record_orders(batch, store, ORDER_DOCUMENTS, USER_STATE)
-        store.publish(ORDER_TOPIC, _as_messages(written, "DW_ORDER_INFO", "id", ORDER_FACT))
+        store.publish(ORDER_TOPIC, as_messages(written, "DW_ORDER_INFO", "id", column_names(ORDER_FACT)))
 
     return context.start("publish_order_facts", context.stream("order_info").drop("recv_time"), process)
 
@@ -135,7 +127,7 @@ def publish_line_facts(context: JobContext) -> StreamingQuery:
 
     def process(batch: DataFrame, store: Warehouse) -> None:
         lines = with_product(batch, store, spread="seq")
-        store.publish(LINE_TOPIC, _as_messages(lines, "DW_ORDER_DETAIL", "order_id", LINE_FACT))
+        store.publish(LINE_TOPIC, as_messages(lines, "DW_ORDER_DETAIL", "order_id", column_names(LINE_FACT)))
 
     return context.start("publish_line_facts", context.stream("order_detail").drop("recv_time"), process)
 
@@ -172,7 +164,7 @@ def stamp_lines_with_sku(context: JobContext) -> StreamingQuery:
             changed_skus = versions.select("sku_id").distinct()
             lines = lines.unionByName(lookup(recent, changed_skus, "sku_id", spread="seq", how="left_semi"))
         known = history.with_stored(versions, lines.select("sku_id"))
-        stamped.upsert(as_of_join(lines, known, ["sku_id"], "arrival", slice_width=_AS_OF_SLICE))
+        stamped.upsert(as_of_join(lines, known, ["sku_id"], "arrival"))
 
     needed = feeds.select("feed", *line_columns, "price", "spu_id", "tm_id", "category3_id")
     return context.start("stamp_lines_with_sku", needed, process)

@@ -67,6 +67,12 @@ def _pairs(lines: DataFrame, orders: DataFrame, bound_seconds: int) -> DataFrame
     return pair_lines(lines, orders.withColumnRenamed("id", "order_id").drop("seq"), bound_seconds)
 
 
+def as_wide_rows(pairs: DataFrame) -> DataFrame:
+    """Enriched lines with their enriched orders, under the names of the wide table."""
+    shared = pairs.withColumn("final_detail_amount", paid_share())
+    return shared.withColumnsRenamed({"order_price": "sku_price", "create_date": "dt"})
+
+
 def wide_changes(rows: DataFrame, sign: int) -> DataFrame:
     return rows.select("order_detail_id", "spu_id", "spu_name", "final_detail_amount", F.lit(sign).alias("sign"))
 
@@ -89,11 +95,8 @@ def join_orders_and_lines(context: JobContext, bound_seconds: int = DEFAULT_BOUN
         lines = line_table.with_stored(changed_lines, changed_orders.selectExpr("id AS order_id"))
         orders = order_table.with_stored(changed_orders, changed_lines.selectExpr("order_id AS id"))
         matched = _pairs(with_product(lines, store, spread="id"), orders, bound_seconds).where("reason IS NULL")
-        rows = matched.withColumn("final_detail_amount", paid_share()).withColumnsRenamed(
-            {"order_price": "sku_price", "create_date": "dt"}
-        )
         previous = wide.fetch(lines.selectExpr("id AS order_detail_id"))
-        written = wide.replace(previous, rows.select(*wide.columns)).written()
+        written = wide.replace(previous, as_wide_rows(matched).select(*wide.columns)).written()
         concurrently(
             store.spark,
             lambda: store.log(WIDE_CHANGES).append(wide_changes(previous, -1).union(wide_changes(written, 1))),

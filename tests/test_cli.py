@@ -27,6 +27,10 @@ def test_a_drained_stream_answers_the_dashboard(spark, odd_data, warehouse, tmp_
     [(devices,)] = run_with_views("SELECT count(*) FROM device_days WHERE day = '2023-02-07'", odd_data)
     assert json.loads(capsys.readouterr().out) == [{"id": "dau", "name": "add", "value": str(devices)}]
 
+    statement = "SELECT count(*) AS devices FROM daily_devices WHERE dt = '2023-02-07'"
+    main(["sql", warehouse.root, statement, "--output", str(tmp_path / "answer")], spark)
+    assert spark.read.parquet(str(tmp_path / "answer")).first().devices == devices
+
     main(["export-documents", warehouse.root, "2023-02-07", str(tmp_path / "bulk"), "daily_devices"], spark)
     assert spark.read.text(str(tmp_path / "bulk")).count() == 2 * devices
 

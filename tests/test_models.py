@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import random
 from collections import Counter, defaultdict
-from datetime import date, datetime, timedelta
+from datetime import datetime
 from itertools import islice
 
 import numpy as np
@@ -132,9 +132,11 @@ def test_later_orders_do_not_reach_a_prediction(model, spark, odd_data, tmp_path
 def test_scripted_devices_are_told_from_people(spark, tmp_path):
     chance, start = random.Random(1), epoch_ms(datetime(2023, 2, 6))
 
-    def events(mid, gaps, md=lambda n: "phone", uid=lambda n: "1"):
-        times = start + np.cumsum(gaps)
-        return [{"common": {"mid": mid, "md": md(n), "uid": uid(n)}, "ts": int(ts)} for n, ts in enumerate(times)]
+    def events(mid, gaps, md=lambda n: "phone", uid=lambda n: "1", stay=lambda n: 1000 + n):
+        return [
+            {"common": {"mid": mid, "md": md(n), "uid": uid(n)}, "page": {"during_time": stay(n)}, "ts": int(ts)}
+            for n, ts in enumerate(start + np.cumsum(gaps))
+        ]
 
     def browsing(count):
         return [1000 + int(chance.expovariate(1 / 20_000)) for _ in range(count)]
@@ -144,7 +146,8 @@ def test_scripted_devices_are_told_from_people(spark, tmp_path):
         *events("passer-by", [10_000] * 3),
         *events("metronome", [10_000 + chance.randrange(100) for _ in range(60)]),
         *events("too_fast", [chance.randrange(1, 400) for _ in range(60)]),
-        *events("never_sleeps", [timedelta(hours=1) // timedelta(milliseconds=1)] * 22),
+        *events("fixed_stay", browsing(40), stay=lambda n: 3000),
+        *events("never_sleeps", [3_600_000] * 22),
         *events("many_models", browsing(10), md=str),
         *events("many_accounts", browsing(15), uid=str),
     ]
@@ -154,4 +157,4 @@ def test_scripted_devices_are_told_from_people(spark, tmp_path):
 
     signals = dict(automated_device_detection(spark, data).select("mid", "signals").collect())
     assert signals == {"person": "", "passer-by": "", **{name: name for name in SIGNALS}}
-    assert_same_rows(dau_without_automated_devices(spark, data).collect(), [(date(2023, 2, 6).isoformat(), 7, 5, 2)])
+    assert_same_rows(dau_without_automated_devices(spark, data).collect(), [("2023-02-06", 8, 6, 2)])

@@ -30,6 +30,20 @@ def any_spark(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def spark_with_all_tasks(spark):
+    """A session that treats small shuffles like large ones: it neither merges their tasks nor broadcasts them."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def largest_task_share(rows, counted: str) -> float:
+    per_task = dict(rows.groupBy(F.spark_partition_id()).agg(F.count(counted)).collect())
+    return max(per_task.values()) / sum(per_task.values())
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
     facts = frame(spark, "id int, key int", enumerate(skewed_keys(600, 40)))
@@ -39,15 +53,17 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
-def test_a_salted_lookup_spreads_a_hot_key(spark_without_broadcasts, hot_key):
-    spark = spark_without_broadcasts.newSession()
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    facts = spark.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
-    joined = lookup(facts, spark.range(30_000).toDF("key"), "key", spread="id")
-    rows_per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
-    assert sum(rows_per_task.values()) == 30_000
-    assert max(rows_per_task.values()) < 30_000 / 4
+def test_a_salted_lookup_spreads_a_hot_key(spark_with_all_tasks, hot_key):
+    ids = spark_with_all_tasks.range(30_000)
+    facts = ids.selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    assert largest_task_share(lookup(facts, ids.toDF("key"), "key", spread="id"), "id") < 1 / 4
+
+
+def test_a_scan_spreads_copies_that_share_key_and_time(spark_with_all_tasks):
+    rows = spark_with_all_tasks.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "0 AS at")
+    numbered = scan(rows, ["key"], ["at"], number=up_to(F.sum, F.lit(1)))
+    assert largest_task_share(numbered, "number") < 1 / 4
+    assert numbered.selectExpr("count(DISTINCT number)", "max(number)").first() == (10_000, 10_000)
 
 
 @pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("10MB", 10 << 20), ("1g", 1 << 30), ("512b", 512)])
@@ -74,14 +90,15 @@ def test_versions_are_reduced_before_the_shuffle(spark, capsys):
     assert "WindowGroupLimit" in below_shuffle
 
 
-def test_a_sliced_scan_equals_running_aggregates(spark):
-    chance = random.Random(1)
-    rows = [(key or 0, at, chance.choice([None, 1, 5, -2])) for at, key in enumerate(skewed_keys(400, 60))]
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_sliced_scan_equals_running_aggregates(spark_with_all_tasks, hot_key):
+    spark, chance = spark_with_all_tasks, random.Random(1)
+    keys = [key or hot_key for key in skewed_keys(400, 60)]
+    rows = [(key, at, chance.choice([None, 1, 5, -2])) for at, key in enumerate(keys)]
     scanned = scan(
         frame(spark, "key int, at int, value int", rows),
         ["key"],
         ["at"],
-        F.floor(F.col("at") / 7),
         sum_so_far=up_to(F.sum, "value"),
         previous=before(F.max, "at"),
         lowest_to_come=after(F.min, "value"),
@@ -97,17 +114,12 @@ def test_a_sliced_scan_equals_running_aggregates(spark):
     assert_same_rows(scanned.collect(), [expected(*row) for row in rows])
 
 
-def test_an_as_of_join_takes_the_best_version_in_reach(spark):
-    chance = random.Random(2)
+def test_an_as_of_join_takes_the_best_version_in_reach(spark_with_all_tasks):
+    spark, chance = spark_with_all_tasks, random.Random(2)
     facts = [(number, key, chance.randrange(50)) for number, key in enumerate(skewed_keys(300, 50))]
     versions = [(key, chance.randrange(50), seq) for seq, key in enumerate(skewed_keys(90, 50, seed=1))]
-    joined = as_of_join(
-        frame(spark, "id int, key int, at int", facts),
-        frame(spark, "key int, at int, seq int", versions),
-        ["key"],
-        "at",
-        slice_width=4,
-    )
+    history = frame(spark, "key int, at int, seq int", versions)
+    joined = as_of_join(frame(spark, "id int, key int, at int", facts), history, ["key"], "at")
 
     def best(key, at):
         return max((seq for k, t, seq in versions if key is not None and k == key and t <= at), default=None)

@@ -17,6 +17,7 @@ from retailflow.streaming.app_activity import DAILY_DEVICES, record_daily_device
 from retailflow.streaming.daily_sets import DAILY_WATCHERS, record_daily_watchers
 from retailflow.streaming.dimensions import SKUS, SPUS
 from retailflow.streaming.ingest import APP_TOPICS, RAW_APP_LOG, route_app_log
+from retailflow.streaming.live_wide import LIVE_WIDE_TOPIC, publish_live_wide_rows
 from retailflow.streaming.order_facts import (
     ORDER_TOPIC,
     USER_STATE,
@@ -126,6 +127,32 @@ def test_a_timeout_is_withdrawn_when_a_timely_payment_arrives_late(landing):
     assert reported({**order, "order_status": "PAID", "operate_time": at(900)}) == []
 
 
+def test_the_live_join_sends_a_line_once_and_gives_up_on_one_without_order(landing):
+    def line(line_id: int, order_id: int, seconds: int) -> dict:
+        return {"id": line_id, "order_id": order_id, "create_time": at(seconds)}
+
+    next_year = 365 * 86_400
+    landing.deliver("order_detail", line(1, 7, -10), line(1, 7, -10), line(2, 7, 11), line(9, 9, next_year))
+    landing.deliver("order_info", {"id": 8, "create_time": at(0)}, {"id": 9, "create_time": at(next_year)})
+    first_run = publish_live_wide_rows(landing.context)
+    first_run.awaitTermination()
+    assert first_run.recentProgress[0].observedMetrics["line_messages"].rows == 4
+
+    an_hour_on = {"recv_time": NOON + timedelta(hours=1), "create_time": at(3600)}
+    landing.deliver("order_info", {"id": 7, "user_id": 5, "create_time": at(0)}, {"id": 10, **an_hour_on})
+    landing.deliver("order_detail", line(1, 7, -10), line(3, 8, 10), {"id": 4, "order_id": 10, **an_hour_on})
+    landing.run(publish_live_wide_rows)
+    landing.forget_last_commits()
+    landing.deliver("order_detail", {"id": 5, "order_id": 10, **an_hour_on})
+    warehouse = landing.run(publish_live_wide_rows)
+
+    sent = [json.loads(row.payload) for row in warehouse.log(LIVE_WIDE_TOPIC).read().collect()]
+    buyers = [(row["order_detail_id"], row.get("user_id")) for row in sent]
+    assert_same_rows(buyers, [(1, 5), (3, None), (4, None), (5, None)])
+    given_up = warehouse.quarantine("publish_live_wide_rows").read().select("reason", "raw")
+    assert given_up.collect() == [("no_order", '{"order_detail_id":2,"order_id":7}')]
+
+
 def test_a_corrected_line_flows_through_all_layers(landing):
     order = {"id": 1, "create_time": at(0), "final_total_amount": 50, "original_total_amount": 100}
     line = {"id": 5, "order_id": 1, "sku_id": 7, "order_price": "10.00", "create_time": at(10)}
