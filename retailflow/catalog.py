@@ -83,6 +83,8 @@ QUERIES = {
         active_devices.new_device_retention,
         active_devices.rolling_active_devices,
         app_usage.app_log_typed_table,
+        app_usage.daily_visit_quality,
+        app_usage.app_launch_times,
         app_usage.heavy_devices,
         app_usage.device_user_identity,
         journeys.active_to_buyer_conversion,
@@ -108,6 +110,7 @@ QUERIES = {
         orders.order_amount_allocation,
         orders.first_order_with_saved_state,
         orders.order_status_transitions,
+        orders.daily_order_backlog,
         outlet_layers.change_feed_to_spu_revenue,
         outlet_layers.outlet_paid_revenue_stream,
         player_logs.behavior_log_to_tsv,
@@ -193,7 +196,7 @@ VIEWS = {
     "user_history": _stored(dimension_upkeep.USER_HISTORY),
     "user_state": _stored(order_facts.USER_STATE),
     "order_facts": _stored(order_facts.ORDER_DOCUMENTS),
-    "line_facts": order_facts.published_lines,
+    "line_facts": _stored(order_facts.LINE_FACTS),
     "lines_at_arrival": _stored(order_facts.LINES_AT_ARRIVAL),
     "arrival_flags": first_orders.arrival_flags,
     "wide_rows": _stored(order_wide.WIDE),

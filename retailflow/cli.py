@@ -68,7 +68,7 @@ def _feeds(warehouse: Warehouse, args: argparse.Namespace) -> Feeds:
         return KafkaFeeds(args.kafka, args.max_records, dict(pair.split("=", 1) for pair in args.topic))
     if args.captured:
         return TopicFeeds(warehouse, args.captured, args.max_files)
-    return FileFeeds(args.data, args.max_files, args.player_text)
+    return FileFeeds(args.data, args.max_files, args.player_text, must_exist=args.drain)
 
 
 def _configured(name: str, settings_file: str | None) -> Callable[[JobContext], StreamingQuery]:
@@ -111,7 +111,7 @@ def repair_sku_names(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def build_outlet_layers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the outlet's layers, from change envelopes to daily product totals."""
-    context = JobContext(FileFeeds(args.data), Warehouse(spark, args.warehouse), interval=None)
+    context = JobContext(FileFeeds(args.data, must_exist=True), Warehouse(spark, args.warehouse), interval=None)
     outlet_layers.build_outlet_layers(context, Shop(spark, args.data))
 
 

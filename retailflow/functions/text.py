@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.columns import ColumnOrName, column
 
-_STRAY_PERCENT = "%(?![0-9A-Fa-f]{2})"
+_STRAY_PERCENT = "%(?![0-9A-Fa-f][0-9A-Fa-f])"
 _PHONE_LENGTH = 11
 
 

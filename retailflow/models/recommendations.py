@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from retailflow import period
 from retailflow.operators.lookups import lookup
 from retailflow.operators.sequences import scan, up_to
+from retailflow.operators.sizes import shuffle_tasks
 from retailflow.operators.versions import first_rows
 from retailflow.session import materialize
 from retailflow.sources.shop import Shop
@@ -97,7 +98,7 @@ def _candidates(buyers: DataFrame, lists: DataFrame, top: int) -> DataFrame:
         "user_id", "members", f"owned + {top} AS depth", f"explode(array(string(taste), '{_SHOP_LIST}')) AS list"
     )
     blocks = asked.selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_BLOCK})) AS block")
-    places = blocks.repartition("user_id", "block").selectExpr(
+    places = blocks.repartition(shuffle_tasks(buyers.sparkSession), "user_id", "block").selectExpr(
         "*", f"explode(sequence(block, least(block + {_PLACES_PER_BLOCK - 1}, depth))) AS place"
     )
     offers = lookup(places, lists, ["list", "place"], spread="user_id", how="inner")

@@ -23,25 +23,28 @@ _STEPS_PER_PLAN = 5
 _ROWS_PER_TASK = 250_000
 
 
-def _set_aside(items: DataFrame, per_item: int, large: int) -> DataFrame:
-    """Each item's ``per_item`` largest baskets with their ``size``, as far as they are large."""
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > large)
-    in_large = lookup(items, sizes, "basket", spread="item", how="inner")
-    return materialize(first_rows(in_large, ["item"], [F.desc("size"), "basket"], per_item).drop("rank"))
-
-
-def _partners(items: DataFrame, aside: DataFrame) -> DataFrame:
-    """One row per item, basket that is not set aside for it, and other item in that basket."""
-    rest = items.join(aside, ["item", "basket"], "left_anti")
-    others = items.withColumnRenamed("item", "partner")
-    return lookup(rest, others, "basket", spread="item", how="inner").where("item != partner")
-
-
-def _probe(pairs: DataFrame, items: DataFrame, aside: DataFrame) -> DataFrame:
-    """One row per pair and set-aside basket of its item that holds the partner too."""
-    candidates = lookup(pairs.select("item", "partner"), aside, "item", spread="partner", how="inner")
-    members = items.withColumnRenamed("item", "partner")
-    return candidates.join(members, ["basket", "partner"], "left_semi").select("item", "partner")
+class _Baskets:
+    """The baskets, with each item's ``per_item`` largest ones set ``aside`` as far as they are large."""
+
+    def __init__(self, items: DataFrame, per_item: int, large: int):
+        sizes = materialize(items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > large))
+        self._items = items
+        self._in_large = lookup(items, sizes, "basket", spread="item", how="inner")
+        largest_first = [F.desc("size"), "basket"]
+        self.aside = materialize(first_rows(self._in_large, ["item"], largest_first, per_item).drop("rank"))
+
+    def meetings(self) -> DataFrame:
+        """One row per item, basket that is not set aside for it, and other item (``partner``) in that basket."""
+        rest = self._items.join(self.aside, ["item", "basket"], "left_anti")
+        partners = self._items.withColumnRenamed("item", "partner")
+        met = lookup(partners, rest, "basket", spread="partner", how="inner", keys_from=self._in_large)
+        return met.where("item != partner").select("item", "partner")
+
+    def probe(self, pairs: DataFrame) -> DataFrame:
+        """One row per pair and set-aside basket of its item that holds the partner too."""
+        candidates = lookup(pairs.select("item", "partner"), self.aside, "item", spread="partner", how="inner")
+        members = self._in_large.withColumnRenamed("item", "partner")
+        return candidates.join(members, ["basket", "partner"], "left_semi").select("item", "partner")
 
 
 def frequent_pairs(items: DataFrame, min_baskets: int, large: int = LARGE_BASKET) -> DataFrame:
@@ -49,22 +52,23 @@ def frequent_pairs(items: DataFrame, min_baskets: int, large: int = LARGE_BASKET
 
     With one basket fewer than that set aside, each such pair is still met in another.
     """
-    aside = _set_aside(items, min_baskets - 1, large)
-    met = _partners(items, aside).where("item < partner").groupBy("item", "partner").agg(F.count("*").alias("together"))
-    met = materialize(met)
-    both = met.unionByName(_probe(met, items, aside).withColumn("together", F.lit(1)))
-    pairs = both.groupBy("item", "partner").agg(F.sum("together").alias("together"))
-    return pairs.where(F.col("together") >= min_baskets)
+    baskets, pair = _Baskets(items, min_baskets - 1, large), ("item", "partner")
+    met = materialize(baskets.meetings().where("item < partner").groupBy(*pair).agg(F.count("*").alias("together")))
+    both = met.unionByName(baskets.probe(met).withColumn("together", F.lit(1)))
+    return both.groupBy(*pair).agg(F.sum("together").alias("together")).where(F.col("together") >= min_baskets)
 
 
 def partner_counts(items: DataFrame, large: int = LARGE_BASKET) -> DataFrame:
-    """Per item that shares a basket, the number of different ``partners`` it has."""
-    aside = _set_aside(items, 1, large)
-    met = _partners(items, aside).select("item", "partner").distinct()
+    """Per item that shares a basket, the number of different ``partners`` it has.
+
+    Those are the partners it meets, and the other items of its set-aside basket, less those that are both.
+    """
+    baskets = _Baskets(items, 1, large)
+    met = materialize(baskets.meetings().distinct())
     counts = (
         met.selectExpr("item", "1 AS partners")
-        .union(aside.selectExpr("item", "size - 1"))
-        .union(_probe(met, items, aside).selectExpr("item", "-1"))
+        .union(baskets.aside.selectExpr("item", "size - 1"))
+        .union(baskets.probe(met).selectExpr("item", "-1"))
     )
     return counts.groupBy("item").agg(F.sum("partners").alias("partners"))
 

@@ -1,21 +1,30 @@
-"""The shop app's events as a table, and the devices and people behind them."""
+"""The shop app's events as a table, its visits and launches, and the devices and people behind them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import fingerprint, non_empty
-from retailflow.functions.numeric import as_integer, or_zero
-from retailflow.functions.times import iso_day
+from retailflow.functions.numeric import as_integer, or_zero, within
+from retailflow.functions.times import MILLIS, day_of, iso_day
 from retailflow.operators.graphs import connected_components
 from retailflow.operators.lookups import lookup
+from retailflow.operators.sessions import merge_sessions, session_pieces
 from retailflow.operators.sizes import fits_broadcast
 from retailflow.operators.versions import earliest
 from retailflow.session import cached, concurrently, materialize
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse, if_rejected, rejects
-from retailflow.sources.app_log import COMMON_MEMBERS, PLACEHOLDER_DEVICE, is_launch, parse_app_log, read_app_events
+from retailflow.sources.app_log import (
+    COMMON_MEMBERS,
+    PLACEHOLDER_DEVICE,
+    SESSION_GAP_MS,
+    distinct_events,
+    is_launch,
+    parse_app_log,
+    read_app_events,
+)
 from retailflow.sources.tables import read_table
 
 APP_EVENTS = TableSpec(
@@ -30,6 +39,8 @@ APP_EVENTS = TableSpec(
 )
 
 HEAVY_SHARE = 1 / 1000
+LAUNCH_PERCENTILES = {"median_ms": 50, "p95_ms": 95, "slowest_ms": 100}
+_LONGEST_LAUNCH_MS = 600_000
 
 
 def load_app_events(messages: DataFrame, store: Warehouse) -> None:
@@ -66,6 +77,40 @@ def app_log_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(APP_EVENTS).read().drop("digest")
 
 
+def daily_visit_quality(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """The visits that start on each day: how deep and long they are, and how many end after one page at most."""
+    events = read_app_events(spark, data_dir, "page_id")
+    distinct = distinct_events(events, "mid", "ts", F.isnotnull("page_id").alias("is_view"))
+    visits = merge_sessions(session_pieces(distinct, gap_ms), gap_ms)
+    return visits.groupBy(iso_day(day_of("start_ts", MILLIS)).alias("dt")).agg(
+        F.count("*").alias("visits"),
+        F.count_distinct("mid").alias("devices"),
+        F.expr("count_if(page_views <= 1) / count(*) AS bounce_share"),
+        F.avg("page_views").alias("average_page_views"),
+        (F.avg(F.col("end_ts") - F.col("start_ts")) / MILLIS).alias("average_seconds"),
+    )
+
+
+def app_launch_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each version of the app takes to start, to notice a release that has made it slower.
+
+    The percentiles are exact. They come from counts per millisecond, of which a
+    version has a bounded number, since a time over ten minutes is taken for a faulty clock.
+    """
+    milliseconds = within(as_integer("loading_time"), 0, _LONGEST_LAUNCH_MS)
+    launches = read_app_events(spark, data_dir, "vc", "loading_time").withColumn("ms", milliseconds)
+    histogram = distinct_events(launches.where("ms IS NOT NULL"), "vc", "ms").groupBy("vc", "ms").count()
+    same_version = Window.partitionBy("vc")
+    ranked = histogram.withColumns(
+        {"launches": F.sum("count").over(same_version), "as_fast": F.sum("count").over(same_version.orderBy("ms"))}
+    )
+    percentiles = (
+        F.expr(f"min(ms) FILTER (WHERE as_fast * 100 >= launches * {percent}) AS {name}")
+        for name, percent in LAUNCH_PERCENTILES.items()
+    )
+    return ranked.groupBy(F.col("vc").alias("version"), "launches").agg(*percentiles)
+
+
 def heavy_devices(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
     """The devices that send more than ``share`` of all app events. The counts are exact."""
     counts = read_app_events(spark, data_dir).groupBy("mid").agg(F.count("*").alias("events"))

@@ -19,9 +19,13 @@ def basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def skus_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """The pairs of SKUs that share at least ``min_orders`` orders, with confidence and lift."""
     items = basket_items(spark, data_dir)
-    orders = items.groupBy("item").agg(F.count("*").alias("orders"))
+    orders, frequent = concurrently(
+        spark,
+        lambda: materialize(items.groupBy("item").agg(F.count("*").alias("orders"))),
+        lambda: materialize(frequent_pairs(items, min_orders)),
+    )
     basket_count = items.agg(F.count_distinct("basket")).scalar()
-    pairs = frequent_pairs(items, min_orders).selectExpr(
+    pairs = frequent.selectExpr(
         "item AS sku_a", "partner AS sku_b", "together AS pair_orders", "xxhash64(item, partner) AS pair"
     )
     counted = enrich(

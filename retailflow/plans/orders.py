@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from retailflow import period
 from retailflow.functions.numeric import from_cents, line_cents, or_zero, prorate, to_cents
-from retailflow.functions.times import SECONDS, as_time, epoch_of
+from retailflow.functions.times import SECONDS, as_time, day_of, epoch_of, iso_day
 from retailflow.operators.order_lines import first_orders_of, flag_first
 from retailflow.operators.versions import earliest
 from retailflow.session import cached, materialize
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
 from retailflow.sources.shop import ORDER_VERSION, Shop
+from retailflow.sources.tables import read_table
 
 EARLIER_BUYERS = TableSpec("state/earlier_buyers", "user_id bigint, if_consumed string", key=("user_id",))
 LOAD_FLAGS = TableSpec("facts/load_flags", "id bigint, user_id bigint, create_time string, if_first_order string")
@@ -78,26 +79,39 @@ def first_order_with_saved_state(spark: SparkSession, data_dir: str, cut: date =
     return flag_new_orders(orders.where("NOT seen_before").select("id", "newest.*"), warehouse, load_number=0)
 
 
-def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often orders move from one status to another and how long that takes.
+def status_stays(messages: DataFrame) -> DataFrame:
+    """The time each order spends in each status: ``since`` and ``until`` in epoch seconds, and its ``next_status``.
 
-    An order enters each status once, at the earliest message that has it.
+    An order enters each status once, at the earliest message that has it, so the window sees a handful of rows.
     """
-    moment = epoch_of(as_time(F.coalesce("operate_time", "create_time")), SECONDS)
-    messages = Shop(spark, data_dir).messages("order_info").select("id", "order_status", moment.alias("second"), "seq")
-    entries = earliest(messages.dropna(), ["id", "order_status"], ["second", "seq"])
-    history = Window.partitionBy("id").orderBy("second", "seq")
-    moves = entries.select(
-        F.lag("order_status").over(history).alias("from_status"),
-        F.col("order_status").alias("to_status"),
-        (F.col("second") - F.lag("second").over(history)).alias("seconds"),
+    since = epoch_of(as_time(F.coalesce("operate_time", "create_time")), SECONDS)
+    timed = messages.select("id", "order_status", since.alias("since"), "seq").dropna()
+    history = Window.partitionBy("id").orderBy("since", "seq")
+    return earliest(timed, ["id", "order_status"], ["since", "seq"]).select(
+        "order_status",
+        "since",
+        F.lead("since").over(history).alias("until"),
+        F.lead("order_status").over(history).alias("next_status"),
     )
-    return (
-        moves.where("from_status IS NOT NULL")
-        .groupBy("from_status", "to_status")
-        .agg(
-            F.count("*").alias("moves"),
-            F.avg("seconds").alias("average_seconds"),
-            F.max("seconds").alias("max_seconds"),
-        )
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often orders move from one status to another and how long that takes."""
+    moves = status_stays(read_table(spark, data_dir, "order_info")).where("next_status IS NOT NULL")
+    seconds = F.col("until") - F.col("since")
+    return moves.groupBy(F.col("order_status").alias("from_status"), F.col("next_status").alias("to_status")).agg(
+        F.count("*").alias("moves"), F.avg(seconds).alias("average_seconds"), F.max(seconds).alias("max_seconds")
+    )
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders stand in each status, such as paid but not shipped, at the end of each day that changes it."""
+    stays = status_stays(read_table(spark, data_dir, "order_info"))
+    changes = stays.selectExpr("order_status", "stack(2, since, true, until, false) AS (second, enters)")
+    days = (
+        changes.where("second IS NOT NULL")
+        .groupBy(iso_day(day_of("second", SECONDS)).alias("dt"), "order_status")
+        .agg(F.expr("count_if(enters) AS entered"), F.expr("count_if(NOT enters) AS exited"))
     )
+    days_so_far = Window.partitionBy("order_status").orderBy("dt")
+    return days.withColumn("orders", F.sum(F.col("entered") - F.col("exited")).over(days_so_far))

@@ -14,16 +14,16 @@ from retailflow.functions.strict_json import with_json
 from retailflow.functions.text import (
     form_value,
     from_first_brace,
+    has_stray_percent,
     lenient_url_decode,
     single_line,
     tab_fields,
-    url_decode,
     with_field,
 )
 from retailflow.functions.times import compact_day
 from retailflow.operators.sizes import estimated_bytes
 from retailflow.session import concurrently, materialize, scratch_folder
-from retailflow.sinks.files import overwrite_days, rejects_path, write_text
+from retailflow.sinks.files import rejects_path, write_text
 from retailflow.sinks.named_tables import overwrite_table_days, scratch_table
 from retailflow.sinks.warehouse import if_rejected, rejects
 from retailflow.sources.player_log import FIELD_COUNT, NICKNAME_FIELD, parse_player_log, with_form
@@ -83,6 +83,18 @@ def behavior_log_to_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_player_records(spark, table_path(data_dir, "behavior_log"), scratch_folder(spark, "player-records"))
 
 
+def _lines_of_day(spark: SparkSession, input_path: str, day: date | None) -> DataFrame:
+    """The lines with their load day ``dt``: all raw text lines, or the lines of a Parquet log that arrived that day."""
+    lines = read_lines(spark, input_path, "behavior_log")
+    if day is None:
+        return lines.withColumn("dt", compact_day("recv_time"))
+    if is_parquet(input_path):
+        # As a range on the bare column, the condition reaches the scan.
+        start = f"timestamp_ntz '{day.isoformat()}'"
+        lines = lines.where(f"recv_time >= {start} AND recv_time < {start} + INTERVAL 1 DAY")
+    return lines.withColumn("dt", F.lit(f"{day:%Y%m%d}"))
+
+
 def load_player_log(
     spark: SparkSession,
     input_path: str,
@@ -93,24 +105,20 @@ def load_player_log(
 ) -> None:
     """Replace a day's partition of ``table`` with the event type and log text of that day's lines.
 
-    Raw text files are taken to be that day's log; of a Parquet log, the lines
-    that arrived on that day are taken. Without a day, every day of arrival is loaded in one pass.
+    Without a day, every day of arrival is loaded in one pass. Each run adds the
+    lines that it cannot decode to the quarantine, with the time of the run.
     """
-    lines = read_lines(spark, input_path, "behavior_log").withColumn("dt", compact_day("recv_time"))
-    day = load_day and load_day.strftime("%Y%m%d")
-    if day:
-        lines = lines.where(F.col("dt") == day) if is_parquet(input_path) else lines.withColumn("dt", F.lit(day))
+    lines = _lines_of_day(spark, input_path, load_day)
     forms = with_form(lines).select(*lines.columns, computed_once(F.col("form")).alias("form"))
-    reason = F.when(F.isnull("form"), "field_count").when(url_decode("form").isNull(), "bad_escape")
-    judged = forms.withColumn("reason", reason)
-    rows = judged.where("reason IS NULL").select(
+    reason = F.when(F.isnull("form"), "field_count").when(has_stray_percent("form"), "bad_escape")
+    rows = forms.where(reason.isNull()).select(
         form_value("form", "ltype").alias("en_type"), form_value("form", "log").alias("log_str"), "dt"
     )
-    rejected = judged.where("reason IS NOT NULL").selectExpr("line_id AS position", "reason", "line AS raw", "dt")
+    rejected = rejects(forms.withColumn("reason", reason), "line_id", "line", "dt", "now() AS loaded_at")
     concurrently(
         spark,
-        lambda: overwrite_table_days(rows, table, location, day),
-        lambda: overwrite_days(rejected, quarantine_path),
+        lambda: overwrite_table_days(rows, table, location, load_day and f"{load_day:%Y%m%d}"),
+        lambda: rejected.write.mode("append").parquet(quarantine_path),
     )
 
 

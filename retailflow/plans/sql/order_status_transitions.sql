@@ -1,14 +1,7 @@
-WITH entries AS (
-    SELECT id, seq, order_status, epoch(TRY_CAST(time AS TIMESTAMP))::BIGINT AS second
-    FROM (SELECT *, coalesce(operate_time, create_time) AS time FROM order_info)
-    WHERE order_status IS NOT NULL AND strftime(TRY_CAST(time AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = time
-      AND time >= '1970' AND time < '2100'
-    QUALIFY row_number() OVER (PARTITION BY id, order_status ORDER BY time, seq) = 1
-)
 SELECT from_status, to_status, count(*) AS moves, avg(seconds) AS average_seconds, max(seconds) AS max_seconds
 FROM (
     SELECT order_status AS from_status, lead(order_status) OVER history AS to_status, lead(second) OVER history - second AS seconds
-    FROM entries
+    FROM status_entries
     WINDOW history AS (PARTITION BY id ORDER BY second, seq)
 )
 WHERE to_status IS NOT NULL

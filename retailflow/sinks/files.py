@@ -17,12 +17,3 @@ def write_text(lines: DataFrame, path: str, files: int | None = None) -> None:
 def rejects_path(output_path: str) -> str:
     """Where a batch job quarantines the input that did not make it into ``output_path``."""
     return f"{output_path.rstrip('/')}.rejected"
-
-
-def overwrite_days(rows: DataFrame, path: str, day: str = "dt") -> None:
-    """Replace the day folders that ``rows`` has rows for and keep all others.
-
-    Rebalancing gives a small day one file and splits a large day over several tasks.
-    """
-    writer = rows.hint("rebalance", day).write.partitionBy(day)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailflow import folders
 from retailflow.session import scratch_folder
@@ -15,9 +16,7 @@ def scratch_table(spark: SparkSession, label: str) -> tuple[str, str]:
     return f"{label}_{uuid.uuid4().hex}", scratch_folder(spark, label)
 
 
-def _create_if_missing(spark: SparkSession, table: str, columns: str, location: str | None) -> None:
-    if spark.catalog.tableExists(table):
-        return
+def _create(spark: SparkSession, table: str, columns: str, location: str | None) -> None:
     place = "LOCATION :location" if location else ""
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet PARTITIONED BY (dt) "
@@ -28,13 +27,24 @@ def _create_if_missing(spark: SparkSession, table: str, columns: str, location:
         spark.catalog.recoverPartitions(table)
 
 
+def _overwrites_dynamically(spark: SparkSession, table: str) -> bool:
+    if spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "dynamic":
+        return True
+    description = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table})
+    return not description.where(F.col("data_type").ilike("%partitionOverwriteMode=dynamic%")).isEmpty()
+
+
 def overwrite_table_days(rows: DataFrame, table: str, location: str | None = None, day: str | None = None) -> None:
     """Replace the partitions of the days in ``rows``, whose last column is ``dt``, and keep all others.
 
     If ``day`` is given, exactly that partition is replaced, even by no rows.
     """
     spark = rows.sparkSession
-    _create_if_missing(spark, table, rows.schema.toDDL(), location)
+    if not spark.catalog.tableExists(table):
+        _create(spark, table, rows.schema.toDDL(), location)
+    elif day is None and not _overwrites_dynamically(spark, table):
+        raise ValueError(f"{table} would lose its other days; load it day by day or set partitionOverwriteMode")
+
     if day is None:
         rows.hint("rebalance", "dt").write.insertInto(table, overwrite=True)
     else:

@@ -51,9 +51,9 @@ def if_rejected(raw: str) -> Column:
     return F.when(F.isnotnull("reason"), F.col(raw)).alias(raw)
 
 
-def rejects(rows: DataFrame, position: str, raw: str) -> DataFrame:
+def rejects(rows: DataFrame, position: str, raw: str, *further: str) -> DataFrame:
     """The rows that have a ``reason``, in the shape in which they are quarantined."""
-    return rows.where("reason IS NOT NULL").selectExpr(f"{position} AS position", "reason", f"{raw} AS raw")
+    return rows.where("reason IS NOT NULL").selectExpr(f"{position} AS position", "reason", f"{raw} AS raw", *further)
 
 
 @dataclass(frozen=True)

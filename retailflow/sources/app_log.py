@@ -23,6 +23,7 @@ COMMON_MEMBERS = ("uid", "ar", "ba", "ch", "md", "os", "vc")
 _DETAIL_PATHS = {
     **{name: f"common.{name}" for name in COMMON_MEMBERS},
     "start": "start",
+    "loading_time": "start.loading_time",
     "page_id": "page.page_id",
     "during_time": "page.during_time",
     "displays": "displays[]",

@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow import folders
 from retailflow.functions.times import MICROS, time_of
 from retailflow.sources.change_feed import ROW_TOPIC_PREFIX, typed_records
 from retailflow.sources.schemas import RECORD_FEEDS, SCHEMAS, column_names, source_tables
@@ -36,19 +37,24 @@ class FileFeeds:
 
     :param max_files: the cap on each feed's intake per batch.
     :param player_text_dir: a folder of raw text files to take the player log from instead.
+    :param must_exist: whether a missing feed is an error, rather than one that has yet to deliver.
     """
 
     data_dir: str
     max_files: int | None = DEFAULT_FILES_PER_BATCH
     player_text_dir: str | None = None
+    must_exist: bool = False
 
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
         reader = spark.readStream.options(**file_stream_options(self.max_files))
         if name == "behavior_log" and self.player_text_dir:
             return player_lines_from_text(reader.text(self.player_text_dir))
+        path = table_path(self.data_dir, name)
+        if self.must_exist and not folders.exists(spark, path):
+            raise FileNotFoundError(path)
         # As a pattern, the path may be a single file or a folder, and need not exist yet.
         rows = reader.schema(SCHEMAS[name]).parquet(table_path(self.data_dir, f"{{{name}}}"))
-        return spread_for_parsing(rows, name, table_path(self.data_dir, name))
+        return spread_for_parsing(rows, name, path)
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,17 @@ distinct_app_events AS (
     QUALIFY row_number() OVER (PARTITION BY message ORDER BY seq) = 1
 ),
 device_days AS (SELECT DISTINCT mid, day FROM app_events),
+app_sessions AS (
+    SELECT mid, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS events, count(page_id) AS page_views
+    FROM (
+        SELECT *, sum(opens) OVER (PARTITION BY mid ORDER BY ts, seq) AS session
+        FROM (
+            SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts, seq) > 1800000, true)::INTEGER AS opens
+            FROM distinct_app_events
+        )
+    )
+    GROUP BY mid, session
+),
 
 player_lines AS (
     SELECT *, CASE WHEN len(fields) = 10 THEN fields[10] END AS form,
@@ -111,6 +122,13 @@ current_orders AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY operate_time DESC NULLS LAST, seq DESC) = 1
 ),
 dated_orders AS (SELECT * FROM current_orders WHERE created IS NOT NULL),
+status_entries AS (
+    SELECT id, seq, order_status, epoch(TRY_CAST(time AS TIMESTAMP))::BIGINT AS second
+    FROM (SELECT *, coalesce(operate_time, create_time) AS time FROM order_info)
+    WHERE order_status IS NOT NULL AND strftime(TRY_CAST(time AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = time
+      AND time >= '1970' AND time < '2100'
+    QUALIFY row_number() OVER (PARTITION BY id, order_status ORDER BY time, seq) = 1
+),
 current_lines AS (
     SELECT *, CASE WHEN strftime(TRY_CAST(create_time AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = create_time
                     AND create_time >= '1970' AND create_time < '2100' THEN TRY_CAST(create_time AS TIMESTAMP) END AS created,

@@ -39,7 +39,7 @@ class JobContext:
     @classmethod
     def replay(cls, spark: SparkSession, data_dir: str, max_files: int | None = DEFAULT_FILES_PER_BATCH) -> JobContext:
         """Work off the feeds in ``data_dir`` once, into an empty scratch warehouse."""
-        return cls(FileFeeds(data_dir, max_files), Warehouse.scratch(spark), interval=None)
+        return cls(FileFeeds(data_dir, max_files, must_exist=True), Warehouse.scratch(spark), interval=None)
 
     @property
     def spark(self) -> SparkSession:

@@ -122,10 +122,14 @@ PRODUCT_COLUMNS = (
 )
 
 
-def with_product(lines: DataFrame, warehouse: Warehouse, spread: str) -> DataFrame:
-    """Add the product, trademark and category of each line's SKU; nulls where it is unknown."""
-    products = SKUS.for_facts(warehouse, lines, "sku_id", *schemas.column_names(PRODUCT_COLUMNS))
-    return lookup(lines, products, "sku_id", spread=spread)
+def with_product(lines: DataFrame, warehouse: Warehouse, spread: str, keys_from: DataFrame | None = None) -> DataFrame:
+    """Add the product, trademark and category of each line's SKU; nulls where it is unknown.
+
+    :param keys_from: the same lines, or more, where they are cheaper to read.
+    """
+    keys_from = lines if keys_from is None else keys_from
+    products = SKUS.for_facts(warehouse, keys_from, "sku_id", *schemas.column_names(PRODUCT_COLUMNS))
+    return lookup(lines, products, "sku_id", spread=spread, keys_from=keys_from)
 
 
 def load_dimensions(warehouse: Warehouse, data_dir: str, *dimensions: Dimension) -> None:

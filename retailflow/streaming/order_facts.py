@@ -45,6 +45,7 @@ USER_STATE = TableSpec(
     key=("user_id",),
 )
 ORDER_TOPIC = topic_spec("order_facts", "seq bigint")
+LINE_FACTS = TableSpec("facts/lines", f"seq bigint, msg_key string, {LINE_FACT}")
 LINE_TOPIC = topic_spec("line_facts", "seq bigint")
 
 _SKU_VALUES = "sku_seq bigint, price string, spu_id bigint, tm_id bigint, category3_id bigint"
@@ -123,25 +124,21 @@ def order_fact_stream(spark: SparkSession, data_dir: str, today: date = period.L
 
 
 def publish_line_facts(context: JobContext) -> StreamingQuery:
-    """Send every order-line message with its product to ``DW_ORDER_DETAIL``, keyed by its order."""
+    """Store every order-line message with its product, and send it to ``DW_ORDER_DETAIL``, keyed by its order."""
 
     def process(batch: DataFrame, store: Warehouse) -> None:
-        lines = with_product(batch, store, spread="seq")
-        store.publish(LINE_TOPIC, as_messages(lines, "DW_ORDER_DETAIL", "order_id", column_names(LINE_FACT)))
+        lines = with_product(batch, store, spread="seq").withColumn("msg_key", F.col("order_id").cast("string"))
+        written = store.log(LINE_FACTS).append(lines).written()
+        store.publish(LINE_TOPIC, as_messages(written, "DW_ORDER_DETAIL", "msg_key", column_names(LINE_FACT)))
 
     return context.start("publish_line_facts", context.stream("order_detail").drop("recv_time"), process)
 
 
-def published_lines(warehouse: Warehouse) -> DataFrame:
-    messages = warehouse.log(LINE_TOPIC).read()
-    return messages.select("seq", "msg_key", F.inline(F.array(F.from_json("payload", LINE_FACT))))
-
-
 def order_detail_fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order-line message with its product, trademark and category, as read from the topic."""
+    """Each order-line message with its product, trademark and category, and the key it was sent under."""
     context = JobContext.replay(spark, data_dir)
     load_dimensions(context.warehouse, data_dir, SKUS)
-    return published_lines(context.run(publish_line_facts))
+    return context.run(publish_line_facts).log(LINE_FACTS).read()
 
 
 def stamp_lines_with_sku(context: JobContext) -> StreamingQuery:

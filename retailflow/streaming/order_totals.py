@@ -85,7 +85,7 @@ def spu_revenue(warehouse: Warehouse) -> DataFrame:
 
 
 def backfill_wide_changes(warehouse: Warehouse, shop: Shop, bound_seconds: int = DEFAULT_BOUND_SECONDS) -> None:
-    """Fill the change log of the wide table in one pass over the history, without running the join as a stream."""
+    """Fill the change log of the wide table in one pass over the history, in a warehouse that runs no wide join."""
     lines = shop.lines("order_id", "sku_id", "order_price", "sku_num", "create_time")
     orders = shop.orders("create_time", "final_total_amount", "original_total_amount")
     matched = pair_lines(lines, orders, bound_seconds).where("reason IS NULL")

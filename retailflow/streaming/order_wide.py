@@ -94,9 +94,10 @@ def join_orders_and_lines(context: JobContext, bound_seconds: int = DEFAULT_BOUN
         )
         lines = line_table.with_stored(changed_lines, changed_orders.selectExpr("id AS order_id"))
         orders = order_table.with_stored(changed_orders, changed_lines.selectExpr("order_id AS id"))
-        matched = _pairs(with_product(lines, store, spread="id"), orders, bound_seconds).where("reason IS NULL")
+        matched = _pairs(lines, orders, bound_seconds).where("reason IS NULL")
+        rows = as_wide_rows(with_product(matched, store, spread="order_detail_id", keys_from=lines))
         previous = wide.fetch(lines.selectExpr("id AS order_detail_id"))
-        written = wide.replace(previous, as_wide_rows(matched).select(*wide.columns)).written()
+        written = wide.replace(previous, rows.select(*wide.columns)).written()
         concurrently(
             store.spark,
             lambda: store.log(WIDE_CHANGES).append(wide_changes(previous, -1).union(wide_changes(written, 1))),

@@ -1,9 +1 @@
-SELECT mid, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS events, count(page_id) AS page_views
-FROM (
-    SELECT *, sum(opens) OVER (PARTITION BY mid ORDER BY ts, seq) AS session
-    FROM (
-        SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts, seq) > 1800000, true)::INTEGER AS opens
-        FROM distinct_app_events
-    )
-)
-GROUP BY mid, session
+SELECT * FROM app_sessions

@@ -215,11 +215,12 @@ class _Maker(random.Random):
         no_displays = [None, 7, '{"item":1,"item_type":"sku_id"}']
         displays = [self.pick([self.display()], no_displays) for _ in range(self.randrange(4))]
         ts = epoch_ms(self.moment(anchor)) + self.choice([0, 0, 1])
+        launch = {"entry": "icon", "loading_time": self.integer(self.choice([-1, 0, 900, 900, 1500, 600_001]))}
         members = {
             "common": self.pick([common], [None, "text", [common], _MISSING], 0.05),
             "displays": self.pick([displays], [None, self.display(), "", _MISSING], 0.3),
             "page": self.pick([self.page()], [None, "home", [], _MISSING], 0.2),
-            "start": self.pick([_MISSING], [None, "", {}, {"entry": "icon"}, 0, False], 0.4),
+            "start": self.pick([_MISSING], [None, "", {}, 0, False, launch, launch], 0.4),
             "ts": self.pick([self.integer(ts)], [-1, 4102444800000], 0.03),
         }
         return {"recv_time": self.arrival(anchor), "message": self.message(members)}

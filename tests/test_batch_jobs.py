@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from retailflow.check_sql import check_sql
 from retailflow.plans.active_devices import DAILY_TOTALS, store_daily_totals
 from retailflow.plans.app_usage import APP_EVENTS, app_log_typed_table, load_app_events
 from retailflow.plans.change_audits import type_line_changes
@@ -17,14 +18,21 @@ from retailflow.plans.dimension_upkeep import USER_HISTORY, merge_user_history,
 from retailflow.plans.member_activity import release_masked_lines, store_activity_by_day
 from retailflow.plans.orders import EARLIER_BUYERS, flag_new_orders, mark_buyers
 from retailflow.plans.outlet_layers import TOTALS_LAYER, build_outlet_layers, change_feed_to_spu_revenue
-from retailflow.plans.player_logs import export_player_records, load_player_log, repair_nicknames
+from retailflow.plans.player_logs import (
+    behavior_log_day_partition,
+    export_player_records,
+    load_player_log,
+    preview,
+    repair_nicknames,
+    store_player_forms,
+)
 from retailflow.plans.sales import flash_sale_bursts
 from retailflow.sinks.files import rejects_path
 from retailflow.sources.schemas import SCHEMAS
 from retailflow.sources.shop import Shop
 from retailflow.sources.tables import read_table, table_path
 from retailflow.streaming.dimensions import SKUS, SPUS
-from tests.comparison import assert_matches_sql, assert_same_rows, frame, run_with_views
+from tests.comparison import assert_matches_sql, assert_same_rows, frame, run_sql, run_with_views
 from tests.landing import NOON
 from tests.odd_feeds import make_feeds, player_line, write_feeds
 
@@ -71,6 +79,26 @@ def test_loading_a_day_again_replaces_only_that_day(spark, tmp_path):
     assert_same_rows(load(6, "no usable line"), [("20230207", "a&b=c")])
 
 
+def test_one_day_of_a_parquet_log_is_loaded_without_the_others(spark, odd_data, tmp_path):
+    table, source = f"events_{uuid.uuid4().hex}", table_path(odd_data, "behavior_log")
+    spark.sql(f"CREATE TABLE {table} (en_type string, log_str string, dt string) USING parquet PARTITIONED BY (dt)")
+    load_player_log(spark, source, date(2023, 2, 7), table, str(tmp_path / "rejected"))
+    with pytest.raises(ValueError, match="would lose its other days"):
+        load_player_log(spark, source, None, table, str(tmp_path / "rejected"))
+    _, expected = run_sql(f"{check_sql(behavior_log_day_partition)} WHERE dt = '20230207'", odd_data)
+    assert expected
+    assert_same_rows(spark.table(table).collect(), expected)
+
+
+def test_storing_several_days_keeps_the_days_not_among_them(spark):
+    table = f"forms_{uuid.uuid4().hex}"
+    for load, days in enumerate([(6, 7), (7, 8)]):
+        lines = [(load, datetime(2023, 2, day), player_line({})) for day in days]
+        store_player_forms(frame(spark, SCHEMAS["behavior_log"], lines), table)
+    stored = preview(spark, table).select("dt", "line_id")
+    assert_same_rows(stored.collect(), [("20230206", 0), ("20230207", 1), ("20230208", 1)])
+
+
 def test_activity_lands_in_the_folder_of_its_own_day(spark, tmp_path):
     lines = [activity_line(), activity_line(level="2"), activity_line(time=86_400), activity_line(time="soon"), ""]
     events = store_activity_by_day(spark, text_file(tmp_path, *lines), str(tmp_path / "days"))

@@ -5,25 +5,30 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from retailflow.plans.active_devices import dau_response
 from retailflow.plans.outlet_layers import run_streaming_layers
 from retailflow.sources.feeds import FileFeeds
 from retailflow.streaming.app_activity import DAILY_DEVICES, record_daily_devices
+from retailflow.streaming.context import JobContext
 from retailflow.streaming.daily_sets import DAILY_WATCHERS, record_daily_watchers
 from retailflow.streaming.dimensions import SKUS, SPUS
 from retailflow.streaming.ingest import APP_TOPICS, RAW_APP_LOG, route_app_log
 from retailflow.streaming.live_wide import LIVE_WIDE_TOPIC, publish_live_wide_rows
 from retailflow.streaming.order_facts import (
+    LINE_FACT,
+    LINE_FACTS,
+    LINE_TOPIC,
     ORDER_TOPIC,
     USER_STATE,
     publish_line_facts,
     publish_order_facts,
-    published_lines,
 )
 from retailflow.streaming.order_feeds import row_counts
 from retailflow.streaming.order_totals import spu_revenue
@@ -53,6 +58,11 @@ def test_the_cap_on_intake_cuts_the_backlog_into_batches(landing):
     assert [batch.numInputRows for batch in query.recentProgress] == [2, 1]
 
 
+def test_a_replay_does_not_take_a_missing_feed_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        JobContext.replay(spark, str(tmp_path)).run(SPUS.sync)
+
+
 def test_a_running_job_sees_the_dimension_as_it_then_stands(landing):
     running = publish_line_facts(replace(landing.context, interval="100 milliseconds"))
     try:
@@ -63,7 +73,7 @@ def test_a_running_job_sees_the_dimension_as_it_then_stands(landing):
             running.processAllAvailable()
     finally:
         running.stop()
-    assert dict(published_lines(landing.warehouse).select("id", "spu_id").collect()) == {1: 100, 2: 200}
+    assert dict(landing.warehouse.log(LINE_FACTS).read().select("id", "spu_id").collect()) == {1: 100, 2: 200}
 
 
 def test_a_failing_job_stops_those_that_run_beside_it(spark, landing):
@@ -107,6 +117,15 @@ def test_every_app_message_is_kept_raw_and_either_routed_or_quarantined(landing)
     assert (warehouse.log(RAW_APP_LOG).read().count(), warehouse.quarantine("route_app_log").read().count()) == (3, 1)
 
 
+def test_the_lines_of_an_order_are_published_together(spark, odd_data):
+    warehouse = JobContext.replay(spark, odd_data).run(publish_line_facts)
+    sent = warehouse.log(LINE_TOPIC).read()
+    keys_in_stored_order = [key for key, _ in groupby(row.msg_key for row in sent.collect())]
+    assert len(keys_in_stored_order) == len(set(keys_in_stored_order))
+    received = sent.select("seq", "msg_key", F.inline(F.array(F.from_json("payload", LINE_FACT))))
+    assert_same_rows(received.collect(), warehouse.log(LINE_FACTS).read().collect())
+
+
 def test_an_order_that_loses_the_first_order_flag_is_sent_again(landing):
     for order_id, seconds in ((2, 60), (1, 0)):
         landing.deliver("order_info", {"id": order_id, "user_id": 9, "create_time": at(seconds)})
