@@ -49,7 +49,7 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.data), args.output)
 
 
-def run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+def ask_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ask in SQL about what the jobs have stored in a warehouse."""
     register_views(Warehouse(spark, args.warehouse))
     _deliver(spark.sql(args.statement), args.output)
@@ -83,10 +83,16 @@ def run_streams(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run streaming jobs against a warehouse."""
     warehouse = Warehouse(spark, args.warehouse, args.publish_to, _database(args.database))
     context = JobContext(_feeds(warehouse, args), warehouse, None if args.drain else args.interval, args.recovery)
-    context.run(*(_configured(name, args.settings) for name in args.jobs))
+    jobs = [_configured(name, args.settings) for name in args.jobs]
+    if args.drain:
+        # One after the other, so that each finds what those before it have written.
+        for job in jobs:
+            context.run(job)
+    else:
+        context.run(*jobs)
 
 
-def load_dimensions(spark: SparkSession, args: argparse.Namespace) -> None:
+def fill_dimensions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill the six dimension tables from all messages so far."""
     tables = (dimensions.PROVINCES, dimensions.users_on(args.today), dimensions.SKUS)
     dimensions.load_dimensions(Warehouse(spark, args.warehouse), args.data, *tables)
@@ -187,7 +193,7 @@ def _add_stream_options(stream: argparse.ArgumentParser) -> None:
     stream.add_argument("--settings", metavar="FILE", help="job parameters, one TOML section per job")
     stream.add_argument("--recovery", help="the folder for saved positions; by default inside the warehouse")
     stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between batches")
-    stream.add_argument("--drain", action="store_true", help="work off what has arrived, then stop")
+    stream.add_argument("--drain", action="store_true", help="work off what has arrived, job by job, then stop")
     stream.add_argument("--max-files", type=int, default=DEFAULT_FILES_PER_BATCH, help="per feed and batch")
     stream.add_argument("--max-records", type=int, default=DEFAULT_RECORDS_PER_BATCH, help="per feed and batch")
 
@@ -207,13 +213,13 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", run_query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("data", help="the folder that holds the feeds as NAME.parquet")
-    sql = command("sql", run_sql, "warehouse", "statement")
+    sql = command("sql", ask_warehouse, "warehouse", "statement")
     watchers = command("watchers", count_watchers, "warehouse", "first_day", "last_day")
     for report in (query, sql, watchers):
         report.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
     _add_stream_options(command("stream", run_streams, "warehouse"))
 
-    load = command("load-dimensions", load_dimensions, "warehouse", "data")
+    load = command("load-dimensions", fill_dimensions, "warehouse", "data")
     load.add_argument("--today", type=date.fromisoformat, help="the day for which ages are worked out")
     seed = command("import-dimension", import_dimension, "warehouse", "database", "table")
     seed.add_argument("dimension", choices=dimensions.DIMENSIONS)

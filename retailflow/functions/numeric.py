@@ -11,8 +11,8 @@ MONEY = "decimal(20,2)"
 _EXACT_IN_DOUBLE = 1e12
 
 _INTEGER = r"\A-?[0-9]+\z"
-# The second form is how Spark's JSON reader spells very large and very small fractions.
-_NUMBER = r"\A-?(?:[0-9]+(?:\.[0-9]+)?|[1-9]\.[0-9]+E-?[0-9]+)\z"
+# The second form is how Spark's JSON reader spells fractions from 10^7 up and below 10^-3.
+_NUMBER = r"\A-?(?:[0-9]+(?:\.[0-9]+)?|[1-9]\.[0-9]+E(?:[7-9]|-[4-9]|-?[1-9][0-9]+))\z"
 
 
 def as_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:

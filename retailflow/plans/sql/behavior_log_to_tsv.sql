@@ -8,7 +8,8 @@ FROM (
     SELECT line_id, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc
     FROM (
         SELECT line_id,
-               regexp_extract(url_decode(replace(regexp_replace(form, '(%[0-9A-Fa-f]{2})|%', '\1', 'g'), '+', ' ')), '(?s)\{.*') AS payload
+               regexp_extract(url_decode(replace(regexp_replace(form, '(%[0-9A-Fa-f]{2})|%', '\1', 'g'), '+', ' ')),
+                   '(?s)\{.*') AS payload
         FROM player_lines
     )
 )

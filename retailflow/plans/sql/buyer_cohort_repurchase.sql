@@ -3,7 +3,9 @@ WITH orders_by_week AS (
     FROM dated_orders
     WHERE user_id IS NOT NULL
 )
-SELECT cohort::VARCHAR AS cohort_week, ((week - cohort) // 7)::INTEGER AS week_offset, count(DISTINCT user_id) AS buyers, cohort_size,
+SELECT cohort::VARCHAR AS cohort_week, ((week - cohort) // 7)::INTEGER AS week_offset,
+       count(DISTINCT user_id) AS buyers, cohort_size,
        buyers / cohort_size AS share, coalesce(sum(final_total_amount), 0) AS amount
-FROM orders_by_week JOIN (SELECT cohort, count(DISTINCT user_id) AS cohort_size FROM orders_by_week GROUP BY cohort) USING (cohort)
+FROM orders_by_week JOIN (SELECT cohort, count(DISTINCT user_id) AS cohort_size FROM orders_by_week
+    GROUP BY cohort) USING (cohort)
 GROUP BY cohort, week, cohort_size

@@ -1,8 +1,10 @@
 WITH
 by_row AS (
-    SELECT source_table, id, lower(change_type) AS change_type, ts AS change_second FROM row_envelopes WHERE source_database = 'outlet'
+    SELECT source_table, id, lower(change_type) AS change_type, ts AS change_second FROM row_envelopes
+    WHERE source_database = 'outlet'
 ),
-by_statement AS (SELECT source_table, id, lower(change_type), es // 1000 FROM statement_rows WHERE source_database = 'outlet')
+by_statement AS (SELECT source_table, id, lower(change_type), es // 1000 FROM statement_rows
+    WHERE source_database = 'outlet')
 SELECT * FROM (
     SELECT *, 'canal_log' AS missing_from FROM (FROM by_row EXCEPT FROM by_statement)
     UNION ALL SELECT *, 'maxwell_log' FROM (FROM by_statement EXCEPT FROM by_row)

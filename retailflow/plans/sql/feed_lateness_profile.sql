@@ -6,7 +6,8 @@ times AS (
 epochs AS (
     SELECT 'app_log' AS feed, recv_time, 1000 AS unit, CASE WHEN json_valid(message) THEN message ->> 'ts' END AS text
     FROM app_log
-    UNION ALL SELECT 'canal_log', recv_time, 1000, CASE WHEN json_valid(message) THEN message ->> 'es' END FROM canal_log
+    UNION ALL SELECT 'canal_log', recv_time, 1000, CASE WHEN json_valid(message) THEN message ->> 'es' END
+    FROM canal_log
     UNION ALL SELECT 'maxwell_log', recv_time, 1, ts::VARCHAR FROM row_envelopes
     UNION ALL SELECT 'behavior_log', recv_time, 1, ts::VARCHAR FROM player_payloads
 ),

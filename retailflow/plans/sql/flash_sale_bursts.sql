@@ -1,6 +1,7 @@
 WITH
 minutes AS (
-    SELECT dt, date_trunc('minute', created) AS minute, count(*) AS orders, coalesce(sum(final_total_amount), 0) AS amount
+    SELECT dt, date_trunc('minute', created) AS minute, count(*) AS orders,
+           coalesce(sum(final_total_amount), 0) AS amount
     FROM dated_orders
     GROUP BY ALL
 ),

@@ -6,7 +6,8 @@ cents AS (
     FROM current_lines d JOIN current_orders o ON o.id = d.order_id
 ),
 shares AS (
-    SELECT *, coalesce(sign(paid * part) * sign(whole) * ((2 * abs(paid * part) + abs(whole)) // (2 * abs(whole))), 0) AS share
+    SELECT *, coalesce(sign(paid * part) * sign(whole) * ((2 * abs(paid * part) + abs(whole)) // (2 * abs(whole))),
+               0) AS share
     FROM cents
 )
 SELECT id AS order_detail_id, order_id, line_amount,

@@ -4,7 +4,8 @@ WITH outlet_rows AS (
                  AND create_time >= '1970' AND create_time < '2100'
                 THEN epoch(TRY_CAST(create_time AS TIMESTAMP)) END AS created,
            list_transform(data ->> ['$.order_id', '$.sku_id', '$.spu_id', '$.sku_num'],
-               lambda text: CASE WHEN regexp_full_match(text, '-?[0-9]+') THEN TRY_CAST(text AS BIGINT) END) AS integers,
+               lambda text: CASE WHEN regexp_full_match(text, '-?[0-9]+')
+                   THEN TRY_CAST(text AS BIGINT) END) AS integers,
            integers[1] AS order_id, integers[2] AS sku_id, integers[3] AS spu_id, integers[4] AS sku_num,
            list_transform(data ->> ['$.order_price', '$.final_total_amount', '$.original_total_amount'],
                lambda text: CASE WHEN regexp_full_match(text, '-?[0-9]+(\.[0-9]+)?') THEN text::DOUBLE END) AS numbers,

@@ -6,7 +6,8 @@ WITH names AS (
 SELECT s.id AS sku_id, s.attribute, first(name ORDER BY n.seq DESC) FILTER (n.recv_time <= s.recv_time) AS stored_name,
        first(name ORDER BY n.seq DESC) AS current_name
 FROM (
-    SELECT id, recv_time, unnest(['spu_name', 'tm_name', 'category3_name']) AS attribute, unnest([spu_id, tm_id, category3_id]) AS key
+    SELECT id, recv_time, unnest(['spu_name', 'tm_name', 'category3_name']) AS attribute,
+           unnest([spu_id, tm_id, category3_id]) AS key
     FROM current_skus
 ) s
 JOIN names n ON n.attribute = s.attribute AND n.id = s.key

@@ -11,7 +11,8 @@ tenths AS (
     WHERE wsize BETWEEN 1 AND 2147483647 AND stapos BETWEEN 1 AND 2147483647 AND vdsize BETWEEN 1 AND 2147483647
 )
 SELECT cid, tenth,
-       count(DISTINCT uid) FILTER ((stapos - wsize) * 10 < vdsize * tenth AND stapos * 10 > vdsize * (tenth - 1)) AS viewers,
+       count(DISTINCT uid) FILTER ((stapos - wsize) * 10 < vdsize * tenth
+           AND stapos * 10 > vdsize * (tenth - 1)) AS viewers,
        viewers / count(DISTINCT uid) AS share
 FROM tenths
 GROUP BY cid, tenth

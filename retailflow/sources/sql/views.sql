@@ -45,7 +45,8 @@ player_payloads AS (
     FROM (
         SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc
         FROM (
-            SELECT *, regexp_extract(url_decode(replace(CASE WHEN decodes THEN form END, '+', ' ')), '(?s)\{.*') AS payload
+            SELECT *, regexp_extract(url_decode(replace(CASE WHEN decodes THEN form END, '+', ' ')),
+                       '(?s)\{.*') AS payload
             FROM player_lines
         )
     )
@@ -62,7 +63,8 @@ address_regions AS (
     SELECT ip, first(region_name ORDER BY ip_start DESC) AS region
     FROM (
         SELECT ip, ((part[1] * 256 + part[2]) * 256 + part[3]) * 256 + part[4] AS address
-        FROM (SELECT DISTINCT doc ->> 'ip' AS ip, TRY_CAST(string_split(ip, '.') AS BIGINT[]) AS part FROM watch_records)
+        FROM (SELECT DISTINCT doc ->> 'ip' AS ip, TRY_CAST(string_split(ip, '.') AS BIGINT[]) AS part
+            FROM watch_records)
         WHERE regexp_full_match(ip, '[0-9]{1,3}(\.[0-9]{1,3}){3}') AND list_max(part) <= 255
     )
     JOIN ip_ranges ON address BETWEEN ip_start AND ip_end
@@ -92,7 +94,8 @@ row_envelopes AS (
     SELECT *, doc ->> 'database' AS source_database, doc ->> 'table' AS source_table, doc ->> 'type' AS change_type,
            coalesce(change_type IN ('bootstrap-start', 'bootstrap-complete'), false) AS is_marker,
            CASE WHEN json_type(doc -> 'data') = 'OBJECT' THEN doc -> 'data' END AS data,
-           CASE WHEN regexp_full_match(doc ->> 'ts', '-?[0-9]+') AND TRY_CAST(doc ->> 'ts' AS BIGINT) BETWEEN 0 AND 4102444799
+           CASE WHEN regexp_full_match(doc ->> 'ts', '-?[0-9]+')
+               AND TRY_CAST(doc ->> 'ts' AS BIGINT) BETWEEN 0 AND 4102444799
                 THEN TRY_CAST(doc ->> 'ts' AS BIGINT) END AS ts,
            CASE WHEN regexp_full_match(data ->> 'id', '-?[0-9]+') THEN TRY_CAST(data ->> 'id' AS BIGINT) END AS id
     FROM (SELECT *, CASE WHEN json_valid(message) THEN message::JSON END AS doc FROM maxwell_log)
@@ -104,7 +107,8 @@ feed_activity AS (
 ),
 statement_rows AS (
     SELECT *, doc ->> 'database' AS source_database, doc ->> 'table' AS source_table, doc ->> 'type' AS change_type,
-           CASE WHEN regexp_full_match(doc ->> 'es', '-?[0-9]+') AND TRY_CAST(doc ->> 'es' AS BIGINT) BETWEEN 0 AND 4102444799999
+           CASE WHEN regexp_full_match(doc ->> 'es', '-?[0-9]+')
+               AND TRY_CAST(doc ->> 'es' AS BIGINT) BETWEEN 0 AND 4102444799999
                 THEN TRY_CAST(doc ->> 'es' AS BIGINT) END AS es,
            CASE WHEN regexp_full_match(data ->> 'id', '-?[0-9]+') THEN TRY_CAST(data ->> 'id' AS BIGINT) END AS id
     FROM (
@@ -116,7 +120,8 @@ statement_rows AS (
 
 current_orders AS (
     SELECT *, CASE WHEN strftime(TRY_CAST(create_time AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = create_time
-                    AND create_time >= '1970' AND create_time < '2100' THEN TRY_CAST(create_time AS TIMESTAMP) END AS created,
+                    AND create_time >= '1970' AND create_time < '2100'
+                        THEN TRY_CAST(create_time AS TIMESTAMP) END AS created,
            strftime(created, '%Y-%m-%d') AS dt
     FROM order_info
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY operate_time DESC NULLS LAST, seq DESC) = 1
@@ -131,7 +136,8 @@ status_entries AS (
 ),
 current_lines AS (
     SELECT *, CASE WHEN strftime(TRY_CAST(create_time AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = create_time
-                    AND create_time >= '1970' AND create_time < '2100' THEN TRY_CAST(create_time AS TIMESTAMP) END AS created,
+                    AND create_time >= '1970' AND create_time < '2100'
+                        THEN TRY_CAST(create_time AS TIMESTAMP) END AS created,
            coalesce(order_price::VARCHAR::DECIMAL(18, 2) * sku_num, 0)::DECIMAL(20, 2) AS line_amount
     FROM order_detail
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
@@ -177,7 +183,8 @@ wide_rows AS (
     SELECT d.id AS order_detail_id, o.id AS order_id, order_status, o.create_time, user_id, sku_id,
            order_price AS sku_price, sku_num, d.sku_name, benefit_reduce_amount, original_total_amount, feight_fee,
            final_total_amount,
-           coalesce(final_total_amount * order_price * sku_num / nullif(original_total_amount, 0), 0) AS final_detail_amount,
+           coalesce(final_total_amount * order_price * sku_num / nullif(original_total_amount, 0),
+               0) AS final_detail_amount,
            if_first_order, province_name, province_area_code, user_age_group, user_gender, dt,
            spu_id, tm_id, category3_id, spu_name, tm_name, category3_name
     FROM current_lines d

@@ -45,7 +45,7 @@ class Dimension:
         store.table(self.table).upsert(self.entries(messages.where("id IS NOT NULL"), store))
 
     def sync(self, context: JobContext) -> StreamingQuery:
-        """Keep the table current from its feed."""
+        """Keep the dimension current from its feed, with one entry per id."""
         return context.start(f"sync_{self.name}", context.stream(self.feed), self.upsert, cache=False)
 
     def read(self, warehouse: Warehouse) -> DataFrame:

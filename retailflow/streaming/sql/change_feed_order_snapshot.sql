@@ -1,5 +1,6 @@
 SELECT id,
-       CASE WHEN regexp_full_match(data ->> 'user_id', '-?[0-9]+') THEN TRY_CAST(data ->> 'user_id' AS BIGINT) END AS user_id,
+       CASE WHEN regexp_full_match(data ->> 'user_id', '-?[0-9]+')
+           THEN TRY_CAST(data ->> 'user_id' AS BIGINT) END AS user_id,
        CASE WHEN regexp_full_match(data ->> 'province_id', '-?[0-9]+')
             THEN TRY_CAST(data ->> 'province_id' AS BIGINT) END AS province_id,
        data ->> 'order_status' AS order_status,

@@ -10,5 +10,6 @@ WHERE strftime(TRY_CAST(expire_time AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = expire
   AND expire_time >= '1970' AND expire_time < '2100'
   AND TRY_CAST(expire_time AS TIMESTAMP) <= (SELECT max(recv_time) FROM order_info)
   AND NOT EXISTS (
-      SELECT 1 FROM changes c WHERE c.id = o.id AND c.order_status IN ('PAID', 'CANCELLED') AND c.operate_time <= o.expire_time
+      SELECT 1 FROM changes c
+      WHERE c.id = o.id AND c.order_status IN ('PAID', 'CANCELLED') AND c.operate_time <= o.expire_time
   )

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from retailflow.catalog import QUERIES, STREAM_JOBS
+from retailflow.catalog import QUERIES, STREAM_JOBS, VIEWS
 from retailflow.cli import main
 from retailflow.streaming.change_split import ROW_TOPICS
 from tests.comparison import assert_matches_sql, run_with_views
@@ -35,6 +35,12 @@ def test_a_drained_stream_answers_the_dashboard(spark, odd_data, warehouse, tmp_
     assert spark.read.text(str(tmp_path / "bulk")).count() == 2 * devices
 
 
+def test_drained_jobs_find_what_those_before_them_wrote(spark, odd_data, warehouse):
+    names_first = ["sync_categories", "sync_trademarks", "sync_spus", "sync_skus"]
+    main(["stream", warehouse.root, *names_first, "--data", odd_data, "--drain"], spark)
+    assert_matches_sql(VIEWS["skus"](warehouse), QUERIES["sku_dim_sync"], odd_data)
+
+
 def test_jobs_take_their_parameters_from_a_settings_file(spark, odd_data, warehouse, tmp_path):
     settings = tmp_path / "jobs.toml"
     command = ["stream", warehouse.root, "split_row_changes", "--data", odd_data, "--drain", f"--settings={settings}"]
@@ -52,3 +58,43 @@ def test_watchers_are_counted_from_stored_summaries(spark, odd_data, warehouse,
     main(["watchers", warehouse.root, "2023-01-01", "2023-12-31", "--output", str(tmp_path / "result")], spark)
     exact = "SELECT cosid, count(DISTINCT uid) FROM watch_records WHERE cosid <> '' GROUP BY cosid"
     assert dict(spark.read.parquet(str(tmp_path / "result")).collect()) == dict(run_with_views(exact, odd_data))
+
+
+# Each batch command, and a folder that it must have made. {data} and {out} stand for the feeds and a new folder.
+BATCH_COMMANDS = {
+    "load-dimensions {out} {data} --today 2023-02-28": "dimensions/skus",
+    "merge-user-history {out} {data}": "history/users",
+    "repair-sku-names {out}": "reports/sku_name_repairs",
+    "outlet-layers {out} {data}": "outlet/daily_product_totals",
+    "load-app-events {out} {data}": "events/app",
+    "export-player-records {data}/behavior_log.parquet {out}/records --fields uid-cid --files 1": "records",
+    "load-player-log {data}/behavior_log.parquet 2023-02-07 played {out}/bad --location {out}/days": "days/dt=20230207",
+    "repair-nicknames {data}/behavior_log.parquet {out}/lines": "lines",
+    "store-activity {data}/activity_log.parquet {out}/days": "days/dt=20230207",
+    "mask-phones {data}/activity_log.parquet {out}/lines": "lines.rejected",
+}
+
+
+@pytest.mark.parametrize("command", BATCH_COMMANDS, ids=lambda command: command.split()[0])
+def test_batch_commands_write_their_output(command, spark, odd_data, tmp_path_factory, side_by_side):
+    def check(command):
+        out = tmp_path_factory.mktemp(command.split()[0])
+        main([word.format(data=odd_data, out=out) for word in command.split()], spark)
+        assert (out / BATCH_COMMANDS[command]).is_dir()
+
+    side_by_side(check)
+
+
+def test_a_dimension_is_imported_from_the_database_in_a_settings_file(spark, warehouse, tmp_path):
+    url, settings = "jdbc:derby:memory:imported;create=true", tmp_path / "database.toml"
+    settings.write_text(f'url = "{url}"\n')
+    spark.sql("SELECT 1 AS ID, 'kettle' AS SPU_NAME").write.jdbc(url, "products")
+    main(["import-dimension", warehouse.root, str(settings), "products", "spus", "--split-by", "ID"], spark)
+    assert VIEWS["spus"](warehouse).collect() == [(1, "kettle")]
+
+
+def test_folders_that_a_merge_has_taken_in_are_listed(spark, tmp_path, capsys):
+    for name in ("load=0-0.job.0", "load=0-1.job.1", "load=2-2.job.2", "_staged"):
+        (tmp_path / name).mkdir()
+    main(["superseded", str(tmp_path)], spark)
+    assert capsys.readouterr().out.split() == [str(tmp_path / "load=0-0.job.0")]

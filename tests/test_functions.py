@@ -33,8 +33,8 @@ def test_integers_are_ascii_digits_that_fit(expect):
 
 
 def test_numbers_may_have_a_fraction(expect):
-    refused = dict.fromkeys([".5", "5.", "NaN", "Infinity", "1,5", "0x10", "2.5d"])
-    expect(numeric.as_number("value"), {"-2.50": -2.5, "3": 3.0, **refused})
+    refused = dict.fromkeys([".5", "5.", "NaN", "Infinity", "1,5", "0x10", "2.5d", "1.5E3"])
+    expect(numeric.as_number("value"), {"-2.50": -2.5, "3": 3.0, "1.5E7": 15e6, **refused})
 
 
 def test_cents_round_halves_away_from_zero(expect):
