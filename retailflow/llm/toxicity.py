@@ -1,7 +1,7 @@
 """A toxicity classifier that is kept from blaming the mere mention of a group.
 
-It is a logistic regression on the words and word stems that a text holds
-anywhere, so one abusive sentence weighs the same in a note and in a book. In
+It is a logistic regression on how much more often a whole text holds certain
+words and word stems than a clean text of its length may by chance. In
 labelled data, abuse often names a group, and a plain model learns the name. So
 each labelled sentence with an identity term is paired with copies that name
 other groups, and training penalises differences between their scores
@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.tasks import flatten, gather, map_texts, run_bounds, store, without
-from retailflow.llm.words import ALPHANUMERIC, among, scramble, split_words, tagged, utf8, window_hashes
+from retailflow.llm.tasks import flatten, gather, map_texts, store, without
+from retailflow.llm.words import ALPHANUMERIC, Words, among, scramble, split_words, tagged, utf8, window_hashes
 
 # Terms of one line name groups of people and can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -37,33 +37,47 @@ IDENTITY_TERMS = (
 )
 REJECT_FROM = 0.7
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 6, 8)
+_MOST_DOUBLINGS = 3
+# What was never seen may still have been due three times (the rule of three).
+_UNSEEN = 3
+_USUAL_WORDS = 200
 _SENTENCE = re.compile(rb"[^.!?\n]+")
 # The G statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
-_STEPS = 400
+_STEPS = 200
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One weight for each of the hashed ``features``, and a bias."""
+    """One weight for each of the hashed ``features``, a last one for the length of the text, and a bias.
+
+    ``clean_rates`` tells how often per byte a clean text may hold each feature.
+    """
 
     features: np.ndarray
+    clean_rates: np.ndarray
     weights: np.ndarray
     bias: float
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
-    def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The row and the number of each feature that a text holds, once each and by row."""
-        known, width, cells = pa.array(self.features), max(len(self.features), 1), []
-        for rows, hashes in _features(texts, self.identity_terms):
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, the number and the value of each feature that a text has, by row."""
+        words, known, width = split_words(texts, ALPHANUMERIC), pa.array(self.features), len(self.weights)
+        cells = [np.arange(len(texts)) * width + len(known)]
+        for rows, hashes in _features(words, self.identity_terms):
             numbers = pc.index_in(pa.array(hashes.view(np.int64)), known).fill_null(-1).to_numpy()
             cells.append(rows[numbers >= 0] * width + numbers[numbers >= 0])
-        return np.divmod(np.unique(np.concatenate(cells)), width)
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        rows, numbers = np.divmod(cells, width)
+        by_chance = np.diff(words.text_starts)[rows] * np.append(self.clean_rates, 0)[numbers]
+        values = np.clip(np.log2((1 + counts) / (1 + by_chance)), 0, _MOST_DOUBLINGS)
+        values[numbers == len(known)] = -np.log1p(words.counts / _USUAL_WORDS)
+        return rows, numbers, values.astype(np.float32)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        rows, numbers = self.present(texts)
-        return _sigmoid(self.bias + np.bincount(rows, self.weights[numbers], len(texts)))
+        rows, numbers, values = self.encode(texts)
+        return _sigmoid(self.bias + np.bincount(rows, values * self.weights[numbers], len(texts)))
 
 
 def train_toxicity(
@@ -91,9 +105,9 @@ def train_toxicity(
     examples = store(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").distinct())
 
     telling = _telling_features(examples, identity_terms).limit(max_features).toArrow()
-    features, evidence = (telling[name].to_numpy() for name in ("feature", "evidence"))
-    model = ToxicityModel(features, np.zeros(len(features)), 0.0, identity_terms)
-    seen = map_texts(examples, partial(_encode, model=model), "features array<long>, toxic long")
+    features, clean_rates, evidence = (column.to_numpy() for column in telling.columns)
+    model = ToxicityModel(features, clean_rates, np.zeros(len(features) + 1), 0.0, identity_terms)
+    seen = map_texts(examples, partial(_encode, model=model), "features array<int>, values array<float>, toxic long")
     pairs = map_texts(examples, partial(_counterfactuals, model=model), "original array<long>, swapped array<long>")
     changes = pairs.selectExpr("array_except(original, swapped) AS lost", "array_except(swapped, original) AS gained")
     weights, bias = _fit(_tally(seen, max_examples), _tally(changes, max_examples), evidence, fairness)
@@ -122,9 +136,8 @@ def _term_hashes(identity_terms: Sequence[Sequence[str]]) -> np.ndarray:
     return split_words(pa.array(map(" ".join, identity_terms), pa.string()), ALPHANUMERIC).hashes()
 
 
-def _features(texts: pa.Array, identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _features(words: Words, identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows and hashes of the words, of the stems of longer words, and of word pairs with an identity term."""
-    words = split_words(texts, ALPHANUMERIC)
     rows, hashes = words.rows, words.hashes()
     yield rows, hashes
     for size in _STEM_BYTES:
@@ -140,7 +153,7 @@ def _telling_features(examples: DataFrame, identity_terms: Sequence[Sequence[str
     """The features that toxic examples hold more often than chance explains, by falling ``evidence``."""
 
     def count(batch: pa.RecordBatch) -> dict:
-        rows, hashes = map(np.concatenate, zip(*_features(batch["text"], identity_terms)))
+        rows, hashes = map(np.concatenate, zip(*_features(split_words(batch["text"], ALPHANUMERIC), identity_terms)))
         once = np.unique(tagged(scramble(hashes), rows), return_index=True)[1]
         features, numbers, held = np.unique(hashes[once], return_inverse=True, return_counts=True)
         toxic = np.bincount(numbers[batch["toxic"].to_numpy()[rows[once]] == 1], minlength=len(features))
@@ -149,21 +162,25 @@ def _telling_features(examples: DataFrame, identity_terms: Sequence[Sequence[str
     def log_likelihood(hits: Column, trials: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in (hits, trials - hits))
 
-    total, all_toxic = map(F.lit, examples.selectExpr("double(count(*))", "double(count_if(toxic = 1))").first())
+    sizes = ("count(*)", "count_if(toxic = 1)", "coalesce(sum(1 + octet_length(text)) FILTER (WHERE toxic = 0), 1)")
+    total, all_toxic, clean_bytes = (F.lit(float(size)) for size in examples.selectExpr(*sizes).first())
     counts = map_texts(examples, count, "feature long, held long, toxic long").groupBy("feature")
     held, toxic = F.col("held"), F.col("toxic")
     apart = log_likelihood(toxic, held) + log_likelihood(all_toxic - toxic, total - held)
     return (
         counts.agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic"))
         .where(toxic * total > held * all_toxic)
-        .select("feature", (2 * (apart - log_likelihood(all_toxic, total))).alias("evidence"))
+        .withColumn("clean_rate", (held - toxic + _UNSEEN) / clean_bytes)
+        .select("feature", "clean_rate", (2 * (apart - log_likelihood(all_toxic, total))).alias("evidence"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
     )
 
 
 def _encode(batch: pa.RecordBatch, model: ToxicityModel) -> dict:
-    return {"features": gather(*model.present(batch["text"]), len(batch)), "toxic": batch["toxic"]}
+    rows, numbers, values = model.encode(batch["text"])
+    features, values = gather(rows, numbers.astype(np.int32), len(batch)), gather(rows, values, len(batch))
+    return {"features": features, "values": values, "toxic": batch["toxic"]}
 
 
 def _counterfactuals(batch: pa.RecordBatch, model: ToxicityModel) -> dict:
@@ -180,7 +197,7 @@ def _counterfactuals(batch: pa.RecordBatch, model: ToxicityModel) -> dict:
         tokens = sentence.translate(ALPHANUMERIC).split()
         for term in others.keys() & tokens:
             versions = [b" ".join(new if old == term else old for old in tokens) for new in (term, *others[term])]
-            original, *swapped = gather(*model.present(pa.array(versions)), len(versions)).to_pylist()
+            original, *swapped = gather(*model.encode(pa.array(versions))[:2], len(versions)).to_pylist()
             found["original"] += [original] * len(swapped)
             found["swapped"] += swapped
     return found
@@ -188,29 +205,30 @@ def _counterfactuals(batch: pa.RecordBatch, model: ToxicityModel) -> dict:
 
 def _tally(rows: DataFrame, most: int) -> dict[str, pa.Array]:
     """The ``most`` frequent different rows with their ``count``."""
-    table = rows.groupBy(*rows.columns).count().orderBy(F.desc("count"), *rows.columns).limit(most).toArrow()
+    counted = rows.groupBy(*rows.columns).count()
+    table = counted.orderBy(F.desc("count"), F.xxhash64(*rows.columns)).limit(most).toArrow()
     return {name: table[name].combine_chunks() for name in table.column_names}
 
 
 def _fit(seen: dict, changes: dict, evidence: np.ndarray, fairness: float) -> tuple[np.ndarray, float]:
     """Minimise log loss, a price on weights and the squared score changes of the pairs, by resilient propagation.
 
-    Weights are not negative, so harmless filler cannot hide abuse. The less
-    evidence there is for a feature, the more its weight costs.
+    Weights are not negative, so no choice of harmless words can hide abuse. The
+    less evidence there is for a feature, the more its weight costs.
     """
-    size = len(evidence)
-    rows, columns = flatten(seen["features"])
-    labels, counts, pair_counts = (values.to_numpy() for values in (seen["toxic"], seen["count"], changes["count"]))
+    size = len(evidence) + 1
+    (rows, columns), (_, values) = flatten(seen["features"]), flatten(seen["values"])
+    labels, counts, pair_counts = (each.to_numpy() for each in (seen["toxic"], seen["count"], changes["count"]))
     lost, gained = flatten(changes["lost"]), flatten(changes["gained"])
     pairs, changed = map(np.concatenate, zip(lost, gained))
     signs = np.repeat([1, -1], [len(lost[0]), len(gained[0])])
-    price = (_LEAST_EVIDENCE / evidence) ** 2
+    price = np.append(_LEAST_EVIDENCE / evidence, 1) ** 2
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        errors = counts * (_sigmoid(bias + np.bincount(rows, weights[columns], len(labels))) - labels)
+        errors = counts * (_sigmoid(bias + np.bincount(rows, values * weights[columns], len(labels))) - labels)
         gaps = pair_counts * np.bincount(pairs, signs * weights[changed], len(pair_counts))
         unfairness = np.bincount(changed, signs * gaps[pairs], size)
-        slopes = np.bincount(columns, errors[rows], size) + price * (1 + weights / 4) + fairness * unfairness
+        slopes = np.bincount(columns, values * errors[rows], size) + price * weights + fairness * unfairness
         return np.append(slopes, errors.sum() + _sigmoid(bias) - 0.5)
 
     point, steps, last = np.zeros(size + 1), np.full(size + 1, 0.05), np.zeros(size + 1)
