@@ -80,17 +80,15 @@ class LineIndex:
         runs = self.runs()
         if not runs or batch > runs[-1].last:
             buckets = runs[0].buckets if runs else shuffle_tasks(self.spark)
-            fresh = lines.groupBy("hash").agg(F.count_distinct("doc_id").alias("documents"))
-            for run in runs:
-                settled = self._read(run).where(F.col("documents") >= self.min_documents)
-                fresh = fresh.join(settled.hint("merge"), "hash", "left_anti")
-            self._write(fresh, Run(batch, batch, 0, buckets))
+            counts = lines.groupBy("hash").agg(F.count_distinct("doc_id").alias("documents"))
+            undecided = counts.join(self.boilerplate().hint("merge"), "hash", "left_anti")
+            self._write(undecided, Run(batch, batch, 0, buckets))
         self._compact()
 
     def boilerplate(self) -> DataFrame:
         """The ``hash`` of each line that enough documents hold."""
         if not (runs := self.runs()):
-            return self.spark.range(0).toDF("hash")
+            return self.spark.range(0).limit(0).toDF("hash")
         return self._merged(runs).where(F.col("documents") >= self.min_documents).select("hash")
 
     def _compact(self) -> None:
