@@ -64,9 +64,10 @@ def host_reputation(
     posterior = groups.selectExpr("crawl", "bad + 0.5 AS alpha", "pages + 1 AS mass")
     for (child, parent), (groups, strength) in zip(reversed(_LEVELS), reversed(evidence)):
         below = lookup(groups, posterior.select(parent, "alpha", "mass"), parent, spread=child)
-        # The prior leaves out what the group itself has contributed to its parent.
-        prior_mean = F.expr("(alpha - bad * worth) / (mass - pages * worth)")
-        updated = {"alpha": strength * prior_mean + F.col("bad"), "mass": strength + F.col("pages")}
+        # The prior is the parent's posterior without this group's own part in it, widened by the spread of the level.
+        others_alpha, others_mass = F.expr("alpha - bad * worth"), F.expr("mass - pages * worth")
+        prior_mass = strength * others_mass / (strength + others_mass + 1)
+        updated = {"alpha": prior_mass * others_alpha / others_mass + F.col("bad"), "mass": prior_mass + F.col("pages")}
         posterior = store(below.withColumns(updated).select(child, "pages", "alpha", "mass"))
 
     rate = F.col("alpha") / F.col("mass")
