@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.tasks import map_batches, map_texts, store
 from retailflow.llm.words import VERBATIM, split_words, utf8
-from retailflow.operators.lookups import lookup
 from retailflow.operators.sequences import scan, up_to
 
 Source = str | None
@@ -111,7 +110,7 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
             texts[row] = texts[row][: words.ends[words.bounds[row] + taken[row] - 1] - words.text_starts[row]]
         return dict(zip(batch.column_names, batch.columns), text=pa.array(texts, pa.binary()).view(pa.string()))
 
-    with_text = lookup(docs.select("doc_id", "text"), store(uses), "doc_id", spread=None, how="inner")
+    with_text = docs.select("doc_id", "text").dropna().dropDuplicates(["doc_id"]).join(store(uses), "doc_id")
     return map_texts(with_text, cut, "doc_id long, epoch int, source string, slot long, offset long, taken long, text string")
 
 
