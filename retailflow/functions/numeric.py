@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from retailflow.functions.columns import ColumnOrName, column
 
 MONEY = "decimal(20,2)"
+# Amounts that are added and later taken back leave a residue in a double, but not in this.
+EXACT_SUM = "decimal(38,12)"
 _EXACT_IN_DOUBLE = 1e12
 
 _INTEGER = r"\A-?[0-9]+\z"
-# The second form is how Spark's JSON reader spells fractions from 10^7 up and below 10^-3.
-_NUMBER = r"\A-?(?:[0-9]+(?:\.[0-9]+)?|[1-9]\.[0-9]+E(?:[7-9]|-[4-9]|-?[1-9][0-9]+))\z"
+_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
 def as_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:

@@ -1,111 +1,138 @@
 """Strict reading of JSON messages.
 
 Members are read as text and typed afterwards, so that one odd value never
-costs the rest of its message.
+costs the rest of its message. Text does not tell a string from the object it
+spells, nor how a number was written. Where that matters, the member is read as a variant.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import ColumnOrName, column, computed_once
+from retailflow.functions.numeric import as_number
 
-_END = "_end_of_text"
 _DAMAGE = "_damage"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
-_SHAPES = {"[]": "array<string>", "{}": "map<string,string>"}
-# A fraction with more than the 15 digits that a double keeps has eight before its point or nine after it.
-_LONG_FRACTION = r"\.(?:(?<=[0-9]{8}\.)|[0-9]{9})"
+_SHAPES = {"[]": "array<string>", "{}": "map<string,string>", "<>": "variant"}
+# What reading as text may get wrong: a string that opens with a brace, and a fraction that a double respells.
+_MISREAD_AS_TEXT = r'"(?:\{|\\u007[bB])|\.(?:(?<=[0-9]{8}\.)|000|[0-9]{9})'
 
 
-def members_schema(paths: Iterable[str]) -> str:
-    """The struct fields that read dotted member paths such as ``common.mid``.
+def _member_types(paths: Iterable[str]) -> dict[str, str]:
+    """The type of each top-level member that dotted paths such as ``common.mid`` start with.
 
-    A path is read as text, unless it ends in ``[]`` (an array of texts) or
-    ``{}`` (a map of texts).
+    A path is read as text, unless it ends in ``[]`` (an array of texts),
+    ``{}`` (a map of texts) or ``<>`` (a variant, for :func:`json_number`).
     """
     children: dict[str, list[str]] = {}
     for path in dict.fromkeys(paths):
         name, _, rest = path.partition(".")
         children.setdefault(name, []).append(rest)
-    fields = []
+    types = {}
     for name, below in children.items():
         if any(below) and not all(below):
             raise ValueError(f"member {name!r} cannot be read both whole and by its own members")
         if any(below):
-            fields.append(f"`{name}`:struct<{members_schema(below)}>")
+            types[name] = _struct(_member_types(below))
         elif name[-2:] in _SHAPES:
-            fields.append(f"`{name[:-2]}`:{_SHAPES[name[-2:]]}")
+            types[name[:-2]] = _SHAPES[name[-2:]]
         else:
-            fields.append(f"`{name}`:string")
-    return ",".join(fields)
+            types[name] = "string"
+    return types
+
+
+def _struct(types: Mapping[str, str]) -> str:
+    return f"struct<{','.join(f'`{name}`:{data_type}' for name, data_type in types.items())}>"
+
+
+def _member(message: ColumnOrName, name: str, data_type: str) -> Column:
+    return F.from_json(message, _struct({name: data_type}))[name]
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether nothing follows the text's first value, which is where all of Spark's JSON parsers stop.
+
+    The text must count as one item of an array, and as one of two. A text that
+    closes the array itself would give the same count both times.
+    """
+
+    def items(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+
+    return (items("]") == 1) & (~text.contains("]") | (items(",0]") == 2))
 
 
 def json_object(text: ColumnOrName, paths: Iterable[str]) -> Column:
     """A struct of the members at ``paths``; null unless the whole text is one JSON object.
 
-    ``from_json`` stops after the first value and would accept whatever follows
-    it. The text is therefore parsed as the first item of an array whose second
-    item must be an end mark. A member of an unexpected shape is reported in the
-    same way as bad syntax; only such messages are read a second time, without
-    members, to tell the two apart.
+    Of a repeated name the last counts, and a member of an unexpected shape is
+    null. The parser reports such a member in the same way as bad syntax, so
+    these few messages are read again, member by member.
     """
-    framed = F.concat(F.lit('{"items":['), column(text), F.lit(f',{{"{_END}":true}}]}}'))
+    text, types = column(text), _member_types(paths)
 
-    def parse(*fields: str) -> Column:
-        item = ",".join([*fields, f"{_END}:boolean"])
-        return F.from_json(framed, f"items array<struct<{item}>>, {_DAMAGE} string", _STRICT)
+    def parse(members: Mapping[str, str]) -> Column:
+        return F.from_json(text, _struct({**members, _DAMAGE: "string"}), _STRICT)
+
+    def on_its_own(name: str, data_type: str) -> Column:
+        if data_type in ("string", "variant"):
+            return _member(text, name, data_type)
+        written, opening = _member(text, name, "string"), "[" if data_type.startswith("array") else "{"
+        is_string = F.schema_of_variant(_member(text, name, "variant")).eqNullSafe("STRING")
+        return F.when(written.startswith(opening) & ~is_string, F.from_json(written, data_type))
 
     def accept(parsed: Column) -> Column:
-        items = parsed["items"]
-        complete = (F.size(items) == 2) & F.get(items, 1)[_END]
-        sound = F.when(parsed[_DAMAGE].isNull(), True).otherwise(parse()[_DAMAGE].isNull())
-        return F.when(complete, F.when(sound, F.get(items, 0)))
+        at_once = F.struct(*(parsed[name].alias(name) for name in types))
+        one_by_one = F.struct(*(on_its_own(name, data_type).alias(name) for name, data_type in types.items()))
+        is_sound = parse(dict.fromkeys(types, "string"))[_DAMAGE].isNull()
+        return F.when(parsed[_DAMAGE].isNull(), at_once).when(is_sound, one_by_one)
 
-    return F.transform(F.array(parse(members_schema(paths))), accept)[0]
+    is_whole_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & _is_one_value(text)
+    return F.when(is_whole_object, F.transform(F.array(parse(types)), accept)[0])
 
 
 def with_json(rows: DataFrame, text: ColumnOrName, paths: Iterable[str]) -> DataFrame:
     """Add the struct ``doc``, parsed once per row however often it is used afterwards."""
-    return rows.select("*", computed_once(json_object(text, paths)).alias("doc"))
+    if isinstance(text, str):
+        return rows.select("*", computed_once(json_object(text, paths)).alias("doc"))
+    return with_json(rows.select("*", computed_once(text).alias("_json")), "_json", paths).drop("_json")
 
 
 def members_of(object_text: ColumnOrName, paths: Iterable[str]) -> Column:
-    """Like :func:`json_object`, for text that was taken from an accepted message."""
-    return F.from_json(object_text, f"struct<{members_schema(paths)}>")
+    """Like :func:`json_object`, for the top-level members of text that was taken from an accepted message."""
+    return F.from_json(object_text, _struct(_member_types(paths)))
 
 
-def _without_lookalikes(message: ColumnOrName, path: str, value: Column) -> Column:
-    """``value`` as it reads once no string of the message starts with a brace.
+def json_number(member: ColumnOrName) -> Column:
+    """A member read as a variant, as a double if it is an integer with an optional fraction, quoted or not.
 
-    Read as text, the string ``"{}"`` looks just like the object ``{}``.
+    The parser keeps such numbers as decimals. It takes those with an exponent or
+    with more than 38 digits for doubles, and they are null here.
     """
-    quoted_brace = F.lit('"{')
-    reread = members_of(F.replace(message, quoted_brace, F.lit('"_')), [path])[path.removesuffix("[]")]
-    return F.when(F.contains(message, quoted_brace), reread).otherwise(value)
+    member, kind = column(member), F.schema_of_variant(member)
+    unquoted = F.when((kind == "BIGINT") | kind.startswith("DECIMAL"), member.try_cast("double"))
+    return F.when(kind == "STRING", as_number(member.cast("string"))).otherwise(unquoted)
 
 
-def object_text(message: ColumnOrName, member: str) -> Column:
-    """The JSON text of the top-level ``member`` of ``doc``; null unless it is an object."""
-    value = F.col("doc")[member]
-    return F.when(_without_lookalikes(message, member, value).startswith("{"), value)
+def _reread(message: ColumnOrName, member: str, data_type: str) -> Column:
+    """The member as a variant, for the few messages in which its text may mislead."""
+    return F.when(column(message).rlike(_MISREAD_AS_TEXT), _member(message, member, data_type))
 
 
-def unrounded(text: ColumnOrName, message: ColumnOrName, member: str) -> Column:
-    """``text``, the JSON of a top-level ``member``, with all digits of its fractions.
+def _if_object(text: Column, variant: Column) -> Column:
+    written = F.coalesce(F.to_json(variant), text)
+    return F.when(written.startswith("{"), written)
 
-    ``from_json`` passes fractions through a double. The few messages in which
-    that could lose digits are read again as a variant, which keeps 38.
-    """
-    reread = F.to_json(F.try_variant_get(F.try_parse_json(message), f"$.{member}", "variant"))
-    return F.coalesce(F.when(column(message).rlike(_LONG_FRACTION), reread), text)
+
+def object_text(message: ColumnOrName, member: str) -> Column:
+    """The JSON text of the top-level ``member`` of ``doc``, with all digits of its fractions; null if it is no object."""
+    return _if_object(F.col("doc")[member], _reread(message, member, "variant"))
 
 
 def object_texts(message: ColumnOrName, member: str) -> Column:
-    """The array ``member`` of ``doc``, with null in place of each element that is no object."""
-    values = F.col("doc")[member]
-    shapes = _without_lookalikes(message, f"{member}[]", values)
-    return F.zip_with(values, shapes, lambda value, shape: F.when(shape.startswith("{"), value))
+    """The array ``member`` of ``doc``, with each element as :func:`object_text` would give it."""
+    return F.zip_with(F.col("doc")[member], F.coalesce(_reread(message, member, "array<variant>"), F.array()), _if_object)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import fingerprint
-from retailflow.functions.numeric import as_integer, as_number
-from retailflow.functions.strict_json import members_of, with_json
+from retailflow.functions.numeric import as_integer
+from retailflow.functions.strict_json import json_number, members_of, with_json
 from retailflow.functions.times import MILLIS, SECONDS, as_epoch, iso_day, slot_of
 from retailflow.session import cached, concurrently
 from retailflow.sinks.tables import TableSpec
@@ -30,7 +30,7 @@ _LINE_NUMBERS = {
     "id": as_integer,
     "order_id": as_integer,
     "sku_id": as_integer,
-    "order_price": as_number,
+    "order_price": json_number,
     "sku_num": as_integer,
 }
 _LINE_TEXTS = ("sku_name", "create_time")
@@ -83,11 +83,12 @@ def type_line_changes(messages: DataFrame, store: Warehouse) -> DataFrame:
 
     The id is required. The other numbers may be missing, but not unreadable.
     """
-    envelopes = row_envelopes(messages, *_LINE_NUMBERS, *_LINE_TEXTS)
+    numbers = (f"{name}<>" if parse is json_number else name for name, parse in _LINE_NUMBERS.items())
+    envelopes = row_envelopes(messages, *numbers, *_LINE_TEXTS)
     candidates = envelopes.where("source_table = 'order_detail' AND data IS NOT NULL").where(~is_marker())
     typed = candidates.withColumns({name: parse(f"data.{name}") for name, parse in _LINE_NUMBERS.items()})
     unreadable = " ".join(
-        f"WHEN {name} IS NULL AND data.{name} IS NOT NULL THEN 'bad_{name}'" for name in _LINE_NUMBERS
+        f"WHEN {name} IS NULL AND string(data.{name}) IS NOT NULL THEN 'bad_{name}'" for name in _LINE_NUMBERS
     )
     judged = typed.selectExpr(
         "seq",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 import random
 from datetime import date, datetime
@@ -33,8 +32,8 @@ def test_integers_are_ascii_digits_that_fit(expect):
 
 
 def test_numbers_may_have_a_fraction(expect):
-    refused = dict.fromkeys([".5", "5.", "NaN", "Infinity", "1,5", "0x10", "2.5d", "1.5E3"])
-    expect(numeric.as_number("value"), {"-2.50": -2.5, "3": 3.0, "1.5E7": 15e6, **refused})
+    refused = dict.fromkeys([".5", "5.", "NaN", "Infinity", "1,5", "0x10", "2.5d", "1.5E3", "1.5E7"])
+    expect(numeric.as_number("value"), {"-2.50": -2.5, "3": 3.0, **refused})
 
 
 def test_cents_round_halves_away_from_zero(expect):
@@ -106,7 +105,8 @@ def test_phones_are_masked(expect):
 
 def test_json_must_be_one_whole_object(expect):
     refused = ['{"a":1} x', '{"a":1}}', '{"a":1},{"a":2}', '{"a":1', "{'a':1}", '{"a":NaN}', '[{"a":1}]', "null", ""]
-    accepted = [' {"a":1}\n', "{}", '{"a":[1]}', '{"a":{"b":{"c":1}}}']
+    refused += ['{"a":1},{"_end_of_text":true}]}', '{"a":1}]', '{"a":1},2] x', '{"a":1,"c":}', '{"a":"\t"}', None]
+    accepted = [' {"a":1}\n', "{}", '{"a":[1]}', '{"a":{"b":{"c":1}}}', '{"_end_of_text":1}', '{"_damage":"]"}']
     is_object = strict_json.json_object("value", ["a.b"]).isNotNull()
     expect(is_object, {**dict.fromkeys(accepted, True), **dict.fromkeys(refused, False)})
 
@@ -118,6 +118,9 @@ def test_json_members_are_text_and_the_last_name_counts(expect):
         '{"a":{"b":1,"b":2}}': "2",
         '{"a":{"b":1},"a":{"b":2}}': "2",
         '{"a":{"b":1},"a":null}': None,
+        '{"a":{"b":1},"a":5}': None,
+        '{"a":5,"a":{"b":1,"b":2}}': "2",
+        '{"a":"{\\"b\\":1}"}': None,
         '{"a":{"B":1}}': None,
     }
     expect(strict_json.json_object("value", ["a.b"])["a"]["b"], messages)
@@ -128,8 +131,18 @@ def test_a_member_of_the_wrong_shape_costs_no_other(expect):
     expect(strict_json.json_object("value", ["a.b", "c"])["c"], messages)
 
 
-def test_long_fractions_keep_their_digits(spark):
-    message = frame(spark, "message string", [('{"data":{"amount":12345678901234567.89}}',)])
-    parsed = strict_json.with_json(message, "message", ["data"])
-    payload = parsed.select(strict_json.unrounded("doc.data", "message", "data")).first()[0]
-    assert json.loads(payload, parse_float=Decimal) == {"amount": Decimal("12345678901234567.89")}
+def test_a_json_number_has_no_exponent_whether_quoted_or_not(expect):
+    numbers = {"15000000.5": 15000000.5, "0.00001": 1e-5, '"-2.50"': -2.5, "3": 3.0, "1" + "0" * 20: 1e20}
+    numbers |= dict.fromkeys(["1e2", "1.5E7", '"1.5E7"', "true", "null", "[1]", '" 1"'])
+    number = strict_json.json_number(strict_json.json_object("value", ["a.b<>"])["a"]["b"])
+    expect(number, {f'{{"a":{{"b":{text}}}}}': value for text, value in numbers.items()})
+
+
+def test_objects_keep_their_digits_and_strings_never_pass_for_them(spark):
+    exact = ['{"amount":12345678901234567.89}', '{"amount":0.00001}', "{}"]
+    values = [*exact, '"{}"', '"\\u007b}"', "[{}]", "7", "null"]
+    messages = frame(spark, "message string", [(f'{{"one":{value},"many":[{value},{{}}]}}',) for value in values])
+    parsed = strict_json.with_json(messages, "message", ["one", "many[]"])
+    found = parsed.select(strict_json.object_text("message", "one"), strict_json.object_texts("message", "many"))
+    expected = [value if value in exact else None for value in values]
+    assert found.collect() == [(value, [value, "{}"]) for value in expected]
