@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import re
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -18,6 +22,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location in full, with its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
@@ -41,9 +51,29 @@ def entry_names(spark: SparkSession, location: str) -> list[str]:
     return re.findall(r"/([^/,]+)(?:,|\}$)", listing)
 
 
+def date_in_name_order(spark: SparkSession, staged: str) -> None:
+    """Give the files of a folder rising modification times, which is the order in which a stream takes them."""
+    now = time.time_ns() // 1_000_000
+    for number, name in enumerate(sorted(entry_names(spark, staged))):
+        file_system, path = _resolve(spark, f"{staged}/{name}")
+        file_system.setTimes(path, now + number, -1)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path below ``parent``. What is written there and not published is removed again."""
+    staged = f"{parent}/_staged/{uuid.uuid4().hex}"
+    try:
+        yield staged
+    finally:
+        file_system, path = _resolve(spark, staged)
+        file_system.delete(path, True)
+
+
 def publish(spark: SparkSession, staged: str, final: str) -> None:
     """Make a finished folder visible in one step by giving it its final name."""
     file_system, source = _resolve(spark, staged)
     _, target = _resolve(spark, final)
+    file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(source, target):
         raise OSError(f"could not publish {staged} as {final}; is another job writing this table?")

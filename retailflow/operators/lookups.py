@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators.sizes import broadcast_limit, fits_broadcast, hot_keys, lacks_key, piece_count
+from retailflow.operators.sizes import fits_broadcast, hot_keys, lacks_key, piece_count
 
 
 def lookup(
@@ -48,30 +48,6 @@ def enrich(facts: DataFrame, dimensions: Mapping[str, DataFrame], *, spread: str
     return enriched
 
 
-def matching(wanted: DataFrame, *, spread: str | None) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the rows that agree with some row of ``wanted`` in all of its columns.
-
-    ``wanted`` is measured once. Its size decides on the kind of semi-join, and
-    the range of its values becomes a condition that a file scan can skip by.
-    See :func:`lookup` for ``spread``.
-    """
-    names, wanted = wanted.columns, wanted.dropna()
-    row_bytes = " + ".join(f"16 + octet_length(CAST({name} AS string))" for name in names)
-    ranges = (f"array(min({name}), max({name})) AS {name}" for name in names)
-    summary = wanted.selectExpr(f"coalesce(sum({row_bytes}), 0) AS _bytes", *ranges).first()
-    fits = summary["_bytes"] <= broadcast_limit(wanted.sparkSession)
-
-    def keep(rows: DataFrame) -> DataFrame:
-        if not summary["_bytes"]:
-            return rows.limit(0)
-        for name in names:
-            rows = rows.where(F.col(name).between(*summary[name]))
-        kept = lookup(rows, wanted if fits else wanted.distinct(), names, spread=spread, how="left_semi", fits=fits)
-        return kept.selectExpr(*rows.columns)
-
-    return keep
-
-
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, key: list[str], spread: str, how: str, hot: DataFrame
 ) -> DataFrame:

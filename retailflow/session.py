@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,15 +34,14 @@ def build_session(name: str = "retailflow", settings: Mapping[str, str] | None =
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Where that is unset, a local session takes a temporary folder and a cluster
-    takes one below its SQL warehouse.
+    Where that is unset, a session without separate executors takes a temporary
+    folder. On a cluster it is an error, because no default is known to be shared.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder and context.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="retailflow-")
-    elif not folder:
-        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/retailflow-scratch"
+    if not folder and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    folder = folder or tempfile.mkdtemp(prefix="retailflow-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -77,6 +76,19 @@ def cached(rows: DataFrame, when: bool = True) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def measured(*tables: DataFrame, when: bool = True) -> Iterator[None]:
+    """Cache tables and compute them now, unless ``when`` is false.
+
+    Spark takes a few rows picked from a large table for as large as that table.
+    Once they are cached it knows their size, and joins are chosen by that.
+    """
+    with ExitStack() as caches:
+        if when:
+            concurrently(tables[0].sparkSession, *(caches.enter_context(cached(rows)).count for rows in tables))
+        yield
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     in_job_group = inheritable_thread_target(spark)

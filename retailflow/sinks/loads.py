@@ -2,14 +2,23 @@
 
 A replayed batch finds its folder and writes nothing. It also reads the table as
 it stood before that folder, so it reaches the same decisions as the first attempt.
+The folders lie in groups, and a write lists only the newest group.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from functools import cached_property
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
+
+from retailflow import folders
+
+WRITES_PER_GROUP = 256
+ALL_FOLDERS = "writes=*/load=*"
+
+_GROUP_NAME = re.compile(r"writes=(\d+)")
 _FOLDER_NAME = re.compile(r"load=(\d+)-(\d+)\.(\w+)\.(\d+)")
 
 
@@ -29,26 +38,55 @@ class LoadFolder(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"load={self.first}-{self.last}.{self.load.job}.{self.load.number}"
+        """The folder's path below its table."""
+        return f"writes={self.last // WRITES_PER_GROUP}/load={self.first}-{self.last}.{self.load.job}.{self.load.number}"
 
 
-def load_folders(names: Iterable[str]) -> list[LoadFolder]:
-    """The published folders among the entries of a table's folder, oldest write first."""
-    matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-    found = (LoadFolder(int(match[1]), int(match[2]), Load(match[3], int(match[4]))) for match in matches)
-    return sorted(found, key=lambda folder: folder.last)
+class Published:
+    """The published folders of the table at ``path``. Each group is listed when it is first needed."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._groups: dict[int, dict[int, LoadFolder]] = {}
 
-def covering(published: list[LoadFolder]) -> list[LoadFolder]:
-    """Those of the folders that no later one has taken in. Together they hold every write once."""
-    chosen: list[LoadFolder] = []
-    for folder in reversed(published):
-        if not chosen or folder.last < chosen[-1].first:
-            chosen.append(folder)
-    return chosen[::-1]
+    @cached_property
+    def recent(self) -> list[LoadFolder]:
+        """The folders of the newest group that has any, oldest write first."""
+        names = map(_GROUP_NAME.fullmatch, folders.entry_names(self._spark, self._path))
+        groups = map(self._group, sorted((int(name[1]) for name in names if name), reverse=True))
+        return sorted(next(filter(None, groups), {}).values(), key=lambda folder: folder.last)
 
-
-def superseded(published: list[LoadFolder]) -> list[LoadFolder]:
-    """The folders that neither a new reader nor a replay of the last write will open."""
-    needed = {*covering(published), *covering(published[:-1])}
-    return [folder for folder in published if folder not in needed]
+    @property
+    def writes(self) -> int:
+        """How many writes there have been, which is the number of the next."""
+        return self.recent[-1].last + 1 if self.recent else 0
+
+    def last_of(self, job: str) -> LoadFolder | None:
+        """The newest folder that a job has written. Older groups are listed only if the newest has none."""
+        for number in range((self.writes - 1) // WRITES_PER_GROUP, -1, -1):
+            if own := [last for last, folder in self._group(number).items() if folder.load.job == job]:
+                return self._group(number)[max(own)]
+        return None
+
+    def covering(self, writes: int) -> list[LoadFolder]:
+        """The folders that together hold each of the first ``writes`` writes once, oldest first."""
+        chosen = []
+        while writes > 0:
+            chosen.append(self._group((writes - 1) // WRITES_PER_GROUP).get(writes - 1))
+            # The oldest writes of a table that is only appended to may have been expired.
+            writes = chosen[-1].first if chosen[-1] else 0
+        return [folder for folder in reversed(chosen) if folder]
+
+    def superseded(self) -> list[LoadFolder]:
+        """The folders that neither a new reader nor a replay of the last write will open."""
+        needed = {*self.covering(self.writes), *self.covering(self.writes - 1)}
+        groups = map(self._group, range(self.writes // WRITES_PER_GROUP + 1))
+        return sorted(folder for group in groups for folder in group.values() if folder not in needed)
+
+    def _group(self, number: int) -> dict[int, LoadFolder]:
+        """The folders of a group by their last write."""
+        if number not in self._groups:
+            names = map(_FOLDER_NAME.fullmatch, folders.entry_names(self._spark, f"{self._path}/writes={number}"))
+            found = (LoadFolder(int(name[1]), int(name[2]), Load(name[3], int(name[4]))) for name in names if name)
+            self._groups[number] = {folder.last: folder for folder in found}
+        return self._groups[number]

@@ -7,7 +7,6 @@ one writer at a time.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,15 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailflow import folders
-from retailflow.operators.lookups import matching
+from retailflow.operators.probes import Probe
 from retailflow.operators.versions import earliest, latest
 from retailflow.session import cached
-from retailflow.sinks.loads import Load, LoadFolder, covering, load_folders
+from retailflow.sinks.loads import ALL_FOLDERS, Load, LoadFolder, Published
 
 DELETED = "deleted"
 _VERSION = "_version"
+_RANGE = "key_range"
+# A range holds 2 ** 16 neighbouring values. Ranges take turns in so many folders, however sparse the values are.
+_RANGE_BITS, _RANGE_FOLDERS = 16, 256
+# A lookup reads whole Parquet pages, so those of keyed tables are kept short.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
 _FOLDERS_PER_MERGE = 8
 _SMALL_FOLDER_BYTES = 1 << 20
+_MOST_BYTES_WITHOUT_ROWS = 8 << 10
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,11 @@ class TableSpec:
     :param key: the columns that identify a row; none for a table that is only appended to.
     :param order: the columns by which ``keep`` picks among a key's rows. Without
         them the later write wins.
-    :param cluster_by: the columns whose equal values should share a file; by default the partition columns.
+    :param range_by: an integer column of the key. The table is also partitioned by
+        ranges of it, and a lookup opens only the partitions that its batch touches.
+    :param arrange: how a write deals its rows into files; by default few files per partition, sorted by key.
+    :param editions: whether each write stands for the whole table, so that one without rows counts too.
+    :param files_in_order: whether a stream must take the files of a write in the order of their partitions.
 
     Rows of a keyed table are hidden where its boolean column ``deleted``, if it has one, is true.
     """
@@ -47,7 +56,10 @@ class TableSpec:
     order: tuple[str, ...] = ()
     keep: Callable[..., DataFrame] = latest
     partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] | None = None
+    range_by: str | None = None
+    arrange: Callable[[DataFrame], DataFrame] | None = None
+    editions: bool = False
+    files_in_order: bool = False
 
 
 class Change(NamedTuple):
@@ -63,6 +75,12 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
+def _range_folders(ranges: Sequence[tuple[int, int]]) -> list[int]:
+    """The partitions in which the values of these ranges lie."""
+    numbers = (range(low >> _RANGE_BITS, (high >> _RANGE_BITS) + 1)[:_RANGE_FOLDERS] for low, high in ranges)
+    return sorted({number % _RANGE_FOLDERS for run in numbers for number in run})
+
+
 class _Table:
     """A table as it stood before ``load``; without one, as it stands now and for reading only."""
 
@@ -70,12 +88,14 @@ class _Table:
         self.spark, self.path, self.spec, self.load = spark, path, spec, load
         self._schema = StructType.fromDDL(f"{spec.columns}, {_VERSION} bigint")
         self.columns = [name for name in self._schema.names if name not in (DELETED, _VERSION)]
-        self._written: LoadFolder | None = None
+        self._partitions = [*spec.partition_by, _RANGE] if spec.range_by else list(spec.partition_by)
+        self._published = Published(spark, path)
+        self._written: list[LoadFolder] = []
 
     @property
     def is_new(self) -> bool:
         """Whether nothing was written before this load."""
-        return not self._visible
+        return self._version == 0
 
     @property
     def is_replay(self) -> bool:
@@ -84,37 +104,34 @@ class _Table:
 
     def written(self) -> DataFrame:
         """The rows that this load has just written, as they are stored."""
-        return self._live(self._scan([self._written]).where(f"{_VERSION} = {self._written.last}"))
-
-    def _list(self) -> list[LoadFolder]:
-        return load_folders(folders.entry_names(self.spark, self.path))
+        return self._live(self._scan(self._written).where(f"{_VERSION} = {self._version}"))
 
     @cached_property
-    def _published(self) -> list[LoadFolder]:
-        found = self._list()
+    def _own(self) -> LoadFolder | None:
         job, number = self.load or (None, None)
-        if number is not None and any(folder.load.job == job and folder.load.number > number for folder in found):
+        newest = None if number is None else self._published.last_of(job)
+        if newest and newest.load.number > number:
             raise RuntimeError(f"{self.path} is ahead of {self.load}; it belongs to another recovery folder")
-        return found
-
-    @cached_property
-    def _own(self) -> LoadFolder | None:
-        return next((folder for folder in self._published if folder.load == self.load), None)
-
-    @cached_property
-    def _visible(self) -> list[LoadFolder]:
-        return covering([folder for folder in self._published if not self._own or folder.last < self._own.last])
+        return newest if newest and newest.load.number == number else None
 
     @property
     def _version(self) -> int:
         """The number of this load's write."""
-        return self._visible[-1].last + 1 if self._visible else 0
+        return self._own.last if self._own else self._published.writes
 
-    def _scan(self, parts: Sequence[LoadFolder]) -> DataFrame:
+    @cached_property
+    def _visible(self) -> list[LoadFolder]:
+        return self._published.covering(self._version)
+
+    def _open(self, parts: Sequence[LoadFolder]) -> DataFrame:
         if not parts:
             return empty_rows(self.spark, self._schema)
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{part.name}" for part in parts)).selectExpr(*self._schema.names)
+        schema = StructType(list(self._schema)).add(_RANGE, "integer") if self.spec.range_by else self._schema
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{part.name}" for part in parts))
+
+    def _scan(self, parts: Sequence[LoadFolder]) -> DataFrame:
+        return self._open(parts).selectExpr(*self._schema.names)
 
     def _live(self, rows: DataFrame) -> DataFrame:
         if DELETED in self._schema.names:
@@ -125,29 +142,46 @@ class _Table:
         return rows.withColumn(_VERSION, F.lit(self._version)).to(self._schema)
 
     def _commit(self, rows: DataFrame, first: int) -> Self:
-        """Publish ``rows``, which stand for the writes from ``first`` on, unless this is a replay."""
+        """Publish ``rows``, which stand for the writes from ``first`` on, unless this is a replay or there are none."""
         if self.load is None:
             raise RuntimeError(f"{self.path} was opened for reading only")
-        folder = self._own
-        if folder is None:
-            load = self.load._replace(number=self._version) if self.load.number is None else self.load
-            folder, staged = LoadFolder(first, self._version, load), f"{self.path}/_staged/{uuid.uuid4().hex}"
-            self._arranged(rows).write.partitionBy(*self.spec.partition_by).parquet(staged)
-            if self._list() != self._published:
-                raise RuntimeError(f"another job has written {self.path} during {self.load}")
-            folders.publish(self.spark, staged, f"{self.path}/{folder.name}")
-        self._written = folder
+        if self._own:
+            self._written = [self._own]
+            return self
+        with folders.staging_folder(self.spark, self.path) as staged:
+            writer = self._arranged(rows).write.options(**(_SHORT_PAGES if self.spec.key else {}))
+            writer.partitionBy(*self._partitions).parquet(staged)
+            if self.spec.editions or self._holds_rows(staged):
+                self._publish(staged, first)
         return self
 
+    def _holds_rows(self, staged: str) -> bool:
+        if folders.content(self.spark, staged).size > _MOST_BYTES_WITHOUT_ROWS:
+            return True
+        return not self.spark.read.schema(self._schema).parquet(staged).isEmpty()
+
+    def _publish(self, staged: str, first: int) -> None:
+        if self.spec.files_in_order:
+            folders.date_in_name_order(self.spark, staged)
+        if Published(self.spark, self.path).writes != self._version:
+            raise RuntimeError(f"another job has written {self.path} during {self.load}")
+        load = self.load._replace(number=self._version) if self.load.number is None else self.load
+        folder = LoadFolder(first, self._version, load)
+        folders.publish(self.spark, staged, f"{self.path}/{folder.name}")
+        self._written = [folder]
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Few files per partition, sorted so that a range of keys can skip most of each.
 
-        Unlike a plain repartition, rebalancing splits a day or key that is too large for one task.
+        Unlike a plain repartition, rebalancing splits a partition that is too large for one task.
         """
         spec = self.spec
-        clusters = spec.partition_by if spec.cluster_by is None else spec.cluster_by
-        order = dict.fromkeys([*spec.partition_by, *(spec.key or clusters)])
-        rows = rows.hint("rebalance", *clusters) if clusters else rows
+        if spec.arrange:
+            return spec.arrange(rows)
+        if spec.range_by:
+            rows = rows.withColumn(_RANGE, F.expr(f"pmod({spec.range_by} >> {_RANGE_BITS}, {_RANGE_FOLDERS})"))
+        order = dict.fromkeys([*self._partitions, *spec.key])
+        rows = rows.hint("rebalance", *self._partitions) if self._partitions else rows
         return rows.sortWithinPartitions(*order) if order else rows
 
 
@@ -165,7 +199,7 @@ class AppendTable(_Table):
         """All rows, and those of later writes as they are published, without the partition column."""
         pattern = "".join(f"/{name}={{{','.join(partitions)}}}" for name in self.spec.partition_by)
         reader = self.spark.readStream.schema(self.spec.columns).options(**options)
-        return reader.parquet(f"{self.path}/load=*{pattern}").drop(*self.spec.partition_by)
+        return reader.parquet(f"{self.path}/{ALL_FOLDERS}{pattern}").drop(*self.spec.partition_by)
 
     def append(self, rows: DataFrame) -> Self:
         return self._commit(self._stamped(rows), first=self._version)
@@ -184,18 +218,18 @@ class KeyedTable(_Table):
     def fetch(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
         """The rows that agree with some row of ``wanted`` in all of its columns.
 
-        The range of the wanted values is pushed into the scan, so a batch of
-        recent ids or days skips the files of older ones.
+        The ranges of the wanted values are pushed into the scan, so a batch reads
+        only the partitions, files and pages that may hold its rows.
         """
         if self.is_new:
             return self.read()
         open_key = [name for name in self.spec.key if name not in wanted.columns]
-        keep_wanted = matching(wanted, spread=open_key[-1] if open_key else None)
-        candidates = keep_wanted(self._stored(where))
-        if set(wanted.columns) <= set(self.spec.key) or len(self._visible) == 1:
+        probe, spread = Probe(wanted), open_key[-1] if open_key else None
+        candidates = probe.matching(self._stored(where, probe), spread=spread)
+        if probe.is_empty or set(wanted.columns) <= set(self.spec.key) or len(self._visible) == 1:
             return self._current(candidates)
         # A later row of the same key may have other values, so the keys are looked up again.
-        return keep_wanted(self.fetch(candidates.select(*self.spec.key), where))
+        return probe.matching(self.fetch(candidates.select(*self.spec.key), where), spread=spread)
 
     def search(self, condition: Column) -> DataFrame:
         """The rows that meet any condition, merging only the keys that ever met it."""
@@ -227,7 +261,7 @@ class KeyedTable(_Table):
     def advance(self, rows: DataFrame) -> Change:
         """Upsert into a table with an order, and tell what the keys of ``rows`` were and are."""
         old = self.fetch(rows.select(*self.spec.key))
-        return Change(old, self.upsert(rows.unionByName(old, allowMissingColumns=True)).written())
+        return Change(old, self.upsert(rows.select(*self.columns).union(old)).written())
 
     def accumulate(self, rows: DataFrame, **aggregates: Callable[[str], Column]) -> Self:
         """Fold ``rows`` into the stored rows of their keys, with one aggregate function per column."""
@@ -265,9 +299,16 @@ class KeyedTable(_Table):
             run_bytes += size
         return run if len(run) >= _FOLDERS_PER_MERGE else []
 
-    def _stored(self, where: Column | None) -> DataFrame:
-        rows = self._scan(self._visible)
-        return rows if where is None else rows.where(where)
+    @cached_property
+    def _files(self) -> DataFrame:
+        """All stored rows. The files are listed once, however many lookups follow."""
+        return self._open(self._visible)
+
+    def _stored(self, where: Column | None, probe: Probe | None = None) -> DataFrame:
+        rows = self._files if where is None else self._files.where(where)
+        if probe and self.spec.range_by in probe.columns:
+            rows = rows.where(F.col(_RANGE).isin(_range_folders(probe.ranges(self.spec.range_by))))
+        return rows.selectExpr(*self._schema.names)
 
     def _current(self, stored: DataFrame) -> DataFrame:
         # A single folder holds each key once.

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.functions.columns import ColumnOrName, distinct_sketch, non_empty
 from retailflow.functions.times import iso_day
+from retailflow.operators.probes import Probe, overlaps
 from retailflow.operators.sessions import merge_sessions, session_pieces
 from retailflow.operators.versions import earliest
 from retailflow.session import concurrently
@@ -35,7 +36,7 @@ DAILY_ESTIMATES = TableSpec(
 SESSIONS = TableSpec(
     "activity/sessions",
     f"mid string, start_ts bigint, end_ts bigint, events bigint, page_views bigint, {DELETED} boolean",
-    key=("mid", "start_ts"),
+    key=("start_ts", "mid"),
 )
 _SEEN_EVENTS = TableSpec(
     "state/seen_events", "ts bigint, digest binary, mid string, is_view boolean", key=("ts", "digest")
@@ -107,12 +108,11 @@ def dau_estimate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sessions_in_reach(sessions: KeyedTable, events: DataFrame, gap_ms: int) -> DataFrame:
-    """The stored sessions that ``events`` may extend. Those that ended before all of them are not read."""
-    earliest_ts = None if sessions.is_new else events.agg(F.min("ts")).first()[0]
-    if earliest_ts is None:
-        return sessions.read().limit(0)
+    """The stored sessions that ``events`` may extend. Only the stretches of time around the events are read."""
+    if sessions.is_new:
+        return sessions.read()
     spans = events.groupBy("mid").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    recent = sessions.read(F.col("end_ts") >= earliest_ts - gap_ms)
+    recent = sessions.read(overlaps("start_ts", "end_ts", Probe(events.select("ts")).ranges("ts", gap_ms)))
     in_reach = f"end_ts >= first_ts - {gap_ms} AND start_ts <= last_ts + {gap_ms}"
     return recent.join(spans, "mid").where(in_reach).select(*sessions.columns)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.functions.times import MICROS, epoch_of, slot_of
+from retailflow.operators.probes import Probe, overlaps
 from retailflow.operators.sequences import after, before, scan
 from retailflow.operators.versions import earliest
 from retailflow.session import cached
@@ -26,11 +27,12 @@ FIRST_PAIRS = TableSpec(
     "arrival_window/pairs",
     f"order_detail_id bigint, {_PAIR_VALUES}, paired_at bigint, seq bigint, order_seq bigint",
     key=("order_detail_id",),
+    range_by="order_detail_id",
 )
 _ARRIVALS = TableSpec(
     "arrival_window/messages",
     f"feed string, seq bigint, arrival bigint, id bigint, {_PAIR_VALUES}",
-    key=("feed", "seq"),
+    key=("arrival", "feed", "seq"),
 )
 
 
@@ -89,9 +91,9 @@ def join_by_arrival(context: JobContext, window_seconds: int = 15, slide_seconds
     def process(batch: DataFrame, store: Warehouse) -> None:
         seen, emitted = store.table(_ARRIVALS), store.table(FIRST_PAIRS)
         nearby = seen.upsert(batch).written()
-        first, last = (None, None) if seen.is_new else nearby.agg(F.min("arrival"), F.max("arrival")).first()
-        if first is not None:
-            nearby = nearby.unionByName(seen.read(F.col("arrival").between(first - window, last + window)))
+        if not seen.is_new:
+            around = Probe(nearby.select("arrival")).ranges("arrival", window)
+            nearby = nearby.unionByName(seen.read(overlaps("arrival", "arrival", around)))
         with cached(window_pairs(nearby, window_seconds, slide_seconds)) as pairs:
             earlier = emitted.fetch(pairs.select("order_detail_id"))
             firsts = earliest(pairs.unionByName(earlier), ["order_detail_id"], _PAIR_RANK)

@@ -23,9 +23,10 @@ _DEADLINES = TableSpec(
     "id bigint, newest struct<operate_time:string,seq:bigint,user_id:bigint,expire_time:string,deadline:bigint>, "
     "settled_time string, paid_time string",
     key=("id",),
+    range_by="id",
 )
 _DEADLINE_FOLDS = {"newest": F.max, "settled_time": F.min, "paid_time": F.min}
-_FEED_CLOCK = TableSpec("state/order_feed_clock", "now bigint")
+_FEED_CLOCK = TableSpec("state/order_feed_clock", "now bigint", editions=True)
 
 
 def _deadline_facts(messages: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from retailflow import folders
 from retailflow.session import materialize, shared_folder
-from retailflow.sinks.loads import covering, load_folders, superseded
+from retailflow.sinks import loads
+from retailflow.sinks.loads import Published
 from retailflow.sinks.tables import TableSpec
 from tests.comparison import assert_same_rows, frame
 
@@ -22,7 +26,7 @@ def names(spark, *rows):
 
 
 def published(warehouse, spec):
-    return load_folders(path.name for path in Path(warehouse.root, spec.name).iterdir())
+    return Published(warehouse.spark, f"{warehouse.root}/{spec.name}")
 
 
 def test_a_replayed_load_writes_nothing_and_sees_the_table_as_before(spark, warehouse):
@@ -83,23 +87,54 @@ def test_merging_folders_keeps_upserts_and_deletes(spark, warehouse):
         assert_same_rows(table.written().collect(), rows)
         expected.pop(gone, None)
         expected.update(rows)
+        assert number > 8 or published(warehouse, NAMES).superseded() == []
 
     assert_same_rows(warehouse.table(NAMES).read().collect(), list(expected.items()))
     stored = published(warehouse, NAMES)
-    assert [(folder.first, folder.last) for folder in covering(stored)] == [(0, 8), (9, 9), (10, 10)]
-    assert [folder.last for folder in superseded(stored)] == list(range(8))
-    assert superseded(stored[:9]) == []
+    assert [(folder.first, folder.last) for folder in stored.covering(11)] == [(0, 8), (9, 9), (10, 10)]
+    assert [folder.last for folder in stored.superseded()] == list(range(8))
 
 
 def test_small_changes_do_not_rewrite_a_large_initial_load(spark, warehouse):
     warehouse.during("job").table(NAMES).upsert(spark.range(100_000).selectExpr("id", "md5(string(id)) AS name"))
     for number in range(9):
         warehouse.during("job").table(NAMES).upsert(names(spark, (number, "changed")))
-    assert [(folder.first, folder.last) for folder in covering(published(warehouse, NAMES))] == [(0, 0), (1, 9)]
+    assert [(folder.first, folder.last) for folder in published(warehouse, NAMES).covering(10)] == [(0, 0), (1, 9)]
     counts = warehouse.table(NAMES).read().selectExpr("count(*)", "count_if(name = 'changed')")
     assert counts.first() == (100_000, 9)
 
 
+def test_a_write_without_rows_leaves_no_folder(spark, warehouse):
+    assert warehouse.during("job", 0).log(EVENTS).append(names(spark)).written().isEmpty()
+    assert [path.name for path in Path(warehouse.root, EVENTS.name).rglob("*")] == ["_staged"]
+
+
+def test_a_write_lists_only_the_newest_group_of_folders(spark, warehouse, monkeypatch):
+    listed, entry_names = [], folders.entry_names
+    monkeypatch.setattr(loads, "WRITES_PER_GROUP", 2)
+    monkeypatch.setattr(folders, "entry_names", lambda spark, path: listed.append(path) or entry_names(spark, path))
+    for number in range(6):
+        listed.clear()
+        warehouse.during("job", number).log(EVENTS).append(names(spark, (number, "a")))
+    assert {Path(path).name for path in listed} == {EVENTS.name, "writes=2"}
+    assert warehouse.log(EVENTS).read().count() == 6
+
+
+def test_scattered_and_extreme_keys_are_all_found(spark, warehouse):
+    spec, chance = replace(NAMES, range_by="id"), random.Random(1)
+    keys = [-(2**63), -1, 0, 2**63 - 1, *chance.sample(range(1, 1 << 21), 12_000)]
+    warehouse.during("job").table(spec).upsert(names(spark, *((key, "a") for key in keys)))
+    for count in (4, 300, 9000):
+        wanted = [(key,) for key in keys[:count]]
+        assert_same_rows(warehouse.table(spec).fetch(frame(spark, "id bigint", wanted)).select("id").collect(), wanted)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
