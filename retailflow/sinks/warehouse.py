@@ -15,18 +15,34 @@ from retailflow.sinks.tables import AppendTable, KeyedTable, TableSpec
 
 REJECT_COLUMNS = "position bigint, reason string, raw string"
 
-# What Kafka allows in a topic name is also safe as a folder name.
-_NOT_IN_TOPIC_NAME = "[^A-Za-z0-9._-]"
-_TOPIC_NAME_LENGTH = 200
+# What Kafka tells apart in a topic name is also safe as a folder name.
+_NOT_IN_TOPIC_NAME = "[^A-Za-z0-9_-]"
+_TOPIC_NAME_LENGTH = 160
+
+
+def channel_of(topic: str) -> Column:
+    """The name under which a topic is stored and sent. One that has to change ends in its digest, so none collide."""
+    allowed = F.regexp_replace(topic, _NOT_IN_TOPIC_NAME, "_").substr(1, _TOPIC_NAME_LENGTH)
+    return F.when(allowed == F.col(topic), allowed).otherwise(F.concat_ws("-", allowed, F.sha2(topic, 256)))
+
+
+def by_message_key(messages: DataFrame) -> DataFrame:
+    """All messages of a key in one task and in the order of their positions, as one Kafka partition would hold them.
+
+    Messages without a key have no order to keep and are spread evenly.
+    """
+    order = [name for name in ("channel", "msg_key", "seq", "pos") if name in messages.columns]
+    return messages.repartition(F.coalesce("msg_key", F.col("seq").cast("string"))).sortWithinPartitions(*order)
 
 
 def topic_spec(name: str, columns: str, keyed: bool = True) -> TableSpec:
-    """Messages with a ``topic``, a ``msg_key``, a ``payload`` and the further ``columns``.
+    """Messages with a ``topic``, a ``msg_key``, a ``payload`` and the further ``columns``, among them ``seq``.
 
-    If they are ``keyed``, the messages of a batch that share a key are stored together.
+    If they are ``keyed``, the messages of a batch that share a key lie in one file, in order.
     """
     message = f"{columns}, topic string, msg_key string, payload string, channel string"
-    return TableSpec(f"topics/{name}", message, partition_by=("channel",), cluster_by=("msg_key",) if keyed else ())
+    arrange = by_message_key if keyed else lambda messages: messages.sortWithinPartitions("channel", "seq")
+    return TableSpec(f"topics/{name}", message, partition_by=("channel",), arrange=arrange)
 
 
 def as_messages(rows: DataFrame, topic: str, key: str, columns: Sequence[str]) -> DataFrame:
@@ -91,10 +107,9 @@ class Warehouse:
 
     def publish(self, spec: TableSpec, messages: DataFrame) -> None:
         """Store messages in one folder per topic, exactly once, and send them to Kafka at least once."""
-        channel = F.regexp_replace("topic", _NOT_IN_TOPIC_NAME, "_").substr(1, _TOPIC_NAME_LENGTH)
-        table = self.log(spec).append(messages.withColumn("channel", channel))
+        table = self.log(spec).append(messages.withColumn("channel", channel_of("topic")))
         if self.brokers:
-            in_order = kafka_records(table.written().sortWithinPartitions("seq"))
+            in_order = kafka_records(spec.arrange(table.written()))
             in_order.write.format("kafka").option("kafka.bootstrap.servers", self.brokers).save()
 
     def report(self, spec: TableSpec, figures: DataFrame) -> None:
