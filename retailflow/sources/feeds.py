@@ -13,10 +13,11 @@ from retailflow import folders
 from retailflow.functions.times import MICROS, time_of
 from retailflow.sources.change_feed import ROW_TOPIC_PREFIX, typed_records
 from retailflow.sources.schemas import RECORD_FEEDS, SCHEMAS, column_names, source_tables
-from retailflow.sources.tables import player_lines_from_text, spread_for_parsing, table_path
+from retailflow.sources.tables import player_lines_from_text, table_path
 
-DEFAULT_FILES_PER_BATCH = 10_000
+DEFAULT_BYTES_PER_BATCH = 64 << 30
 DEFAULT_RECORDS_PER_BATCH = 10_000_000
+ANY_FILE_AGE = "36500d"
 _MAX_PARTITIONS = 1 << 16
 
 
@@ -25,36 +26,44 @@ class Feeds(Protocol):
         """The feed ``name`` with its declared schema, from its first message on."""
 
 
-def file_stream_options(max_files: int | None) -> dict[str, str]:
-    # By default Spark skips files that are a week older than the newest one it has seen.
-    options = {"maxFileAge": "36500d"}
-    return {**options, "maxFilesPerTrigger": str(max_files)} if max_files else options
+def intake_cap(max_files: int | None = None, max_bytes: int | None = DEFAULT_BYTES_PER_BATCH) -> dict[str, str]:
+    """The options by which a batch takes at most ``max_bytes`` of files, or else, if that is given, ``max_files``.
+
+    A file is never split, so one that is larger than the cap makes a batch of its own.
+    """
+    if max_files:
+        return {"maxFilesPerTrigger": str(max_files)}
+    return {"maxBytesPerTrigger": str(max_bytes)} if max_bytes else {}
 
 
 @dataclass(frozen=True)
 class FileFeeds:
     """Feeds that land as ``NAME.parquet`` below ``data_dir``.
 
-    :param max_files: the cap on each feed's intake per batch.
+    :param max_files: a cap on each feed's files per batch, to use instead of ``max_bytes``.
     :param player_text_dir: a folder of raw text files to take the player log from instead.
     :param must_exist: whether a missing feed is an error, rather than one that has yet to deliver.
+    :param max_bytes: the cap on each feed's intake per batch.
+    :param max_file_age: how much older than the newest file a landing one may look. Spark remembers
+        the names of files for that long and skips older ones. By default no file is ever skipped.
     """
 
     data_dir: str
-    max_files: int | None = DEFAULT_FILES_PER_BATCH
+    max_files: int | None = None
     player_text_dir: str | None = None
     must_exist: bool = False
+    max_bytes: int | None = DEFAULT_BYTES_PER_BATCH
+    max_file_age: str = ANY_FILE_AGE
 
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
-        reader = spark.readStream.options(**file_stream_options(self.max_files))
+        reader = spark.readStream.options(**intake_cap(self.max_files, self.max_bytes), maxFileAge=self.max_file_age)
         if name == "behavior_log" and self.player_text_dir:
             return player_lines_from_text(reader.text(self.player_text_dir))
         path = table_path(self.data_dir, name)
         if self.must_exist and not folders.exists(spark, path):
             raise FileNotFoundError(path)
         # As a pattern, the path may be a single file or a folder, and need not exist yet.
-        rows = reader.schema(SCHEMAS[name]).parquet(table_path(self.data_dir, f"{{{name}}}"))
-        return spread_for_parsing(rows, name, path)
+        return reader.schema(SCHEMAS[name]).parquet(table_path(self.data_dir, f"{{{name}}}"))
 
 
 @dataclass(frozen=True)

@@ -27,8 +27,6 @@ RECORD_FEEDS = {
 }
 # Feeds whose messages are JSON text of any quality.
 MESSAGE_FEEDS = ("maxwell_log", "canal_log", "app_log")
-# Feeds whose rows have to be parsed.
-TEXT_FEEDS = (*MESSAGE_FEEDS, "behavior_log", "activity_log")
 
 # The three small dimensions that share the feed ``base_info``.
 PROVINCE_SOURCE = "base_province"
@@ -37,10 +35,11 @@ TRADEMARK_SOURCE = "base_trademark"
 
 SCHEMAS = {
     **{name: f"{ENVELOPE}, {record}" for name, record in RECORD_FEEDS.items()},
-    **{name: f"{ENVELOPE}, message string" for name in MESSAGE_FEEDS},
+    **{name: f"{ENVELOPE}, message string" for name in (*MESSAGE_FEEDS, "campaign_log")},
     "behavior_log": "line_id bigint, recv_time timestamp_ntz, line string",
     "activity_log": "line_no bigint, line string, file_day date",
     "ip_ranges": "ip_start bigint, ip_end bigint, region_name string",
+    "device_reviews": "review_id bigint, mid string, review_time timestamp_ntz, verdict string",
 }
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from retailflow.session import cached
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
-from retailflow.sources.feeds import DEFAULT_FILES_PER_BATCH, Feeds, FileFeeds
+from retailflow.sources.feeds import Feeds, FileFeeds
 
 DEFAULT_INTERVAL = "5 seconds"
 _WATCH_SECONDS = 1
@@ -37,7 +37,7 @@ class JobContext:
     recovery_dir: str | None = None
 
     @classmethod
-    def replay(cls, spark: SparkSession, data_dir: str, max_files: int | None = DEFAULT_FILES_PER_BATCH) -> JobContext:
+    def replay(cls, spark: SparkSession, data_dir: str, max_files: int | None = None) -> JobContext:
         """Work off the feeds in ``data_dir`` once, into an empty scratch warehouse."""
         return cls(FileFeeds(data_dir, max_files, must_exist=True), Warehouse.scratch(spark), interval=None)
 

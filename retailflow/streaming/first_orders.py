@@ -11,11 +11,14 @@ from retailflow.operators.order_lines import flag_first
 from retailflow.session import cached, concurrently
 from retailflow.sinks.tables import KeyedTable, TableSpec
 from retailflow.sinks.warehouse import Warehouse
+from retailflow.streaming.backlog import in_arrival_order
 from retailflow.streaming.context import JobContext
 
 FLAGS = TableSpec("facts/arrival_flags", "seq bigint, id bigint, user_id bigint, if_first_order string")
-HAS_ORDERED = TableSpec("state/has_ordered", "user_id bigint, if_consumed string", key=("user_id",))
-HELD_BACK = TableSpec("state/open_interval", "seq bigint, id bigint, user_id bigint, create_time string, slot bigint")
+HAS_ORDERED = TableSpec("state/has_ordered", "user_id bigint, if_consumed string", key=("user_id",), range_by="user_id")
+HELD_BACK = TableSpec(
+    "state/open_interval", "seq bigint, id bigint, user_id bigint, create_time string, slot bigint", editions=True
+)
 
 _INTERVAL = 5 * MICROS
 
@@ -30,8 +33,8 @@ def _flagged(messages: DataFrame, has_ordered: KeyedTable) -> DataFrame:
 def flag_orders_on_arrival(context: JobContext) -> StreamingQuery:
     """Flag one message per user: the oldest order in the first five seconds in which the user appears.
 
-    The feed must be read in order of arrival. A batch may end inside an
-    interval, so the newest interval is held back until a later one begins.
+    The feed must be read in order of arrival; :func:`in_arrival_order` sorts a backlog.
+    A batch may end inside an interval, so the newest interval is held back until a later one begins.
     """
     slot = slot_of(epoch_of("recv_time", MICROS), _INTERVAL)
     messages = context.stream("order_info").select("seq", "id", "user_id", "create_time", slot.alias("slot"))
@@ -58,5 +61,5 @@ def arrival_flags(warehouse: Warehouse) -> DataFrame:
 
 def first_order_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order message, flagged '1' if it was the first that its user was seen with."""
-    # Files that have piled up are in no known order, so they are taken as one batch.
-    return arrival_flags(JobContext.replay(spark, data_dir, max_files=None).run(flag_orders_on_arrival))
+    context = in_arrival_order(JobContext.replay(spark, data_dir), "order_info")
+    return arrival_flags(context.run(flag_orders_on_arrival))

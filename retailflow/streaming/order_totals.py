@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retailflow.functions.numeric import or_zero, total
-from retailflow.functions.times import MICROS, SECONDS, epoch_of, time_of, valid_time_text
+from retailflow.functions.numeric import EXACT_SUM, or_zero
+from retailflow.functions.times import MICROS, MINUTE_SECONDS, SECONDS, epoch_of, slot_of, time_of, valid_time_text
 from retailflow.operators.order_lines import DEFAULT_BOUND_SECONDS, paid_share, pair_lines
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
-from retailflow.sources.feeds import DEFAULT_FILES_PER_BATCH, file_stream_options
+from retailflow.sources.feeds import DEFAULT_BYTES_PER_BATCH, intake_cap
 from retailflow.sources.shop import ORDER_VERSION, Shop
 from retailflow.streaming.context import JobContext
 from retailflow.streaming.order_wide import WIDE_CHANGES, wide_changes
@@ -22,11 +23,9 @@ SPU_STATISTICS = TableSpec(
     "statistics/spu_revenue", "stat_time timestamp, spu_id bigint, spu_name string, amount double, lines bigint"
 )
 
-# Amounts are added and later taken back, which leaves a residue in a double but not in a decimal.
-_EXACT = "decimal(38,10)"
 HOURLY_TOTALS = TableSpec(
     "statistics/hourly_orders",
-    f"create_date string, create_hour string, order_count bigint, cancelled_count bigint, amount {_EXACT}",
+    f"create_date string, create_hour string, order_count bigint, cancelled_count bigint, amount {EXACT_SUM}",
     key=("create_date", "create_hour"),
 )
 _COUNTED_ORDERS = TableSpec(
@@ -34,6 +33,7 @@ _COUNTED_ORDERS = TableSpec(
     "id bigint, order_status string, final_total_amount double, create_time string, operate_time string, seq bigint",
     key=("id",),
     order=ORDER_VERSION,
+    range_by="id",
 )
 
 SKU_WINDOWS = TableSpec(
@@ -49,14 +49,20 @@ STATUS_RATES = TableSpec(
 )
 
 
-def sum_spu_revenue(context: JobContext, max_files: int | None = DEFAULT_FILES_PER_BATCH) -> StreamingQuery:
+def sum_spu_revenue(
+    context: JobContext, statuses: Sequence[str] | None = None, max_bytes: int = DEFAULT_BYTES_PER_BATCH
+) -> StreamingQuery:
     """Append each batch's paid amounts per product to the statistics table.
 
     The input is the change log of the wide table, so a corrected line is taken
     back before it is added again. A batch's rows are published under its
     number in one step, which is why a replay cannot count them twice.
+
+    :param statuses: count an order only while it has one of these; by default, always.
     """
-    changes = context.warehouse.log(WIDE_CHANGES).stream(file_stream_options(max_files))
+    changes = context.warehouse.log(WIDE_CHANGES).stream(intake_cap(max_bytes=max_bytes))
+    if statuses is not None:
+        changes = changes.where(F.col("order_status").isin(*statuses))
 
     def process(batch: DataFrame, store: Warehouse) -> None:
         sums = batch.groupBy("spu_id").agg(
@@ -87,8 +93,8 @@ def spu_revenue(warehouse: Warehouse) -> DataFrame:
 def backfill_wide_changes(warehouse: Warehouse, shop: Shop, bound_seconds: int = DEFAULT_BOUND_SECONDS) -> None:
     """Fill the change log of the wide table in one pass over the history, in a warehouse that runs no wide join."""
     lines = shop.lines("order_id", "sku_id", "order_price", "sku_num", "create_time")
-    orders = shop.orders("create_time", "final_total_amount", "original_total_amount")
-    matched = pair_lines(lines, orders, bound_seconds).where("reason IS NULL")
+    orders = shop.orders("create_time", "order_status", "final_total_amount", "original_total_amount")
+    matched = pair_lines(lines, orders, bound_seconds, shop.messages("order_detail")).where("reason IS NULL")
     shares = matched.withColumn("final_detail_amount", paid_share())
     rows = shop.with_product_name(shares)
     warehouse.during("backfill_wide_changes", 0).log(WIDE_CHANGES).append(wide_changes(rows, 1))
@@ -108,7 +114,7 @@ def _contributions(orders: DataFrame, sign: int) -> DataFrame:
         "substr(created, 12, 2) AS create_hour",
         f"{sign} AS order_count",
         f"if(order_status = 'CANCELLED', {sign}, 0) AS cancelled_count",
-        f"CAST({sign} * coalesce(final_total_amount, 0) AS {_EXACT}) AS amount",
+        f"CAST({sign} * coalesce(final_total_amount, 0) AS {EXACT_SUM}) AS amount",
     )
 
 
@@ -168,25 +174,25 @@ def sku_sliding_window_sum(
     return JobContext.replay(spark, data_dir).run(job).table(SKU_WINDOWS).read()
 
 
-def count_status_rates(context: JobContext, reading_lag: str = "1 day") -> StreamingQuery:
+def count_status_rates(context: JobContext) -> StreamingQuery:
     """Total the order messages per status and minute of arrival, in which an outage of payments shows at once.
 
-    Spark keeps a minute's counters until the feed has been read ``reading_lag`` beyond it. Minutes
-    go by arrival, so that only has to cover how far one file or partition is read behind another.
+    Each batch is added to the stored minutes it falls in, so files may be read in any order.
     """
-    arrival = F.timestamp_micros(epoch_of("recv_time", MICROS))
-    minutes = (
-        context.stream("order_info")
-        .withColumn("arrival", arrival)
-        .withWatermark("arrival", reading_lag)
-        .groupBy(F.window("arrival", "1 minute"), F.expr("coalesce(order_status, 'unknown') AS order_status"))
-        .agg(F.count("*").alias("messages"), total("final_total_amount").alias("amount"))
-        .withColumn("minute_start", time_of(F.unix_seconds("window.start"), SECONDS).cast("string"))
+    minute = slot_of(epoch_of("recv_time", MICROS), MINUTE_SECONDS * MICROS)
+    arrivals = context.stream("order_info").select(
+        time_of(minute * MINUTE_SECONDS, SECONDS).cast("string").alias("minute_start"),
+        F.expr("coalesce(order_status, 'unknown') AS order_status"),
+        F.lit(1).alias("messages"),
+        or_zero("final_total_amount").alias("amount"),
     )
-    return context.start_aggregate("count_status_rates", minutes.drop("window"), STATUS_RATES)
+
+    def process(batch: DataFrame, store: Warehouse) -> None:
+        store.table(STATUS_RATES).accumulate(batch, messages=F.sum, amount=F.sum)
+
+    return context.start("count_status_rates", arrivals, process, cache=False)
 
 
 def order_status_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order messages and their value per status and minute of arrival."""
-    # Files that have piled up are in no known order, so they are taken as one batch.
-    return JobContext.replay(spark, data_dir, max_files=None).run(count_status_rates).table(STATUS_RATES).read()
+    return JobContext.replay(spark, data_dir).run(count_status_rates).table(STATUS_RATES).read()
