@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.numeric import as_integer, as_number, total
-from retailflow.functions.strict_json import members_of
+from retailflow.functions.numeric import as_integer, total
+from retailflow.functions.strict_json import json_number, members_of
 from retailflow.operators.lookups import enrich
 from retailflow.operators.order_lines import DEFAULT_BOUND_SECONDS, pair_lines
 from retailflow.operators.versions import latest
+from retailflow.session import materialize
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
 from retailflow.sources.change_feed import OUTLET_DATABASE, SHOP_TABLES, STATEMENT_TOPIC_PREFIX
@@ -23,40 +25,48 @@ from retailflow.streaming.dimensions import NAME_DIMENSIONS, PROVINCES, SKUS, US
 from retailflow.streaming.order_totals import spu_revenue, sum_spu_revenue
 from retailflow.streaming.order_wide import join_orders_and_lines
 
-# Each write to these two is a whole new edition of its layer.
 WIDE_LAYER = TableSpec(
     "outlet/wide_lines",
     "order_detail_id bigint, order_id bigint, sku_id bigint, sku_num bigint, order_price double, "
     "create_time string, spu_id bigint, dt string",
+    editions=True,
 )
 TOTALS_LAYER = TableSpec(
-    "outlet/daily_product_totals", "dt string, spu_id bigint, spu_name string, lines bigint, amount double"
+    "outlet/daily_product_totals",
+    "dt string, spu_id bigint, spu_name string, lines bigint, amount double",
+    editions=True,
 )
+# The statuses of an order whose money the shop has received and kept.
+PAID_STATUSES = ("PAID", "SHIPPED")
 
 
-def current_rows(changes: DataFrame, table: str, *members: str) -> DataFrame:
-    """The rows of an outlet table that its latest change did not delete: ``id`` and ``members`` as text."""
+def current_rows(changes: DataFrame, table: str, *members: str, numbers: Sequence[str] = ()) -> DataFrame:
+    """The rows of an outlet table that its latest change did not delete: ``id``, text ``members`` and ``numbers``."""
     own = (
         changes.where(F.col("channel") == STATEMENT_TOPIC_PREFIX + table.upper())
         .where((F.col("source_database") == OUTLET_DATABASE) & (F.col("source_table") == table))
         .where("change_type IN ('INSERT', 'UPDATE', 'DELETE') AND es IS NOT NULL")
     )
     order = ("es", "seq", "pos")
-    rows = own.select(*order, "change_type", F.inline(F.array(members_of("payload", ["id", *members]))))
-    keyed = rows.withColumn("id", as_integer("id")).where("id IS NOT NULL")
-    return latest(keyed, ["id"], order).where("change_type != 'DELETE'").select("id", *members)
+    paths = ["id", *members, *(f"{name}<>" for name in numbers)]
+    rows = own.select(*order, "change_type", F.inline(F.array(members_of("payload", paths))))
+    typed = {"id": as_integer("id"), **{name: json_number(name) for name in numbers}}
+    keyed = rows.withColumns(typed).where("id IS NOT NULL")
+    return latest(keyed, ["id"], order).where("change_type != 'DELETE'").select("id", *members, *numbers)
 
 
 def wide_lines(changes: DataFrame, shop: Shop, bound_seconds: int) -> DataFrame:
     orders = current_rows(changes, "order_info", "create_time").withColumnRenamed("id", "order_id")
-    lines = current_rows(changes, "order_detail", "order_id", "sku_id", "order_price", "sku_num", "create_time").select(
+    integers = ("order_id", "sku_id", "sku_num")
+    typed = current_rows(changes, "order_detail", *integers, "create_time", numbers=["order_price"]).select(
         F.col("id").alias("order_detail_id"),
-        *(as_integer(name).alias(name) for name in ("order_id", "sku_id", "sku_num")),
-        as_number("order_price").alias("order_price"),
+        *(as_integer(name).alias(name) for name in integers),
+        "order_price",
         "create_time",
     )
+    lines = materialize(typed)
     with_product = enrich(lines, {"sku_id": shop.skus("spu_id")}, spread="order_detail_id")
-    matched = pair_lines(with_product, orders, bound_seconds).where("reason IS NULL")
+    matched = pair_lines(with_product, orders, bound_seconds, keys_from=lines).where("reason IS NULL")
     return matched.select(*with_product.columns, F.col("create_time").substr(1, 10).alias("dt"))
 
 
@@ -93,11 +103,14 @@ def run_streaming_layers(context: JobContext, database: str = OUTLET_DATABASE) -
     context.run(partial(split_row_changes, tables=SHOP_TABLES))
     downstream = replace(context, feeds=TopicFeeds(context.warehouse, database))
     downstream.run(*(dimension.sync for dimension in (PROVINCES, USERS, *NAME_DIMENSIONS)))
-    for job in (SKUS.sync, join_orders_and_lines, sum_spu_revenue):
+    for job in (SKUS.sync, join_orders_and_lines, partial(sum_spu_revenue, statuses=PAID_STATUSES)):
         downstream.run(job)
     return context.warehouse
 
 
 def outlet_paid_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the outlet was paid per product, with orders and dimensions alike taken from the row-level capture."""
+    """What the outlet was paid per product, with orders and dimensions alike taken from the row-level capture.
+
+    Orders that are unpaid, cancelled or refunded add nothing, nor do deleted orders and lines.
+    """
     return spu_revenue(run_streaming_layers(JobContext.replay(spark, data_dir)))

@@ -1,5 +1,7 @@
 WITH outlet_rows AS (
     SELECT source_table, id, data ->> 'spu_name' AS spu_name, data ->> 'create_time' AS create_time,
+           data ->> 'order_status' AS status,
+           count(*) FILTER (change_type = 'delete') OVER (PARTITION BY source_table, id) > 0 AS deleted,
            CASE WHEN strftime(TRY_CAST(create_time AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = create_time
                  AND create_time >= '1970' AND create_time < '2100'
                 THEN epoch(TRY_CAST(create_time AS TIMESTAMP)) END AS created,
@@ -21,5 +23,5 @@ FROM outlet_rows d
 JOIN outlet_rows o ON o.source_table = 'order_info' AND o.id = d.order_id AND abs(d.created - o.created) <= 10
 LEFT JOIN outlet_rows s ON s.source_table = 'sku_info' AND s.id = d.sku_id
 LEFT JOIN outlet_rows p ON p.source_table = 'spu_info' AND p.id = s.spu_id
-WHERE d.source_table = 'order_detail'
+WHERE d.source_table = 'order_detail' AND NOT d.deleted AND NOT o.deleted AND o.status IN ('PAID', 'SHIPPED')
 GROUP BY ALL

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retailflow.functions.strict_json import members_of, unrounded
+from retailflow.functions.strict_json import members_of
 from retailflow.session import concurrently
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse, if_rejected, rejects, topic_spec
@@ -23,8 +23,9 @@ from retailflow.sources.change_feed import (
     statement_envelopes,
     statement_rows,
     typed_records,
+    with_retractions,
 )
-from retailflow.sources.feeds import DEFAULT_FILES_PER_BATCH, file_stream_options
+from retailflow.sources.feeds import DEFAULT_BYTES_PER_BATCH, intake_cap
 from retailflow.sources.schemas import RECORD_FEEDS, source_tables
 from retailflow.streaming.context import JobContext
 
@@ -73,9 +74,7 @@ def _split(
 def split_row_changes(context: JobContext, tables: Sequence[str] = ORDER_TABLES) -> StreamingQuery:
     """Forward the changes of ``tables`` to ``ODS_T_<TABLE>``. Updates and deletes pass like inserts."""
     envelopes = with_outcome(row_envelopes(context.stream("maxwell_log")), tables)
-    judged = envelopes.withColumns(
-        {"reason": F.expr("if(readable, NULL, outcome)"), "data": unrounded("data", "message", "data")}
-    )
+    judged = envelopes.withColumn("reason", F.expr("if(readable, NULL, outcome)"))
 
     def messages(batch: DataFrame) -> DataFrame:
         return _keyed_messages(batch.where("outcome = 'forwarded'"), ROW_TOPIC_PREFIX)
@@ -94,18 +93,23 @@ class TopicFeeds:
     """The typed feeds of one database, read from the topics that :func:`split_row_changes` has stored.
 
     With these, the dimension and fact jobs run downstream of the splitter without a message broker.
+    Deleted orders and lines are taken back. Deleted dimension entries stay, for the facts that name them.
     """
 
     warehouse: Warehouse
     database: str = OUTLET_DATABASE
-    max_files: int | None = DEFAULT_FILES_PER_BATCH
+    max_files: int | None = None
+    max_bytes: int | None = DEFAULT_BYTES_PER_BATCH
 
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
         if name not in RECORD_FEEDS:
             raise ValueError(f"{name} is a raw feed; the topics carry {', '.join(RECORD_FEEDS)}")
         topics = [ROW_TOPIC_PREFIX + table.upper() for table in source_tables(name)]
-        changes = self.warehouse.log(ROW_TOPICS).stream(file_stream_options(self.max_files), partitions=topics)
-        return typed_records(changes.where(F.col("source_database") == self.database), name)
+        stored = self.warehouse.log(ROW_TOPICS).stream(intake_cap(self.max_files, self.max_bytes), partitions=topics)
+        changes = stored.where(F.col("source_database") == self.database)
+        if name in ORDER_TABLES:
+            return with_retractions(typed_records(changes, name, "change_type"))
+        return typed_records(changes, name)
 
 
 def split_statement_changes(context: JobContext) -> StreamingQuery:
