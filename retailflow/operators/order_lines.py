@@ -13,16 +13,18 @@ from retailflow.operators.versions import earliest
 DEFAULT_BOUND_SECONDS = 10
 
 
-def pair_lines(lines: DataFrame, orders: DataFrame, bound_seconds: int) -> DataFrame:
+def pair_lines(lines: DataFrame, orders: DataFrame, bound_seconds: int, keys_from: DataFrame) -> DataFrame:
     """Every line with its order's columns, ``gap_seconds`` and the ``reason`` why they do not match.
 
     They match, and the reason is null, if both are stamped with a valid
     ``create_time`` at most ``bound_seconds`` apart. Of the two times, the order's is kept.
+
+    :param keys_from: the lines or their messages, stored or cached, from which to count the lines per order.
     """
     stamp = epoch_of(as_time("create_time"), SECONDS)
     stamped_lines = lines.withColumn("_line_stamp", stamp).drop("create_time")
     stamped_orders = orders.withColumns({"_order_stamp": stamp, "_known": F.lit(True)})
-    pairs = lookup(stamped_lines, stamped_orders, "order_id", spread="order_detail_id")
+    pairs = lookup(stamped_lines, stamped_orders, "order_id", spread="order_detail_id", keys_from=keys_from)
     gap = F.col("_line_stamp") - F.col("_order_stamp")
     reason = (
         F.when(F.isnull("_known"), "no_order")

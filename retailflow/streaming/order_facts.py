@@ -14,7 +14,7 @@ from retailflow.operators.lookups import enrich, lookup
 from retailflow.operators.order_lines import first_orders_of, flag_first
 from retailflow.operators.sequences import as_of_join
 from retailflow.operators.versions import latest
-from retailflow.session import cached
+from retailflow.session import cached, measured
 from retailflow.sinks.tables import DELETED, Change, KeyedTable, TableSpec
 from retailflow.sinks.warehouse import Warehouse, as_messages, topic_spec
 from retailflow.sources import schemas
@@ -37,14 +37,18 @@ ORDER_FACT = (
 )
 LINE_FACT = f"{schemas.ORDER_LINE}, {PRODUCT_COLUMNS}"
 
-ORDER_DOCUMENTS = TableSpec("facts/orders", f"{ORDER_FACT}, seq bigint", key=("id",), partition_by=("create_date",))
+ORDER_DOCUMENTS = TableSpec(
+    "facts/orders", f"{ORDER_FACT}, seq bigint", key=("id",), partition_by=("create_date",), range_by="id"
+)
 # The users who have ordered, each with the id and time of their first order.
 USER_STATE = TableSpec(
     "state/user_state",
     f"user_id bigint, if_consumed string, id bigint, create_time string, {DELETED} boolean",
     key=("user_id",),
+    range_by="user_id",
 )
-ORDER_TOPIC = topic_spec("order_facts", "seq bigint")
+# An order is sent at most once per batch. ``revision`` is that batch, so its greatest one counts.
+ORDER_TOPIC = topic_spec("order_facts", "seq bigint, revision bigint")
 LINE_FACTS = TableSpec("facts/lines", f"seq bigint, msg_key string, {LINE_FACT}")
 LINE_TOPIC = topic_spec("line_facts", "seq bigint")
 
@@ -53,7 +57,9 @@ SKU_VERSIONS = TableSpec(
     "state/sku_versions", f"sku_id bigint, arrival bigint, {_SKU_VALUES}", key=("sku_id", "sku_seq")
 )
 LINES_AT_ARRIVAL = TableSpec(
-    "facts/lines_at_arrival", f"seq bigint, id bigint, sku_id bigint, {_SKU_VALUES}, arrival bigint", key=("seq",)
+    "facts/lines_at_arrival",
+    f"seq bigint, id bigint, sku_id bigint, {_SKU_VALUES}, arrival bigint",
+    key=("arrival", "seq"),
 )
 
 
@@ -98,8 +104,9 @@ def record_orders(messages: DataFrame, store: Warehouse, orders: TableSpec, buye
             firsts = _record_first_orders(newest, replaced, table, store.table(buyers))
             mentions = firsts.old.select("id").union(firsts.new.select("id")).groupBy("id").count()
             changed = table.with_stored(newest, mentions.where("count = 1").select("id")).select(*columns)
-            enriched = with_buyer_and_place(changed, store, spread="id")
-            return table.upsert(flag_first(enriched, firsts.new, "id")).written()
+            with measured(changed, when=not table.is_new):
+                enriched = with_buyer_and_place(changed, store, spread="id")
+                return table.upsert(flag_first(enriched, firsts.new, "id")).written()
 
 
 def publish_order_facts(context: JobContext) -> StreamingQuery:
@@ -111,7 +118,8 @@ def publish_order_facts(context: JobContext) -> StreamingQuery:
 
     def process(batch: DataFrame, store: Warehouse) -> None:
         written = record_orders(batch, store, ORDER_DOCUMENTS, USER_STATE)
-        store.publish(ORDER_TOPIC, as_messages(written, "DW_ORDER_INFO", "id", column_names(ORDER_FACT)))
+        messages = as_messages(written, "DW_ORDER_INFO", "id", column_names(ORDER_FACT))
+        store.publish(ORDER_TOPIC, messages.withColumn("revision", F.lit(store.load.number)))
 
     return context.start("publish_order_facts", context.stream("order_info").drop("recv_time"), process)
 

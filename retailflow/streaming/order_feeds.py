@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from retailflow.functions.numeric import total
+from retailflow.operators.lookups import lookup
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
 
@@ -19,8 +22,28 @@ def row_counts(job: str) -> TableSpec:
 
 
 def report_counts(store: Warehouse, before: DataFrame, after: DataFrame) -> None:
-    marks = before.selectExpr("true AS is_before").union(after.selectExpr("false"))
-    counts = marks.selectExpr(
-        f"{store.load.number} AS batch", "count_if(is_before) AS rows_before", "count_if(NOT is_before) AS rows_after"
-    )
-    store.report(row_counts(store.load.job), counts)
+    _report(store, before.selectExpr("1 AS before", "0 AS after").union(after.selectExpr("0", "1")))
+
+
+def report_joined_rows(store: Warehouse, batch: DataFrame, wide_rows: DataFrame) -> None:
+    """Report the ``wide_rows`` of a batch, and how many the join gives without de-duplication.
+
+    That is one for each pair of a line message and an order message. A side that
+    the batch does not bring takes part once, as it is stored.
+    """
+    joined = wide_rows.select("order_id", "order_detail_id")
+    for messages, key in zip(sides(batch), joined.columns):
+        repeated = messages.groupBy(F.col("id").alias(key)).agg(F.count("*").alias(f"{key}_messages"))
+        joined = lookup(
+            joined,
+            repeated.where(f"{key}_messages > 1"),
+            key,
+            spread="order_detail_id" if key == "order_id" else None,
+        )
+    pairs = "coalesce(order_id_messages, 1) * coalesce(order_detail_id_messages, 1)"
+    _report(store, joined.selectExpr(f"{pairs} AS before", "1 AS after"))
+
+
+def _report(store: Warehouse, marks: DataFrame) -> None:
+    sums = (total(side).alias(f"rows_{side}") for side in ("before", "after"))
+    store.report(row_counts(store.load.job), marks.select(F.lit(store.load.number).alias("batch"), *sums))

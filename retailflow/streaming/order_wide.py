@@ -8,9 +8,12 @@ again only the part that a batch touches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailflow import period
 from retailflow.operators.order_lines import DEFAULT_BOUND_SECONDS, paid_share, pair_lines
-from retailflow.session import cached, concurrently
-from retailflow.sinks.tables import DELETED, TableSpec
+from retailflow.session import cached, concurrently, measured
+from retailflow.sinks.tables import DELETED, Change, TableSpec
 from retailflow.sinks.warehouse import Warehouse
 from retailflow.sources import schemas
 from retailflow.sources.shop import ORDER_VERSION
 from retailflow.streaming.context import JobContext
 from retailflow.streaming.dimensions import PRODUCT_COLUMNS, PROVINCES, SKUS, load_dimensions, users_on, with_product
 from retailflow.streaming.order_facts import ORDER_DOCUMENTS, USER_STATE, record_orders
-from retailflow.streaming.order_feeds import report_counts, sides
+from retailflow.streaming.order_feeds import report_joined_rows, sides
 
 WIDE = TableSpec(
     "wide/rows",
@@ -37,72 +40,100 @@ WIDE = TableSpec(
     f"user_gender string, dt string, {PRODUCT_COLUMNS}, {DELETED} boolean",
     key=("order_detail_id",),
     partition_by=("dt",),
+    range_by="order_detail_id",
 )
 # Wide rows as they appear (sign 1) and as they are replaced or withdrawn (sign -1).
 WIDE_CHANGES = TableSpec(
-    "wide/changes", "order_detail_id bigint, spu_id bigint, spu_name string, final_detail_amount double, sign int"
+    "wide/changes",
+    "order_detail_id bigint, order_status string, spu_id bigint, spu_name string, final_detail_amount double, sign int",
 )
 _WIDE_ORDERS = replace(ORDER_DOCUMENTS, name="wide/orders", partition_by=())
 _WIDE_BUYERS = replace(USER_STATE, name="wide/buyers")
-_WIDE_LINES = TableSpec("wide/lines", f"{schemas.ORDER_LINE}, seq bigint", key=("id",), order=("seq",))
+_WIDE_LINES = TableSpec("wide/lines", f"{schemas.ORDER_LINE}, seq bigint", key=("id",), order=("seq",), range_by="id")
 
 UNMATCHED = TableSpec(
     "unmatched/rows",
     f"side string, id bigint, order_id bigint, reason string, gap_seconds bigint, {DELETED} boolean",
-    key=("side", "id"),
+    key=("id", "side"),
+    range_by="id",
 )
 _STAMPED_ORDERS = TableSpec(
     "unmatched/orders",
     "id bigint, create_time string, operate_time string, seq bigint",
     key=("id",),
     order=ORDER_VERSION,
+    range_by="id",
 )
 _STAMPED_LINES = TableSpec(
-    "unmatched/lines", "id bigint, order_id bigint, create_time string, seq bigint", key=("id",), order=("seq",)
+    "unmatched/lines",
+    "id bigint, order_id bigint, create_time string, seq bigint",
+    key=("id",),
+    order=("seq",),
+    range_by="id",
 )
 
 
 def _pairs(lines: DataFrame, orders: DataFrame, bound_seconds: int) -> DataFrame:
     lines = lines.withColumnRenamed("id", "order_detail_id").drop("seq")
-    return pair_lines(lines, orders.withColumnRenamed("id", "order_id").drop("seq"), bound_seconds)
+    return pair_lines(lines, orders.withColumnRenamed("id", "order_id").drop("seq"), bound_seconds, keys_from=lines)
+
+
+class WideJoin(NamedTuple):
+    """The tables in which one job keeps its current orders, its current lines and their join."""
 
+    orders: TableSpec
+    lines: TableSpec
+    rows: TableSpec
+    looks_up_products: bool
 
-def as_wide_rows(pairs: DataFrame) -> DataFrame:
-    """Enriched lines with their enriched orders, under the names of the wide table."""
-    shared = pairs.withColumn("final_detail_amount", paid_share())
-    return shared.withColumnsRenamed({"order_price": "sku_price", "create_date": "dt"})
+    @contextmanager
+    def update(
+        self, store: Warehouse, changed_orders: DataFrame, changed_lines: DataFrame, bound_seconds: int
+    ) -> Iterator[Change]:
+        """Join again the lines that have changed or whose order has, and give their wide rows before and after."""
+        line_table, wide = store.table(self.lines), store.table(self.rows)
+        lines, orders = concurrently(
+            store.spark,
+            lambda: line_table.with_stored(changed_lines, changed_orders.selectExpr("id AS order_id")),
+            lambda: store.table(self.orders).with_stored(changed_orders, changed_lines.selectExpr("order_id AS id")),
+        )
+        with measured(lines, orders, when=not line_table.is_new):
+            matched = _pairs(lines, orders, bound_seconds).where("reason IS NULL")
+            if self.looks_up_products:
+                matched = with_product(matched, store, spread="order_detail_id", keys_from=lines)
+            shared = matched.withColumn("final_detail_amount", paid_share())
+            rows = shared.withColumnsRenamed({"order_price": "sku_price", "create_date": "dt"}).select(*wide.columns)
+            with cached(wide.fetch(lines.selectExpr("id AS order_detail_id")), when=not wide.is_new) as previous:
+                yield Change(previous, wide.replace(previous, rows).written())
+
+
+_JOIN = WideJoin(_WIDE_ORDERS, _WIDE_LINES, WIDE, looks_up_products=True)
 
 
 def wide_changes(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.select("order_detail_id", "spu_id", "spu_name", "final_detail_amount", F.lit(sign).alias("sign"))
+    return rows.withColumn("sign", F.lit(sign)).select(*schemas.column_names(WIDE_CHANGES.columns))
 
 
 def join_orders_and_lines(context: JobContext, bound_seconds: int = DEFAULT_BOUND_SECONDS) -> StreamingQuery:
     """Keep one wide row per order line that is stamped within ``bound_seconds`` of its order.
 
-    ``final_detail_amount`` is the line's share of what was paid. The counts
-    reported are the line messages of a batch and the wide rows it wrote.
+    ``final_detail_amount`` is the line's share of what was paid. Each batch
+    reports its joined rows before and after de-duplication.
     """
 
     def process(batch: DataFrame, store: Warehouse) -> None:
         order_messages, line_messages = sides(batch)
-        order_table, line_table, wide = store.table(_WIDE_ORDERS), store.table(_WIDE_LINES), store.table(WIDE)
         changed_orders, changed_lines = concurrently(
             store.spark,
             lambda: record_orders(order_messages, store, _WIDE_ORDERS, _WIDE_BUYERS),
-            lambda: line_table.advance(line_messages.select(*line_table.columns)).new,
-        )
-        lines = line_table.with_stored(changed_lines, changed_orders.selectExpr("id AS order_id"))
-        orders = order_table.with_stored(changed_orders, changed_lines.selectExpr("order_id AS id"))
-        matched = _pairs(lines, orders, bound_seconds).where("reason IS NULL")
-        rows = as_wide_rows(with_product(matched, store, spread="order_detail_id", keys_from=lines))
-        previous = wide.fetch(lines.selectExpr("id AS order_detail_id"))
-        written = wide.replace(previous, rows.select(*wide.columns)).written()
-        concurrently(
-            store.spark,
-            lambda: store.log(WIDE_CHANGES).append(wide_changes(previous, -1).union(wide_changes(written, 1))),
-            lambda: report_counts(store, line_messages, written),
+            lambda: store.table(_WIDE_LINES).advance(line_messages).new,
         )
+        with _JOIN.update(store, changed_orders, changed_lines, bound_seconds) as (previous, written):
+            concurrently(
+                store.spark,
+                lambda: store.log(WIDE_CHANGES).append(wide_changes(previous, -1).union(wide_changes(written, 1))),
+                lambda: report_joined_rows(store, batch, written),
+            )
 
     messages = context.streams("order_info", "order_detail").drop("recv_time")
     return context.start("join_orders_and_lines", messages, process)
@@ -144,8 +175,8 @@ def track_unmatched(context: JobContext, bound_seconds: int = DEFAULT_BOUND_SECO
         order_table, line_table = store.table(_STAMPED_ORDERS), store.table(_STAMPED_LINES)
         order_change, line_change = concurrently(
             store.spark,
-            lambda: order_table.advance(order_messages.select(*order_table.columns)),
-            lambda: line_table.advance(line_messages.select(*line_table.columns)),
+            lambda: order_table.advance(order_messages),
+            lambda: line_table.advance(line_messages),
         )
         moved_between = line_change.old.union(line_change.new).select("order_id")
         touched = order_change.new.selectExpr("id AS order_id").union(moved_between)
@@ -153,7 +184,10 @@ def track_unmatched(context: JobContext, bound_seconds: int = DEFAULT_BOUND_SECO
         orders = order_table.with_stored(order_change.new, touched.selectExpr("order_id AS id"))
         judged = lines.selectExpr("'detail' AS side", "id").union(orders.selectExpr("'order'", "id"))
         side_output = store.table(UNMATCHED)
-        with cached(_pairs(lines, orders.drop("operate_time"), bound_seconds).drop("create_time")) as pairs:
+        with (
+            measured(lines, orders, when=not line_table.is_new),
+            cached(_pairs(lines, orders.drop("operate_time"), bound_seconds).drop("create_time")) as pairs,
+        ):
             side_output.replace(side_output.fetch(judged), _left_out(pairs, orders))
 
     feeds = context.streams("order_info", "order_detail")

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from itertools import groupby
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from retailflow.plans.active_devices import dau_response
 from retailflow.plans.outlet_layers import run_streaming_layers
 from retailflow.sources.feeds import FileFeeds
 from retailflow.streaming.app_activity import DAILY_DEVICES, record_daily_devices
+from retailflow.streaming.backlog import in_arrival_order
+from retailflow.streaming.change_split import STATEMENT_TOPICS, split_statement_changes
 from retailflow.streaming.context import JobContext
 from retailflow.streaming.daily_sets import DAILY_WATCHERS, record_daily_watchers
 from retailflow.streaming.dimensions import SKUS, SPUS
+from retailflow.streaming.first_orders import arrival_flags, flag_orders_on_arrival
 from retailflow.streaming.ingest import APP_TOPICS, RAW_APP_LOG, route_app_log
-from retailflow.streaming.live_wide import LIVE_WIDE_TOPIC, publish_live_wide_rows
 from retailflow.streaming.order_facts import (
     LINE_FACT,
     LINE_FACTS,
@@ -31,10 +34,12 @@ from retailflow.streaming.order_facts import (
     publish_order_facts,
 )
 from retailflow.streaming.order_feeds import row_counts
-from retailflow.streaming.order_totals import spu_revenue
+from retailflow.streaming.order_totals import STATUS_RATES, count_status_rates, spu_revenue
+from retailflow.streaming.order_wide import join_orders_and_lines
 from retailflow.streaming.payment_timeouts import TIMEOUTS, report_payment_timeouts
+from retailflow.streaming.wide_topic import WIDE_TOPIC, join_fact_topics
 from tests.comparison import assert_same_rows
-from tests.landing import NOON
+from tests.landing import NOON, Landing
 from tests.odd_feeds import epoch_ms, player_line
 
 
@@ -46,8 +51,8 @@ def visit(mid: str, seconds: int = 0) -> dict:
     return {"message": json.dumps({"common": {"mid": mid}, "ts": epoch_ms(NOON) + 1000 * seconds})}
 
 
-def captured(table: str, **row: object) -> dict:
-    return {"message": json.dumps({"database": "outlet", "table": table, "type": "insert", "data": row})}
+def captured(table: str, kind: str = "insert", **row: object) -> dict:
+    return {"message": json.dumps({"database": "outlet", "table": table, "type": kind, "data": row})}
 
 
 def test_the_cap_on_intake_cuts_the_backlog_into_batches(landing):
@@ -58,6 +63,53 @@ def test_the_cap_on_intake_cuts_the_backlog_into_batches(landing):
     assert [batch.numInputRows for batch in query.recentProgress] == [2, 1]
 
 
+def test_the_cap_on_bytes_cuts_the_backlog_into_batches(landing):
+    for number in range(3):
+        landing.deliver("spu_info", {"id": number})
+    file_bytes = max(path.stat().st_size for path in landing.folder.glob("*/*.parquet"))
+    query = SPUS.sync(replace(landing.context, feeds=FileFeeds(str(landing.folder), max_bytes=2 * file_bytes + 1)))
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [2, 1]
+
+
+def test_a_backlog_in_the_wrong_order_gives_the_same_rows_one_file_at_a_time(landing):
+    for order_id, day in ((1, 9), (2, 10), (3, 0)):
+        landing.deliver("order_info", {"id": order_id, "user_id": 5, "recv_time": NOON + timedelta(days=day)})
+    one_by_one = replace(landing.context, feeds=FileFeeds(str(landing.folder), max_bytes=1000))
+    assert one_by_one.run(count_status_rates).table(STATUS_RATES).read().select("messages").collect() == [(1,)] * 3
+
+    flagging = flag_orders_on_arrival(in_arrival_order(one_by_one, "order_info"))
+    flagging.awaitTermination()
+    assert len(flagging.recentProgress) == 3
+    assert dict(arrival_flags(landing.warehouse).select("id", "if_first_order").collect()) == {1: "0", 2: "0", 3: "1"}
+
+
+def test_different_tables_never_share_an_output(landing):
+    tables = ["订单", "用户", "a/b", "a b", "a_b", "a.b", "x" * 300 + "1", "x" * 300 + "2"]
+    landing.deliver("canal_log", *({"message": json.dumps({"table": table, "data": [{}]})} for table in tables))
+    outputs = list(Path(landing.run(split_statement_changes).root, STATEMENT_TOPICS.name).glob("*/*/channel=*"))
+    assert len(outputs) == len(tables) and "channel=DW_A_B" in [path.name for path in outputs]
+
+
+def test_a_key_lies_in_one_file_in_order_however_large_the_batch(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    landing = Landing(session, tmp_path)
+    for file in range(4):
+        lines = ({"seq": 4 * line - file, "id": line, "order_id": line % 50 or None} for line in range(1000))
+        landing.deliver("order_detail", *lines)
+    files = Path(landing.run(publish_line_facts).root, LINE_TOPIC.name).rglob("*.parquet")
+    runs = [
+        (key, [row["seq"] for row in rows])
+        for path in files
+        for key, rows in groupby(pq.ParquetFile(path).read().to_pylist(), lambda row: row["msg_key"])
+    ]
+    assert sorted(int(key) for key, _ in runs if key) == list(range(1, 50))
+    assert all(positions == sorted(positions) for _, positions in runs)
+    assert sum(key is None for key, _ in runs) > 1
+
+
 def test_a_replay_does_not_take_a_missing_feed_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         JobContext.replay(spark, str(tmp_path)).run(SPUS.sync)
@@ -92,7 +144,7 @@ def test_a_known_device_is_not_written_again(landing):
     landing.deliver("app_log", visit("a", 9), visit("b", 1), visit("late", -30 * 86_400))
     warehouse = landing.run(record_daily_devices)
 
-    second_batch = warehouse.spark.read.parquet(*map(str, Path(warehouse.root, DAILY_DEVICES.name).glob("load=1-*")))
+    second_batch = warehouse.spark.read.parquet(*map(str, Path(warehouse.root, DAILY_DEVICES.name).glob("*/load=1-*")))
     assert_same_rows(second_batch.select("mid").collect(), [("b",), ("late",)])
     rejected = warehouse.quarantine("record_daily_devices").read()
     assert_same_rows(rejected.select("reason").collect(), [("not_json",), ("no_device",)])
@@ -112,7 +164,7 @@ def test_the_player_log_may_be_raw_text(landing, tmp_path):
 def test_every_app_message_is_kept_raw_and_either_routed_or_quarantined(landing):
     landing.deliver("app_log", {"message": '{"start":{}}'}, {"message": '{"start":""}'}, {"message": None})
     warehouse = landing.run(route_app_log)
-    topics = sorted(path.name for path in Path(warehouse.root, APP_TOPICS.name).glob("load=*/channel=*"))
+    topics = sorted(path.name for path in Path(warehouse.root, APP_TOPICS.name).glob("*/load=*/channel=*"))
     assert topics == ["channel=event", "channel=start"]
     assert (warehouse.log(RAW_APP_LOG).read().count(), warehouse.quarantine("route_app_log").read().count()) == (3, 1)
 
@@ -120,7 +172,7 @@ def test_every_app_message_is_kept_raw_and_either_routed_or_quarantined(landing)
 def test_the_lines_of_an_order_are_published_together(spark, odd_data):
     warehouse = JobContext.replay(spark, odd_data).run(publish_line_facts)
     sent = warehouse.log(LINE_TOPIC).read()
-    keys_in_stored_order = [key for key, _ in groupby(row.msg_key for row in sent.collect())]
+    keys_in_stored_order = [key for key, _ in groupby(row.msg_key for row in sent.collect()) if key]
     assert len(keys_in_stored_order) == len(set(keys_in_stored_order))
     received = sent.select("seq", "msg_key", F.inline(F.array(F.from_json("payload", LINE_FACT))))
     assert_same_rows(received.collect(), warehouse.log(LINE_FACTS).read().collect())
@@ -146,34 +198,52 @@ def test_a_timeout_is_withdrawn_when_a_timely_payment_arrives_late(landing):
     assert reported({**order, "order_status": "PAID", "operate_time": at(900)}) == []
 
 
-def test_the_live_join_sends_a_line_once_and_gives_up_on_one_without_order(landing):
-    def line(line_id: int, order_id: int, seconds: int) -> dict:
-        return {"id": line_id, "order_id": order_id, "create_time": at(seconds)}
+def test_a_batch_of_orders_alone_counts_the_joined_rows_before_and_after(landing):
+    landing.deliver("order_detail", *({"id": line, "order_id": 7, "create_time": at(0)} for line in range(3)))
+    landing.run(join_orders_and_lines)
+    landing.deliver("order_info", *[{"id": 7, "create_time": at(0)}] * 2)
+    counts = landing.run(join_orders_and_lines).log(row_counts("join_orders_and_lines")).read()
+    assert_same_rows(counts.collect(), [(0, 0, 0), (1, 6, 3)])
+
+
+def test_the_wide_topic_gets_whole_rows_and_their_withdrawal(landing):
+    def run_chain():
+        landing.run(publish_order_facts, publish_line_facts)
+        return landing.run(join_fact_topics)
+
+    landing.deliver("order_info", {"id": 7, "user_id": 5, "create_time": at(0), "feight_fee": 0.1})
+    landing.deliver("order_detail", {"id": 1, "order_id": 7, "create_time": at(10), "sku_name": "墨"})
+    run_chain()
+    landing.deliver("order_detail", {"id": 1, "order_id": 7, "create_time": "never"})
+    warehouse = run_chain()
+
+    sent, withdrawn = warehouse.log(WIDE_TOPIC).read().orderBy("seq").collect()
+    order = {"order_id": 7, "user_id": 5, "create_time": at(0), "dt": "2023-02-06", "if_first_order": "1"}
+    line = {"order_detail_id": 1, "sku_name": "墨", "feight_fee": 0.1, "final_detail_amount": 0.0}
+    assert (sent.topic, json.loads(sent.payload)) == ("DWS_ORDER_DETAIL_WIDE", order | line)
+    assert (withdrawn.msg_key, withdrawn.payload) == (sent.msg_key, None)
+    assert warehouse.quarantine("join_fact_topics").read().select("reason").collect() == [("bad_time",)]
+
 
-    next_year = 365 * 86_400
-    landing.deliver("order_detail", line(1, 7, -10), line(1, 7, -10), line(2, 7, 11), line(9, 9, next_year))
-    landing.deliver("order_info", {"id": 8, "create_time": at(0)}, {"id": 9, "create_time": at(next_year)})
-    first_run = publish_live_wide_rows(landing.context)
-    first_run.awaitTermination()
-    assert first_run.recentProgress[0].observedMetrics["line_messages"].rows == 4
+def test_only_paid_orders_count_and_deletes_are_taken_back(landing):
+    def order(number: int, status: str, kind: str = "insert") -> dict:
+        amounts = {"final_total_amount": 1, "original_total_amount": 1}
+        return captured("order_info", kind, id=number, order_status=status, create_time=at(0), **amounts)
 
-    an_hour_on = {"recv_time": NOON + timedelta(hours=1), "create_time": at(3600)}
-    landing.deliver("order_info", {"id": 7, "user_id": 5, "create_time": at(0)}, {"id": 10, **an_hour_on})
-    landing.deliver("order_detail", line(1, 7, -10), line(3, 8, 10), {"id": 4, "order_id": 10, **an_hour_on})
-    landing.run(publish_live_wide_rows)
-    landing.forget_last_commits()
-    landing.deliver("order_detail", {"id": 5, "order_id": 10, **an_hour_on})
-    warehouse = landing.run(publish_live_wide_rows)
+    def line(number: int, kind: str = "insert") -> dict:
+        value = {"order_price": 10**number, "sku_num": 1}
+        return captured("order_detail", kind, id=number, order_id=number, create_time=at(0), **value)
 
-    sent = [json.loads(row.payload) for row in warehouse.log(LIVE_WIDE_TOPIC).read().collect()]
-    buyers = [(row["order_detail_id"], row.get("user_id")) for row in sent]
-    assert_same_rows(buyers, [(1, 5), (3, None), (4, None), (5, None)])
-    given_up = warehouse.quarantine("publish_live_wide_rows").read().select("reason", "raw")
-    assert given_up.collect() == [("no_order", '{"order_detail_id":2,"order_id":7}')]
+    statuses = ["PAID", "SHIPPED", "PAID", "CREATED", "CANCELLED"]
+    landing.deliver("maxwell_log", *map(order, range(5), statuses), *map(line, range(5)))
+    assert spu_revenue(run_streaming_layers(landing.context)).first().amount == 111
+    landing.deliver("maxwell_log", order(1, "SHIPPED", "delete"), line(2, "delete"), line(2), order(3, "PAID", "update"))
+    assert spu_revenue(run_streaming_layers(landing.context)).first().amount == 1001
 
 
 def test_a_corrected_line_flows_through_all_layers(landing):
-    order = {"id": 1, "create_time": at(0), "final_total_amount": 50, "original_total_amount": 100}
+    amounts = {"final_total_amount": 50, "original_total_amount": 100}
+    order = {"id": 1, "order_status": "PAID", "create_time": at(0), **amounts}
     line = {"id": 5, "order_id": 1, "sku_id": 7, "order_price": "10.00", "create_time": at(10)}
     catalogue = [captured("sku_info", id=7, spu_id=3), captured("spu_info", id=3, spu_name="kettle")]
     landing.deliver("maxwell_log", *catalogue, captured("order_info", **order))
