@@ -10,7 +10,7 @@ from retailflow.functions.numeric import as_integer
 from retailflow.functions.text import mask_phone_digits, mask_phone_positions, tab_fields, with_field
 from retailflow.functions.times import SECONDS, as_epoch, compact_day, day_of
 from retailflow.operators.versions import earliest
-from retailflow.session import concurrently, scratch_folder
+from retailflow.session import concurrently, materialize, scratch_folder
 from retailflow.sinks.files import rejects_path, write_text
 from retailflow.sinks.warehouse import rejects
 from retailflow.sources.tables import read_lines, table_path
@@ -100,9 +100,8 @@ def release_masked_lines(spark: SparkSession, input_path: str, output_path: str)
     Lines whose phone is too short to mask go to ``<output_path>.rejected``, with the phone blanked out.
     """
     lines = _complete_lines(spark, input_path).withColumn("phone", mask_phone_positions(F.get("fields", _PHONE_FIELD)))
-    rewritten = lines.select(
-        "line_no", "phone", with_field(F.col("fields"), _PHONE_FIELD, F.coalesce("phone", F.lit(""))).alias("line")
-    )
+    line = with_field(F.col("fields"), _PHONE_FIELD, F.coalesce("phone", F.lit("")))
+    rewritten = materialize(lines.select("line_no", "phone", line.alias("line")))
     masked = rewritten.where("phone IS NOT NULL")
     rejected = rejects(rewritten.withColumn("reason", F.when(F.isnull("phone"), "short_phone")), "line_no", "line")
     concurrently(

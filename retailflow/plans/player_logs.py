@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +20,16 @@ from retailflow.functions.text import (
     with_field,
 )
 from retailflow.functions.times import compact_day
-from retailflow.operators.sizes import estimated_bytes
-from retailflow.session import concurrently, materialize, scratch_folder
+from retailflow.session import cached, concurrently, materialize, scratch_folder
 from retailflow.sinks.files import rejects_path, write_text
 from retailflow.sinks.named_tables import overwrite_table_days, scratch_table
 from retailflow.sinks.warehouse import if_rejected, rejects
-from retailflow.sources.player_log import FIELD_COUNT, NICKNAME_FIELD, parse_player_log, with_form
+from retailflow.sources.player_log import FIELD_COUNT, NICKNAME_FIELD, arrived_on, parse_player_log, with_form
 from retailflow.sources.tables import is_parquet, read_lines, read_table, table_path
 
 # Members of the payload before the dash, members of its object ``value`` after it.
 DEFAULT_FIELDS = "uid,did,ip,os,model,chl,ver,ts-cid,cpid,cosid,optype,stapos,endpos,wsize"
 DEFAULT_FILES = 3
-_INPUT_BYTES_PER_FILE = 1 << 30
 
 
 def field_paths(fields: str) -> list[str]:
@@ -58,16 +55,19 @@ def player_records(lines: DataFrame, fields: str = DEFAULT_FIELDS) -> DataFrame:
 
 
 def export_player_records(
-    spark: SparkSession, input_path: str, output_path: str, fields: str = DEFAULT_FIELDS, files: int | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    fields: str = DEFAULT_FIELDS,
+    files: int | None = DEFAULT_FILES,
 ) -> DataFrame:
     """Write the records as text to a new folder, and the lines without one to ``<output_path>.rejected``.
 
-    There are three files, unless that would leave more than a gigabyte of input to each.
+    :param files: how many files to write. With None or 0, each task writes its own and nothing is shuffled.
     """
     if folders.exists(spark, output_path):
         raise FileExistsError(output_path)
     lines = read_lines(spark, input_path, "behavior_log")
-    files = files or max(DEFAULT_FILES, math.ceil(estimated_bytes(lines) / _INPUT_BYTES_PER_FILE))
     parsed = materialize(player_records(lines, fields).select("line_id", "record", "reason", if_rejected("line")))
     records = parsed.where("record IS NOT NULL").select("line_id", "record")
     concurrently(
@@ -89,9 +89,7 @@ def _lines_of_day(spark: SparkSession, input_path: str, day: date | None) -> Dat
     if day is None:
         return lines.withColumn("dt", compact_day("recv_time"))
     if is_parquet(input_path):
-        # As a range on the bare column, the condition reaches the scan.
-        start = f"timestamp_ntz '{day.isoformat()}'"
-        lines = lines.where(f"recv_time >= {start} AND recv_time < {start} + INTERVAL 1 DAY")
+        lines = arrived_on(lines, [day])
     return lines.withColumn("dt", F.lit(f"{day:%Y%m%d}"))
 
 
@@ -111,15 +109,16 @@ def load_player_log(
     lines = _lines_of_day(spark, input_path, load_day)
     forms = with_form(lines).select(*lines.columns, computed_once(F.col("form")).alias("form"))
     reason = F.when(F.isnull("form"), "field_count").when(has_stray_percent("form"), "bad_escape")
-    rows = forms.where(reason.isNull()).select(
-        form_value("form", "ltype").alias("en_type"), form_value("form", "log").alias("log_str"), "dt"
-    )
-    rejected = rejects(forms.withColumn("reason", reason), "line_id", "line", "dt", "now() AS loaded_at")
-    concurrently(
-        spark,
-        lambda: overwrite_table_days(rows, table, location, load_day and f"{load_day:%Y%m%d}"),
-        lambda: rejected.write.mode("append").parquet(quarantine_path),
-    )
+    values = {"en_type": form_value("form", "ltype"), "log_str": form_value("form", "log")}
+    judged = forms.withColumn("reason", computed_once(reason)).withColumns(values)
+    with cached(judged.select("line_id", *values, "dt", "reason", if_rejected("line"))) as parsed:
+        rows = parsed.where("reason IS NULL").select(*values, "dt")
+        rejected = rejects(parsed, "line_id", "line", "dt", "now() AS loaded_at")
+        concurrently(
+            spark,
+            lambda: overwrite_table_days(rows, table, location, load_day and f"{load_day:%Y%m%d}"),
+            lambda: rejected.write.mode("append").parquet(quarantine_path),
+        )
 
 
 def behavior_log_day_partition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +152,9 @@ def repair_nicknames(spark: SparkSession, input_path: str, output_path: str) ->
     lines = read_lines(spark, input_path, "behavior_log")
     split = lines.select("line_id", computed_once(tab_fields("line")).alias("fields"))
     nickname = F.replace(F.get("fields", NICKNAME_FIELD), F.lit("\n"))
-    repaired = split.where(F.size("fields") == FIELD_COUNT).select(
-        "line_id", nickname.alias("nickname"), with_field(F.col("fields"), NICKNAME_FIELD, nickname).alias("line")
-    )
+    line = with_field(F.col("fields"), NICKNAME_FIELD, nickname).alias("line")
+    complete = split.where(F.size("fields") == FIELD_COUNT)
+    repaired = materialize(complete.select("line_id", nickname.alias("nickname"), line))
     write_text(repaired.select("line"), output_path)
     return repaired
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import distinct_sketch, non_empty
-from retailflow.functions.numeric import as_integer, total, within
+from retailflow.functions.numeric import as_integer, total
 from retailflow.functions.times import compact_day
 from retailflow.operators.lookups import lookup
 from retailflow.operators.regions import with_region
@@ -16,18 +16,11 @@ from retailflow.operators.sequences import before, scan
 from retailflow.session import materialize
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
-from retailflow.sources.player_log import read_watch_records
+from retailflow.sources.player_log import as_milliseconds, read_watch_records
 from retailflow.sources.tables import read_table
 
 WATCHER_SKETCHES = TableSpec("summaries/course_watchers", "day date, cosid string, sketch binary", key=("day", "cosid"))
 
-_LONGEST_MS = 2**31 - 1
-
-
-def _milliseconds(member: str) -> Column:
-    """A position or length that is plausible; null otherwise."""
-    return within(as_integer(member), 1, _LONGEST_MS)
-
 
 def watch_records_with_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed watch records, each with the region of the viewer's address or 'unknown'."""
@@ -60,7 +53,7 @@ def course_daily_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     records = (
         read_watch_records(spark, data_dir, "value.cosid", "value.cid", "value.wsize")
         .where("cosid != ''")
-        .select("line_id", "day", "cosid", "uid", non_empty("cid").alias("cid"), _milliseconds("wsize").alias("played"))
+        .select("line_id", "day", "cosid", "uid", non_empty("cid").alias("cid"), as_milliseconds("wsize").alias("played"))
         .distinct()
     )
     return records.groupBy(compact_day("day").alias("watch_date"), "cosid").agg(
@@ -75,7 +68,7 @@ def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches from ``start`` to ``end`` that each ``uid`` has played of a video ``cid`` of length ``vdsize``."""
     lengths = ("stapos", "wsize", "vdsize")
     records = read_watch_records(spark, data_dir, "value.cid", *(f"value.{name}" for name in lengths))
-    typed = records.where("cid != ''").select("uid", "cid", *(_milliseconds(name).alias(name) for name in lengths))
+    typed = records.where("cid != ''").select("uid", "cid", *(as_milliseconds(name).alias(name) for name in lengths))
     return typed.dropna().selectExpr("uid", "cid", "greatest(stapos - wsize, 0) AS start", "stapos AS end", "vdsize")
 
 

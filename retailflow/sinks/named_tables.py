@@ -1,29 +1,101 @@
-"""Day-partitioned tables in the session's catalog, for people who query by name."""
+"""Day-partitioned tables of plain Parquet files, for people and tools that query by name.
+
+Each table has a fixed location. A process whose catalog does not know a table,
+as when no metastore is configured, attaches to the files that are there.
+"""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow import folders
 from retailflow.session import scratch_folder
+from retailflow.sources.schemas import column_names
+
+DEFAULT_DATABASE = "retailflow"
+
+
+class DayTable(NamedTuple):
+    """A table of :class:`NamedTables`. The last of its ``columns`` is the day by which it is stored."""
+
+    name: str
+    columns: str
+
+
+@dataclass(frozen=True)
+class NamedTables:
+    """The tables in the folders below ``root``, known to the catalog as ``database.name``."""
+
+    spark: SparkSession
+    root: str
+    database: str = DEFAULT_DATABASE
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> NamedTables:
+        """An empty database in the session's shared folder."""
+        database, root = scratch_table(spark, "tables")
+        return cls(spark, root, database)
+
+    def exists(self, table: DayTable) -> bool:
+        return folders.exists(self.spark, f"{self.root}/{table.name}")
+
+    def attach(self, table: DayTable) -> str:
+        """Make sure that the catalog knows the table, and return its full name."""
+        spark, name = self.spark, f"{self.database}.{table.name}"
+        root = folders.qualified(spark, self.root)
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :root", {"name": self.database, "root": root})
+        described = spark.sql("DESCRIBE DATABASE IDENTIFIER(:name)", {"name": self.database}).collect()
+        if dict(described)["Location"] != root:
+            raise ValueError(f"the database {self.database} does not lie in {root}; choose another name")
+        if not spark.catalog.tableExists(name):
+            _create(spark, name, table.columns, column_names(table.columns)[-1], f"{root}/{table.name}")
+        return name
+
+    def read(self, table: DayTable) -> DataFrame:
+        return self.spark.table(self.attach(table))
+
+    def replace_days(self, table: DayTable, rows: DataFrame, days: Iterable[str]) -> None:
+        """Let ``days`` hold just ``rows``, which lie in those days, and keep all other days untouched.
+
+        ``rows`` must not be read from the table itself, and should be cheap to read twice.
+        """
+        name, columns = self.attach(table), column_names(table.columns)
+        stored = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": name}).collect()
+        emptied = {row.partition.partition("=")[2] for row in stored} & set(days)
+        if emptied:
+            emptied -= {day for (day,) in rows.select(columns[-1]).distinct().collect()}
+        overwrite_table_days(rows.select(*columns), name)
+        for day in emptied:
+            overwrite_table_days(rows.select(*columns).limit(0), name, day=day)
 
 
 def scratch_table(spark: SparkSession, label: str) -> tuple[str, str]:
-    """An unused table name, and a location for it in the shared folder."""
+    """An unused name, and a location for it in the shared folder."""
     return f"{label}_{uuid.uuid4().hex}", scratch_folder(spark, label)
 
 
-def _create(spark: SparkSession, table: str, columns: str, location: str | None) -> None:
-    place = "LOCATION :location" if location else ""
+def _usual_location(spark: SparkSession, table: str) -> str:
+    """The table's folder in that of its database. A database that the catalog does not know is made known."""
+    database, _, name = table.rpartition(".")
+    if database:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    described = spark.sql("DESCRIBE DATABASE IDENTIFIER(:name)", {"name": database or spark.catalog.currentDatabase()})
+    return f"{dict(described.collect())['Location']}/{name.lower()}"
+
+
+def _create(spark: SparkSession, table: str, columns: str, day_column: str, location: str) -> None:
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet PARTITIONED BY (dt) "
-        f"OPTIONS (partitionOverwriteMode 'dynamic') {place}",
-        {"table": table, "location": location or ""},
+        f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet PARTITIONED BY ({day_column}) "
+        "OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :location",
+        {"table": table, "location": location},
     )
-    if location and folders.exists(spark, location):
+    if folders.exists(spark, location):
         spark.catalog.recoverPartitions(table)
 
 
@@ -35,18 +107,21 @@ def _overwrites_dynamically(spark: SparkSession, table: str) -> bool:
 
 
 def overwrite_table_days(rows: DataFrame, table: str, location: str | None = None, day: str | None = None) -> None:
-    """Replace the partitions of the days in ``rows``, whose last column is ``dt``, and keep all others.
+    """Replace the partitions of the days in ``rows``, whose last column is the day, and keep all others.
 
     If ``day`` is given, exactly that partition is replaced, even by no rows.
+
+    :param location: where the table lies if the catalog does not know it; by default in its database's folder.
     """
-    spark = rows.sparkSession
+    spark, day_column = rows.sparkSession, rows.columns[-1]
     if not spark.catalog.tableExists(table):
-        _create(spark, table, rows.schema.toDDL(), location)
+        _create(spark, table, rows.schema.toDDL(), day_column, location or _usual_location(spark, table))
     elif day is None and not _overwrites_dynamically(spark, table):
         raise ValueError(f"{table} would lose its other days; load it day by day or set partitionOverwriteMode")
 
     if day is None:
-        rows.hint("rebalance", "dt").write.insertInto(table, overwrite=True)
+        rows.hint("rebalance", day_column).write.insertInto(table, overwrite=True)
     else:
-        statement = "INSERT OVERWRITE IDENTIFIER(:table) PARTITION (dt = :day) SELECT /*+ REBALANCE */ * FROM {rows}"
-        spark.sql(statement, {"table": table, "day": day}, rows=rows.drop("dt"))
+        target = f"IDENTIFIER(:table) PARTITION ({day_column} = :day)"
+        statement = f"INSERT OVERWRITE {target} SELECT /*+ REBALANCE */ * FROM {{rows}}"
+        spark.sql(statement, {"table": table, "day": day}, rows=rows.drop(day_column))

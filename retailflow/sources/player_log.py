@@ -7,10 +7,14 @@ non-empty ``uid`` and a ``ts`` in epoch seconds or as ``yyyy-MM-dd HH:mm:ss``.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import non_empty
+from retailflow.functions.numeric import as_integer, within
 from retailflow.functions.strict_json import with_json
 from retailflow.functions.text import from_first_brace, tab_fields, url_decode
 from retailflow.functions.times import SECONDS, as_epoch, as_time, day_of, epoch_of
@@ -20,6 +24,20 @@ FIELD_COUNT = 10
 NICKNAME_FIELD = 1
 FORM_FIELD = 9
 
+_LONGEST_MS = 2**31 - 1
+
+
+def as_milliseconds(member: str) -> Column:
+    """A position or length that the player can report; null otherwise."""
+    return within(as_integer(member), 1, _LONGEST_MS)
+
+
+def arrived_on(lines: DataFrame, days: Collection[date]) -> DataFrame:
+    """The lines that arrived on one of the days. As ranges on the bare column, the condition reaches the scan."""
+    starts = (f"timestamp_ntz '{day.isoformat()}'" for day in days)
+    ranges = (f"recv_time >= {start} AND recv_time < {start} + INTERVAL 1 DAY" for start in starts)
+    return lines.where(" OR ".join(ranges) or "false")
+
 
 def is_well_formed(line: str = "line") -> Column:
     return F.size(tab_fields(line)) == FIELD_COUNT
