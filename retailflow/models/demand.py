@@ -15,20 +15,20 @@ from retailflow.session import materialize
 from retailflow.sources.shop import Shop
 
 WEEK = 7
-_MAX_WEEKLY_GROWTH = 0.25
 
 
 def next_week_profile(daily_units: np.ndarray) -> np.ndarray:
     """The next seven days' units as multiples of the mean of ``daily_units``, which holds whole weeks.
 
-    That is a factor per weekday times a straight line through the weekly means.
+    That is a factor per weekday times a straight line through the weekly
+    means. Neither a day's units nor a forecast count as less than none.
     """
     weeks = np.clip(daily_units, 0, None).reshape(-1, WEEK)
     if not weeks.any():
         return np.ones(WEEK)
     weeks = weeks / weeks.mean()
     slope = np.polyfit(np.arange(len(weeks)), weeks.mean(axis=1), 1)[0] if len(weeks) > 1 else 0.0
-    growth = np.clip(slope, -_MAX_WEEKLY_GROWTH, _MAX_WEEKLY_GROWTH) * (len(weeks) + 1) / 2
+    growth = slope * (len(weeks) + 1) / 2
     return weeks.mean(axis=0) * max(1 + growth, 0)
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import fingerprint, non_empty
-from retailflow.functions.numeric import as_integer, or_zero, within
+from retailflow.functions.numeric import as_integer, or_zero
 from retailflow.functions.times import MILLIS, day_of, iso_day
 from retailflow.operators.graphs import connected_components
 from retailflow.operators.lookups import lookup
+from retailflow.operators.sequences import after, scan, up_to
 from retailflow.operators.sessions import merge_sessions, session_pieces
 from retailflow.operators.sizes import fits_broadcast
 from retailflow.operators.versions import earliest
@@ -40,7 +41,6 @@ APP_EVENTS = TableSpec(
 
 HEAVY_SHARE = 1 / 1000
 LAUNCH_PERCENTILES = {"median_ms": 50, "p95_ms": 95, "slowest_ms": 100}
-_LONGEST_LAUNCH_MS = 600_000
 
 
 def load_app_events(messages: DataFrame, store: Warehouse) -> None:
@@ -94,16 +94,12 @@ def daily_visit_quality(spark: SparkSession, data_dir: str, gap_ms: int = SESSIO
 def app_launch_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each version of the app takes to start, to notice a release that has made it slower.
 
-    The percentiles are exact. They come from counts per millisecond, of which a
-    version has a bounded number, since a time over ten minutes is taken for a faulty clock.
+    The percentiles are exact. They come from running counts per millisecond, and every launch counts, however slow.
     """
-    milliseconds = within(as_integer("loading_time"), 0, _LONGEST_LAUNCH_MS)
-    launches = read_app_events(spark, data_dir, "vc", "loading_time").withColumn("ms", milliseconds)
-    histogram = distinct_events(launches.where("ms IS NOT NULL"), "vc", "ms").groupBy("vc", "ms").count()
-    same_version = Window.partitionBy("vc")
-    ranked = histogram.withColumns(
-        {"launches": F.sum("count").over(same_version), "as_fast": F.sum("count").over(same_version.orderBy("ms"))}
-    )
+    launches = read_app_events(spark, data_dir, "vc", "loading_time").withColumn("ms", as_integer("loading_time"))
+    histogram = materialize(distinct_events(launches.where("ms >= 0"), "vc", "ms").groupBy("vc", "ms").count())
+    counted = scan(histogram, ["vc"], ["ms"], as_fast=up_to(F.sum, "count"), slower=after(F.sum, "count"))
+    ranked = counted.withColumn("launches", F.col("as_fast") + or_zero("slower"))
     percentiles = (
         F.expr(f"min(ms) FILTER (WHERE as_fast * 100 >= launches * {percent}) AS {name}")
         for name, percent in LAUNCH_PERCENTILES.items()

@@ -38,21 +38,24 @@ def page_transitions(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_G
 def purchase_funnel(spark: SparkSession, data_dir: str, pages: Sequence[str] = FUNNEL_PAGES) -> DataFrame:
     """How many devices get to each step from product page to payment, in that order and within one day.
 
-    Other pages may lie in between. ``share`` compares a step with the one before it.
+    Other pages may lie in between. A day on which any of these pages was seen has a row for
+    every step. ``share`` compares a step with the one before it, and is null if nobody got that far.
     """
     events = read_app_events(spark, data_dir, "page_id").where(F.col("page_id").isin(*pages))
     views = materialize(events.select("day", "mid", "page_id", "ts").distinct())
     visit, fits = ["day", "mid"], fits_broadcast(views)
+    open_days = views.selectExpr("day", "0 AS devices").distinct()
     steps, reached = [], None
     for step, page in enumerate(pages, start=1):
         on_page = views.where(F.col("page_id") == page)
         if reached is not None:
             on_page = lookup(on_page, reached, visit, spread="ts", how="inner", fits=fits).where("ts >= reached_at")
         reached = on_page.groupBy(*visit).agg(F.min("ts").alias("reached_at"))
-        steps.append(reached.select(iso_day("day").alias("dt"), F.lit(step).alias("step"), F.lit(page).alias("page")))
-    counts = reduce(DataFrame.union, steps).groupBy("dt", "step", "page").agg(F.count("*").alias("devices"))
+        marks = reached.selectExpr("day", "1 AS devices").union(open_days)
+        steps.append(marks.withColumns({"dt": iso_day("day"), "step": F.lit(step), "page": F.lit(page)}))
+    counts = reduce(DataFrame.union, steps).groupBy("dt", "step", "page").agg(F.sum("devices").alias("devices"))
     step_before = F.lag("devices").over(Window.partitionBy("dt").orderBy("step"))
-    return counts.withColumn("share", F.col("devices") / F.coalesce(step_before, "devices"))
+    return counts.withColumn("share", F.try_divide("devices", F.coalesce(step_before, "devices")))
 
 
 def active_to_buyer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,13 +105,19 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders stand in each status, such as paid but not shipped, at the end of each day that changes it."""
+    """How many orders stand in each status, such as paid but not shipped, at the end of each day.
+
+    A status has a row for every day from its first order to the last change of any order, quiet days included.
+    """
     stays = status_stays(read_table(spark, data_dir, "order_info"))
     changes = stays.selectExpr("order_status", "stack(2, since, true, until, false) AS (second, enters)")
-    days = (
+    busy_days = materialize(
         changes.where("second IS NOT NULL")
-        .groupBy(iso_day(day_of("second", SECONDS)).alias("dt"), "order_status")
+        .groupBy(day_of("second", SECONDS).alias("day"), "order_status")
         .agg(F.expr("count_if(enters) AS entered"), F.expr("count_if(NOT enters) AS exited"))
     )
-    days_so_far = Window.partitionBy("order_status").orderBy("dt")
-    return days.withColumn("orders", F.sum(F.col("entered") - F.col("exited")).over(days_so_far))
+    every_day = F.explode(F.sequence("first_day", busy_days.agg(F.max("day")).scalar())).alias("day")
+    calendar = busy_days.groupBy("order_status").agg(F.min("day").alias("first_day")).select(every_day, "order_status")
+    days = calendar.join(busy_days, ["day", "order_status"], "left").fillna(0)
+    standing = F.sum(F.col("entered") - F.col("exited")).over(Window.partitionBy("order_status").orderBy("day"))
+    return days.select(iso_day("day").alias("dt"), "order_status", "entered", "exited", standing.alias("orders"))

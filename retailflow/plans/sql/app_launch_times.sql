@@ -5,5 +5,5 @@ FROM (
     FROM distinct_app_events
     WHERE regexp_full_match(doc ->> '$.start.loading_time', '-?[0-9]+')
 )
-WHERE ms BETWEEN 0 AND 600000
+WHERE ms >= 0
 GROUP BY version

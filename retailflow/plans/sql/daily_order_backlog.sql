@@ -4,8 +4,10 @@ stays AS (
            lead(since) OVER (PARTITION BY id ORDER BY second, seq) AS until
     FROM status_entries
 ),
-days AS (SELECT order_status, since AS day FROM stays UNION SELECT order_status, until FROM stays
-    WHERE until IS NOT NULL)
+days AS (
+    SELECT order_status, unnest(generate_series(min(since), (SELECT max(since) FROM stays), INTERVAL 1 DAY))::DATE AS day
+    FROM stays GROUP BY order_status
+)
 SELECT day::VARCHAR AS dt, order_status, count(*) FILTER (since = day) AS entered,
        count(*) FILTER (until = day) AS exited,
        count(*) FILTER (since <= day AND (until IS NULL OR until > day)) AS orders

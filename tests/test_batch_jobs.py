@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from retailflow.check_sql import check_sql
 from retailflow.plans.active_devices import DAILY_TOTALS, store_daily_totals
-from retailflow.plans.app_usage import APP_EVENTS, app_log_typed_table, load_app_events
+from retailflow.plans.app_usage import APP_EVENTS, app_launch_times, app_log_typed_table, load_app_events
 from retailflow.plans.change_audits import type_line_changes
 from retailflow.plans.dimension_upkeep import USER_HISTORY, merge_user_history, repair_sku_names, user_dim_history
+from retailflow.plans.journeys import purchase_funnel
 from retailflow.plans.member_activity import release_masked_lines, store_activity_by_day
-from retailflow.plans.orders import EARLIER_BUYERS, flag_new_orders, mark_buyers
+from retailflow.plans.orders import EARLIER_BUYERS, daily_order_backlog, flag_new_orders, mark_buyers
 from retailflow.plans.outlet_layers import TOTALS_LAYER, build_outlet_layers, change_feed_to_spu_revenue
 from retailflow.plans.player_logs import (
     behavior_log_day_partition,
@@ -188,6 +189,29 @@ def test_rebuilding_the_outlet_layers_doubles_nothing(spark, landing, odd_data):
     assert_matches_sql(landing.warehouse.log(TOTALS_LAYER).read_last(), change_feed_to_spu_revenue, odd_data)
 
 
+def app_event(**members: object) -> dict:
+    return {"message": json.dumps({"common": {"mid": "a", "vc": "1"}, "ts": 0, **members})}
+
+
+def test_the_slowest_launches_count(spark, landing):
+    landing.deliver("app_log", *(app_event(start={"loading_time": ms}) for ms in (100, 700_000, 800_000)))
+    assert app_launch_times(spark, str(landing.folder)).collect() == [("1", 3, 700_000, 800_000, 800_000)]
+
+
+def test_a_step_that_nobody_reached_has_a_row(spark, landing):
+    landing.deliver("app_log", *(app_event(page={"page_id": page}) for page in ("product", "cart")))
+    steps = purchase_funnel(spark, str(landing.folder)).orderBy("step").select("devices", "share")
+    assert steps.collect() == [(1, 1.0), (1, 1.0), (0, 0.0), (0, None)]
+
+
+def test_the_backlog_is_carried_over_quiet_days(spark, landing):
+    entries = [(1, "PAID", 6), (2, "CREATED", 7), (2, "CANCELLED", 8)]
+    orders = ({"id": n, "order_status": status, "operate_time": f"2023-02-0{day} 10:00:00"} for n, status, day in entries)
+    landing.deliver("order_info", *orders)
+    paid = daily_order_backlog(spark, str(landing.folder)).where("order_status = 'PAID'").drop("order_status")
+    assert_same_rows(paid.collect(), [("2023-02-06", 1, 0, 1), ("2023-02-07", 0, 0, 1), ("2023-02-08", 0, 0, 1)])
+
+
 def test_a_burst_ends_with_a_quiet_minute_or_at_midnight(spark, tmp_path):
     minutes = {datetime(2023, 2, 6, 23, minute): count for minute, count in ((55, 5), (56, 7), (57, 4), (59, 6))}
     times = [time for time, count in {**minutes, datetime(2023, 2, 7): 5}.items() for _ in range(count)]
