@@ -23,53 +23,69 @@ _STEPS_PER_PLAN = 5
 _ROWS_PER_TASK = 250_000
 
 
-class _Baskets:
-    """The baskets, with each item's ``per_item`` largest ones set ``aside`` as far as they are large."""
-
-    def __init__(self, items: DataFrame, per_item: int, large: int):
-        sizes = materialize(items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > large))
-        self._items = items
-        self._in_large = lookup(items, sizes, "basket", spread="item", how="inner")
-        largest_first = [F.desc("size"), "basket"]
-        self.aside = materialize(first_rows(self._in_large, ["item"], largest_first, per_item).drop("rank"))
-
-    def meetings(self) -> DataFrame:
-        """One row per item, basket that is not set aside for it, and other item (``partner``) in that basket."""
-        rest = self._items.join(self.aside, ["item", "basket"], "left_anti")
-        partners = self._items.withColumnRenamed("item", "partner")
-        met = lookup(partners, rest, "basket", spread="partner", how="inner", keys_from=self._in_large)
-        return met.where("item != partner").select("item", "partner")
-
-    def probe(self, pairs: DataFrame) -> DataFrame:
-        """One row per pair and set-aside basket of its item that holds the partner too."""
-        candidates = lookup(pairs.select("item", "partner"), self.aside, "item", spread="partner", how="inner")
-        members = self._in_large.withColumnRenamed("item", "partner")
-        return candidates.join(members, ["basket", "partner"], "left_semi").select("item", "partner")
+def _in_large_baskets(items: DataFrame, large: int) -> DataFrame:
+    """The rows of the baskets with more than ``large`` items, each with its basket's ``size``."""
+    sizes = materialize(items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > large))
+    return materialize(lookup(items, sizes, "basket", spread="item", how="inner"))
+
+
+def _largest(in_large: DataFrame, per_item: int) -> DataFrame:
+    return materialize(first_rows(in_large, ["item"], [F.desc("size"), "basket"], per_item).drop("rank"))
+
+
+def _meetings(visitors: DataFrame, items: DataFrame, in_large: DataFrame) -> DataFrame:
+    """One row for each row of ``visitors`` and each other item (``partner``) in its basket."""
+    partners = items.selectExpr("basket", "item AS partner")
+    met = lookup(partners, visitors.select("basket", "item"), "basket", spread="partner", how="inner", keys_from=in_large)
+    return met.where("item != partner").select("item", "partner")
+
+
+def _probed(pairs: DataFrame, aside: DataFrame, in_large: DataFrame, how: str) -> DataFrame:
+    """Give each pair the set-aside baskets of its item, and semi- or anti-join those that hold the partner too."""
+    candidates = lookup(pairs, aside.select("item", "basket"), "item", spread="partner")
+    return candidates.join(in_large.selectExpr("basket", "item AS partner"), ["basket", "partner"], how).select(*pairs.columns)
 
 
 def frequent_pairs(items: DataFrame, min_baskets: int, large: int = LARGE_BASKET) -> DataFrame:
     """The pairs ``item < partner`` that share at least ``min_baskets`` baskets, and that number, ``together``.
 
-    With one basket fewer than that set aside, each such pair is still met in another.
+    Items that lie in fewer baskets are in no such pair and go first. With one
+    basket fewer than that set aside for an item, each of its pairs is still met in another.
     """
-    baskets, pair = _Baskets(items, min_baskets - 1, large), ("item", "partner")
-    met = materialize(baskets.meetings().where("item < partner").groupBy(*pair).agg(F.count("*").alias("together")))
-    both = met.unionByName(baskets.probe(met).withColumn("together", F.lit(1)))
+    frequent = materialize(items.groupBy("item").count().where(F.col("count") >= min_baskets).select("item"))
+    items, pair = materialize(lookup(items, frequent, "item", spread="basket", how="left_semi")), ("item", "partner")
+    in_large = _in_large_baskets(items, large)
+    aside = _largest(in_large, min_baskets - 1)
+    meetings = _meetings(items.join(aside, ["item", "basket"], "left_anti"), items, in_large)
+    met = materialize(meetings.where("item < partner").groupBy(*pair).agg(F.count("*").alias("together")))
+    both = met.unionByName(_probed(met, aside, in_large, "left_semi").withColumn("together", F.lit(1)))
     return both.groupBy(*pair).agg(F.sum("together").alias("together")).where(F.col("together") >= min_baskets)
 
 
 def partner_counts(items: DataFrame, large: int = LARGE_BASKET) -> DataFrame:
     """Per item that shares a basket, the number of different ``partners`` it has.
 
-    Those are the partners it meets, and the other items of its set-aside basket, less those that are both.
+    Items that lie in the same large baskets reach the same items through them.
+    That union is counted once, for one of them, their ``proxy``: all of its largest
+    basket, and what its other large baskets hold beyond that. Small baskets add the rest.
     """
-    baskets = _Baskets(items, 1, large)
-    met = materialize(baskets.meetings().distinct())
-    counts = (
-        met.selectExpr("item", "1 AS partners")
-        .union(baskets.aside.selectExpr("item", "size - 1"))
-        .union(baskets.probe(met).selectExpr("item", "-1"))
-    )
+    in_large = _in_large_baskets(items, large)
+    digest = F.array(*(F.bit_xor(F.xxhash64("basket", F.lit(half))) for half in range(2))).alias("baskets")
+    signed = materialize(in_large.groupBy("item").agg(digest))
+    alike = signed.groupBy("baskets").agg(F.min("item").alias("proxy"))
+    proxies = materialize(lookup(signed, alike, "baskets", spread="item", fits=fits_broadcast(signed)).drop("baskets"))
+
+    largest = _largest(in_large, 1)
+    visits = in_large.join(largest, ["item", "basket"], "left_anti").join(proxies.where("item = proxy"), "item")
+    beyond = materialize(_probed(materialize(_meetings(visits, in_large, in_large).distinct()), largest, in_large, "left_anti"))
+    unions = largest.selectExpr("item AS proxy", "size - 1 AS partners").union(beyond.selectExpr("item", "1"))
+    through_large = proxies.join(materialize(unions.groupBy("proxy").agg(F.sum("partners").alias("partners"))), "proxy")
+
+    in_small = items.join(in_large, ["item", "basket"], "left_anti")
+    nearby = _probed(materialize(_meetings(in_small, in_small, in_large).distinct()), largest, in_large, "left_anti")
+    reached = beyond.toDF("proxy", "partner")
+    through_small = nearby.join(proxies, "item", "left").join(reached, ["proxy", "partner"], "left_anti")
+    counts = through_large.select("item", "partners").union(through_small.selectExpr("item", "1"))
     return counts.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
