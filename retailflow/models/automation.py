@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import non_empty
+from retailflow.functions.numeric import as_integer, within
 from retailflow.functions.times import HOUR_SECONDS, MILLIS, iso_day, slot_of
+from retailflow.operators.sequences import after, before, scan
 from retailflow.session import materialize
-from retailflow.sources.app_log import distinct_events, read_app_events
+from retailflow.sources.app_log import SESSION_GAP_MS, app_events, distinct_events
+from retailflow.sources.tables import read_table
 
 # Each signal is something that a person with one phone does not do. Timing is judged from 20 steps on.
 SIGNALS = {
@@ -19,55 +22,62 @@ SIGNALS = {
     "many_models": "models >= 4",
     "many_accounts": "accounts >= 12",
 }
-# What may set a step from one event to the next apart. Gaps are in milliseconds.
+# What may set a step from one event to the next apart. Gaps and stays are in milliseconds.
 _STEP_TRAITS = {
     "steady": "gap > 0 AND abs(gap - previous_gap) <= gap / 10",
+    "similar": "abs(gap - previous_gap) <= gap / 3",
     "rapid": "gap < 500",
-    "same_stay": "during_time = previous_stay",
+    "same_stay": "stay = following.stay",
+    "overstay": "stay > gap + 1000",
+    "true_stay": "abs(stay - gap) <= 1000 + gap / 5",
+    "same_page": "page_id = following.page_id",
+    "turning_back": "preceding.page_id = following.page_id",
 }
+_NIGHT_ENDS_AT = 6
 
 
-def behaviour_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The app's events without resent copies, which would look like impossibly fast taps."""
-    events = read_app_events(spark, data_dir, "uid", "md", "during_time")
-    identity = (non_empty(name).alias(name) for name in ("uid", "md"))
-    return materialize(distinct_events(events, "mid", "ts", "day", "during_time", *identity).drop("digest"))
-
-
-def _timing(events: DataFrame) -> DataFrame:
-    """Per device, its rhythm over the day and the share of its steps that have each trait."""
-    # Steps are taken within each hour, which leaves out the pauses between visits and splits a busy device.
-    same_hour = Window.partitionBy("mid", slot_of("ts", HOUR_SECONDS * MILLIS)).orderBy("ts", "seq")
-    last, second_last = (F.lag("ts", back).over(same_hour) for back in (1, 2))
-    steps = events.withColumns(
-        {
-            "gap": F.col("ts") - last,
-            "previous_gap": last - second_last,
-            "previous_stay": F.lag("during_time").over(same_hour),
-        }
-    )
-    days = steps.groupBy("mid", "day").agg(
+def behaviour_events(spark: SparkSession, data_dir: str, feed: str = "app_log") -> DataFrame:
+    """A feed's app events without resent copies, which would look like impossibly fast taps."""
+    events = app_events(read_table(spark, data_dir, feed), "uid", "md", "ch", "page_id", "during_time")
+    identity = (non_empty(name).alias(name) for name in ("uid", "md", "ch"))
+    stay = as_integer("during_time").cast("double").alias("stay")
+    return materialize(distinct_events(events, "mid", "ts", "day", "page_id", stay, *identity).drop("digest"))
+
+
+def _steps(events: DataFrame) -> DataFrame:
+    """Each event with its neighbours in time. Within a visit, the ``gap`` to the next one makes it a step."""
+    neighbour = F.struct("ts", "seq", "stay", "page_id")
+    timeline = events.select("mid", "day", "ts", "seq", "stay", "page_id")
+    placed = scan(timeline, ["mid"], ["ts", "seq"], preceding=before(F.max, neighbour), following=after(F.min, neighbour))
+    gaps = {"gap": F.expr("following.ts - ts"), "previous_gap": F.expr("ts - preceding.ts")}
+    return placed.withColumns({name: within(gap, 0, SESSION_GAP_MS) for name, gap in gaps.items()})
+
+
+def describe_devices(events: DataFrame) -> DataFrame:
+    """Per device: its pace, the share of its steps that have each trait, its rhythm over the day and its identities."""
+    hour = slot_of("ts", HOUR_SECONDS * MILLIS) % 24
+    has_trait = {trait: F.count_if(F.expr(f"gap IS NOT NULL AND {rule}")) for trait, rule in _STEP_TRAITS.items()}
+    pace = _steps(events).groupBy("mid").agg(
         F.count("*").alias("events"),
         F.count("gap").alias("steps"),
-        *(F.count_if(F.expr(rule)).alias(trait) for trait, rule in _STEP_TRAITS.items()),
+        *(F.try_divide(count, F.count("gap")).alias(f"{trait}_share") for trait, count in has_trait.items()),
+        *(F.avg(F.log1p(name)).alias(f"mean_log_{name}") for name in ("gap", "stay")),
+        *(F.stddev(F.log1p(name)).alias(f"spread_log_{name}") for name in ("gap", "stay")),
+        F.avg((hour < _NIGHT_ENDS_AT).cast("int")).alias("night_share"),
+        F.expr("count(DISTINCT page_id, following.page_id) / count(*) AS move_variety"),
     )
-    return days.groupBy("mid").agg(
-        F.sum("events").alias("events"),
-        F.count("*").alias("active_days"),
-        # The first event of each hour is no step.
-        F.max(F.col("events") - F.col("steps")).alias("busiest_day_hours"),
-        F.sum("steps").alias("steps"),
-        *(F.try_divide(F.sum(trait), F.sum("steps")).alias(f"{trait}_share") for trait in _STEP_TRAITS),
+    days = events.groupBy("mid", "day").agg(F.count_distinct(hour).alias("hours"))
+    rhythm = days.groupBy("mid").agg(F.count("*").alias("active_days"), F.max("hours").alias("busiest_day_hours"))
+    identities = events.groupBy("mid").agg(
+        F.count_distinct("md").alias("models"), F.count_distinct("uid").alias("accounts")
     )
+    return pace.join(rhythm, "mid").join(identities, "mid")
 
 
 def judge_devices(events: DataFrame) -> DataFrame:
     """One row per device with its behaviour, the ``signals`` that it shows, and ``is_automated``."""
-    identities = events.groupBy("mid").agg(
-        F.count_distinct("md").alias("models"), F.count_distinct("uid").alias("accounts")
-    )
     signals = F.concat_ws(",", *(F.when(F.expr(rule), name) for name, rule in SIGNALS.items()))
-    return _timing(events).join(identities, "mid").withColumns({"signals": signals, "is_automated": signals != ""})
+    return describe_devices(events).withColumns({"signals": signals, "is_automated": signals != ""})
 
 
 def automated_device_detection(spark: SparkSession, data_dir: str) -> DataFrame:

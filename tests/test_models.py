@@ -12,9 +12,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from retailflow.models.automation import SIGNALS, automated_device_detection, dau_without_automated_devices
+from retailflow.models.automation import (
+    SIGNALS,
+    automated_device_detection,
+    behaviour_events,
+    dau_without_automated_devices,
+)
 from retailflow.models.buyers import buyer_segments, repeat_purchase_model
-from retailflow.models.demand import category_demand_forecast
+from retailflow.models.campaigns import campaign_channel_quality, scripted_device_model
+from retailflow.models.demand import category_demand_forecast, next_week_profile
 from retailflow.models.recommendations import recommend, sku_recommendations
 from tests.comparison import assert_same_rows, frame, run_with_views
 from tests.landing import NOON
@@ -129,6 +135,23 @@ def test_later_orders_do_not_reach_a_prediction(model, spark, odd_data, tmp_path
     side_by_side(check)
 
 
+def test_a_steep_trend_is_carried_on():
+    assert next_week_profile(np.repeat([10.0, 20.0, 30.0], 7)) * 20 == pytest.approx([40.0] * 7)
+
+
+def test_held_out_verdicts_on_campaign_devices_are_predicted(spark, month):
+    devices = scripted_device_model(spark, month).where("held_out AND reviewed_as_script IS NOT NULL").toPandas()
+    assert area_under_curve(devices.score, devices.reviewed_as_script) > 0.85
+    assert devices.reviewed_as_script[devices.is_script].mean() > 0.8
+
+
+def test_every_campaign_device_counts_for_one_channel(spark, sample_data):
+    data = str(sample_data / "sf0.01")
+    channels = campaign_channel_quality(spark, data).toPandas()
+    devices = behaviour_events(spark, data, "campaign_log").where("mid != 'mid_0'").select("mid").distinct()
+    assert channels.devices.sum() == devices.count() > channels.scripted_devices.sum() > 0
+
+
 def test_scripted_devices_are_told_from_people(spark, tmp_path):
     chance, start = random.Random(1), epoch_ms(datetime(2023, 2, 6))
 
