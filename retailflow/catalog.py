@@ -6,23 +6,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from retailflow.models import automation, buyers, demand, recommendations
+from retailflow.models import automation, buyers, campaigns, demand, recommendations
 from retailflow.plans import (
     active_devices,
     app_usage,
     change_audits,
     copurchases,
+    customers,
+    dimension_snapshots,
     dimension_upkeep,
+    erasure,
     journeys,
     lateness,
     member_activity,
     order_audits,
     orders,
     outlet_layers,
+    playbacks,
     player_logs,
     sales,
     watching,
 )
+from retailflow.sinks.named_tables import NamedTables
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
 from retailflow.streaming import (
@@ -34,11 +39,11 @@ from retailflow.streaming import (
     dimensions,
     first_orders,
     ingest,
-    live_wide,
     order_facts,
     order_totals,
     order_wide,
     payment_timeouts,
+    wide_topic,
 )
 
 # Each takes a session and a folder of feeds, and returns a DataFrame.
@@ -139,6 +144,14 @@ QUERIES = {
         buyers.buyer_segments,
         demand.category_demand_forecast,
         recommendations.sku_recommendations,
+        wide_topic.wide_topic_sales_cube,
+        playbacks.playback_fact_daily_load,
+        playbacks.peak_concurrent_playbacks,
+        dimension_snapshots.dimension_daily_snapshots,
+        customers.customer_summary_table,
+        erasure.closed_account_erasure,
+        campaigns.scripted_device_model,
+        campaigns.campaign_channel_quality,
     )
 }
 
@@ -162,7 +175,8 @@ STREAM_JOBS = {
     "stamp_lines_with_sku": order_facts.stamp_lines_with_sku,
     "flag_orders_on_arrival": first_orders.flag_orders_on_arrival,
     "join_orders_and_lines": order_wide.join_orders_and_lines,
-    "publish_live_wide_rows": live_wide.publish_live_wide_rows,
+    "join_fact_topics": wide_topic.join_fact_topics,
+    "keep_sales_cube": wide_topic.keep_sales_cube,
     "track_unmatched": order_wide.track_unmatched,
     "join_by_arrival": arrival_window.join_by_arrival,
     "sum_spu_revenue": order_totals.sum_spu_revenue,
@@ -200,6 +214,8 @@ VIEWS = {
     "lines_at_arrival": _stored(order_facts.LINES_AT_ARRIVAL),
     "arrival_flags": first_orders.arrival_flags,
     "wide_rows": _stored(order_wide.WIDE),
+    "wide_messages": _stored(wide_topic.WIDE_TOPIC),
+    "sales_cube": wide_topic.sales_cube,
     "unmatched_rows": _stored(order_wide.UNMATCHED),
     "arrival_pairs": _stored(arrival_window.FIRST_PAIRS),
     "spu_revenue": order_totals.spu_revenue,
@@ -216,6 +232,20 @@ VIEWS = {
     "daily_watchers": _stored(daily_sets.DAILY_WATCHERS),
 }
 
+# The plain tables that batch jobs publish by day.
+DAY_TABLES = (
+    playbacks.PLAYBACKS,
+    playbacks.PLAYBACK_REJECTS,
+    customers.CUSTOMERS,
+    *dimension_snapshots.SNAPSHOTS.values(),
+)
+
+
+def attach_day_tables(tables: NamedTables) -> None:
+    """Make those of ``DAY_TABLES`` that have been published available to SQL by name."""
+    for table in filter(tables.exists, DAY_TABLES):
+        tables.attach(table)
+
 
 def register_views(warehouse: Warehouse) -> None:
     """Make the warehouse, as it now stands, available to SQL under the names of ``VIEWS``."""

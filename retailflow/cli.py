@@ -12,27 +12,39 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from retailflow import folders
-from retailflow.catalog import QUERIES, STREAM_JOBS, VIEWS, register_views
+from retailflow.catalog import QUERIES, STREAM_JOBS, VIEWS, attach_day_tables, register_views
 from retailflow.plans import (
     active_devices,
     app_usage,
+    customers,
+    dimension_snapshots,
     dimension_upkeep,
+    erasure,
     exchange,
     member_activity,
     outlet_layers,
+    playbacks,
     player_logs,
     watching,
 )
 from retailflow.session import build_session
 from retailflow.sinks.databases import Database
-from retailflow.sinks.loads import load_folders, superseded
+from retailflow.sinks.loads import Published
+from retailflow.sinks.named_tables import DEFAULT_DATABASE, NamedTables
 from retailflow.sinks.warehouse import Warehouse
-from retailflow.sources.feeds import DEFAULT_FILES_PER_BATCH, DEFAULT_RECORDS_PER_BATCH, Feeds, FileFeeds, KafkaFeeds
+from retailflow.sources.feeds import (
+    ANY_FILE_AGE,
+    DEFAULT_BYTES_PER_BATCH,
+    DEFAULT_RECORDS_PER_BATCH,
+    Feeds,
+    FileFeeds,
+    KafkaFeeds,
+)
 from retailflow.sources.player_log import read_watch_records
 from retailflow.sources.shop import Shop
 from retailflow.sources.tables import read_table
 from retailflow.streaming import dimensions
+from retailflow.streaming.backlog import in_arrival_order
 from retailflow.streaming.change_split import TopicFeeds
 from retailflow.streaming.context import DEFAULT_INTERVAL, JobContext
 
@@ -44,6 +56,10 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
+def _named_tables(spark: SparkSession, args: argparse.Namespace) -> NamedTables:
+    return NamedTables(spark, f"{args.warehouse}/tables", args.schema)
+
+
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of feeds."""
     _deliver(QUERIES[args.name](spark, args.data), args.output)
@@ -52,6 +68,7 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 def ask_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ask in SQL about what the jobs have stored in a warehouse."""
     register_views(Warehouse(spark, args.warehouse))
+    attach_day_tables(_named_tables(spark, args))
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -67,8 +84,8 @@ def _feeds(warehouse: Warehouse, args: argparse.Namespace) -> Feeds:
     if args.kafka:
         return KafkaFeeds(args.kafka, args.max_records, dict(pair.split("=", 1) for pair in args.topic))
     if args.captured:
-        return TopicFeeds(warehouse, args.captured, args.max_files)
-    return FileFeeds(args.data, args.max_files, args.player_text, must_exist=args.drain)
+        return TopicFeeds(warehouse, args.captured, args.max_files, args.max_bytes)
+    return FileFeeds(args.data, args.max_files, args.player_text, args.drain, args.max_bytes, args.max_file_age)
 
 
 def _configured(name: str, settings_file: str | None) -> Callable[[JobContext], StreamingQuery]:
@@ -84,6 +101,8 @@ def run_streams(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse, args.publish_to, _database(args.database))
     context = JobContext(_feeds(warehouse, args), warehouse, None if args.drain else args.interval, args.recovery)
     jobs = [_configured(name, args.settings) for name in args.jobs]
+    if args.data and "flag_orders_on_arrival" in args.jobs:
+        context = in_arrival_order(context, "order_info")
     if args.drain:
         # One after the other, so that each finds what those before it have written.
         for job in jobs:
@@ -151,7 +170,7 @@ def count_watchers(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders of a stored table that are no longer read and may be expired."""
-    for folder in superseded(load_folders(folders.entry_names(spark, args.table))):
+    for folder in Published(spark, args.table).superseded():
         print(f"{args.table}/{folder.name}")
 
 
@@ -165,6 +184,26 @@ def load_player_log(spark: SparkSession, args: argparse.Namespace) -> None:
     player_logs.load_player_log(spark, args.input, args.day, args.table, args.quarantine, args.location)
 
 
+def load_playbacks(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load some days of the player log into the playback table."""
+    playbacks.load_playbacks(_named_tables(spark, args), args.input, args.days)
+
+
+def publish_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the six dimensions as they stood at the end of some days."""
+    dimension_snapshots.publish_snapshots(_named_tables(spark, args), Shop(spark, args.data), args.days)
+
+
+def summarize_customers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one day's partition of the customer table."""
+    customers.summarize_customers(_named_tables(spark, args), Shop(spark, args.data), args.day)
+
+
+def erase_accounts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write copies of the user, order and app feeds without closed accounts."""
+    erasure.erase_closed_accounts(spark, args.data, args.output)
+
+
 def repair_nicknames(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the player log without line feeds in nicknames."""
     player_logs.repair_nicknames(spark, args.input, args.output)
@@ -194,8 +233,10 @@ def _add_stream_options(stream: argparse.ArgumentParser) -> None:
     stream.add_argument("--recovery", help="the folder for saved positions; by default inside the warehouse")
     stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between batches")
     stream.add_argument("--drain", action="store_true", help="work off what has arrived, job by job, then stop")
-    stream.add_argument("--max-files", type=int, default=DEFAULT_FILES_PER_BATCH, help="per feed and batch")
-    stream.add_argument("--max-records", type=int, default=DEFAULT_RECORDS_PER_BATCH, help="per feed and batch")
+    stream.add_argument("--max-bytes", type=int, default=DEFAULT_BYTES_PER_BATCH, help="per file feed and batch")
+    stream.add_argument("--max-files", type=int, help="per file feed and batch, instead of --max-bytes")
+    stream.add_argument("--max-file-age", default=ANY_FILE_AGE, help="forget and skip landed files older than this")
+    stream.add_argument("--max-records", type=int, default=DEFAULT_RECORDS_PER_BATCH, help="per Kafka feed and batch")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -233,12 +274,19 @@ def build_parser() -> argparse.ArgumentParser:
     documents.add_argument("documents", choices=exchange.DOCUMENT_TABLES)
     command("summarize-watchers", summarize_watchers, "warehouse", "data")
     command("superseded", list_superseded, "table")
+    played = command("load-playbacks", load_playbacks, "warehouse", "input")
+    snapshots = command("publish-snapshots", publish_snapshots, "warehouse", "data")
+    for by_day in (played, snapshots):
+        by_day.add_argument("days", nargs="+", type=date.fromisoformat, metavar="DAY")
+    for named in (sql, played, snapshots, command("summarize-customers", summarize_customers, "warehouse", "data", "day")):
+        named.add_argument("--schema", default=DEFAULT_DATABASE, help="the catalog's name for the warehouse's tables")
+    command("erase-accounts", erase_accounts, "data", "output")
 
     export = command("export-player-records", export_player_records, "input", "output")
     export.add_argument("--fields", default=player_logs.DEFAULT_FIELDS, help="members, a dash, members of value")
-    export.add_argument("--files", type=int, help="the number of files to write")
+    export.add_argument("--files", type=int, default=player_logs.DEFAULT_FILES, help="how many; 0 for one per task")
     day = command("load-player-log", load_player_log, "input", "day", "table", "quarantine")
-    day.add_argument("--location", help="where to create the table if it does not exist")
+    day.add_argument("--location", help="the table's folder; by default in spark.sql.warehouse.dir")
     command("repair-nicknames", repair_nicknames, "input", "output")
     command("store-activity", store_activity, "input", "output")
     command("mask-phones", mask_phones, "input", "output")

@@ -72,6 +72,10 @@ BATCH_COMMANDS = {
     "repair-nicknames {data}/behavior_log.parquet {out}/lines": "lines",
     "store-activity {data}/activity_log.parquet {out}/days": "days/dt=20230207",
     "mask-phones {data}/activity_log.parquet {out}/lines": "lines.rejected",
+    "load-playbacks {out} {data}/behavior_log.parquet 2023-02-07 --schema played": "tables/playbacks",
+    "publish-snapshots {out} {data} 2023-02-07 --schema published": "tables/dim_sku_info/dt=2023-02-07",
+    "summarize-customers {out} {data} 2023-02-07 --schema summed": "tables/customers/dt=2023-02-07",
+    "erase-accounts {data} {out}/clean": "clean/order_info.parquet",
 }
 
 
@@ -95,6 +99,6 @@ def test_a_dimension_is_imported_from_the_database_in_a_settings_file(spark, war
 
 def test_folders_that_a_merge_has_taken_in_are_listed(spark, tmp_path, capsys):
     for name in ("load=0-0.job.0", "load=0-1.job.1", "load=2-2.job.2", "_staged"):
-        (tmp_path / name).mkdir()
+        (tmp_path / "writes=0" / name).mkdir(parents=True)
     main(["superseded", str(tmp_path)], spark)
-    assert capsys.readouterr().out.split() == [str(tmp_path / "load=0-0.job.0")]
+    assert capsys.readouterr().out.split() == [str(tmp_path / "writes=0" / "load=0-0.job.0")]
