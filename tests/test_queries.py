@@ -3,21 +3,39 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from retailflow.catalog import QUERIES
 from retailflow.check_sql import check_sql
 from tests.comparison import assert_matches_sql
+from tests.event_log import UNWANTED_OPERATORS
 
 EXACT_QUERIES = [name for name, query in QUERIES.items() if check_sql(query)]
-# Joins of everything with everything, and rows that leave the JVM.
-UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Check the plan of everything that is stored on the way to a result, inside the batches of streams too."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *args, **options):
+        assert_scalable_plan(writer._df)
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
 
 
 def matches_sql(spark, data_dir):
     def check(name):
         result = QUERIES[name](spark, str(data_dir))
-        plan = spark.sql("EXPLAIN SELECT * FROM {result}", result=result).first()[0]
-        assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
+        assert_scalable_plan(result)
         assert_matches_sql(result, QUERIES[name], str(data_dir))
 
     return check
