@@ -36,15 +36,16 @@ def map_batches(rows: DataFrame, work: Work, schema: str, cut: Callable[[Batches
     return rows.mapInArrow(run, columns)
 
 
-def map_texts(rows: DataFrame, work: Work, schema: str) -> DataFrame:
-    """Apply ``work`` to slices of whole rows with about half a megabyte of ``text``, or one longer text."""
+def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Slices of whole rows with about half a megabyte of ``text``, or one longer text."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        yield from runs_of(batch, np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES)
 
-    def slices(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-            yield from runs_of(batch, np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES)
 
-    return map_batches(rows, work, schema, slices)
+def map_texts(rows: DataFrame, work: Work, schema: str) -> DataFrame:
+    """Like :func:`map_batches`, over :func:`text_slices`."""
+    return map_batches(rows, work, schema, text_slices)
 
 
 def map_groups(rows: DataFrame, key: str, work: Work, schema: str, *, order: str, singly: bool = True) -> DataFrame:

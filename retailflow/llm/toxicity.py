@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.tasks import flatten, gather, map_texts, store, without
+from retailflow.llm.tasks import Batches, flatten, gather, map_texts, store, text_slices
 from retailflow.llm.words import ALPHANUMERIC, Words, among, scramble, split_words, tagged, utf8, window_hashes
 
 # Terms of one line name groups of people and can stand in for each other in a sentence.
@@ -124,8 +124,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
-    """Keep, with all their columns, the documents that score below ``reject_from``."""
-    return without(docs, score_toxicity(docs, model).where(F.col("score") >= reject_from))
+    """Keep, with all their columns, the documents that score below ``reject_from``. Nothing is shuffled."""
+
+    def keep(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(model.scores(batch["text"]) < reject_from) for batch in text_slices(batches))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
