@@ -124,8 +124,8 @@ def _item_windows(benchmark: DataFrame, window: int, shingle: int) -> DataFrame:
 
 def _prefixes(docs: DataFrame, item_windows: DataFrame, containment: float) -> DataFrame:
     """The rarest shingles of each distinct window, so many that every occurrence of it holds one."""
-    shingles = item_windows.dropDuplicates(["window_id"]).select(
-        "window_id", "words", "width", F.size("tokens").alias("shingles"), F.posexplode("tokens").alias("offset", "token")
+    shingles = item_windows.dropDuplicates(["window_id"]).selectExpr(
+        "window_id", "words", "width", "size(tokens) AS shingles", "posexplode(tokens) AS (offset, token)"
     )
     screen = _screen(item_windows.select("width", F.explode("tokens").alias("token")))
 

@@ -18,7 +18,7 @@ from retailflow.llm.words import scramble, tagged
 
 @dataclass(frozen=True)
 class Forest:
-    """A forest that finds a pair of similarity ``threshold`` with probability ``recall``, and closer pairs more surely."""
+    """A forest that finds a pair of similarity ``threshold`` or more with at least the probability ``recall``."""
 
     threshold: float = 0.8
     recall: float = 0.9999

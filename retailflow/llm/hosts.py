@@ -30,7 +30,7 @@ _LEAST_CORRELATION, _MOST_CORRELATION, _DEFAULT_CORRELATION = 0.001, 0.5, 0.1
 
 
 def split_urls(pages: DataFrame) -> DataFrame:
-    """Add the ``host``, with A-Z lower-cased, and the ``path`` of ``url``. Both are empty if it is null or lacks ``://``."""
+    """Add the ``host``, with A-Z lower-cased, and the ``path`` of ``url``; empty if it is null or lacks ``://``."""
     host, path = (F.coalesce(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", group), F.lit("")) for group in (1, 2))
     return pages.withColumns({"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path})
 
@@ -137,5 +137,6 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     endings = "transform(sequence(1, size(split(host, '[.]'))), labels -> substring_index(host, '.', -labels))"
     ranked = "struct(length(host || path) AS length, verdict, host || path AS rule, path AS prefix) AS rule"
     usable = rules.select("host", "path", "verdict").dropna().distinct().selectExpr("host AS ending", ranked)
-    fitting = lookup(hosts.selectExpr("host", f"explode({endings}) AS ending"), usable, "ending", spread="host", how="inner")
+    candidates = hosts.selectExpr("host", f"explode({endings}) AS ending")
+    fitting = lookup(candidates, usable, "ending", spread="host", how="inner")
     return fitting.groupBy("host").agg(F.collect_list("rule").alias("rules"))

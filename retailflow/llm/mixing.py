@@ -32,7 +32,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """
 
     def count(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch["doc_id"], "source": batch["source"], "size": split_words(batch["text"], VERBATIM).counts}
+        sizes = split_words(batch["text"], VERBATIM).counts
+        return {"doc_id": batch["doc_id"], "source": batch["source"], "size": sizes}
 
     named = docs.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", "text").where("doc_id IS NOT NULL")
     return store(map_texts(named, count, "doc_id long, source string, size long").distinct())
@@ -74,7 +75,7 @@ def schedule(sizes: DataFrame, targets: Mapping[Source, float], block: int = 204
     depends on ``seed`` and on nothing else, such as partitioning.
     """
     spark, available = sizes.sparkSession, source_sizes(sizes)
-    quotas = {source: round(target) for source, target in targets.items() if available.get(source) and round(target) > 0}
+    quotas = {source: round(target) for source, target in targets.items() if available.get(source) and target > 0.5}
     rows = [(number, source, available[source], quota) for number, (source, quota) in enumerate(quotas.items())]
     plan = spark.createDataFrame(rows, "number long, planned string, available long, quota long")
 
@@ -111,7 +112,8 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
         return dict(zip(batch.column_names, batch.columns), text=pa.array(texts, pa.binary()).view(pa.string()))
 
     with_text = docs.select("doc_id", "text").dropna().dropDuplicates(["doc_id"]).join(store(uses), "doc_id")
-    return map_texts(with_text, cut, "doc_id long, epoch int, source string, slot long, offset long, taken long, text string")
+    columns = "doc_id long, epoch int, source string, slot long, offset long, taken long, text string"
+    return map_texts(with_text, cut, columns)
 
 
 def _ranked_slots(spark: SparkSession, blocks: list[int]) -> DataFrame:
@@ -132,4 +134,5 @@ def _ranked_slots(spark: SparkSession, blocks: list[int]) -> DataFrame:
         return {"slot": slots[numbers < len(blocks)], "number": numbers[numbers < len(blocks)]}
 
     slots = store(map_batches(spark.range(1 << bits), assign, "slot long, number long"))
-    return scan(slots, ["number"], ["slot"], count=up_to(F.sum, F.lit(1))).selectExpr("slot", "number", "count - 1 AS rank")
+    counted = scan(slots, ["number"], ["slot"], count=up_to(F.sum, F.lit(1)))
+    return counted.selectExpr("slot", "number", "count - 1 AS rank")

@@ -143,7 +143,7 @@ RECOGNIZERS = (
 def find_personal_data(
     docs: DataFrame, min_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS
 ) -> DataFrame:
-    """One row for each span that is valid and reaches ``min_score``: ``doc_id``, ``kind``, ``start``, ``end``, ``score``.
+    """Each span that is valid and reaches ``min_score``: ``doc_id``, ``kind``, ``start``, ``end``, ``score``.
 
     Positions count code points from 0, and ``end`` is exclusive; ``start_byte``
     and ``end_byte`` are the same in UTF-8. Matches of one kind are leftmost and
@@ -181,10 +181,9 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("doc_id").orderBy("start_byte", F.desc("end_byte"), "kind")
     resume = F.coalesce(F.max("end_byte").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    masks = spans.withColumn("resume", resume).groupBy("doc_id").agg(
-        F.expr("sort_array(collect_list(struct(resume, start_byte, kind)) FILTER (WHERE start_byte >= resume)) AS masks"),
-        F.max("end_byte").alias("last"),
-    )
+    opening = F.expr("if(start_byte >= resume, struct(resume, start_byte, kind), NULL)")
+    per_document = spans.withColumn("resume", resume).groupBy("doc_id")
+    masks = per_document.agg(F.sort_array(F.collect_list(opening)).alias("masks"), F.max("end_byte").alias("last"))
     masked = "m -> string(substr(bytes, m.resume + 1, m.start_byte - m.resume)) || '[' || m.kind || ']'"
     pieces = f"array_join(transform(masks, {masked}), '') || string(substr(bytes, last + 1))"
     joined = docs.selectExpr("doc_id", "binary(text) AS bytes").join(masks, "doc_id", "left")

@@ -147,8 +147,8 @@ def _contradicts(stated: str | None, content: bytes) -> bool:
     algorithm, _, value = (stated or "").lower().replace("-", "").partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return False
-    actual = hashlib.new(algorithm, content)
-    return value != actual.hexdigest() and value.rstrip("=") != base64.b32encode(actual.digest()).decode().lower().rstrip("=")
+    actual = hashlib.new(algorithm, content).digest()
+    return value != actual.hex() and value.rstrip("=") != base64.b32encode(actual).decode().lower().rstrip("=")
 
 
 def _unchunked(payload: bytes) -> bytes:

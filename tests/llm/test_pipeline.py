@@ -15,7 +15,8 @@ FOOTER = "All rights reserved"
 
 
 def write_tables(spark, folder, texts: dict, toxic: set[int], items: list[str]) -> str:
-    rows = [(doc_id, text, None, ["a", "b", None][(doc_id or 0) % 3], len(text or "")) for doc_id, text in texts.items()]
+    sources = ["a", "b", None]
+    rows = [(doc_id, text, None, sources[(doc_id or 0) % 3], len(text or "")) for doc_id, text in texts.items()]
     tables = {
         "documents": documents(spark, rows + rows[-1:], COLUMNS),
         "labels": frame(spark, "doc_id long, toxic int", [(doc_id, int(doc_id in toxic)) for doc_id in texts]),

@@ -30,7 +30,8 @@ def serialized(record: tuple) -> bytes:
 
 def derived(spark, records: list[tuple]) -> dict[tuple[str, str], tuple]:
     """The fields, block and error of each derived record, by what it refers to and by its type."""
-    result = derive(documents(spark, records, RECORD_COLUMNS)).select(header("warc-refers-to"), header("WARC-Type"), "*")
+    made = derive(documents(spark, records, RECORD_COLUMNS))
+    result = made.select(header("warc-refers-to"), header("WARC-Type"), "*")
     return {
         (refers_to, kind): (dict(line.split(": ", 1) for line in headers.split("\r\n")), bytes(block), error)
         for refers_to, kind, headers, block, error in result.collect()
