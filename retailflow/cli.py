@@ -278,7 +278,8 @@ def build_parser() -> argparse.ArgumentParser:
     snapshots = command("publish-snapshots", publish_snapshots, "warehouse", "data")
     for by_day in (played, snapshots):
         by_day.add_argument("days", nargs="+", type=date.fromisoformat, metavar="DAY")
-    for named in (sql, played, snapshots, command("summarize-customers", summarize_customers, "warehouse", "data", "day")):
+    summary = command("summarize-customers", summarize_customers, "warehouse", "data", "day")
+    for named in (sql, played, snapshots, summary):
         named.add_argument("--schema", default=DEFAULT_DATABASE, help="the catalog's name for the warehouse's tables")
     command("erase-accounts", erase_accounts, "data", "output")
 

@@ -129,10 +129,11 @@ def _if_object(text: Column, variant: Column) -> Column:
 
 
 def object_text(message: ColumnOrName, member: str) -> Column:
-    """The JSON text of the top-level ``member`` of ``doc``, with all digits of its fractions; null if it is no object."""
+    """The JSON text of the top-level ``member`` of ``doc``, with all its digits; null if it is no object."""
     return _if_object(F.col("doc")[member], _reread(message, member, "variant"))
 
 
 def object_texts(message: ColumnOrName, member: str) -> Column:
     """The array ``member`` of ``doc``, with each element as :func:`object_text` would give it."""
-    return F.zip_with(F.col("doc")[member], F.coalesce(_reread(message, member, "array<variant>"), F.array()), _if_object)
+    variants = F.coalesce(_reread(message, member, "array<variant>"), F.array())
+    return F.zip_with(F.col("doc")[member], variants, _if_object)

@@ -48,7 +48,8 @@ def _steps(events: DataFrame) -> DataFrame:
     """Each event with its neighbours in time. Within a visit, the ``gap`` to the next one makes it a step."""
     neighbour = F.struct("ts", "seq", "stay", "page_id")
     timeline = events.select("mid", "day", "ts", "seq", "stay", "page_id")
-    placed = scan(timeline, ["mid"], ["ts", "seq"], preceding=before(F.max, neighbour), following=after(F.min, neighbour))
+    neighbours = {"preceding": before(F.max, neighbour), "following": after(F.min, neighbour)}
+    placed = scan(timeline, ["mid"], ["ts", "seq"], **neighbours)
     gaps = {"gap": F.expr("following.ts - ts"), "previous_gap": F.expr("ts - preceding.ts")}
     return placed.withColumns({name: within(gap, 0, SESSION_GAP_MS) for name, gap in gaps.items()})
 

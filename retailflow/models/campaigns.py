@@ -20,7 +20,8 @@ def reviewed_devices(reviews: DataFrame) -> DataFrame:
     """Each device's latest clear verdict, whatever its case and blanks, as ``reviewed_as_script``."""
     tidied = reviews.withColumn("verdict", F.lower(F.trim("verdict")))
     clear = tidied.where("mid IS NOT NULL AND verdict IN ('script', 'person')")
-    return latest(clear, ["mid"], ["review_time", "review_id"]).selectExpr("mid", "verdict = 'script' AS reviewed_as_script")
+    newest = latest(clear, ["mid"], ["review_time", "review_id"])
+    return newest.selectExpr("mid", "verdict = 'script' AS reviewed_as_script")
 
 
 def score_devices(events: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -31,11 +32,9 @@ def score_devices(events: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     described = describe_devices(events)
     measures = (F.coalesce(F.col(name).cast("double"), F.lit(-1.0)) for name in described.columns if name != "mid")
-    devices = materialize(
-        described.join(reviewed_devices(reviews), "mid", "left").select(
-            "mid", "events", "reviewed_as_script", (F.crc32("mid") % 3 == 0).alias("held_out"), F.array(*measures).alias("measures")
-        )
-    ).withColumn("features", array_to_vector("measures"))
+    prepared = {"held_out": F.crc32("mid") % 3 == 0, "features": array_to_vector(F.array(*measures))}
+    measured = described.withColumns(prepared).select("mid", "events", *prepared)
+    devices = materialize(measured.join(reviewed_devices(reviews), "mid", "left"))
     examples = devices.where("NOT held_out").selectExpr("features", "double(reviewed_as_script) AS label").dropna()
     if examples.select("label").distinct().count() < 2:
         scored = devices.withColumn("score", F.lit(None).cast("double"))
@@ -47,7 +46,8 @@ def score_devices(events: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def scripted_device_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign device's probability of being driven by a script, next to the verdict of its manual check."""
-    return score_devices(behaviour_events(spark, data_dir, "campaign_log"), read_table(spark, data_dir, "device_reviews"))
+    events = behaviour_events(spark, data_dir, "campaign_log")
+    return score_devices(events, read_table(spark, data_dir, "device_reviews"))
 
 
 def campaign_channel_quality(spark: SparkSession, data_dir: str) -> DataFrame:

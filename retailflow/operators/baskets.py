@@ -35,15 +35,16 @@ def _largest(in_large: DataFrame, per_item: int) -> DataFrame:
 
 def _meetings(visitors: DataFrame, items: DataFrame, in_large: DataFrame) -> DataFrame:
     """One row for each row of ``visitors`` and each other item (``partner``) in its basket."""
-    partners = items.selectExpr("basket", "item AS partner")
-    met = lookup(partners, visitors.select("basket", "item"), "basket", spread="partner", how="inner", keys_from=in_large)
+    partners, visits = items.selectExpr("basket", "item AS partner"), visitors.select("basket", "item")
+    met = lookup(partners, visits, "basket", spread="partner", how="inner", keys_from=in_large)
     return met.where("item != partner").select("item", "partner")
 
 
 def _probed(pairs: DataFrame, aside: DataFrame, in_large: DataFrame, how: str) -> DataFrame:
     """Give each pair the set-aside baskets of its item, and semi- or anti-join those that hold the partner too."""
     candidates = lookup(pairs, aside.select("item", "basket"), "item", spread="partner")
-    return candidates.join(in_large.selectExpr("basket", "item AS partner"), ["basket", "partner"], how).select(*pairs.columns)
+    members = in_large.selectExpr("basket", "item AS partner")
+    return candidates.join(members, ["basket", "partner"], how).select(*pairs.columns)
 
 
 def frequent_pairs(items: DataFrame, min_baskets: int, large: int = LARGE_BASKET) -> DataFrame:
@@ -76,14 +77,17 @@ def partner_counts(items: DataFrame, large: int = LARGE_BASKET) -> DataFrame:
     proxies = materialize(lookup(signed, alike, "baskets", spread="item", fits=fits_broadcast(signed)).drop("baskets"))
 
     largest = _largest(in_large, 1)
+
+    def met_outside_largest(visitors: DataFrame, members: DataFrame) -> DataFrame:
+        return _probed(materialize(_meetings(visitors, members, in_large).distinct()), largest, in_large, "left_anti")
+
     visits = in_large.join(largest, ["item", "basket"], "left_anti").join(proxies.where("item = proxy"), "item")
-    beyond = materialize(_probed(materialize(_meetings(visits, in_large, in_large).distinct()), largest, in_large, "left_anti"))
+    beyond = materialize(met_outside_largest(visits, in_large))
     unions = largest.selectExpr("item AS proxy", "size - 1 AS partners").union(beyond.selectExpr("item", "1"))
     through_large = proxies.join(materialize(unions.groupBy("proxy").agg(F.sum("partners").alias("partners"))), "proxy")
 
     in_small = items.join(in_large, ["item", "basket"], "left_anti")
-    nearby = _probed(materialize(_meetings(in_small, in_small, in_large).distinct()), largest, in_large, "left_anti")
-    reached = beyond.toDF("proxy", "partner")
+    nearby, reached = met_outside_largest(in_small, in_small), beyond.toDF("proxy", "partner")
     through_small = nearby.join(proxies, "item", "left").join(reached, ["proxy", "partner"], "left_anti")
     counts = through_large.select("item", "partners").union(through_small.selectExpr("item", "1"))
     return counts.groupBy("item").agg(F.sum("partners").alias("partners"))

@@ -42,7 +42,8 @@ def _favourite_categories(orders: DataFrame, shop: Shop) -> DataFrame:
     lines = shop.join_lines(shop.lines("order_id", "sku_id"), categories, "sku_id", "inner")
     bought = shop.join_lines(lines, orders.select("order_id", "user_id"), "order_id", "inner")
     counts = bought.groupBy("user_id", "category3_id").agg(F.count("*").alias("lines"))
-    return counts.groupBy("user_id").agg(F.expr("min_by(category3_id, struct(-lines, category3_id)) AS top_category3_id"))
+    favourite = F.expr("min_by(category3_id, struct(-lines, category3_id)) AS top_category3_id")
+    return counts.groupBy("user_id").agg(favourite)
 
 
 def _activity(shop: Shop, run_date: date) -> DataFrame:

@@ -26,7 +26,9 @@ _RECORDS = {
     TRADEMARK_SOURCE: ("id bigint, name string", "name"),
     "sku_info": (f"{schemas.SKU}, spu_name string, tm_name string, category3_name string", "sku_name"),
 }
-SNAPSHOTS = {name: DayTable(f"dim_{name}", f"{columns}, seq bigint, dt string") for name, (columns, _) in _RECORDS.items()}
+SNAPSHOTS = {
+    name: DayTable(f"dim_{name}", f"{columns}, seq bigint, dt string") for name, (columns, _) in _RECORDS.items()
+}
 # The names that a SKU shows, each with the dimension and the key that it is looked up by.
 _SKU_NAMES = {
     "spu_name": ("spu_info", "spu_id"),

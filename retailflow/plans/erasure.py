@@ -90,11 +90,10 @@ def erase_closed_accounts(spark: SparkSession, data_dir: str, output_dir: str, d
     if folders.exists(spark, output_dir):
         raise FileExistsError(output_dir)
     with folders.staging_folder(spark, folders.qualified(spark, output_dir).rpartition("/")[0]) as staged:
-        closed_accounts(read_table(spark, data_dir, "maxwell_log"), database).write.parquet(
-            table_path(staged, CLOSED_ACCOUNTS)
-        )
-        closed = spark.read.parquet(table_path(staged, CLOSED_ACCOUNTS))
-        counts = concurrently(spark, *(partial(_write_clean_copy, spark, data_dir, staged, closed, f) for f in _POLICIES))
+        listed = table_path(staged, CLOSED_ACCOUNTS)
+        closed_accounts(read_table(spark, data_dir, "maxwell_log"), database).write.parquet(listed)
+        clean = partial(_write_clean_copy, spark, data_dir, staged, spark.read.parquet(listed))
+        counts = concurrently(spark, *(partial(clean, feed) for feed in _POLICIES))
         columns = "source_table string, rows_read bigint, rows_removed bigint, rows_changed bigint"
         spark.createDataFrame(counts, columns).coalesce(1).write.parquet(table_path(staged, ERASURE_COUNTS))
         folders.publish(spark, staged, output_dir)

@@ -69,7 +69,8 @@ def load_playbacks(tables: NamedTables, input_path: str, load_days: Collection[d
     """
     spark, days = tables.spark, [f"{day:%Y%m%d}" for day in load_days]
     parsed = materialize(_parsed(arrived_on(read_lines(spark, input_path, "behavior_log"), load_days)))
-    parts = materialize(_combined(parsed.where("reason IS NULL").drop("reason", "line").distinct(), [*_KEY, "load_day"]))
+    records = parsed.where("reason IS NULL").drop("reason", "line").distinct()
+    parts = materialize(_combined(records, [*_KEY, "load_day"]))
 
     stored_parts, stored = tables.read(PLAYBACK_PARTS), tables.read(PLAYBACKS)
     is_reloaded = F.col("load_day").isin(days)
@@ -108,8 +109,9 @@ def peak_concurrent_playbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     its time. Overlaps within a playback are cut away, and each hour is then swept
     over its at most 3,600 seconds in which something starts or stops.
     """
-    records = read_watch_records(spark, data_dir, "value.cid", "value.wid", "value.wsize").where("cid != '' AND wid != ''")
-    timed = records.select(*_KEY, (F.col("ts") - F.ceil(as_milliseconds("wsize") / MILLIS)).alias("start"), "ts").dropna()
+    records = read_watch_records(spark, data_dir, "value.cid", "value.wid", "value.wsize")
+    start = F.col("ts") - F.ceil(as_milliseconds("wsize") / MILLIS)
+    timed = records.where("cid != '' AND wid != ''").select(*_KEY, start.alias("start"), "ts").dropna()
     spans = materialize(timed.groupBy(*_KEY, "start").agg(F.max("ts").alias("end")))
     reached = scan(spans, _KEY, ["start"], reach=before(F.max, "end"))
     apart = reached.withColumn("start", F.greatest("start", "reach")).where("start < end")

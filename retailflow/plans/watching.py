@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import distinct_sketch, non_empty
@@ -50,10 +50,11 @@ def region_daily_watchers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_daily_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, watchers, videos and time played per course and day. A repeated line counts once."""
+    played = as_milliseconds("wsize").alias("played")
     records = (
         read_watch_records(spark, data_dir, "value.cosid", "value.cid", "value.wsize")
         .where("cosid != ''")
-        .select("line_id", "day", "cosid", "uid", non_empty("cid").alias("cid"), as_milliseconds("wsize").alias("played"))
+        .select("line_id", "day", "cosid", "uid", non_empty("cid").alias("cid"), played)
         .distinct()
     )
     return records.groupBy(compact_day("day").alias("watch_date"), "cosid").agg(

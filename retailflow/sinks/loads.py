@@ -39,7 +39,8 @@ class LoadFolder(NamedTuple):
     @property
     def name(self) -> str:
         """The folder's path below its table."""
-        return f"writes={self.last // WRITES_PER_GROUP}/load={self.first}-{self.last}.{self.load.job}.{self.load.number}"
+        job, number = self.load
+        return f"writes={self.last // WRITES_PER_GROUP}/load={self.first}-{self.last}.{job}.{number}"
 
 
 class Published:

@@ -49,9 +49,8 @@ class NamedTables:
         """Make sure that the catalog knows the table, and return its full name."""
         spark, name = self.spark, f"{self.database}.{table.name}"
         root = folders.qualified(spark, self.root)
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :root", {"name": self.database, "root": root})
-        described = spark.sql("DESCRIBE DATABASE IDENTIFIER(:name)", {"name": self.database}).collect()
-        if dict(described)["Location"] != root:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, root])
+        if _location_of(spark, self.database) != root:
             raise ValueError(f"the database {self.database} does not lie in {root}; choose another name")
         if not spark.catalog.tableExists(name):
             _create(spark, name, table.columns, column_names(table.columns)[-1], f"{root}/{table.name}")
@@ -80,13 +79,16 @@ def scratch_table(spark: SparkSession, label: str) -> tuple[str, str]:
     return f"{label}_{uuid.uuid4().hex}", scratch_folder(spark, label)
 
 
+def _location_of(spark: SparkSession, database: str) -> str:
+    return dict(spark.sql("DESCRIBE DATABASE IDENTIFIER(:name)", {"name": database}).collect())["Location"]
+
+
 def _usual_location(spark: SparkSession, table: str) -> str:
     """The table's folder in that of its database. A database that the catalog does not know is made known."""
     database, _, name = table.rpartition(".")
     if database:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    described = spark.sql("DESCRIBE DATABASE IDENTIFIER(:name)", {"name": database or spark.catalog.currentDatabase()})
-    return f"{dict(described.collect())['Location']}/{name.lower()}"
+    return f"{_location_of(spark, database or spark.catalog.currentDatabase())}/{name.lower()}"
 
 
 def _create(spark: SparkSession, table: str, columns: str, day_column: str, location: str) -> None:

@@ -8,6 +8,7 @@ later message replaces the line's wide row, and one without a payload withdraws
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -40,7 +41,6 @@ from retailflow.streaming.order_feeds import report_joined_rows, sides
 from retailflow.streaming.order_wide import WIDE, WideJoin
 
 WIDE_TOPIC = topic_spec("wide_rows", "seq bigint")
-_WIDE_TOPIC_NAME = "DWS_ORDER_DETAIL_WIDE"
 _JOIN = WideJoin(
     orders=TableSpec("topic_join/orders", f"{ORDER_FACT}, seq bigint", ("id",), ("seq",), range_by="id"),
     lines=TableSpec("topic_join/lines", f"{LINE_FACT}, seq bigint", ("id",), ("seq",), range_by="id"),
@@ -76,6 +76,11 @@ def _payloads(context: JobContext, topic: TableSpec, columns: str, max_bytes: in
     return messages.selectExpr(*further, f"inline(array(from_json(payload, '{columns}')))")
 
 
+def _wide_messages(rows: DataFrame, batch: int) -> DataFrame:
+    """A line is sent at most once per batch, so the batch's number puts its messages in order."""
+    return as_messages(rows.withColumn("seq", F.lit(batch)), "DWS_ORDER_DETAIL_WIDE", "order_detail_id", rows.columns)
+
+
 def join_fact_topics(
     context: JobContext, bound_seconds: int = DEFAULT_BOUND_SECONDS, max_bytes: int = DEFAULT_BYTES_PER_BATCH
 ) -> StreamingQuery:
@@ -97,10 +102,7 @@ def join_fact_topics(
         undated = batch.withColumn("reason", F.when(as_time("create_time").isNull(), "bad_time"))
         with _JOIN.update(store, changed_orders, changed_lines, bound_seconds) as (previous, written):
             gone = previous.join(written, "order_detail_id", "left_anti")
-            sent, withdrawn = (
-                as_messages(rows.withColumn("seq", F.lit(store.load.number)), _WIDE_TOPIC_NAME, *_JOIN.rows.key, rows.columns)
-                for rows in (written, gone)
-            )
+            sent, withdrawn = (_wide_messages(rows, store.load.number) for rows in (written, gone))
             concurrently(
                 store.spark,
                 lambda: store.publish(WIDE_TOPIC, sent.union(withdrawn.withColumn("payload", F.lit(None)))),
@@ -118,6 +120,18 @@ def _with_cell(rows: DataFrame) -> DataFrame:
     return rows.withColumns(kept).withColumn("cell", F.to_json(F.struct("rolled_up", *_ATTRIBUTES)))
 
 
+def _add_to_cube(changes: DataFrame, store: Warehouse) -> None:
+    """Sum up the changes of orders, and add them to their own cells and to all that leave out further attributes."""
+    finest = changes.groupBy("rolled_up", *_ATTRIBUTES).agg(
+        *(F.sum(name).alias(name) for name in ("lines", "amount")),
+        F.expr("sum(int(had + lines > 0) - int(had > 0)) AS order_count"),
+    )
+    further = F.explode(F.lit([bits for bits in range(2 ** len(_ATTRIBUTES)) if not bits & _WITHOUT_CATEGORY]))
+    cells = _with_cell(finest.withColumn("further", further).withColumn("rolled_up", F.expr("rolled_up | further")))
+    carried = dict.fromkeys(["rolled_up", *_ATTRIBUTES], F.max)
+    store.table(SALES_CUBE).accumulate(cells, **carried, lines=F.sum, order_count=F.sum, amount=F.sum)
+
+
 def keep_sales_cube(context: JobContext, max_bytes: int = DEFAULT_BYTES_PER_BATCH) -> StreamingQuery:
     """Keep lines, orders and sales by every mix of day, province, category and first order, from the wide topic.
 
@@ -138,17 +152,10 @@ def keep_sales_cube(context: JobContext, max_bytes: int = DEFAULT_BYTES_PER_BATC
         per_order, key = store.table(_LINES_PER_ORDER), list(_LINES_PER_ORDER.key)
         before = per_order.fetch(differences.select(*key)).withColumnRenamed("lines", "had")
         with cached(differences.join(before, key, "left").fillna({"had": 0})) as changes:
-            others = F.explode(F.lit([bits for bits in range(2 ** len(_ATTRIBUTES)) if not bits & _WITHOUT_CATEGORY]))
-            finest = changes.groupBy("rolled_up", *_ATTRIBUTES).agg(
-                *(F.sum(name).alias(name) for name in ("lines", "amount")),
-                F.expr("sum(int(had + lines > 0) - int(had > 0)) AS order_count"),
-            )
-            cells = _with_cell(finest.withColumn("others", others).withColumn("rolled_up", F.expr("rolled_up | others")))
-            folds = dict.fromkeys(["rolled_up", *_ATTRIBUTES], F.max)
             concurrently(
                 store.spark,
                 lambda: per_order.upsert(changes.selectExpr(*key, "had + lines AS lines")),
-                lambda: store.table(SALES_CUBE).accumulate(cells, **folds, lines=F.sum, order_count=F.sum, amount=F.sum),
+                lambda: _add_to_cube(changes, store),
             )
 
     return context.start("keep_sales_cube", wide_rows, process)
@@ -168,11 +175,12 @@ def wide_topic_sales_cube(spark: SparkSession, data_dir: str, least_batches: int
     context = JobContext.replay(spark, data_dir)
     load_dimensions(context.warehouse, data_dir, PROVINCES, users_on(period.LAST_DAY), SKUS)
 
-    def replay(feed: str, job) -> None:
+    def replay(feed: str, job: Callable[[JobContext], StreamingQuery]) -> None:
         share = math.ceil(estimated_bytes(read_table(spark, data_dir, feed)) / least_batches)
         feeds = replace(context.feeds, max_bytes=min(share, DEFAULT_BYTES_PER_BATCH))
         in_arrival_order(replace(context, feeds=feeds), feed).run(job)
 
-    concurrently(spark, partial(replay, "order_info", publish_order_facts), partial(replay, "order_detail", publish_line_facts))
+    fact_jobs = {"order_info": publish_order_facts, "order_detail": publish_line_facts}
+    concurrently(spark, *(partial(replay, feed, job) for feed, job in fact_jobs.items()))
     context.run(join_fact_topics)
     return sales_cube(context.run(keep_sales_cube))

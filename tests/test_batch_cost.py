@@ -25,7 +25,8 @@ def shop_with_history(spark: SparkSession, folder: Path, job: str, weeks: int) -
     lines.write.parquet(f"{landing.folder}/order_detail.parquet")
     landing.run(STREAM_JOBS[job])
 
-    stamped = [{"id": number, "create_time": str(NOON)} for number in [orders - ORDERS_PER_WEEK, *range(orders, orders + 20)]]
+    numbers = [orders - ORDERS_PER_WEEK, *range(orders, orders + 20)]
+    stamped = [{"id": number, "create_time": str(NOON)} for number in numbers]
     landing.deliver("order_info", *({**order, "user_id": order["id"] // 2} for order in stamped))
     landing.deliver("order_detail", *({**order, "id": 2 * order["id"], "order_id": order["id"]} for order in stamped))
     return landing

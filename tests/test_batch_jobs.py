@@ -206,7 +206,7 @@ def test_a_step_that_nobody_reached_has_a_row(spark, landing):
 
 def test_the_backlog_is_carried_over_quiet_days(spark, landing):
     entries = [(1, "PAID", 6), (2, "CREATED", 7), (2, "CANCELLED", 8)]
-    orders = ({"id": n, "order_status": status, "operate_time": f"2023-02-0{day} 10:00:00"} for n, status, day in entries)
+    orders = ({"id": n, "order_status": name, "operate_time": f"2023-02-0{day} 10:00:00"} for n, name, day in entries)
     landing.deliver("order_info", *orders)
     paid = daily_order_backlog(spark, str(landing.folder)).where("order_status = 'PAID'").drop("order_status")
     assert_same_rows(paid.collect(), [("2023-02-06", 1, 0, 1), ("2023-02-07", 0, 0, 1), ("2023-02-08", 0, 0, 1)])

@@ -237,7 +237,8 @@ def test_only_paid_orders_count_and_deletes_are_taken_back(landing):
     statuses = ["PAID", "SHIPPED", "PAID", "CREATED", "CANCELLED"]
     landing.deliver("maxwell_log", *map(order, range(5), statuses), *map(line, range(5)))
     assert spu_revenue(run_streaming_layers(landing.context)).first().amount == 111
-    landing.deliver("maxwell_log", order(1, "SHIPPED", "delete"), line(2, "delete"), line(2), order(3, "PAID", "update"))
+    landing.deliver("maxwell_log", order(1, "SHIPPED", "delete"), order(3, "PAID", "update"))
+    landing.deliver("maxwell_log", line(2, "delete"), line(2))
     assert spu_revenue(run_streaming_layers(landing.context)).first().amount == 1001
 
 
