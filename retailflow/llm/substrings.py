@@ -11,12 +11,13 @@ candidates share it, so the first level shuffles one hash for about twenty words
 
 Each level is one aggregation that names the *owner* of a hash. Whoever is not
 named knows that its window is repeated. Nothing is joined on a hash, so a
-passage found in a third of the corpus costs one row per task.
+passage found in a third of the corpus costs one row per task. The whole corpus
+is shuffled once; later levels move only the documents that still have candidates.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,9 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.tasks import flatten, gather, map_texts, ragged, run_bounds, store
 from retailflow.llm.words import VERBATIM, among, split_words, tagged, utf8, window_hashes
-from retailflow.operators.lookups import lookup
 
 # Candidates are the windows that start at the words ``starts[i] <= word < stops[i]``, counted from 0.
-_RANGES = "doc_id long, starts array<long>, stops array<long>"
+_CANDIDATES = "doc_id long, text string, starts array<long>, stops array<long>"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, first_length: int = 13) -> DataFrame:
@@ -46,31 +46,27 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, first_length: in
     if min(window, first_length) < 1:
         raise ValueError("windows must hold at least one word")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    marked = lookup(docs, _repeated_windows(docs, window, first_length), "doc_id", spread=None)
+    settled, candidates, length = [docs.where("doc_id IS NULL")], docs.where("doc_id IS NOT NULL"), first_length
+    while length < window and not candidates.isEmpty():
+        level = store(_level(candidates, length, window).withColumn("open", F.size("starts") > 0), partition_by="open")
+        settled.append(level.where("NOT open").drop("open"))
+        candidates, length = level.where("open").drop("open"), 2 * length
+    together = partial(DataFrame.unionByName, allowMissingColumns=True)
+    marked = reduce(together, settled, _level(candidates, window, window))
     columns = "doc_id long, n_words long, n_removed long, removed array<struct<start long, stop long>>, text string"
     return map_texts(marked, partial(_cut, window=window), columns)
 
 
-def _repeated_windows(docs: DataFrame, window: int, length: int) -> DataFrame:
-    """The ranges of full windows that an earlier document holds, for each document that has any."""
-    candidates = docs.dropna()
-    while length < window:
-        candidates = store(_survivors(candidates, length, window, f"{_RANGES}, text string"))
-        if candidates.isEmpty():
-            return candidates.drop("text")
-        length *= 2
-    return store(_survivors(candidates, window, window, _RANGES).dropDuplicates(["doc_id"]))
-
-
-def _survivors(candidates: DataFrame, length: int, window: int, columns: str) -> DataFrame:
-    """One level. A short window is owned by the only document that has it, a full one by the first."""
+def _level(candidates: DataFrame, length: int, window: int) -> DataFrame:
+    """Narrow the candidates. A short window is owned by the only document that has it, a full one by the first."""
     probes = map_texts(candidates, partial(_probes, length=length, window=window), "doc_id long, hash long")
     owners = probes.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"))
     if length < window:
         owners = owners.where("doc_id = last_id")
     # A document owns at most one hash per word.
     owned = owners.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("hash").alias("owned"))
-    return map_texts(candidates.join(owned, "doc_id", "left"), partial(_narrow, length=length, window=window), columns)
+    narrow = partial(_narrow, length=length, window=window)
+    return map_texts(candidates.join(owned, "doc_id", "left"), narrow, _CANDIDATES)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -102,7 +98,7 @@ def _probes(batch: pa.RecordBatch, length: int, window: int) -> dict:
 
 
 def _narrow(batch: pa.RecordBatch, length: int, window: int) -> dict:
-    """Drop the candidates whose anchor their document owns, and the documents that have none left."""
+    """Drop the candidates whose anchor their document owns."""
     rows, firsts, anchors = _anchors(batch, length, window)
     owner_rows, owned = flatten(batch["owned"])
     keys = tagged(anchors, rows)
@@ -110,12 +106,11 @@ def _narrow(batch: pa.RecordBatch, length: int, window: int) -> dict:
     repeated = np.repeat(~among(keys[changes[:-1]], tagged(owned, owner_rows)), np.diff(changes))
     rows, firsts = rows[repeated], firsts[repeated]
     ranges = run_bounds(tagged(firsts - np.arange(len(firsts)), rows))
-    left, range_rows = np.unique(rows[ranges[:-1]], return_inverse=True)
     return {
-        "doc_id": batch["doc_id"].take(left),
-        "text": batch["text"].take(left),
-        "starts": gather(range_rows, firsts[ranges[:-1]], len(left)),
-        "stops": gather(range_rows, firsts[ranges[1:] - 1] + 1, len(left)),
+        "doc_id": batch["doc_id"],
+        "text": batch["text"],
+        "starts": gather(rows[ranges[:-1]], firsts[ranges[:-1]], len(batch)),
+        "stops": gather(rows[ranges[:-1]], firsts[ranges[1:] - 1] + 1, len(batch)),
     }
 
 

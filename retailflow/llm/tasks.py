@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from retailflow.operators.lookups import lookup
-from retailflow.session import materialize
+from retailflow.session import scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
 Work = Callable[[pa.RecordBatch], Mapping[str, Any]]
@@ -97,15 +97,16 @@ def gather(owners: np.ndarray, values: np.ndarray | pa.Array, rows: int) -> pa.L
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32), values)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, and let Spark release the shuffles that made them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    spark = rows.sparkSession
+    folder, before = scratch_folder(spark, "rows"), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        rows.write.parquet(folder, partitionBy=partition_by, compression="zstd")
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
