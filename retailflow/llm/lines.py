@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from retailflow import folders
 from retailflow.llm.tasks import store
-from retailflow.operators.lookups import lookup
 from retailflow.operators.sizes import shuffle_tasks
 from retailflow.session import scratch_folder
 
@@ -161,8 +160,9 @@ def _lines(text: str) -> Column:
 def _remove(docs: DataFrame, lines: DataFrame, boilerplate: DataFrame) -> DataFrame:
     # Once stored, the boilerplate is a plain side of the join, whose frequent lines adaptive execution splits.
     doomed = lines.join(store(boilerplate), "hash", "left_semi")
-    dropped = store(doomed.groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
-    marked = lookup(docs.select("doc_id", F.struct("*").alias("original")), dropped, "doc_id", spread=None)
+    dropped = doomed.groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
+    # Most documents lose a line, so this side grows with the corpus. Hashing it spares the texts a sort.
+    marked = docs.select("doc_id", F.struct("*").alias("original")).join(dropped.hint("shuffle_hash"), "doc_id", "left")
     split = marked.withColumn("lines", _lines("original.text"))
     kept = "array_except(sequence(0, size(lines) - 1), dropped)"
     return split.selectExpr(
