@@ -7,8 +7,8 @@ column block at a time, and abandons a candidate as soon as a hypothesis test on
 its partial distance says that it cannot beat the neighbours found so far
 (ADSampling; Gao and Long, 2023). Survivors are scored exactly on the original vectors.
 
-Lists are cut into shards and queries into packs, both of bounded size, so one
-vector with very many copies loads many tasks a little rather than one a lot.
+Lists are cut into shards and queries into packs, both of bounded size. A task
+scans one *band* of a list's shards, so a vector with very many copies is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.llm.tasks import gather, map_batches, map_groups, ragged, run_bounds, store
+from retailflow.llm.tasks import Batches, Work, gather, map_batches, map_groups, ragged, run_bounds, store
 
 _SHARD_VECTORS = 2048
+_BAND_SHARDS = 16
 _PACK_QUERIES = 512
 _MOST_LISTS = 1024
 _KMEANS_ROUNDS = 8
@@ -70,7 +71,8 @@ class VectorIndex:
             must exceed the bound before the candidate is abandoned.
         """
         fitting = F.slice("embedding", 1, len(self.quantizer.rotation))
-        probing = store(_assigned(_usable(queries.withColumn("embedding", fitting)), self.quantizer, self.quantizer.probes))
+        usable = _usable(queries.withColumn("embedding", fitting))
+        probing = store(_assigned(usable, self.quantizer, self.quantizer.probes))
         scan = partial(_scan, quantizer=self.quantizer, width=self.block_columns, k=k, caution=caution)
         # The most promising lists are searched first, so that all others are tested against a tight bound.
         early = math.ceil(self.quantizer.probes / 8)
@@ -81,11 +83,13 @@ class VectorIndex:
         others = self._probe(bounded, F.slice("lists", early + 1, self.quantizer.probes), scan)
         return _best(first.drop("rank").unionByName(others), k)
 
-    def _probe(self, queries: DataFrame, lists: Column, scan) -> DataFrame:
-        """Meet each pack of the queries that probe a list with each shard of that list."""
-        requests = _in_parts(queries.withColumn("list", F.explode(lists)), _PACK_QUERIES)
-        packs = requests.groupBy("list", "part").agg(F.expr("collect_list(struct(vec_id, vector, bound)) AS queries"))
-        meetings = packs.join(self.shards, "list").select("queries", "ids", "vectors", "columns")
+    def _probe(self, queries: DataFrame, lists: Column, scan: Work) -> DataFrame:
+        """Send each query to every band of the lists it probes. There, each pack of queries meets each shard."""
+        bands = F.broadcast(self.shards.groupBy("list").agg(F.max("band").alias("last_band")))
+        requests = _in_parts(queries.withColumn("list", F.explode(lists)), _PACK_QUERIES).join(bands, "list")
+        sent = requests.withColumn("band", F.expr("explode(sequence(0L, last_band))")).repartition("list", "band")
+        packs = sent.groupBy("list", "band", "part").agg(F.expr("collect_list(struct(vec_id, vector, bound)) AS pack"))
+        meetings = packs.join(self.shards, ["list", "band"]).select("pack", "ids", "vectors", "columns")
         return map_batches(meetings, scan, "query_id long, vec_id long, score double", _single_rows)
 
 
@@ -98,7 +102,7 @@ def build_index(
     non-finite component, take no part. A repeated row counts once, and a vector
     shorter than the longest is filled up with zeros.
 
-    :param recall: queries probe so many lists that, within the sample, these hold this share of the ``k`` true neighbours.
+    :param recall: queries probe so many lists as hold this share of the ``k`` true neighbours within the sample.
     :param block_columns: the number of dimensions between two tests.
     :param max_sample: at most so many vectors, picked by a hash of their id, are fetched to fit the centroids.
     """
@@ -113,6 +117,7 @@ def build_index(
         blocks = _column_blocks(quantizer.turn(originals), block_columns)
         return {
             "list": batch["list"][:1],
+            "band": [batch["part"][0].as_py() // _BAND_SHARDS],
             "ids": [batch["vec_id"].to_numpy().tobytes()],
             "vectors": [originals.tobytes()],
             "columns": [[block.tobytes() for block in blocks]],
@@ -120,12 +125,12 @@ def build_index(
 
     members = store(_assigned(usable, quantizer, 1).selectExpr("vec_id", "vector", "lists[0] AS list"))
     parts = _in_parts(members, _SHARD_VECTORS).withColumn("shard", F.xxhash64("list", "part"))
-    columns = "list int, ids binary, vectors binary, columns array<binary>"
+    columns = "list int, band long, ids binary, vectors binary, columns array<binary>"
     return VectorIndex(quantizer, store(map_groups(parts, "shard", shard, columns, order="vec_id")), block_columns)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     return typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)").distinct()
 
@@ -170,11 +175,11 @@ def _assigned(vectors: DataFrame, quantizer: Quantizer, count: int) -> DataFrame
         lists = gather(np.repeat(np.arange(len(batch)), count), nearest.ravel(), len(batch))
         return {"vec_id": batch["vec_id"], "vector": batch["vector"], "lists": lists}
 
-    return map_batches(vectors, assign, "vec_id long, vector array<double>, lists array<int>")
+    return map_batches(vectors, assign, f"vec_id long, vector {dict(vectors.dtypes)['vector']}, lists array<int>")
 
 
 def _in_parts(rows: DataFrame, size: int) -> DataFrame:
-    """Deal each list's rows into parts of about ``size`` at most. There are at most ``_MOST_LISTS`` counts to broadcast."""
+    """Deal each list's rows into parts of about ``size`` at most. At most ``_MOST_LISTS`` counts are broadcast."""
     parts = rows.groupBy("list").agg(F.ceil(F.count("*") / size).alias("parts"))
     return rows.join(F.broadcast(parts), "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
 
@@ -184,7 +189,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _single_rows(batches):
+def _single_rows(batches: Batches) -> Batches:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
@@ -226,7 +231,7 @@ def _inner_products(queries: np.ndarray, vectors: np.ndarray, rows: np.ndarray,
 
 def _scan(meeting: pa.RecordBatch, quantizer: Quantizer, width: int, k: int, caution: float) -> dict:
     """The ``k`` best vectors of one shard for each query of one pack, as far as they reach its bound."""
-    pack, dimensions = meeting["queries"].flatten(), len(quantizer.rotation)
+    pack, dimensions = meeting["pack"].flatten(), len(quantizer.rotation)
     query_ids, bounds = pack.field("vec_id").to_numpy(), pack.field("bound").to_numpy().copy()
     queries = _matrix(pack.field("vector"), dimensions)
     ids = np.frombuffer(meeting["ids"][0].as_py(), np.int64)
