@@ -13,11 +13,14 @@ from retailflow.session import materialize
 from retailflow.sources.app_log import SESSION_GAP_MS, app_events, distinct_events
 from retailflow.sources.tables import read_table
 
-# Each signal is something that a person with one phone does not do. Timing is judged from 20 steps on.
+# Each signal is something that a person with one phone does not do. The limits on timing were chosen
+# so that about nine in ten of the manually checked campaign devices beyond them are scripts.
 SIGNALS = {
-    "metronome": "steps >= 20 AND steady_share > 0.7",
-    "too_fast": "steps >= 20 AND rapid_share > 0.5",
-    "fixed_stay": "steps >= 20 AND same_stay_share > 0.7",
+    "metronome": "steps >= 8 AND similar_share > 0.5",
+    "too_fast": "steps >= 8 AND exp(mean_log_gap) < 1500",
+    "fixed_stay": "steps >= 5 AND spread_log_stay < 0.3",
+    "false_stay": "steps >= 5 AND overstay_share > 0.5",
+    "one_page": "steps >= 8 AND same_page_share > 0.4",
     "never_sleeps": "busiest_day_hours >= 20",
     "many_models": "models >= 4",
     "many_accounts": "accounts >= 12",

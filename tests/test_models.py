@@ -17,11 +17,13 @@ from retailflow.models.automation import (
     automated_device_detection,
     behaviour_events,
     dau_without_automated_devices,
+    judge_devices,
 )
 from retailflow.models.buyers import buyer_segments, repeat_purchase_model
-from retailflow.models.campaigns import campaign_channel_quality, scripted_device_model
+from retailflow.models.campaigns import campaign_channel_quality, reviewed_devices, scripted_device_model
 from retailflow.models.demand import category_demand_forecast, next_week_profile
 from retailflow.models.recommendations import recommend, sku_recommendations
+from retailflow.sources.tables import read_table
 from tests.comparison import assert_same_rows, frame, run_with_views
 from tests.landing import NOON
 from tests.odd_feeds import epoch_ms, make_feeds, write_feeds
@@ -145,6 +147,13 @@ def test_held_out_verdicts_on_campaign_devices_are_predicted(spark, month):
     assert devices.reviewed_as_script[devices.is_script].mean() > 0.8
 
 
+def test_the_signals_agree_with_held_out_verdicts(spark, month):
+    verdicts = reviewed_devices(read_table(spark, month, "device_reviews")).where("crc32(mid) % 3 = 0")
+    devices = judge_devices(behaviour_events(spark, month, "campaign_log")).join(verdicts, "mid").toPandas()
+    assert devices.reviewed_as_script[devices.is_automated].mean() > 0.8
+    assert devices.is_automated[devices.reviewed_as_script].mean() > 0.4
+
+
 def test_every_campaign_device_counts_for_one_channel(spark, sample_data):
     data = str(sample_data / "sf0.01")
     channels = campaign_channel_quality(spark, data).toPandas()
@@ -155,9 +164,13 @@ def test_every_campaign_device_counts_for_one_channel(spark, sample_data):
 def test_scripted_devices_are_told_from_people(spark, tmp_path):
     chance, start = random.Random(1), epoch_ms(datetime(2023, 2, 6))
 
-    def events(mid, gaps, md=lambda n: "phone", uid=lambda n: "1", stay=lambda n: 1000 + n):
+    def events(mid, gaps, md=lambda n: "phone", uid=lambda n: "1", stay=lambda n: 10 ** (n % 4), page=str):
         return [
-            {"common": {"mid": mid, "md": md(n), "uid": uid(n)}, "page": {"during_time": stay(n)}, "ts": int(ts)}
+            {
+                "common": {"mid": mid, "md": md(n), "uid": uid(n)},
+                "page": {"page_id": page(n), "during_time": stay(n)},
+                "ts": int(ts),
+            }
             for n, ts in enumerate(start + np.cumsum(gaps))
         ]
 
@@ -170,6 +183,8 @@ def test_scripted_devices_are_told_from_people(spark, tmp_path):
         *events("metronome", [10_000 + chance.randrange(100) for _ in range(60)]),
         *events("too_fast", [chance.randrange(1, 400) for _ in range(60)]),
         *events("fixed_stay", browsing(40), stay=lambda n: 3000),
+        *events("false_stay", browsing(20), stay=lambda n: 10 ** (6 + n % 2)),
+        *events("one_page", browsing(20), page=lambda n: "home"),
         *events("never_sleeps", [3_600_000] * 22),
         *events("many_models", browsing(10), md=str),
         *events("many_accounts", browsing(15), uid=str),
@@ -180,4 +195,4 @@ def test_scripted_devices_are_told_from_people(spark, tmp_path):
 
     signals = dict(automated_device_detection(spark, data).select("mid", "signals").collect())
     assert signals == {"person": "", "passer-by": "", **{name: name for name in SIGNALS}}
-    assert_same_rows(dau_without_automated_devices(spark, data).collect(), [("2023-02-06", 8, 6, 2)])
+    assert_same_rows(dau_without_automated_devices(spark, data).collect(), [("2023-02-06", 10, 8, 2)])
