@@ -79,7 +79,8 @@ class LineIndex:
         runs = self.runs()
         if not runs or batch > runs[-1].last:
             buckets = runs[0].buckets if runs else shuffle_tasks(self.spark)
-            counts = lines.groupBy("hash").agg(F.count_distinct("doc_id").alias("documents"))
+            # Unless the counts are stored, Spark may join first and so send all copies of a line to one task.
+            counts = store(lines.groupBy("hash").agg(F.count_distinct("doc_id").alias("documents")))
             undecided = counts.join(self.boilerplate().hint("merge"), "hash", "left_anti")
             self._write(undecided, Run(batch, batch, 0, buckets))
         self._compact()
