@@ -150,7 +150,9 @@ def line_hashes(docs: DataFrame) -> DataFrame:
     """The ``doc_id``, the number (from 0) and the 64-bit ``hash`` of each ``line`` whose key is not empty."""
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(_lines("text")).alias("line", "content"))
     stripped = lines.withColumn("content", F.btrim("content", F.lit(whitespace))).where("content != ''")
-    key = F.translate("content", ascii_uppercase, ascii_lowercase)
+    # Translating is slow, and only needed where ``lower`` would change more than A-Z.
+    is_ascii = F.length("content") == F.octet_length("content")
+    key = F.when(is_ascii, F.lower("content")).otherwise(F.translate("content", ascii_uppercase, ascii_lowercase))
     return stripped.select("doc_id", "line", F.xxhash64(key).alias("hash"))
 
 
