@@ -14,6 +14,7 @@ scans one *band* of a list's shards, so a vector with very many copies is spread
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -57,6 +58,7 @@ class VectorIndex:
     """Every usable vector, in ``shards``: one stored row for each part of a list."""
 
     quantizer: Quantizer
+    list_sizes: np.ndarray
     shards: DataFrame
     block_columns: int
 
@@ -72,7 +74,7 @@ class VectorIndex:
         """
         fitting = F.slice("embedding", 1, len(self.quantizer.rotation))
         usable = _usable(queries.withColumn("embedding", fitting))
-        probing = store(_assigned(usable, self.quantizer, self.quantizer.probes))
+        probing = store(_assigned(usable, self.quantizer, partial(_probe_counts, self.quantizer, self.list_sizes, k)))
         scan = partial(_scan, quantizer=self.quantizer, width=self.block_columns, k=k, caution=caution)
         # The most promising lists are searched first, so that all others are tested against a tight bound.
         early = math.ceil(self.quantizer.probes / 8)
@@ -80,14 +82,15 @@ class VectorIndex:
         first = store(_best(self._probe(unbounded, F.slice("lists", 1, early), scan), k))
         bounds = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bound")
         bounded = probing.join(bounds, "vec_id", "left").withColumn("bound", F.coalesce("bound", F.lit(-math.inf)))
-        others = self._probe(bounded, F.slice("lists", early + 1, self.quantizer.probes), scan)
+        others = self._probe(bounded, F.slice("lists", early + 1, len(self.list_sizes)), scan)
         return _best(first.drop("rank").unionByName(others), k)
 
     def _probe(self, queries: DataFrame, lists: Column, scan: Work) -> DataFrame:
         """Send each query to every band of the lists it probes. There, each pack of queries meets each shard."""
-        bands = F.broadcast(self.shards.groupBy("list").agg(F.max("band").alias("last_band")))
-        requests = _in_parts(queries.withColumn("list", F.explode(lists)), _PACK_QUERIES).join(bands, "list")
-        sent = requests.withColumn("band", F.expr("explode(sequence(0L, last_band))")).repartition("list", "band")
+        last_band = _by_list(np.maximum(self.list_sizes - 1, 0) // (_SHARD_VECTORS * _BAND_SHARDS))
+        requests = queries.withColumn("list", F.explode(lists))
+        dealt = requests.withColumn("part", _part(_count_by_list(requests, self.quantizer), _PACK_QUERIES))
+        sent = dealt.withColumn("band", F.explode(F.sequence(F.lit(0), last_band))).repartition("list", "band")
         packs = sent.groupBy("list", "band", "part").agg(F.expr("collect_list(struct(vec_id, vector, bound)) AS pack"))
         meetings = packs.join(self.shards, ["list", "band"]).select("pack", "ids", "vectors", "columns")
         return map_batches(meetings, scan, "query_id long, vec_id long, score double", _single_rows)
@@ -123,10 +126,12 @@ def build_index(
             "columns": [[block.tobytes() for block in blocks]],
         }
 
-    members = store(_assigned(usable, quantizer, 1).selectExpr("vec_id", "vector", "lists[0] AS list"))
-    parts = _in_parts(members, _SHARD_VECTORS).withColumn("shard", F.xxhash64("list", "part"))
+    members = store(_assigned(usable, quantizer, lambda order: 1).selectExpr("vec_id", "vector", "lists[0] AS list"))
+    sizes = _count_by_list(members, quantizer)
+    parts = members.withColumn("part", _part(sizes, _SHARD_VECTORS)).withColumn("shard", F.xxhash64("list", "part"))
     columns = "list int, band long, ids binary, vectors binary, columns array<binary>"
-    return VectorIndex(quantizer, store(map_groups(parts, "shard", shard, columns, order="vec_id")), block_columns)
+    shards = store(map_groups(parts, "shard", shard, columns, order="vec_id"))
+    return VectorIndex(quantizer, sizes, shards, block_columns)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -166,22 +171,38 @@ def _fit(sample: np.ndarray, lists: int, recall: float, k: int) -> Quantizer:
     return Quantizer(rotation, centroids, int(needed))
 
 
-def _assigned(vectors: DataFrame, quantizer: Quantizer, count: int) -> DataFrame:
-    """Add the ``lists`` of the ``count`` nearest centroids, nearest first."""
+def _probe_counts(quantizer: Quantizer, list_sizes: np.ndarray, k: int, order: np.ndarray) -> np.ndarray:
+    """The usual number of probes, or more for a query whose nearest lists hold fewer than ``k`` other vectors."""
+    too_few = np.count_nonzero(np.cumsum(list_sizes[order], axis=1) <= k, axis=1, keepdims=True)
+    return np.maximum(too_few + 1, quantizer.probes)
+
+
+def _assigned(vectors: DataFrame, quantizer: Quantizer, count: Callable[[np.ndarray], np.ndarray | int]) -> DataFrame:
+    """Add the nearest ``lists``, nearest first. From each vector's order of all lists, ``count`` says how many."""
 
     def assign(batch: pa.RecordBatch) -> dict:
         closeness = quantizer.closeness(_matrix(batch["vector"], len(quantizer.rotation)))
-        nearest = np.argsort(-closeness, axis=1, kind="stable")[:, :count].astype(np.int32)
-        lists = gather(np.repeat(np.arange(len(batch)), count), nearest.ravel(), len(batch))
+        order = np.argsort(-closeness, axis=1, kind="stable").astype(np.int32)
+        rows, ranks = np.nonzero(np.broadcast_to(np.arange(order.shape[1]) < count(order), order.shape))
+        lists = gather(rows, order[rows, ranks], len(batch))
         return {"vec_id": batch["vec_id"], "vector": batch["vector"], "lists": lists}
 
     return map_batches(vectors, assign, f"vec_id long, vector {dict(vectors.dtypes)['vector']}, lists array<int>")
 
 
-def _in_parts(rows: DataFrame, size: int) -> DataFrame:
-    """Deal each list's rows into parts of about ``size`` at most. At most ``_MOST_LISTS`` counts are broadcast."""
-    parts = rows.groupBy("list").agg(F.ceil(F.count("*") / size).alias("parts"))
-    return rows.join(F.broadcast(parts), "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+def _count_by_list(rows: DataFrame, quantizer: Quantizer) -> np.ndarray:
+    """The number of rows of each of the at most ``_MOST_LISTS`` lists."""
+    counts = dict(rows.groupBy("list").count().collect())
+    return np.array([counts.get(number, 0) for number in range(len(quantizer.centroids))])
+
+
+def _by_list(values: np.ndarray) -> Column:
+    return F.lit(values)[F.col("list")]
+
+
+def _part(rows_by_list: np.ndarray, size: int) -> Column:
+    """Deals the rows of each list into parts of about ``size`` at most."""
+    return F.pmod(F.xxhash64("vec_id"), _by_list(-(-rows_by_list // size)))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -240,17 +261,18 @@ def _scan(meeting: pa.RecordBatch, quantizer: Quantizer, width: int, k: int, cau
     query_blocks = _column_blocks(quantizer.turn(queries), width)
 
     # A query without a bound gets one from the candidates that look best after one block. One may be its own vector.
-    unbounded = np.flatnonzero(np.isinf(bounds))
+    unbounded, seeds = np.flatnonzero(np.isinf(bounds)), np.empty(0, np.int64)
     if len(unbounded) and len(ids) > 2 * k:
         glance = _squared_distances(query_blocks[0][unbounded], shard_blocks[0])
-        promising = np.argpartition(glance, 2 * k, axis=1)[:, : 2 * k]
-        scores = _inner_products(queries, vectors, np.repeat(unbounded, 2 * k), promising.ravel())
+        seeds = (unbounded[:, None] * len(ids) + np.argpartition(glance, 2 * k, axis=1)[:, : 2 * k]).ravel()
+        scores = _inner_products(queries, vectors, *np.divmod(seeds, len(ids)))
         bounds[unbounded] = np.sort(scores.reshape(-1, 2 * k), axis=1)[:, k - 1]
 
     # An inner product reaches the bound just if the unit vectors lie within this squared distance.
     cosines = np.outer(bounds / np.linalg.norm(queries, axis=1), 1 / np.linalg.norm(vectors, axis=1))
     radii = np.float32(2 + _ROUNDING) - 2 * np.clip(cosines, -2, 2).astype(np.float32)
     rows, columns = surviving_pairs(query_blocks, shard_blocks, radii, caution)
+    rows, columns = np.divmod(np.union1d(rows * len(ids) + columns, seeds), len(ids))
     other = query_ids[rows] != ids[columns]
     rows, columns = rows[other], columns[other]
     scores = _inner_products(queries, vectors, rows, columns)

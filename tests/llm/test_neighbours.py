@@ -52,6 +52,14 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(result.collect(), [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -3.0)])
 
 
+def test_a_query_among_few_vectors_probes_further_lists_for_its_neighbours(spark):
+    vectors = np.random.default_rng(1).normal(size=(64, 8)).astype(np.float32)
+    table = documents(spark, enumerate(vectors.tolist()), VECTORS)
+    index = build_index(table, recall=0.01)
+    assert index.quantizer.probes == 1 and index.list_sizes.min() < 20
+    assert index.search(table).count() == 64 * 20
+
+
 @pytest.mark.parametrize("caution, survives", [(0.5, False), (10.0, True)])
 def test_a_candidate_is_abandoned_on_its_first_columns(caution, survives):
     query, candidate = [np.zeros((1, 4), np.float32)] * 4, [np.zeros((1, 4), np.float32)] * 4
