@@ -79,7 +79,7 @@ def find_contamination(
 
     candidates = scanned.join(prefixes, "token").withColumn("start", F.col("place") - F.col("offset"))
     in_bounds = candidates.where("n_words >= size(words) AND start BETWEEN 0 AND n_words - size(words)")
-    stretch = F.expr(f"slice(around, int(least(place, {window}) - offset + 1), size(words))")
+    stretch = F.expr(f"slice(around, int(greatest(least(place, {window}) - offset, 0) + 1), size(words))")
     in_place = "filter(sequence(1, shingles), i -> slice(stretch, i, width) = slice(words, i, width))"
     verified = in_bounds.withColumn("stretch", stretch).where(f"stretch = words OR size({in_place}) >= needed")
     occurrences = store(verified.selectExpr("doc_id", "window_id", "start", "start + size(words) - 1 AS last"))

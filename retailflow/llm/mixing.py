@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm.tasks import map_batches, map_texts, store
+from retailflow.llm.tasks import local_table, map_batches, map_texts, store
 from retailflow.llm.words import VERBATIM, split_words, utf8
 from retailflow.operators.sequences import scan, up_to
 
@@ -77,7 +77,7 @@ def schedule(sizes: DataFrame, targets: Mapping[Source, float], block: int = 204
     spark, available = sizes.sparkSession, source_sizes(sizes)
     quotas = {source: round(target) for source, target in targets.items() if available.get(source) and target > 0.5}
     rows = [(number, source, available[source], quota) for number, (source, quota) in enumerate(quotas.items())]
-    plan = spark.createDataFrame(rows, "number long, planned string, available long, quota long")
+    plan = local_table(spark, rows, "number long, planned string, available long, quota long")
 
     uses = sizes.where("size > 0").join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("planned")))
     epochs = uses.withColumn("epoch", F.expr("explode(sequence(0, int((quota - 1) DIV available)))"))

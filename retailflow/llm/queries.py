@@ -21,6 +21,7 @@ from retailflow.llm.near_duplicates import jaccard_join
 from retailflow.llm.neighbours import build_index
 from retailflow.llm.personal_data import RECOGNIZERS, find_personal_data
 from retailflow.llm.substrings import remove_repeated_passages
+from retailflow.llm.tasks import local_table
 from retailflow.llm.toxicity import REJECT_FROM, ToxicityModel, score_toxicity, train_toxicity
 from retailflow.sources.tables import table_path
 
@@ -95,7 +96,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = stepped_targets(available)
     taken = mixing.schedule(sizes, targets).groupBy("doc_id").agg(F.sum("length").alias("taken"))
     rows = [(source, size, targets[source]) for source, size in available.items()]
-    sources = F.broadcast(spark.createDataFrame(rows, "name string, source_size long, target double"))
+    sources = F.broadcast(local_table(spark, rows, "name string, source_size long, target double"))
     described = sizes.join(sources, F.col("source").eqNullSafe(F.col("name"))).join(taken, "doc_id", "left")
     return described.selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source")
 

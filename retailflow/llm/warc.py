@@ -62,7 +62,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Files are split where a record seems to begin. A record that holds such a
     place in its block is put together again by its stated length. What is cut
-    short or is no record comes back with an ``error``, and reading goes on.
+    short or is no record comes back with an ``error``, and reading goes on. So
+    does such a nested record where two tasks meet in a plain file; packed files are never split.
     """
     pieces = spark.read.text(path, lineSep=_RECORD_END + _VERSION)
     return _map_records(pieces.selectExpr("_metadata.file_path", "binary(value)"), _parse)
