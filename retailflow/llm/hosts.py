@@ -26,7 +26,8 @@ LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au",
 # Each level with the one it varies around, from the bottom up.
 _LEVELS = (("host", "domain"), ("domain", "suffix"), ("suffix", "crawl"))
 # The correlation between pages of one group: its limits, and its value where no two groups can be compared.
-_LEAST_CORRELATION, _MOST_CORRELATION, _DEFAULT_CORRELATION = 0.001, 0.5, 0.1
+_LEAST_CORRELATION, _MOST_CORRELATION, _DEFAULT_CORRELATION = 0.001, 0.9, 0.1
+_LEAST_BETA = 0.2
 
 
 def split_urls(pages: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def host_reputation(
         posterior = store(below.withColumns(updated).select(child, "pages", "alpha", "mass"))
 
     rate = F.col("alpha") / F.col("mass")
-    bound = _score_bound(rate, F.col("mass"), sigmas).alias("lower_bound")
+    bound = beta_lower_bound(F.col("alpha"), F.expr("mass - alpha"), sigmas).alias("lower_bound")
     return posterior.select("host", F.col("pages").cast("long").alias("labelled"), rate.alias("bad_rate"), bound)
 
 
@@ -125,11 +126,18 @@ def _correlation(groups: DataFrame, parent: str) -> float:
     return min(max(spread / (spread + noise), _LEAST_CORRELATION), _MOST_CORRELATION)
 
 
-def _score_bound(mean: Column, mass: Column, sigmas: float) -> Column:
-    """Wilson's approximation to a lower quantile of the beta distribution with this mean and ``alpha + beta``."""
-    shift = sigmas**2 / mass
-    margin = F.sqrt(F.greatest(shift * mean * (1 - mean), F.lit(0.0)) + shift * shift / 4)
-    return (mean + shift / 2 - margin) / (1 + shift)
+def beta_lower_bound(alpha: Column, beta: Column, sigmas: float) -> Column:
+    """Paulson's approximation to the quantile of a beta distribution that lies ``sigmas`` below its middle.
+
+    It breaks down for tiny parameters. There the bound errs on the low side.
+    """
+    beta = F.greatest(beta, F.lit(_LEAST_BETA))
+    spread_a, spread_b = 1 / (9 * alpha), 1 / (9 * beta)
+    centre_a, centre_b = 1 - spread_a, 1 - spread_b
+    clearance = centre_a**2 - sigmas**2 * spread_a
+    margin = sigmas * F.sqrt(clearance * spread_b + centre_b**2 * spread_a)
+    odds = alpha * (clearance / (centre_a * centre_b + margin)) ** 3
+    return F.when(centre_a > sigmas * F.sqrt(spread_a), odds / (odds + beta)).otherwise(0.0)
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from retailflow.llm.hosts import RULE_COLUMNS, host_reputation, judge_urls
+from retailflow.llm.hosts import RULE_COLUMNS, beta_lower_bound, host_reputation, judge_urls
 from tests.comparison import assert_same_rows, frame
 from tests.llm.corpus import documents
 
@@ -41,9 +42,11 @@ def test_hosts_with_few_labels_are_judged_by_their_relatives(spark):
     records |= {f"www.shop{site}.co.uk": (site % 2, 20) for site in range(5)}
     records |= {f"h{host}.farm.co.uk": (20 - host % 2, 20) for host in range(8)}
     records |= {"hacked.good0.test": (190, 200), "unlucky.good1.test": (1, 1), "big.good2.test": (30, 1000)}
+    records |= {"new.farm.co.uk:8080": (1, 1)}
     verdicts = {
         "h0.farm.co.uk": "block",
         "new.farm.co.uk:8080": "block",
+        "unseen.farm.co.uk": "allow",
         "hacked.good0.test": "block",
         "new.good0.test": "allow",
         "unlucky.good1.test": "allow",
@@ -53,6 +56,17 @@ def test_hosts_with_few_labels_are_judged_by_their_relatives(spark):
     pages = documents(spark, [(1, f"https://{host}/", None, None) for host in verdicts], PAGES)
     judged = judge_urls(pages, outcomes(spark, records), frame(spark, RULE_COLUMNS, []))
     assert dict(judged.select("host", "verdict").collect()) == verdicts
+    # Without a label of its own, a host is suspected with its domain, but hosts differ too much here to be sure.
+    unseen = judged.where("host = 'unseen.farm.co.uk'").first()
+    assert unseen.bad_rate > 0.8 and 0.4 < unseen.lower_bound < 0.5
+
+
+def test_the_bound_is_close_to_the_true_quantile(spark):
+    shapes = [(alpha, beta) for alpha in (0.01, 0.5, 1.0, 3.0, 200.0) for beta in (0.4, 1.0, 5.0, 1000.0)]
+    table = frame(spark, "alpha double, beta double", shapes)
+    bounds = [row[0] for row in table.select(beta_lower_bound(table.alpha, table.beta, 1.645)).collect()]
+    drawn = [np.quantile(np.random.default_rng(1).beta(*shape, 100_000), 0.05) for shape in shapes]
+    assert bounds == pytest.approx(drawn, abs=0.02)
 
 
 def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
