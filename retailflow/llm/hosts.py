@@ -142,7 +142,8 @@ def beta_lower_bound(alpha: Column, beta: Column, sigmas: float) -> Column:
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``rules`` of each host and of its parent domains. The greatest of them is the one that wins."""
-    endings = "transform(sequence(1, size(split(host, '[.]'))), labels -> substring_index(host, '.', -labels))"
+    most_labels = rules.selectExpr("coalesce(max(size(split(host, '[.]'))), 1)").first()[0]
+    endings = f"array_distinct(transform(sequence(1, {most_labels}), labels -> substring_index(host, '.', -labels)))"
     ranked = "struct(length(host || path) AS length, verdict, host || path AS rule, path AS prefix) AS rule"
     usable = rules.select("host", "path", "verdict").dropna().distinct().selectExpr("host AS ending", ranked)
     candidates = hosts.selectExpr("host", f"explode({endings}) AS ending")
