@@ -44,7 +44,7 @@ from retailflow.sources.player_log import read_watch_records
 from retailflow.sources.shop import Shop
 from retailflow.sources.tables import read_table
 from retailflow.streaming import dimensions
-from retailflow.streaming.backlog import in_arrival_order
+from retailflow.streaming.backlog import reading_sorted, sort_by_arrival
 from retailflow.streaming.change_split import TopicFeeds
 from retailflow.streaming.context import DEFAULT_INTERVAL, JobContext
 
@@ -96,13 +96,19 @@ def _configured(name: str, settings_file: str | None) -> Callable[[JobContext],
     return partial(STREAM_JOBS[name], **sections.get(name, {}))
 
 
+def _jobs_for(name: str, args: argparse.Namespace) -> list[Callable[[JobContext], StreamingQuery]]:
+    """The named job, preceded by a sort if it needs landed files in order of arrival."""
+    job = _configured(name, args.settings)
+    if name != "flag_orders_on_arrival" or not args.data:
+        return [job]
+    return [partial(sort_by_arrival, feed="order_info"), lambda context: job(reading_sorted(context, "order_info"))]
+
+
 def run_streams(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run streaming jobs against a warehouse."""
     warehouse = Warehouse(spark, args.warehouse, args.publish_to, _database(args.database))
     context = JobContext(_feeds(warehouse, args), warehouse, None if args.drain else args.interval, args.recovery)
-    jobs = [_configured(name, args.settings) for name in args.jobs]
-    if args.data and "flag_orders_on_arrival" in args.jobs:
-        context = in_arrival_order(context, "order_info")
+    jobs = [job for name in args.jobs for job in _jobs_for(name, args)]
     if args.drain:
         # One after the other, so that each finds what those before it have written.
         for job in jobs:

@@ -54,7 +54,7 @@ def entry_names(spark: SparkSession, location: str) -> list[str]:
 def date_in_name_order(spark: SparkSession, staged: str) -> None:
     """Give the files of a folder rising modification times, which is the order in which a stream takes them."""
     now = time.time_ns() // 1_000_000
-    for number, name in enumerate(sorted(entry_names(spark, staged))):
+    for number, name in enumerate(sorted(entry_names(spark, staged), key=lambda name: (len(name), name))):
         file_system, path = _resolve(spark, f"{staged}/{name}")
         file_system.setTimes(path, now + number, -1)
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.operators.sizes import estimated_bytes
 from retailflow.sinks.tables import TableSpec
@@ -35,11 +37,11 @@ class _SortedFeeds:
         return self.warehouse.log(_sorted_copy(name)).stream(intake_cap(self.landing.max_files, self.landing.max_bytes))
 
 
-def in_arrival_order(context: JobContext, feed: str) -> JobContext:
-    """Sort what has landed of a file feed since the last call, and return a context that reads the sorted copy.
+def sort_by_arrival(context: JobContext, feed: str) -> StreamingQuery:
+    """Add what has landed of a file feed to its sorted copy.
 
     Files that have piled up are in no known order. One distributed sort turns
-    them into files of rising arrival times, which jobs then take under their cap.
+    them into files of rising arrival times, which other jobs then take under their cap.
     """
     landing = context.feeds
     file_bytes = min(landing.max_bytes or _BYTES_PER_FILE, _BYTES_PER_FILE)
@@ -48,6 +50,16 @@ def in_arrival_order(context: JobContext, feed: str) -> JobContext:
         files = max(math.ceil(estimated_bytes(backlog) / file_bytes), 1)
         store.log(_sorted_copy(feed)).append(backlog.repartitionByRange(files, "recv_time", backlog.columns[0]))
 
-    whole = replace(context, feeds=replace(landing, max_files=None, max_bytes=None), interval=None)
-    whole.run(lambda job: job.start(f"sort_{feed}", job.stream(feed), sort, cache=False))
-    return replace(context, feeds=_SortedFeeds(landing, context.warehouse, feed))
+    everything = replace(landing, max_files=None, max_bytes=None).stream(context.spark, feed)
+    return context.start(f"sort_{feed}", everything, sort, cache=False)
+
+
+def reading_sorted(context: JobContext, feed: str) -> JobContext:
+    """The context for jobs that take ``feed`` from the copy that :func:`sort_by_arrival` keeps."""
+    return replace(context, feeds=_SortedFeeds(context.feeds, context.warehouse, feed))
+
+
+def in_arrival_order(context: JobContext, feed: str) -> JobContext:
+    """Sort the backlog of a file feed now, and return the context that reads it. ``context`` must have no interval."""
+    context.run(partial(sort_by_arrival, feed=feed))
+    return reading_sorted(context, feed)

@@ -33,7 +33,7 @@ def _flagged(messages: DataFrame, has_ordered: KeyedTable) -> DataFrame:
 def flag_orders_on_arrival(context: JobContext) -> StreamingQuery:
     """Flag one message per user: the oldest order in the first five seconds in which the user appears.
 
-    The feed must be read in order of arrival; :func:`in_arrival_order` sorts a backlog.
+    The feed must be read in order of arrival; :mod:`retailflow.streaming.backlog` sorts a backlog.
     A batch may end inside an interval, so the newest interval is held back until a later one begins.
     """
     slot = slot_of(epoch_of("recv_time", MICROS), _INTERVAL)

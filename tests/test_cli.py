@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 
@@ -41,6 +42,14 @@ def test_drained_jobs_find_what_those_before_them_wrote(spark, odd_data, warehou
     assert_matches_sql(VIEWS["skus"](warehouse), QUERIES["sku_dim_sync"], odd_data)
 
 
+def test_first_orders_do_not_depend_on_the_order_of_landed_files(spark, landing):
+    for order_id, day in ((1, 8), (2, 9), (3, 7)):
+        landing.deliver("order_info", {"id": order_id, "user_id": 5, "recv_time": datetime(2023, 2, day)})
+    options = [f"--data={landing.folder}", "--drain", "--max-files=1"]
+    main(["stream", landing.warehouse.root, "flag_orders_on_arrival", *options], spark)
+    assert VIEWS["arrival_flags"](landing.warehouse).where("if_first_order = '1'").select("id").collect() == [(3,)]
+
+
 def test_jobs_take_their_parameters_from_a_settings_file(spark, odd_data, warehouse, tmp_path):
     settings = tmp_path / "jobs.toml"
     command = ["stream", warehouse.root, "split_row_changes", "--data", odd_data, "--drain", f"--settings={settings}"]
