@@ -5,8 +5,12 @@
 3. Each family's similarities are computed exactly, as a product of matrices.
 
 Pairs never become rows. A task reports, for each text, its number of links and
-the first text that it is linked to through any chain. A node or family that is
-too large for a task is cut into blocks, and each pair of blocks is a task.
+the first text that it is linked to through any chain.
+
+A node or family that is too large for a task is cut into blocks, which meet two
+by two. In a crowd of near copies, most of that is spared. Texts that are one
+family already need not meet in a node. And Jaccard distance is a metric, so the
+texts within half the allowed distance of the crowd's consensus are all linked without being compared.
 """
 
 from __future__ import annotations
@@ -15,19 +19,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.llm.crowds import block_of, classes, tiled
 from retailflow.llm.forest import Forest, unite
+from retailflow.llm.shingles import shingle_sets
 from retailflow.llm.tasks import gather, map_groups, map_texts, run_bounds, store, without
-from retailflow.llm.words import LOWER_CASE, scramble, split_words, tagged, window_hashes
-from retailflow.operators.graphs import connected_components
+from retailflow.llm.words import scramble
 from retailflow.operators.lookups import lookup
 
-# What one block holds on average at most: signatures of a node, or texts and shingles of a family.
+# A block of signatures holds this many times the rows of a block of texts, which is also limited in its shingles.
 _SIGNATURES_PER_TEXT = 16
 _SHINGLES_PER_BLOCK = 1 << 20
-_MATRIX_CELLS = 1 << 22
+_ROUNDING = 1e-9
 
 
 def jaccard_join(docs: DataFrame, shingle: int = 5, forest: Forest = Forest(), block: int = 256) -> DataFrame:
@@ -52,7 +57,7 @@ def jaccard_join(docs: DataFrame, shingle: int = 5, forest: Forest = Forest(), b
 
     families = _candidate_families(texts, forest, block * _SIGNATURES_PER_TEXT)
     found = _verified(docs, families.join(weights.drop("digest"), "doc_id"), shingle, forest.threshold, block)
-    links = _classes(found).join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id")
+    links = classes(found).join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id")
     per_text = weights.join(links, "doc_id", "left").selectExpr(
         "digest", "coalesce(class_id, doc_id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
     )
@@ -66,27 +71,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, forest: Forest = For
     return without(docs, jaccard_join(docs, shingle, forest).where("class_id != doc_id"))
 
 
-def _shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of each distinct shingle of each text, by row."""
-    words = split_words(texts, LOWER_CASE)
-    counts = words.counts
-    # Zeros between the texts fill up the only shingle of a short one.
-    spaced = np.zeros(len(words.starts) + shingle * len(texts), np.uint64)
-    spaced[np.arange(len(words.starts)) + shingle * words.rows] = words.hashes()
-    hashes = window_hashes(spaced, shingle)
-    firsts = words.bounds[:-1] + shingle * np.arange(len(texts))
-    sizes = np.maximum(counts - shingle + 1, counts > 0)
-    shingles = np.concatenate([np.sort(hashes[first : first + size]) for first, size in zip(firsts, sizes)])
-    rows = np.repeat(np.arange(len(texts)), sizes)
-    distinct = run_bounds(tagged(shingles, rows))[:-1]
-    return rows[distinct], shingles[distinct]
-
-
 def _signatures(batch: pa.RecordBatch, shingle: int, forest: Forest) -> dict:
-    rows, shingles = _shingle_sets(batch["text"], shingle)
-    starts, sizes = run_bounds(rows)[:-1], np.bincount(rows, minlength=len(batch))
-    digits, nodes = forest.sign(shingles, starts)
-    digests = np.stack([np.add.reduceat(half, starts) for half in (shingles, scramble(shingles))], axis=1)
+    rows, hashes, sizes = shingle_sets(batch["text"], shingle)
+    starts = run_bounds(rows)[:-1]
+    digits, nodes = forest.sign(hashes, starts)
+    digests = np.stack([np.add.reduceat(half, starts) for half in (hashes, scramble(hashes))], axis=1)
     places = pa.array(np.cumsum(sizes > 0) - 1, mask=sizes == 0)
     return {
         "doc_id": batch["doc_id"],
@@ -97,92 +86,91 @@ def _signatures(batch: pa.RecordBatch, shingle: int, forest: Forest) -> dict:
     }
 
 
-def _tiled(members: DataFrame, group: str, blocks: Column) -> DataFrame:
-    """Deal each group into ``blocks`` and copy a member to the ``tile`` in which its block meets each block.
+def _candidate_families(texts: DataFrame, forest: Forest, block: int) -> DataFrame:
+    """The ``family`` of each text that has a candidate. Signatures travel only to nodes that hold several texts."""
+    leaves = texts.select("doc_id", F.posexplode("nodes").alias("tree", "node"))
+    # Once stored, the counts are a plain side of the join, whose crowded nodes adaptive execution splits.
+    shared = store(leaves.groupBy("node").agg(F.count("*").alias("crowd")).where("crowd > 1"))
+    places = leaves.join(shared, "node")
+
+    def search(tiles: DataFrame) -> DataFrame:
+        visits = tiles.groupBy("doc_id").agg(F.expr("collect_list(struct(tree, tile)) AS visits"))
+        signed = visits.join(texts, "doc_id").select("doc_id", "digits", F.inline("visits"))
+        label = F.substring("digits", F.col("tree") * forest.depth + 1, F.lit(forest.depth))
+        climb, columns = partial(_climb, forest=forest), "doc_id long, root long"
+        return map_groups(signed.withColumn("label", label), "tile", climb, columns, order="label", singly=False)
+
+    own_block = F.xxhash64("node", block_of("node", F.ceil(F.col("crowd") / block)))
+    families = store(classes(search(places.withColumn("tile", own_block))).toDF("doc_id", "family"))
+    if shared.where(F.col("crowd") > block).isEmpty():
+        return families
 
-    ``side`` is 0 where a block meets itself, and tells the two blocks apart elsewhere.
-    """
-    own = F.pmod(F.xxhash64("doc_id"), blocks).alias("own")
-    met = members.select("*", own, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    tile = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
-    return met.withColumns({"tile": tile, "side": F.signum(F.col("own") - F.col("other")).cast("byte")})
+    crowded = store(places.where(F.col("crowd") > block).join(families, "doc_id", "left"))
+    shares = crowded.groupBy("node", "family").agg(F.count("family").alias("members"))
+    largest = store(shares.groupBy("node").agg(F.expr("max_by(family, struct(members, family)) AS largest")))
+    marks = {"settled": F.expr("coalesce(family = largest, false)"), "fill": F.lit(1 / block)}
+    across_blocks = search(tiled(crowded.join(largest, "node").withColumns(marks), "node"))
+    return store(classes(across_blocks.union(families)).toDF("doc_id", "family"))
 
 
 def _byte_matrix(values: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(values.to_pylist()), np.uint8).reshape(len(values), -1)
 
 
-def _candidate_families(texts: DataFrame, forest: Forest, block: int) -> DataFrame:
-    """The ``family`` of each text that has a candidate. Signatures travel only to nodes that hold several texts."""
-    leaves = texts.select("doc_id", F.posexplode("nodes").alias("tree", "node"))
-    # Once stored, the counts are a plain side of the join, whose crowded nodes adaptive execution splits.
-    shared = store(leaves.groupBy("node").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    places = leaves.join(shared, "node").groupBy("doc_id").agg(F.expr("collect_list(struct(tree, node, crowd)) AS at"))
-    members = places.join(texts.select("doc_id", "digits"), "doc_id").select("doc_id", "digits", F.inline("at"))
-    label = F.substring("digits", F.col("tree") * forest.depth + 1, F.lit(forest.depth)).alias("label")
-    tries = _tiled(members, "node", F.ceil(F.col("crowd") / block)).select("tile", label, "doc_id", "digits")
+def _climb(tiles: pa.RecordBatch, forest: Forest) -> dict:
+    ids = tiles["doc_id"].to_numpy()
+    family = forest.climb(tiles["tile"].to_numpy(), _byte_matrix(tiles["label"]), _byte_matrix(tiles["digits"]))
+    smallest = ids.copy()
+    np.minimum.at(smallest, family, ids)
+    joined = np.bincount(family)[family] > 1
+    return {"doc_id": ids[joined], "root": smallest[family[joined]]}
+
 
-    def climb(batch: pa.RecordBatch) -> dict:
-        ids = batch["doc_id"].to_numpy()
-        family = forest.climb(batch["tile"].to_numpy(), _byte_matrix(batch["label"]), _byte_matrix(batch["digits"]))
-        smallest = ids.copy()
-        np.minimum.at(smallest, family, ids)
-        joined = np.bincount(family)[family] > 1
-        return {"doc_id": ids[joined], "root": smallest[family[joined]]}
+def _verified(docs: DataFrame, families: DataFrame, shingle: int, threshold: float, block: int) -> DataFrame:
+    """For each text and task: the number of documents it ``links`` to there, and the ``root`` of its chain of links."""
+    fill = F.least(F.greatest(F.lit(1 / block), F.col("size") / _SHINGLES_PER_BLOCK), F.lit(1))
+    filling = families.select("doc_id", "family", "copies", fill.alias("fill"))
+    sizes = store(filling.groupBy("family").agg(F.ceil(F.sum("fill")).alias("blocks")))
+    members = store(lookup(docs, store(filling.join(sizes, "family")), "doc_id", spread=None, how="inner"))
+
+    def compare(tiles: DataFrame) -> DataFrame:
+        needed = tiles.select("tile", "side", "doc_id", "copies", "text")
+        verify = partial(_verify, shingle=shingle, threshold=threshold)
+        return map_groups(needed, "tile", verify, "doc_id long, root long, links long", order="doc_id")
+
+    whole = members.where("blocks = 1").selectExpr("*", "family AS tile", "0Y AS side")
+    crowded = members.where("blocks > 1")
+    if crowded.isEmpty():
+        return store(compare(whole))
+    cores = _cores(crowded, shingle, threshold)
+    totals = store(cores.groupBy("family").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("total")))
+    certain = cores.join(totals, "family").selectExpr("doc_id", "root", "total - copies AS links")
+    marked = crowded.join(cores.selectExpr("doc_id", "true AS settled"), "doc_id", "left").fillna({"settled": False})
+    return store(compare(whole.unionByName(tiled(marked, "family").drop("settled"))).union(certain))
+
+
+def _cores(crowded: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """The texts that lie within half the allowed distance of their family's consensus.
+
+    Any set would do as the centre, so it is taken from one block.
+    """
 
-    found = map_groups(tries, "tile", climb, "doc_id long, root long", order="label", singly=False)
-    return store(_classes(found).withColumnRenamed("class_id", "family"))
+    def agree(block: pa.RecordBatch) -> dict:
+        return {"family": block["family"][:1], "centre": [shingle_sets(block["text"], shingle).consensus()]}
 
+    def select(batch: pa.RecordBatch) -> dict:
+        distances = 1 - shingle_sets(batch["text"], shingle).similarity_to(batch["centre"])
+        near = 2 * distances + _ROUNDING <= 1 - threshold
+        return {name: batch[name].filter(near) for name in ("doc_id", "family", "copies")}
 
-def _verified(docs: DataFrame, families: DataFrame, shingle: int, threshold: float, block: int) -> DataFrame:
-    """For each text and tile: the documents it is linked to there, and the ``root`` of its chain of links."""
-    fill = F.greatest(F.count("*") / block, F.sum("size") / _SHINGLES_PER_BLOCK)
-    sizes = store(families.groupBy("family").agg(F.least(F.ceil(fill), F.count("*")).alias("blocks")))
-    members = store(families.join(sizes, "family").select("doc_id", "family", "copies", "blocks"))
-    tiles = _tiled(lookup(docs, members, "doc_id", spread=None, how="inner"), "family", F.col("blocks"))
-    verify = partial(_verify, shingle=shingle, threshold=threshold)
-    needed = tiles.select("tile", "side", "doc_id", "copies", "text")
-    return store(map_groups(needed, "tile", verify, "doc_id long, root long, links long", order="doc_id"))
-
-
-def _overlaps(rows: np.ndarray, shingles: np.ndarray, count: int) -> np.ndarray:
-    """The number of shingles that each two different ones of ``count`` sets have in common."""
-    order = np.argsort(shingles)
-    holders = np.diff(run_bounds(shingles[order]))
-    rows = rows[order][np.repeat(holders > 1, holders)]
-    holders = holders[holders > 1]
-    columns = np.repeat(np.arange(len(holders)), holders)
-    common, width = np.zeros((count, count)), max(1, _MATRIX_CELLS // count)
-    for first in range(0, len(holders), width):
-        cells = slice(*np.searchsorted(columns, [first, first + width]))
-        holds = np.zeros((count, min(width, len(holders) - first)), np.float32)
-        holds[rows[cells], columns[cells] - first] = 1
-        common += holds @ holds.T
-    return common
+    sample = crowded.where(block_of("family", "blocks") == 0).select("family", "doc_id", "text")
+    centres = store(map_groups(sample, "family", agree, "family long, centre array<long>", order="doc_id"))
+    return store(map_texts(crowded.join(centres, "family"), select, "doc_id long, family long, copies long").distinct())
 
 
 def _verify(tile: pa.RecordBatch, shingle: int, threshold: float) -> dict:
     tile = tile.take(run_bounds(tile["doc_id"].to_numpy())[:-1])
     ids, sides, copies = (tile[name].to_numpy() for name in ("doc_id", "side", "copies"))
-    rows, shingles = _shingle_sets(tile["text"], shingle)
-    sizes, common = np.bincount(rows, minlength=len(ids)), _overlaps(rows, shingles, len(ids))
-    linked = common / np.maximum(sizes[:, None] + sizes - common, 1) >= threshold
-    linked &= sides[:, None] + sides == 0
-    np.fill_diagonal(linked, False)
+    linked = (shingle_sets(tile["text"], shingle).similarities() >= threshold) & (sides[:, None] + sides == 0)
     roots, any_link = unite(np.arange(len(ids)), *np.nonzero(np.triu(linked))), linked.any(axis=1)
     return {"doc_id": ids[any_link], "root": ids[roots[any_link]], "links": linked[any_link] @ copies}
-
-
-def _classes(found: DataFrame) -> DataFrame:
-    """Merge the groups that tasks have reported as ``doc_id`` and ``root``; ``class_id`` is the smallest id of each.
-
-    Most texts get the same root from every task, so only a few roots need a search for connected components.
-    """
-    roots = store(found.groupBy("doc_id").agg(F.min("root").alias("a"), F.collect_set("root").alias("all")))
-    bridges = store(roots.select("a", F.explode("all").alias("b")).where("a != b").distinct())
-    if bridges.isEmpty():
-        return roots.selectExpr("doc_id", "a AS class_id")
-    components = connected_components(bridges)
-    smallest = store(components.groupBy("component").agg(F.min("node").alias("class_id")))
-    merged = store(components.join(smallest, "component").selectExpr("node AS a", "class_id"))
-    return roots.join(merged, "a", "left").selectExpr("doc_id", "coalesce(class_id, a) AS class_id")

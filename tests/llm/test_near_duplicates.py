@@ -9,6 +9,7 @@ import pytest
 from retailflow.llm.forest import Forest
 from retailflow.llm.near_duplicates import drop_near_duplicates, jaccard_join
 from tests.comparison import assert_same_rows
+from tests.event_log import recorded
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 
@@ -58,6 +59,14 @@ def test_cutting_crowds_into_blocks_loses_and_doubles_no_link(spark_without_broa
     assert_same_rows(jaccard_join(documents(spark_without_broadcasts, rows), block=1).collect(), brute_force(rows))
 
 
+def test_a_crowd_of_close_copies_takes_linear_work(spark, tmp_path):
+    template, count = " ".join(prose("template", 100)), 3000
+    docs = documents(spark, [(doc_id, f"{template} page{doc_id}") for doc_id in range(count)])
+    with recorded(spark, tmp_path / "log") as work:
+        assert jaccard_join(docs, block=4).groupBy("class_id", "n_links").count().collect() == [(0, count - 1, count)]
+    assert work.rows_shuffled < 100 * count
+
+
 def test_one_document_of_each_class_stays_with_its_columns(spark):
     docs = documents(spark, [(3, "a b"), (2, "a b"), (4, None), (None, "a b")])
     kept = drop_near_duplicates(docs)
