@@ -6,7 +6,7 @@ import re
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -51,6 +51,16 @@ def entry_names(spark: SparkSession, location: str) -> list[str]:
     return re.findall(r"/([^/,]+)(?:,|\}$)", listing)
 
 
+def holds_rows(spark: SparkSession, written: str) -> bool:
+    """Whether a Parquet write has stored any row. Without one, it leaves no partition and at most one file."""
+    names = [name for name in entry_names(spark, written) if not name.startswith(("_", "."))]
+    if len(names) != 1 or not names[0].startswith("part-"):
+        return bool(names)
+    open_file = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+    with closing(open_file(spark._jsc.hadoopConfiguration(), _resolve(spark, f"{written}/{names[0]}")[1])) as reader:
+        return reader.getRecordCount() > 0
+
+
 def date_in_name_order(spark: SparkSession, staged: str) -> None:
     """Give the files of a folder rising modification times, which is the order in which a stream takes them."""
     now = time.time_ns() // 1_000_000

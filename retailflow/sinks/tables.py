@@ -25,13 +25,14 @@ from retailflow.sinks.loads import ALL_FOLDERS, Load, LoadFolder, Published
 DELETED = "deleted"
 _VERSION = "_version"
 _RANGE = "key_range"
-# A range holds 2 ** 16 neighbouring values. Ranges take turns in so many folders, however sparse the values are.
-_RANGE_BITS, _RANGE_FOLDERS = 16, 256
+# A range holds 2 ** 15 neighbouring values. Ranges take turns in so many folders, however sparse the values are.
+_RANGE_BITS, _RANGE_FOLDERS = 15, 256
 # A lookup reads whole Parquet pages, so those of keyed tables are kept short.
 _SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
+# Publishing a folder says that it is complete.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _FOLDERS_PER_MERGE = 8
 _SMALL_FOLDER_BYTES = 1 << 20
-_MOST_BYTES_WITHOUT_ROWS = 8 << 10
 
 
 @dataclass(frozen=True)
@@ -149,17 +150,12 @@ class _Table:
             self._written = [self._own]
             return self
         with folders.staging_folder(self.spark, self.path) as staged:
-            writer = self._arranged(rows).write.options(**(_SHORT_PAGES if self.spec.key else {}))
+            writer = self._arranged(rows).write.options(**_NO_MARKER, **(_SHORT_PAGES if self.spec.key else {}))
             writer.partitionBy(*self._partitions).parquet(staged)
-            if self.spec.editions or self._holds_rows(staged):
+            if self.spec.editions or folders.holds_rows(self.spark, staged):
                 self._publish(staged, first)
         return self
 
-    def _holds_rows(self, staged: str) -> bool:
-        if folders.content(self.spark, staged).size > _MOST_BYTES_WITHOUT_ROWS:
-            return True
-        return not self.spark.read.schema(self._schema).parquet(staged).isEmpty()
-
     def _publish(self, staged: str, first: int) -> None:
         if self.spec.files_in_order:
             folders.date_in_name_order(self.spark, staged)

@@ -116,7 +116,7 @@ def test_a_write_lists_only_the_newest_group_of_folders(spark, warehouse, monkey
     for number in range(6):
         listed.clear()
         warehouse.during("job", number).log(EVENTS).append(names(spark, (number, "a")))
-    assert {Path(path).name for path in listed} == {EVENTS.name, "writes=2"}
+    assert {Path(path).name for path in listed if "/_staged/" not in path} == {EVENTS.name, "writes=2"}
     assert warehouse.log(EVENTS).read().count() == 6
 
 
