@@ -45,6 +45,9 @@ _USUAL_WORDS = 200
 _SENTENCE = re.compile(rb"[^.!?\n]+")
 # The G statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
+# Among many examples, even the commonest words of a language pass that test. A feature must also be
+# this many times as common in toxic examples as in clean ones.
+_LEAST_LIFT = 3
 _STEPS = 200
 
 
@@ -173,7 +176,7 @@ def _telling_features(examples: DataFrame, identity_terms: Sequence[Sequence[str
     apart = log_likelihood(toxic, held) + log_likelihood(all_toxic - toxic, total - held)
     return (
         counts.agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic"))
-        .where(toxic * total > held * all_toxic)
+        .where(toxic * (total - all_toxic) > _LEAST_LIFT * (held - toxic) * all_toxic)
         .withColumn("clean_rate", (held - toxic + _UNSEEN) / clean_bytes)
         .select("feature", "clean_rate", (2 * (apart - log_likelihood(all_toxic, total))).alias("evidence"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
