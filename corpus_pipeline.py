@@ -9,6 +9,8 @@ only documents that have an id and words.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from retailflow.llm.near_duplicates import drop_near_duplicates
 from retailflow.llm.queries import read, stepped_targets, toxicity_model
 from retailflow.llm.tasks import store
 from retailflow.llm.toxicity import drop_toxic
+from retailflow.session import build_session
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="the folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix, in the order of training")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).orderBy("slot", "offset").write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
