@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.tasks import store
+from retailflow.llm.forest import unite
+from retailflow.llm.tasks import flatten, map_batches, store
 from retailflow.operators.graphs import connected_components
+from retailflow.operators.sizes import fits_broadcast
 
 
 def block_of(group: str, blocks: Column | str) -> Column:
@@ -39,9 +43,19 @@ def classes(found: DataFrame) -> DataFrame:
     """
     roots = store(found.groupBy("doc_id").agg(F.min("root").alias("a"), F.collect_set("root").alias("all")))
     bridges = store(roots.select("a", F.explode("all").alias("b")).where("a != b").distinct())
-    if bridges.isEmpty():
-        return roots.selectExpr("doc_id", "a AS class_id")
+    return roots.join(_smallest_roots(bridges), "a", "left").selectExpr("doc_id", "coalesce(class_id, a) AS class_id")
+
+
+def _smallest_roots(bridges: DataFrame) -> DataFrame:
+    """Each bridged root ``a`` with the smallest root of its component. One task does that if a broadcast would fit."""
+    if fits_broadcast(bridges):
+        edges = bridges.coalesce(1).agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
+        return F.broadcast(map_batches(edges, _join_roots, "a long, class_id long"))
     components = connected_components(bridges)
     smallest = store(components.groupBy("component").agg(F.min("node").alias("class_id")))
-    merged = store(components.join(smallest, "component").selectExpr("node AS a", "class_id"))
-    return roots.join(merged, "a", "left").selectExpr("doc_id", "coalesce(class_id, a) AS class_id")
+    return store(components.join(smallest, "component").selectExpr("node AS a", "class_id"))
+
+
+def _join_roots(edges: pa.RecordBatch) -> dict:
+    roots, ends = np.unique([flatten(end)[1] for end in edges.columns], return_inverse=True)
+    return {"a": roots, "class_id": roots[unite(np.arange(len(roots)), *ends.reshape(2, -1))]}
