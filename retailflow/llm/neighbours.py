@@ -29,7 +29,7 @@ _SHARD_VECTORS = 2048
 _BAND_SHARDS = 16
 _PACK_QUERIES = 512
 _MOST_LISTS = 1024
-_KMEANS_ROUNDS = 8
+_KMEANS_PASSES = 8
 _CALIBRATION_QUERIES = 250
 # Far more than the rounding error of a squared distance between unit vectors in single precision.
 _ROUNDING = 1e-4
@@ -158,7 +158,7 @@ def _fit(sample: np.ndarray, lists: int, recall: float, k: int) -> Quantizer:
         return Quantizer(rotation, np.ones((1, dimensions), np.float32), 1)
     turned = Quantizer(rotation, np.empty(0), 0).turn(sample)
     centroids = turned[:lists]
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_PASSES):
         sums = centroids.copy()
         np.add.at(sums, (turned @ centroids.T).argmax(axis=1), turned)
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), _ROUNDING)

@@ -100,7 +100,7 @@ def train_toxicity(
 
     :param fairness: the weight of the counterfactual penalty; 0 gives a plain classifier.
     :param max_examples: at most so many labelled documents, picked by a hash of their id, and as many
-        kinds of counterfactual pairs are used. The driver sees only their feature numbers.
+        kinds of counterfactual pairs are used. Only their feature numbers are fetched for the fit.
     :param max_features: at most so many features get a weight: those that tell most about the label.
     """
     usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
