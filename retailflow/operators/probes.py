@@ -14,8 +14,8 @@ from retailflow.operators.sizes import broadcast_limit
 Range = tuple[int, int]
 
 # Integers are counted in cells of 2 ** bits values, from fine to coarse, until there are few enough cells to fetch.
-_CELL_BITS = (7, 16, 32, 63)
-_MOST_CELLS = 4096
+_CELL_BITS = (0, 8, 16, 32, 63)
+_MOST_CELLS = 2048
 _MOST_RANGES = 128
 
 
@@ -24,7 +24,7 @@ class Probe:
 
     The values of an integer column are summed up as a bounded set of ranges, by
     which a Parquet scan skips files and pages. So one late row adds a short
-    range of its own and does not pull in everything since.
+    range of its own and does not pull in everything since. A few ids need no join at all.
     """
 
     def __init__(self, wanted: DataFrame):
@@ -37,6 +37,7 @@ class Probe:
             self._cells = cells.agg(*map(F.expr, summary)).where("_bytes > 0").limit(_MOST_CELLS + 1).collect()
             if len(self._cells) <= _MOST_CELLS:
                 break
+        self._knows_each_value = bits == 0 and len(self._integers) == len(self.columns) == 1
 
     @property
     def is_empty(self) -> bool:
@@ -56,6 +57,9 @@ class Probe:
             else:
                 values = [value for cell in self._cells for value in cell[name]]
                 rows = rows.where(F.col(name).between(min(values), max(values)))
+        if self._knows_each_value:
+            [name] = self.columns
+            return rows.where(f"{name} IN ({', '.join(f'{cell[name][0]}L' for cell in self._cells)})")
         fits = sum(cell["_bytes"] for cell in self._cells) <= broadcast_limit(rows.sparkSession)
         wanted = self._wanted if fits else self._wanted.distinct()
         return lookup(rows, wanted, self.columns, spread=spread, how="left_semi", fits=fits).selectExpr(*rows.columns)
