@@ -33,6 +33,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make(spark: SparkSession, location: str) -> None:
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def content(spark: SparkSession, location: str) -> Content:
     """The number of files at or below an existing location, and their size in bytes."""
     file_system, path = _resolve(spark, location)

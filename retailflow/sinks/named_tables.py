@@ -92,12 +92,13 @@ def _usual_location(spark: SparkSession, table: str) -> str:
 
 
 def _create(spark: SparkSession, table: str, columns: str, day_column: str, location: str) -> None:
+    folders.make(spark, location)
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet PARTITIONED BY ({day_column}) "
         "OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :location",
         {"table": table, "location": location},
     )
-    if folders.exists(spark, location):
+    if folders.entry_names(spark, location):
         spark.catalog.recoverPartitions(table)
 
 
