@@ -180,6 +180,14 @@ def test_line_changes_that_break_the_schema_are_quarantined_raw(spark, warehouse
     assert_same_rows(rejected.collect(), [(1, "bad_sku_num", texts[1]), (2, "no_id", texts[2])])
 
 
+def test_an_exponent_or_a_replaced_payload_gives_no_typed_record(spark, warehouse):
+    payloads = ['{"id":1,"order_price":1e2}', '{"id":2,"order_price":"1.5E7"}', '{"id":4},"data":5', '"\\u007b}"']
+    texts = [f'{{"table":"order_detail","data":{data}}}' for data in [*payloads, '{"id":6,"order_price":15000000.5}']]
+    messages = frame(spark, SCHEMAS["maxwell_log"], [(seq, NOON, text) for seq, text in enumerate(texts)])
+    typed = type_line_changes(messages, warehouse.during("typing"))
+    assert typed.select("id", "order_price").collect() == [(6, 15000000.5)]
+
+
 def test_rebuilding_the_outlet_layers_doubles_nothing(spark, landing, odd_data):
     messages = make_feeds(seed=1)["canal_log"]
     for part in range(2):
