@@ -12,6 +12,8 @@ from retailflow.llm.tasks import flatten, map_batches, store
 from retailflow.operators.graphs import connected_components
 from retailflow.operators.sizes import fits_broadcast
 
+_OPEN, _SETTLED = "sum(if(settled, 0, fill))", "sum(if(settled, fill, 0))"
+
 
 def block_of(group: str, blocks: Column | str) -> Column:
     """Deals the members of a group evenly into so many blocks."""
@@ -26,8 +28,7 @@ def tiled(members: DataFrame, group: str) -> DataFrame:
     ``side`` is 0 where a block meets itself, and tells the two blocks apart elsewhere.
     """
     sizes = members.groupBy(group).agg(
-        F.expr("ceil(sum(if(settled, 0, fill))) AS open_blocks"),
-        F.expr("ceil(sum(if(settled, fill, 0))) AS settled_blocks"),
+        F.expr(f"if(count(*) > 1, ceil({_OPEN}), 0) AS open_blocks"), F.expr(f"ceil({_SETTLED}) AS settled_blocks")
     )
     own = F.when(F.col("settled"), -1 - block_of(group, "settled_blocks")).otherwise(block_of(group, "open_blocks"))
     others = F.expr("explode(sequence(if(settled, 0, -settled_blocks), open_blocks - 1)) AS other")
@@ -36,6 +37,12 @@ def tiled(members: DataFrame, group: str) -> DataFrame:
     return met.select(*members.columns, tile.alias("tile"), F.expr("tinyint(signum(own - other)) AS side"))
 
 
+def tiling_cost() -> Column:
+    """Aggregates the members of a group into the number of blocks that :func:`tiled` would send to its tiles."""
+    sent = f"{_OPEN} * (ceil({_OPEN}) + ceil({_SETTLED})) + {_SETTLED} * ceil({_OPEN})"
+    return F.expr(f"if(count(*) > 1, {sent}, 0)")
+
+
 def classes(found: DataFrame) -> DataFrame:
     """Merge the groups that tasks have reported as ``doc_id`` and ``root``; ``class_id`` is the smallest id of each.
 

@@ -11,6 +11,7 @@ A node or family that is too large for a task is cut into blocks, which meet two
 by two. In a crowd of near copies, most of that is spared. Texts that are one
 family already need not meet in a node. And Jaccard distance is a metric, so the
 texts within half the allowed distance of the crowd's consensus are all linked without being compared.
+A large but sparse family, such as a long chain of revisions, is compared tree by tree, in linear work.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.crowds import block_of, classes, tiled
+from retailflow.llm.crowds import block_of, classes, tiled, tiling_cost
 from retailflow.llm.forest import Forest, unite
 from retailflow.llm.shingles import shingle_sets
-from retailflow.llm.tasks import gather, map_groups, map_texts, run_bounds, store, without
+from retailflow.llm.tasks import flatten, gather, map_groups, map_texts, run_bounds, store, without
 from retailflow.llm.words import scramble
 from retailflow.operators.lookups import lookup
 
@@ -33,6 +34,7 @@ from retailflow.operators.lookups import lookup
 _SIGNATURES_PER_TEXT = 16
 _SHINGLES_PER_BLOCK = 1 << 20
 _ROUNDING = 1e-9
+_FIRST_MEETING = "CAST(array() AS array<long>) AS earlier"
 
 
 def jaccard_join(docs: DataFrame, shingle: int = 5, forest: Forest = Forest(), block: int = 256) -> DataFrame:
@@ -56,7 +58,8 @@ def jaccard_join(docs: DataFrame, shingle: int = 5, forest: Forest = Forest(), b
     weights = store(texts.select("digest", "doc_id", "size").join(copies, "digest"))
 
     families = _candidate_families(texts, forest, block * _SIGNATURES_PER_TEXT)
-    found = _verified(docs, families.join(weights.drop("digest"), "doc_id"), shingle, forest.threshold, block)
+    candidates = families.join(weights.drop("digest"), "doc_id")
+    found = _verified(docs, candidates, texts.select("doc_id", "nodes"), shingle, forest.threshold, block)
     links = classes(found).join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id")
     per_text = weights.join(links, "doc_id", "left").selectExpr(
         "digest", "coalesce(class_id, doc_id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
@@ -126,7 +129,9 @@ def _climb(tiles: pa.RecordBatch, forest: Forest) -> dict:
     return {"doc_id": ids[joined], "root": smallest[family[joined]]}
 
 
-def _verified(docs: DataFrame, families: DataFrame, shingle: int, threshold: float, block: int) -> DataFrame:
+def _verified(
+    docs: DataFrame, families: DataFrame, nodes: DataFrame, shingle: int, threshold: float, block: int
+) -> DataFrame:
     """For each text and task: the number of documents it ``links`` to there, and the ``root`` of its chain of links."""
     fill = F.least(F.greatest(F.lit(1 / block), F.col("size") / _SHINGLES_PER_BLOCK), F.lit(1))
     filling = families.select("doc_id", "family", "copies", fill.alias("fill"))
@@ -134,19 +139,37 @@ def _verified(docs: DataFrame, families: DataFrame, shingle: int, threshold: flo
     members = store(lookup(docs, store(filling.join(sizes, "family")), "doc_id", spread=None, how="inner"))
 
     def compare(tiles: DataFrame) -> DataFrame:
-        needed = tiles.select("tile", "side", "doc_id", "copies", "text")
+        needed = tiles.select("tile", "side", "earlier", "doc_id", "copies", "text")
         verify = partial(_verify, shingle=shingle, threshold=threshold)
         return map_groups(needed, "tile", verify, "doc_id long, root long, links long", order="doc_id")
 
-    whole = members.where("blocks = 1").selectExpr("*", "family AS tile", "0Y AS side")
+    whole = members.where("blocks = 1").selectExpr("*", "family AS tile", "0Y AS side", _FIRST_MEETING)
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return store(compare(whole))
     cores = _cores(crowded, shingle, threshold)
     totals = store(cores.groupBy("family").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("total")))
     certain = cores.join(totals, "family").selectExpr("doc_id", "root", "total - copies AS links")
-    marked = crowded.join(cores.selectExpr("doc_id", "true AS settled"), "doc_id", "left").fillna({"settled": False})
-    return store(compare(whole.unionByName(tiled(marked, "family").drop("settled"))).union(certain))
+    placed = crowded.select("doc_id", "family", "fill", "blocks").distinct().join(nodes, "doc_id")
+    marked = placed.join(cores.selectExpr("doc_id", "true AS settled"), "doc_id", "left").fillna({"settled": False})
+    tiles = tiled(_meetings(store(marked)), "meeting").join(crowded.select("doc_id", "copies", "text"), "doc_id")
+    return store(compare(whole.unionByName(tiles, allowMissingColumns=True)).union(certain))
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Each ``meeting`` of each member: that of its whole family or, if that costs less, one in each tree.
+
+    There, whole nodes are dealt into bins of a quarter block. Two texts may share a
+    bin in several trees, so their ``earlier`` bins tell whether they have met before.
+    """
+    together = members.selectExpr("*", "false AS by_tree", "family AS meeting", _FIRST_MEETING)
+    binned = members.withColumn("nodes", F.expr("transform(nodes, node -> pmod(node, 4 * blocks))"))
+    in_bin = "struct(xxhash64(family, tree, bin) AS meeting, slice(nodes, 1, tree) AS earlier)"
+    apart = binned.selectExpr("*", "true AS by_tree", f"inline(transform(nodes, (bin, tree) -> {in_bin}))")
+    options = together.unionByName(apart).drop("nodes", "blocks")
+    costs = options.groupBy("family", "by_tree", "meeting").agg(tiling_cost().alias("cost"))
+    cheaper = costs.groupBy("family").agg(F.expr("sum(if(by_tree, cost, -cost)) < 0 AS by_tree"))
+    return options.join(store(cheaper), ["family", "by_tree"])
 
 
 def _cores(crowded: DataFrame, shingle: int, threshold: float) -> DataFrame:
@@ -172,5 +195,7 @@ def _verify(tile: pa.RecordBatch, shingle: int, threshold: float) -> dict:
     tile = tile.take(run_bounds(tile["doc_id"].to_numpy())[:-1])
     ids, sides, copies = (tile[name].to_numpy() for name in ("doc_id", "side", "copies"))
     linked = (shingle_sets(tile["text"], shingle).similarities() >= threshold) & (sides[:, None] + sides == 0)
+    for bins in flatten(tile["earlier"])[1].reshape(len(ids), len(tile["earlier"][0])).T:
+        linked &= bins[:, None] != bins
     roots, any_link = unite(np.arange(len(ids)), *np.nonzero(np.triu(linked))), linked.any(axis=1)
     return {"doc_id": ids[any_link], "root": ids[roots[any_link]], "links": linked[any_link] @ copies}

@@ -67,6 +67,19 @@ def test_a_crowd_of_close_copies_takes_linear_work(spark, tmp_path):
     assert work.rows_shuffled < 100 * count
 
 
+def test_a_long_chain_of_revisions_takes_linear_work(spark, tmp_path):
+    """Each revision is linked to two on either side, and the first three also to a crowd of copies of the first."""
+    chain, crowd, road = 2000, 5000, prose("road", 9000, vocabulary=10**6)
+    texts = [" ".join(road[4 * number : 4 * number + 104]) for number in range(chain)]
+    texts += [f"{texts[0]} page{number}" for number in range(crowd)]
+    links = [min(number, 2) + min(chain - 1 - number, 2) + crowd * (number < 3) for number in range(chain)]
+    links += [crowd - 1 + 3] * crowd
+    with recorded(spark, tmp_path / "log") as work:
+        found = jaccard_join(documents(spark, enumerate(texts)), block=8).collect()
+    assert_same_rows(found, [(doc_id, 0, count) for doc_id, count in enumerate(links)])
+    assert work.rows_shuffled < 250 * len(texts)
+
+
 def test_one_document_of_each_class_stays_with_its_columns(spark):
     docs = documents(spark, [(3, "a b"), (2, "a b"), (4, None), (None, "a b")])
     kept = drop_near_duplicates(docs)
