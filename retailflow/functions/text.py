@@ -11,9 +11,22 @@ _STRAY_PERCENT = "%(?![0-9A-Fa-f]{2})"
 _PHONE_LENGTH = 11
 
 
+def _without_trailing_tabs(line: ColumnOrName) -> Column:
+    """Trimming walks the whole text, so it is spared the lines that do not need it."""
+    line = column(line)
+    return F.when(line.endswith("\t"), F.rtrim(line, F.lit("\t"))).otherwise(line)
+
+
 def tab_fields(line: ColumnOrName) -> Column:
     """The fields of a line. Trailing tabs do not open empty fields."""
-    return F.split(F.rtrim(line, F.lit("\t")), "\t")
+    return F.split(_without_trailing_tabs(line), "\t")
+
+
+def last_field(line: ColumnOrName, count: int) -> Column:
+    """The last of the :func:`tab_fields`, found without splitting; null unless there are ``count``, at least two."""
+    line = _without_trailing_tabs(line)
+    others, last = F.substring_index(line, "\t", count - 1), F.substring_index(line, "\t", -1)
+    return F.when(F.octet_length(others) + 1 + F.octet_length(last) == F.octet_length(line), last)
 
 
 def with_field(fields: Column, index: int, value: Column) -> Column:
@@ -24,7 +37,9 @@ def with_field(fields: Column, index: int, value: Column) -> Column:
 
 def single_line(text: ColumnOrName) -> Column:
     """The text with a space for each tab and line break, so that it fits one field."""
-    return F.translate(text, "\t\r\n", "   ")
+    for separator in "\t\r\n":
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return text
 
 
 def has_stray_percent(text: ColumnOrName) -> Column:
@@ -51,9 +66,9 @@ def form_value(form: ColumnOrName, name: str) -> Column:
 
     The form is cut before it is decoded, so an encoded ``&`` or ``=`` stays in its value.
     """
-    named = F.filter(F.split(form, "&"), lambda piece: piece.startswith(f"{name}=") | (piece == name))
-    value = F.substr(F.try_element_at(named, F.lit(-1)), F.lit(len(f"{name}=") + 1))
-    return F.try_url_decode(F.coalesce(value, F.lit("")))
+    opening, bare = f"&{name}=", f"&{name}&"
+    rest = F.substring_index(F.concat_ws("&", F.lit(opening), form, F.lit("")), opening, -1)
+    return F.when(rest.contains(bare), "").otherwise(F.try_url_decode(F.substring_index(rest, "&", 1)))
 
 
 def from_first_brace(text: ColumnOrName) -> Column:

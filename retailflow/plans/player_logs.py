@@ -106,8 +106,7 @@ def load_player_log(
     Without a day, every day of arrival is loaded in one pass. Each run adds the
     lines that it cannot decode to the quarantine, with the time of the run.
     """
-    lines = _lines_of_day(spark, input_path, load_day)
-    forms = with_form(lines).select(*lines.columns, computed_once(F.col("form")).alias("form"))
+    forms = with_form(_lines_of_day(spark, input_path, load_day))
     reason = F.when(F.isnull("form"), "field_count").when(has_stray_percent("form"), "bad_escape")
     values = {"en_type": form_value("form", "ltype"), "log_str": form_value("form", "log")}
     judged = forms.withColumn("reason", computed_once(reason)).withColumns(values)
@@ -130,9 +129,7 @@ def behavior_log_day_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_player_forms(lines: DataFrame, table: str, location: str | None = None) -> None:
     """Store the still encoded forms of the well-formed lines as a named table, by day of arrival."""
-    forms = with_form(lines).select(
-        "line_id", computed_once(F.col("form")).alias("form"), compact_day("recv_time").alias("dt")
-    )
+    forms = with_form(lines).select("line_id", "form", compact_day("recv_time").alias("dt"))
     overwrite_table_days(forms.where("form IS NOT NULL"), table, location)
 
 

@@ -13,16 +13,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.columns import non_empty
+from retailflow.functions.columns import computed_once, non_empty
 from retailflow.functions.numeric import as_integer, within
 from retailflow.functions.strict_json import with_json
-from retailflow.functions.text import from_first_brace, tab_fields, url_decode
+from retailflow.functions.text import from_first_brace, last_field, url_decode
 from retailflow.functions.times import SECONDS, as_epoch, as_time, day_of, epoch_of
 from retailflow.sources.tables import read_table
 
 FIELD_COUNT = 10
 NICKNAME_FIELD = 1
-FORM_FIELD = 9
 
 _LONGEST_MS = 2**31 - 1
 
@@ -40,13 +39,12 @@ def arrived_on(lines: DataFrame, days: Collection[date]) -> DataFrame:
 
 
 def is_well_formed(line: str = "line") -> Column:
-    return F.size(tab_fields(line)) == FIELD_COUNT
+    return last_field(line, FIELD_COUNT).isNotNull()
 
 
 def with_form(lines: DataFrame) -> DataFrame:
     """Add ``form``, still encoded; null where the line is not well-formed."""
-    form = F.when(F.size("_fields") == FIELD_COUNT, F.get("_fields", FORM_FIELD))
-    return lines.withColumn("_fields", tab_fields("line")).select(*lines.columns, form.alias("form"))
+    return lines.select("*", computed_once(last_field("line", FIELD_COUNT)).alias("form"))
 
 
 def parse_player_log(lines: DataFrame, *paths: str) -> DataFrame:

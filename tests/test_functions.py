@@ -7,6 +7,7 @@ import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
@@ -85,6 +86,17 @@ def test_trailing_tabs_open_no_fields(expect):
     expect(text.tab_fields("value"), {"\ta\t\tb\t\t": ["", "a", "", "b"], "a\t ": ["a", " "], None: None})
 
 
+def test_the_last_field_is_that_of_a_split_line(expect):
+    lines = ["".join(parts) for size in range(7) for parts in product("\t墨", repeat=size)]
+    fields = {line: line.rstrip("\t").split("\t") for line in lines}
+    last = {line: found[-1] if len(found) == 3 else None for line, found in fields.items()}
+    expect(text.last_field("value", 3), {None: None, **last})
+
+
+def test_a_single_line_has_no_tabs_or_breaks(expect):
+    expect(text.single_line("value"), {"a\t\r\n墨\n": "a   墨 ", "": "", None: None})
+
+
 def test_url_decoding_needs_two_hex_digits(expect):
     stray = {"5%": "5", "%4z": "4z", "%+1": " 1", "%-0": "-0", "%٣٣": "٣٣", "%%41": "A"}
     sound = {"a+b%2B%E5%A2%A8": "a b+墨", "墨%41": "墨A", "%FF": "�"}
@@ -94,6 +106,7 @@ def test_url_decoding_needs_two_hex_digits(expect):
 
 def test_the_last_piece_of_a_form_counts(expect):
     forms = {"log=a&log=b%26c=d": "b&c=d", "log=a&log": "", "xlog=a": "", "a=log=b": "", "log=": ""}
+    forms |= {"log&log=a": "a", "log=a&logs&x=log": "a", "log=a&log&x=1": "", "log=%": None, "": "", None: ""}
     expect(text.form_value("value", "log"), forms)
 
 
