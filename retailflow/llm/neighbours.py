@@ -28,7 +28,6 @@ from retailflow.llm.tasks import Batches, Work, gather, map_batches, map_groups,
 _SHARD_VECTORS = 2048
 _BAND_SHARDS = 16
 _PACK_QUERIES = 512
-_MOST_LISTS = 1024
 _KMEANS_PASSES = 8
 _CALIBRATION_QUERIES = 250
 # Far more than the rounding error of a squared distance between unit vectors in single precision.
@@ -97,7 +96,13 @@ class VectorIndex:
 
 
 def build_index(
-    vectors: DataFrame, *, recall: float = 0.97, k: int = 20, block_columns: int = 16, max_sample: int = 20_000
+    vectors: DataFrame,
+    *,
+    recall: float = 0.97,
+    k: int = 20,
+    block_columns: int = 16,
+    max_sample: int = 20_000,
+    max_lists: int = 1024,
 ) -> VectorIndex:
     """Index every row of ``vectors`` (``vec_id``, ``embedding``) that can be searched.
 
@@ -108,11 +113,13 @@ def build_index(
     :param recall: queries probe so many lists as hold this share of the ``k`` true neighbours within the sample.
     :param block_columns: the number of dimensions between two tests.
     :param max_sample: at most so many vectors, picked by a hash of their id, are fetched to fit the centroids.
+    :param max_lists: the number of lists grows with the root of the number of vectors, up to this many.
+        Every task holds their centroids. For billions of vectors, raise it together with ``max_sample``.
     """
     usable = store(_usable(vectors))
     count, dimensions = usable.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).toArrow()["vector"].combine_chunks()
-    lists = max(1, min(math.isqrt(count) // 2, _MOST_LISTS, len(sample)))
+    lists = max(1, min(math.isqrt(count) // 2, max_lists, len(sample)))
     quantizer = _fit(_matrix(sample, dimensions), lists, recall, k)
 
     def shard(batch: pa.RecordBatch) -> dict:
@@ -191,7 +198,7 @@ def _assigned(vectors: DataFrame, quantizer: Quantizer, count: Callable[[np.ndar
 
 
 def _count_by_list(rows: DataFrame, quantizer: Quantizer) -> np.ndarray:
-    """The number of rows of each of the at most ``_MOST_LISTS`` lists."""
+    """The number of rows of each list. There are no more lists than centroids."""
     counts = dict(rows.groupBy("list").count().collect())
     return np.array([counts.get(number, 0) for number in range(len(quantizer.centroids))])
 
