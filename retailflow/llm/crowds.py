@@ -20,6 +20,18 @@ def block_of(group: str, blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc_id", group), blocks)
 
 
+def settle(members: DataFrame, group: str, *kinds: Column | str) -> DataFrame:
+    """Mark the members of each group's commonest kind as ``settled``.
+
+    Each of ``kinds`` gives a member a name or null. Members that share a name need not meet each other.
+    """
+    named = members.select(group, F.explode(F.array(*kinds)).alias("name"))
+    shares = named.groupBy(group, "name").agg(F.count("name").alias("members"))
+    commonest = store(shares.groupBy(group).agg(F.expr("max_by(name, struct(members, name)) AS commonest")))
+    settled = F.coalesce(F.array_contains(F.array(*kinds), F.col("commonest")), F.lit(False))
+    return members.join(commonest, group).select(*members.columns, settled.alias("settled"))
+
+
 def tiled(members: DataFrame, group: str) -> DataFrame:
     """Cut each group into blocks, and copy a member to each ``tile`` in which its block meets a block.
 

@@ -8,10 +8,10 @@ Pairs never become rows. A task reports, for each text, its number of links and
 the first text that it is linked to through any chain.
 
 A node or family that is too large for a task is cut into blocks, which meet two
-by two. In a crowd of near copies, most of that is spared. Texts that are one
-family already need not meet in a node. And Jaccard distance is a metric, so the
-texts within half the allowed distance of the crowd's consensus are all linked without being compared.
-A large but sparse family, such as a long chain of revisions, is compared tree by tree, in linear work.
+by two. For the usual kinds of crowd, most of that is spared and the work is linear.
+Texts that are one family already need not meet in a node. Close copies are all
+linked, and the pages of a template all apart, by the exact bounds of :mod:`retailflow.llm.bounds`.
+A large but sparse family, such as a long chain of revisions, is compared tree by tree.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.crowds import block_of, classes, tiled, tiling_cost
+from retailflow.llm.bounds import cores, loners
+from retailflow.llm.crowds import block_of, classes, settle, tiled, tiling_cost
 from retailflow.llm.forest import Forest, unite
 from retailflow.llm.shingles import shingle_sets
 from retailflow.llm.tasks import flatten, gather, map_groups, map_texts, run_bounds, store, without
@@ -33,7 +34,6 @@ from retailflow.operators.lookups import lookup
 # A block of signatures holds this many times the rows of a block of texts, which is also limited in its shingles.
 _SIGNATURES_PER_TEXT = 16
 _SHINGLES_PER_BLOCK = 1 << 20
-_ROUNDING = 1e-9
 _FIRST_MEETING = "CAST(array() AS array<long>) AS earlier"
 
 
@@ -57,7 +57,7 @@ def jaccard_join(docs: DataFrame, shingle: int = 5, forest: Forest = Forest(), b
     copies = members.groupBy("digest").agg(F.count("*").alias("copies"))
     weights = store(texts.select("digest", "doc_id", "size").join(copies, "digest"))
 
-    families = _candidate_families(texts, forest, block * _SIGNATURES_PER_TEXT)
+    families = _candidate_families(docs, texts, shingle, forest, block * _SIGNATURES_PER_TEXT)
     candidates = families.join(weights.drop("digest"), "doc_id")
     found = _verified(docs, candidates, texts.select("doc_id", "nodes"), shingle, forest.threshold, block)
     links = classes(found).join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id")
@@ -89,7 +89,7 @@ def _signatures(batch: pa.RecordBatch, shingle: int, forest: Forest) -> dict:
     }
 
 
-def _candidate_families(texts: DataFrame, forest: Forest, block: int) -> DataFrame:
+def _candidate_families(docs: DataFrame, texts: DataFrame, shingle: int, forest: Forest, block: int) -> DataFrame:
     """The ``family`` of each text that has a candidate. Signatures travel only to nodes that hold several texts."""
     leaves = texts.select("doc_id", F.posexplode("nodes").alias("tree", "node"))
     # Once stored, the counts are a plain side of the join, whose crowded nodes adaptive execution splits.
@@ -109,10 +109,10 @@ def _candidate_families(texts: DataFrame, forest: Forest, block: int) -> DataFra
         return families
 
     crowded = store(places.where(F.col("crowd") > block).join(families, "doc_id", "left"))
-    shares = crowded.groupBy("node", "family").agg(F.count("family").alias("members"))
-    largest = store(shares.groupBy("node").agg(F.expr("max_by(family, struct(members, family)) AS largest")))
-    marks = {"settled": F.expr("coalesce(family = largest, false)"), "fill": F.lit(1 / block)}
-    across_blocks = search(tiled(crowded.join(largest, "node").withColumns(marks), "node"))
+    in_crowds = lookup(docs, store(crowded.select("doc_id").distinct()), "doc_id", spread=None, how="left_semi")
+    apart = loners(in_crowds, shingle, forest.threshold).withColumn("kind", F.lit("loner"))
+    marked = settle(crowded.join(apart, "doc_id", "left"), "node", "kind", F.col("family").cast("string"))
+    across_blocks = search(tiled(marked.withColumn("fill", F.lit(1 / block)), "node"))
     return store(classes(across_blocks.union(families)).toDF("doc_id", "family"))
 
 
@@ -147,12 +147,14 @@ def _verified(
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return store(compare(whole))
-    cores = _cores(crowded, shingle, threshold)
-    totals = store(cores.groupBy("family").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("total")))
-    certain = cores.join(totals, "family").selectExpr("doc_id", "root", "total - copies AS links")
-    placed = crowded.select("doc_id", "family", "fill", "blocks").distinct().join(nodes, "doc_id")
-    marked = placed.join(cores.selectExpr("doc_id", "true AS settled"), "doc_id", "left").fillna({"settled": False})
-    tiles = tiled(_meetings(store(marked)), "meeting").join(crowded.select("doc_id", "copies", "text"), "doc_id")
+    close = cores(crowded, shingle, threshold).withColumn("kind", F.lit("core"))
+    apart = loners(crowded.join(close, "doc_id", "left_anti"), shingle, threshold).withColumn("kind", F.lit("loner"))
+    placed = crowded.drop("text").distinct().join(close.union(apart), "doc_id", "left")
+    marked = store(settle(placed, "family", "kind").join(nodes, "doc_id"))
+    core = marked.where("settled AND kind = 'core'")
+    totals = store(core.groupBy("family").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("total")))
+    certain = core.join(totals, "family").selectExpr("doc_id", "root", "total - copies AS links")
+    tiles = tiled(_meetings(marked), "meeting").join(crowded.select("doc_id", "text"), "doc_id")
     return store(compare(whole.unionByName(tiles, allowMissingColumns=True)).union(certain))
 
 
@@ -172,25 +174,6 @@ def _meetings(members: DataFrame) -> DataFrame:
     return options.join(store(cheaper), ["family", "by_tree"])
 
 
-def _cores(crowded: DataFrame, shingle: int, threshold: float) -> DataFrame:
-    """The texts that lie within half the allowed distance of their family's consensus.
-
-    Any set would do as the centre, so it is taken from one block.
-    """
-
-    def agree(block: pa.RecordBatch) -> dict:
-        return {"family": block["family"][:1], "centre": [shingle_sets(block["text"], shingle).consensus()]}
-
-    def select(batch: pa.RecordBatch) -> dict:
-        distances = 1 - shingle_sets(batch["text"], shingle).similarity_to(batch["centre"])
-        near = 2 * distances + _ROUNDING <= 1 - threshold
-        return {name: batch[name].filter(near) for name in ("doc_id", "family", "copies")}
-
-    sample = crowded.where(block_of("family", "blocks") == 0).select("family", "doc_id", "text")
-    centres = store(map_groups(sample, "family", agree, "family long, centre array<long>", order="doc_id"))
-    return store(map_texts(crowded.join(centres, "family"), select, "doc_id long, family long, copies long").distinct())
-
-
 def _verify(tile: pa.RecordBatch, shingle: int, threshold: float) -> dict:
     tile = tile.take(run_bounds(tile["doc_id"].to_numpy())[:-1])
     ids, sides, copies = (tile[name].to_numpy() for name in ("doc_id", "side", "copies"))

@@ -35,12 +35,11 @@ class ShingleSets(NamedTuple):
         np.fill_diagonal(common, 0)
         return common / np.maximum(self.sizes[:, None] + self.sizes - common, 1)
 
-    def similarity_to(self, others: pa.Array) -> np.ndarray:
-        """The similarity of each text to the set of hashes in its row of ``others``."""
+    def common_with(self, others: pa.Array) -> np.ndarray:
+        """How many shingles each text shares with the set of hashes in its row of ``others``."""
         other_rows, other_hashes = flatten(others)
         shared = among(tagged(self.hashes, self.rows), tagged(other_hashes, other_rows))
-        common, other_sizes = (np.bincount(rows, minlength=len(self.sizes)) for rows in (self.rows[shared], other_rows))
-        return common / np.maximum(self.sizes + other_sizes - common, 1)
+        return np.bincount(self.rows[shared], minlength=len(self.sizes))
 
     def consensus(self) -> np.ndarray:
         """The hashes that most of the texts hold."""

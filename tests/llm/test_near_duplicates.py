@@ -67,6 +67,17 @@ def test_a_crowd_of_close_copies_takes_linear_work(spark, tmp_path):
     assert work.rows_shuffled < 100 * count
 
 
+@pytest.mark.parametrize("own_words, linked", [(12, True), (13, False), (30, False)])
+def test_the_pages_of_a_template_take_linear_work(spark, tmp_path, own_words, linked):
+    """With 96 shingles of the template and 12 of their own, two pages are exactly at the threshold."""
+    template, count = prose("template", 100), 2000
+    pages = [" ".join(template + [f"{word}of{page}" for word in range(own_words)]) for page in range(count)]
+    with recorded(spark, tmp_path / "log") as work:
+        found = jaccard_join(documents(spark, enumerate(pages)), block=4).collect()
+    assert_same_rows(found, [(page, 0, count - 1) if linked else (page, page, 0) for page in range(count)])
+    assert work.rows_shuffled < 250 * count
+
+
 def test_a_long_chain_of_revisions_takes_linear_work(spark, tmp_path):
     """Each revision is linked to two on either side, and the first three also to a crowd of copies of the first."""
     chain, crowd, road = 2000, 5000, prose("road", 9000, vocabulary=10**6)
