@@ -25,21 +25,21 @@ def report_counts(store: Warehouse, before: DataFrame, after: DataFrame) -> None
     _report(store, before.selectExpr("1 AS before", "0 AS after").union(after.selectExpr("0", "1")))
 
 
-def report_joined_rows(store: Warehouse, batch: DataFrame, wide_rows: DataFrame) -> None:
-    """Report the ``wide_rows`` of a batch, and how many the join gives without de-duplication.
+def repeated_ids(batch: DataFrame) -> DataFrame:
+    """The ``feed`` and ``id`` of each row that a batch brings more than once, with its number of ``messages``."""
+    return batch.groupBy("feed", "id").agg(F.count("*").alias("messages")).where("messages > 1")
+
+
+def report_joined_rows(store: Warehouse, repeats: DataFrame, wide_rows: DataFrame) -> None:
+    """Report the ``wide_rows`` of a batch, and how many its :func:`repeated_ids` would give without de-duplication.
 
     That is one for each pair of a line message and an order message. A side that
     the batch does not bring takes part once, as it is stored.
     """
     joined = wide_rows.select("order_id", "order_detail_id")
-    for messages, key in zip(sides(batch), joined.columns):
-        repeated = messages.groupBy(F.col("id").alias(key)).agg(F.count("*").alias(f"{key}_messages"))
-        joined = lookup(
-            joined,
-            repeated.where(f"{key}_messages > 1"),
-            key,
-            spread="order_detail_id" if key == "order_id" else None,
-        )
+    for repeated, key in zip(sides(repeats), joined.columns):
+        counts = repeated.selectExpr(f"id AS {key}", f"messages AS {key}_messages")
+        joined = lookup(joined, counts, key, spread="order_detail_id" if key == "order_id" else None)
     pairs = "coalesce(order_id_messages, 1) * coalesce(order_detail_id_messages, 1)"
     _report(store, joined.selectExpr(f"{pairs} AS before", "1 AS after"))
 

@@ -29,7 +29,7 @@ from retailflow.sources.shop import ORDER_VERSION
 from retailflow.streaming.context import JobContext
 from retailflow.streaming.dimensions import PRODUCT_COLUMNS, PROVINCES, SKUS, load_dimensions, users_on, with_product
 from retailflow.streaming.order_facts import ORDER_DOCUMENTS, USER_STATE, record_orders
-from retailflow.streaming.order_feeds import report_joined_rows, sides
+from retailflow.streaming.order_feeds import repeated_ids, report_joined_rows, sides
 
 WIDE = TableSpec(
     "wide/rows",
@@ -123,17 +123,19 @@ def join_orders_and_lines(context: JobContext, bound_seconds: int = DEFAULT_BOUN
 
     def process(batch: DataFrame, store: Warehouse) -> None:
         order_messages, line_messages = sides(batch)
-        changed_orders, changed_lines = concurrently(
-            store.spark,
-            lambda: record_orders(order_messages, store, _WIDE_ORDERS, _WIDE_BUYERS),
-            lambda: store.table(_WIDE_LINES).advance(line_messages).new,
-        )
-        with _JOIN.update(store, changed_orders, changed_lines, bound_seconds) as (previous, written):
-            concurrently(
+        with cached(repeated_ids(batch)) as repeats:
+            changed_orders, changed_lines, _ = concurrently(
                 store.spark,
-                lambda: store.log(WIDE_CHANGES).append(wide_changes(previous, -1).union(wide_changes(written, 1))),
-                lambda: report_joined_rows(store, batch, written),
+                lambda: record_orders(order_messages, store, _WIDE_ORDERS, _WIDE_BUYERS),
+                lambda: store.table(_WIDE_LINES).advance(line_messages).new,
+                repeats.count,
             )
+            with _JOIN.update(store, changed_orders, changed_lines, bound_seconds) as (previous, written):
+                concurrently(
+                    store.spark,
+                    lambda: store.log(WIDE_CHANGES).append(wide_changes(previous, -1).union(wide_changes(written, 1))),
+                    lambda: report_joined_rows(store, repeats, written),
+                )
 
     messages = context.streams("order_info", "order_detail").drop("recv_time")
     return context.start("join_orders_and_lines", messages, process)

@@ -37,7 +37,7 @@ from retailflow.streaming.order_facts import (
     publish_line_facts,
     publish_order_facts,
 )
-from retailflow.streaming.order_feeds import report_joined_rows, sides
+from retailflow.streaming.order_feeds import repeated_ids, report_joined_rows, sides
 from retailflow.streaming.order_wide import WIDE, WideJoin
 
 WIDE_TOPIC = topic_spec("wide_rows", "seq bigint")
@@ -107,7 +107,7 @@ def join_fact_topics(
                 store.spark,
                 lambda: store.publish(WIDE_TOPIC, sent.union(withdrawn.withColumn("payload", F.lit(None)))),
                 lambda: store.quarantine().append(rejects(undated, "seq", "to_json(struct(* EXCEPT (reason)))")),
-                lambda: report_joined_rows(store, batch, written),
+                lambda: report_joined_rows(store, repeated_ids(batch), written),
             )
 
     return context.start("join_fact_topics", orders.unionByName(lines, allowMissingColumns=True), process, cache=True)
