@@ -2,31 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
+from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from retailflow.models import automation, buyers, campaigns, demand, recommendations
-from retailflow.plans import (
-    active_devices,
-    app_usage,
-    change_audits,
-    copurchases,
-    customers,
-    dimension_snapshots,
-    dimension_upkeep,
-    erasure,
-    journeys,
-    lateness,
-    member_activity,
-    order_audits,
-    orders,
-    outlet_layers,
-    playbacks,
-    player_logs,
-    sales,
-    watching,
-)
+from retailflow import models, plans, streaming
+from retailflow.plans import app_usage, customers, dimension_snapshots, dimension_upkeep, playbacks
 from retailflow.sinks.named_tables import NamedTables
 from retailflow.sinks.tables import TableSpec
 from retailflow.sinks.warehouse import Warehouse
@@ -46,114 +31,19 @@ from retailflow.streaming import (
     wide_topic,
 )
 
+
+def _queries_in(package: ModuleType) -> Iterator[Callable[..., DataFrame]]:
+    """The public functions of a package's modules that need just ``spark`` and ``data_dir``."""
+    for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+        for name, function in vars(import_module(found.name)).items():
+            if inspect.isfunction(function) and function.__module__ == found.name and not name.startswith("_"):
+                parameters = inspect.signature(function).parameters.values()
+                if [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]:
+                    yield function
+
+
 # Each takes a session and a folder of feeds, and returns a DataFrame.
-QUERIES = {
-    query.__name__: query
-    for query in (
-        app_activity.app_dau_stream,
-        app_activity.dau_estimate_stream,
-        app_activity.app_sessions_stream,
-        change_split.maxwell_change_split,
-        change_split.canal_change_split,
-        change_tables.change_feed_order_snapshot,
-        change_tables.all_dimensions_sync,
-        daily_sets.change_feed_dau_stream,
-        daily_sets.change_feed_running_uv,
-        daily_sets.daily_watchers_stream,
-        dimensions.province_dim_sync,
-        dimensions.category_dim_sync,
-        dimensions.trademark_dim_sync,
-        dimensions.spu_dim_sync,
-        dimensions.user_dim_sync,
-        dimensions.sku_dim_sync,
-        first_orders.first_order_by_arrival,
-        ingest.ingest_line_validation,
-        ingest.app_log_routing,
-        ingest.feed_interval_counts,
-        order_facts.order_fact_stream,
-        order_facts.order_detail_fact_stream,
-        order_facts.order_detail_sku_at_arrival,
-        order_totals.spu_revenue_stream,
-        order_totals.hourly_order_totals_stream,
-        order_totals.sku_sliding_window_sum,
-        payment_timeouts.order_payment_timeouts_stream,
-        order_totals.order_status_rates_stream,
-        order_wide.order_wide_stream,
-        order_wide.order_join_unmatched,
-        arrival_window.order_wide_arrival_window,
-        active_devices.dau_total_response,
-        active_devices.dau_by_hour,
-        active_devices.dau_by_channel_and_version,
-        active_devices.dau_late_restatement,
-        active_devices.new_device_retention,
-        active_devices.rolling_active_devices,
-        app_usage.app_log_typed_table,
-        app_usage.daily_visit_quality,
-        app_usage.app_launch_times,
-        app_usage.heavy_devices,
-        app_usage.device_user_identity,
-        journeys.active_to_buyer_conversion,
-        journeys.sku_exposure_and_sales,
-        journeys.page_transitions,
-        journeys.purchase_funnel,
-        journeys.display_attribution,
-        lateness.feed_lateness_profile,
-        change_audits.change_feed_audit,
-        change_audits.change_feed_field_profile,
-        change_audits.change_feed_typed_details,
-        change_audits.change_feed_reconciliation,
-        copurchases.skus_bought_together,
-        copurchases.sku_copurchase_rank,
-        dimension_upkeep.user_dim_history,
-        dimension_upkeep.sku_stale_name_repair,
-        member_activity.activity_log_by_day,
-        member_activity.phone_mask_fixed_width,
-        member_activity.member_video_completion,
-        order_audits.order_total_reconciliation,
-        order_audits.dimension_miss_audit,
-        order_audits.order_join_window_loss,
-        orders.order_amount_allocation,
-        orders.first_order_with_saved_state,
-        orders.order_status_transitions,
-        orders.daily_order_backlog,
-        outlet_layers.change_feed_to_spu_revenue,
-        outlet_layers.outlet_paid_revenue_stream,
-        player_logs.behavior_log_to_tsv,
-        player_logs.behavior_log_day_partition,
-        player_logs.warehouse_table_preview,
-        player_logs.nickname_newline_repair,
-        player_logs.behavior_log_reject_audit,
-        sales.province_daily_revenue,
-        sales.age_gender_revenue,
-        sales.product_revenue_rollup,
-        sales.daily_top_spus,
-        sales.new_and_returning_buyers,
-        sales.buyer_cohort_repurchase,
-        sales.order_amount_quantiles,
-        sales.category_refund_rates,
-        sales.flash_sale_bursts,
-        watching.watch_records_with_region,
-        watching.region_daily_watchers,
-        watching.course_daily_watch_time,
-        watching.video_watch_coverage,
-        watching.video_audience_retention,
-        watching.rolling_watchers_estimate,
-        automation.automated_device_detection,
-        automation.dau_without_automated_devices,
-        buyers.repeat_purchase_model,
-        buyers.buyer_segments,
-        demand.category_demand_forecast,
-        recommendations.sku_recommendations,
-        wide_topic.wide_topic_sales_cube,
-        playbacks.playback_fact_daily_load,
-        playbacks.peak_concurrent_playbacks,
-        dimension_snapshots.dimension_daily_snapshots,
-        customers.customer_summary_table,
-        erasure.closed_account_erasure,
-        campaigns.scripted_device_model,
-        campaigns.campaign_channel_quality,
-    )
-}
+QUERIES = {query.__name__: query for package in (streaming, plans, models) for query in _queries_in(package)}
 
 # Each takes a JobContext and returns the running stream.
 STREAM_JOBS = {

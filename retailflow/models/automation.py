@@ -39,7 +39,7 @@ _STEP_TRAITS = {
 _NIGHT_ENDS_AT = 6
 
 
-def behaviour_events(spark: SparkSession, data_dir: str, feed: str = "app_log") -> DataFrame:
+def behaviour_events(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A feed's app events without resent copies, which would look like impossibly fast taps."""
     events = app_events(read_table(spark, data_dir, feed), "uid", "md", "ch", "page_id", "during_time")
     identity = (non_empty(name).alias(name) for name in ("uid", "md", "ch"))
@@ -86,12 +86,12 @@ def judge_devices(events: DataFrame) -> DataFrame:
 
 def automated_device_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device with the measures of its behaviour, and whether and why it counts as automated."""
-    return judge_devices(behaviour_events(spark, data_dir))
+    return judge_devices(behaviour_events(spark, data_dir, "app_log"))
 
 
 def dau_without_automated_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's active devices, split into those that count as automated and the rest."""
-    events = behaviour_events(spark, data_dir)
+    events = behaviour_events(spark, data_dir, "app_log")
     automated = judge_devices(events).where("is_automated").select("mid", "is_automated")
     visits = events.select("mid", "day").distinct().join(automated, "mid", "left")
     return visits.groupBy(iso_day("day").alias("dt")).agg(

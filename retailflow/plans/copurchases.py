@@ -11,14 +11,14 @@ from retailflow.session import concurrently, materialize
 from retailflow.sources.shop import Shop
 
 
-def basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def _basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = Shop(spark, data_dir).lines("order_id", "sku_id")
     return materialize(lines.selectExpr("order_id AS basket", "sku_id AS item").dropna().distinct())
 
 
 def skus_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """The pairs of SKUs that share at least ``min_orders`` orders, with confidence and lift."""
-    items = basket_items(spark, data_dir)
+    items = _basket_items(spark, data_dir)
     orders, frequent = concurrently(
         spark,
         lambda: materialize(items.groupBy("item").agg(F.count("*").alias("orders"))),
@@ -45,7 +45,7 @@ def skus_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3
 
 def sku_copurchase_rank(spark: SparkSession, data_dir: str, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """How central each SKU is among those bought with it: its number of neighbours and its weighted PageRank."""
-    items = basket_items(spark, data_dir)
+    items = _basket_items(spark, data_dir)
     neighbours, scores = concurrently(
         spark, lambda: materialize(partner_counts(items)), lambda: co_occurrence_rank(items, steps, damping)
     )
