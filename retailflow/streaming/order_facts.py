@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +16,8 @@ from retailflow.operators.lookups import enrich, lookup
 from retailflow.operators.order_lines import first_orders_of, flag_first
 from retailflow.operators.sequences import as_of_join
 from retailflow.operators.versions import latest
-from retailflow.session import cached, measured
 from retailflow.sinks.tables import DELETED, Change, KeyedTable, TableSpec
-from retailflow.sinks.warehouse import Warehouse, as_messages, topic_spec
+from retailflow.sinks.warehouse import Warehouse, as_messages, topic_spec, update_topic_spec
 from retailflow.sources import schemas
 from retailflow.sources.schemas import column_names
 from retailflow.sources.shop import ORDER_VERSION
@@ -48,7 +49,7 @@ USER_STATE = TableSpec(
     range_by="user_id",
 )
 # An order is sent at most once per batch. ``revision`` is that batch, so its greatest one counts.
-ORDER_TOPIC = topic_spec("order_facts", "seq bigint, revision bigint")
+ORDER_TOPIC = update_topic_spec("order_facts", "seq bigint, revision bigint")
 LINE_FACTS = TableSpec("facts/lines", f"seq bigint, msg_key string, {LINE_FACT}")
 LINE_TOPIC = topic_spec("line_facts", "seq bigint")
 
@@ -63,15 +64,23 @@ LINES_AT_ARRIVAL = TableSpec(
 )
 
 
-def _record_first_orders(newest: DataFrame, replaced: DataFrame, orders: KeyedTable, buyers: KeyedTable) -> Change:
+def _record_first_orders(
+    newest: DataFrame,
+    replaced: DataFrame,
+    orders: KeyedTable,
+    buyers: KeyedTable,
+    once: Callable[[DataFrame], DataFrame],
+) -> Change:
     """Update the first order of each user whom the ``newest`` versions of some orders concern.
 
     A new order only has to beat its user's stored first order. A user's other
     orders are read only when that first order has changed its time or its user.
+
+    :param once: keeps the result of a lookup, so that it is not computed again for each use.
     """
     contest = ["user_id", "id", "create_time"]
-    unseated = replaced.where("if_first_order = '1'").join(newest, contest, "left_anti").select("user_id")
-    old = buyers.fetch(newest.select("user_id").union(unseated)).select(*contest)
+    unseated = once(replaced.where("if_first_order = '1'").join(newest, contest, "left_anti").select("user_id"))
+    old = once(buyers.fetch(newest.select("user_id").union(unseated)).select(*contest))
     rivals = old.union(orders.fetch(unseated).select(*contest)).join(newest, "id", "left_anti")
     new = first_orders_of(newest.select(*contest).unionByName(rivals))
     return Change(old, buyers.replace(old, new.withColumn("if_consumed", F.lit("1"))).written())
@@ -98,15 +107,20 @@ def record_orders(messages: DataFrame, store: Warehouse, orders: TableSpec, buye
     Returns the orders written: those of ``messages``, and stored ones that have gained or lost the first-order flag.
     """
     table, columns = store.table(orders), [*column_names(schemas.ORDER), "seq"]
-    with cached(table.fetch(messages.select("id")), when=not table.is_new) as replaced:
+    with ExitStack() as spools:
+
+        def once(looked_up: DataFrame) -> DataFrame:
+            return spools.enter_context(store.spooled(looked_up, when=not table.is_new))
+
+        replaced = once(table.fetch(messages.select("id")).select(*columns, "if_first_order"))
         versions = messages.select(*columns).union(replaced.select(*columns))
-        with cached(latest(versions, ["id"], ORDER_VERSION)) as newest:
-            firsts = _record_first_orders(newest, replaced, table, store.table(buyers))
-            mentions = firsts.old.select("id").union(firsts.new.select("id")).groupBy("id").count()
-            changed = table.with_stored(newest, mentions.where("count = 1").select("id")).select(*columns)
-            with measured(changed, when=not table.is_new):
-                enriched = with_buyer_and_place(changed, store, spread="id")
-                return table.upsert(flag_first(enriched, firsts.new, "id")).written()
+        newest = spools.enter_context(store.spooled(latest(versions, ["id"], ORDER_VERSION)))
+        firsts = _record_first_orders(newest, replaced, table, store.table(buyers), once)
+        mentions = firsts.old.select("id").union(firsts.new.select("id")).groupBy("id").count()
+        reflagged = once(mentions.where("count = 1").select("id").join(newest, "id", "left_anti"))
+        changed = newest.union(once(table.fetch(reflagged).select(*columns)))
+        enriched = with_buyer_and_place(changed, store, spread="id")
+        return table.upsert(flag_first(enriched, firsts.new, "id")).written()
 
 
 def publish_order_facts(context: JobContext) -> StreamingQuery:
@@ -139,7 +153,7 @@ def publish_line_facts(context: JobContext) -> StreamingQuery:
         written = store.log(LINE_FACTS).append(lines).written()
         store.publish(LINE_TOPIC, as_messages(written, "DW_ORDER_DETAIL", "msg_key", column_names(LINE_FACT)))
 
-    return context.start("publish_line_facts", context.stream("order_detail").drop("recv_time"), process)
+    return context.start("publish_line_facts", context.stream("order_detail").drop("recv_time"), process, cache=False)
 
 
 def order_detail_fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:

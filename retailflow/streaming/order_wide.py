@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from retailflow import period
 from retailflow.operators.order_lines import DEFAULT_BOUND_SECONDS, paid_share, pair_lines
 from retailflow.session import cached, concurrently, measured
-from retailflow.sinks.tables import DELETED, Change, TableSpec
+from retailflow.sinks.tables import DELETED, TableSpec
 from retailflow.sinks.warehouse import Warehouse
 from retailflow.sources import schemas
 from retailflow.sources.shop import ORDER_VERSION
@@ -78,8 +78,16 @@ def _pairs(lines: DataFrame, orders: DataFrame, bound_seconds: int) -> DataFrame
     return pair_lines(lines, orders.withColumnRenamed("id", "order_id").drop("seq"), bound_seconds, keys_from=lines)
 
 
+class Rejoined(NamedTuple):
+    """The stored rows of some lines before and after a batch, and the latter with all columns of ``WIDE``."""
+
+    previous: DataFrame
+    written: DataFrame
+    whole: DataFrame
+
+
 class WideJoin(NamedTuple):
-    """The tables in which one job keeps its current orders, its current lines and their join."""
+    """The tables in which one job keeps its current orders, its current lines and any columns of their join."""
 
     orders: TableSpec
     lines: TableSpec
@@ -89,7 +97,7 @@ class WideJoin(NamedTuple):
     @contextmanager
     def update(
         self, store: Warehouse, changed_orders: DataFrame, changed_lines: DataFrame, bound_seconds: int
-    ) -> Iterator[Change]:
+    ) -> Iterator[Rejoined]:
         """Join again the lines that have changed or whose order has, and give their wide rows before and after."""
         line_table, wide = store.table(self.lines), store.table(self.rows)
         lines, orders = concurrently(
@@ -102,9 +110,10 @@ class WideJoin(NamedTuple):
             if self.looks_up_products:
                 matched = with_product(matched, store, spread="order_detail_id", keys_from=lines)
             shared = matched.withColumn("final_detail_amount", paid_share())
-            rows = shared.withColumnsRenamed({"order_price": "sku_price", "create_date": "dt"}).select(*wide.columns)
+            named = shared.withColumnsRenamed({"order_price": "sku_price", "create_date": "dt"})
+            rows = named.select(*(name for name in schemas.column_names(WIDE.columns) if name != DELETED))
             with cached(wide.fetch(lines.selectExpr("id AS order_detail_id")), when=not wide.is_new) as previous:
-                yield Change(previous, wide.replace(previous, rows).written())
+                yield Rejoined(previous, wide.replace(previous, rows.select(*wide.columns)).written(), rows)
 
 
 _JOIN = WideJoin(_WIDE_ORDERS, _WIDE_LINES, WIDE, looks_up_products=True)
@@ -130,7 +139,7 @@ def join_orders_and_lines(context: JobContext, bound_seconds: int = DEFAULT_BOUN
                 lambda: store.table(_WIDE_LINES).advance(line_messages).new,
                 repeats.count,
             )
-            with _JOIN.update(store, changed_orders, changed_lines, bound_seconds) as (previous, written):
+            with _JOIN.update(store, changed_orders, changed_lines, bound_seconds) as (previous, written, _):
                 concurrently(
                     store.spark,
                     lambda: store.log(WIDE_CHANGES).append(wide_changes(previous, -1).union(wide_changes(written, 1))),

@@ -21,9 +21,9 @@ from retailflow.functions.numeric import EXACT_SUM
 from retailflow.functions.times import as_time
 from retailflow.operators.order_lines import DEFAULT_BOUND_SECONDS
 from retailflow.operators.sizes import estimated_bytes
-from retailflow.session import cached, concurrently
-from retailflow.sinks.tables import TableSpec
-from retailflow.sinks.warehouse import Warehouse, as_messages, rejects, topic_spec
+from retailflow.session import concurrently
+from retailflow.sinks.tables import DELETED, TableSpec
+from retailflow.sinks.warehouse import Warehouse, as_messages, rejects, update_topic_spec
 from retailflow.sources.feeds import DEFAULT_BYTES_PER_BATCH, intake_cap
 from retailflow.sources.tables import read_table
 from retailflow.streaming.backlog import in_arrival_order
@@ -40,11 +40,13 @@ from retailflow.streaming.order_facts import (
 from retailflow.streaming.order_feeds import repeated_ids, report_joined_rows, sides
 from retailflow.streaming.order_wide import WIDE, WideJoin
 
-WIDE_TOPIC = topic_spec("wide_rows", "seq bigint")
+WIDE_TOPIC = update_topic_spec("wide_rows", "seq bigint")
+# The wide rows themselves lie on the topic. To withdraw one, it is enough to know that it was sent.
+_SENT = f"order_detail_id bigint, order_id bigint, {DELETED} boolean"
 _JOIN = WideJoin(
     orders=TableSpec("topic_join/orders", f"{ORDER_FACT}, seq bigint", ("id",), ("seq",), range_by="id"),
     lines=TableSpec("topic_join/lines", f"{LINE_FACT}, seq bigint", ("id",), ("seq",), range_by="id"),
-    rows=replace(WIDE, name="topic_join/rows", partition_by=()),
+    rows=replace(WIDE, name="topic_join/rows", columns=_SENT, partition_by=()),
     looks_up_products=False,
 )
 
@@ -76,9 +78,15 @@ def _payloads(context: JobContext, topic: TableSpec, columns: str, max_bytes: in
     return messages.selectExpr(*further, f"inline(array(from_json(payload, '{columns}')))")
 
 
-def _wide_messages(rows: DataFrame, batch: int) -> DataFrame:
+def _wide_messages(whole: DataFrame, gone: DataFrame, batch: int) -> DataFrame:
     """A line is sent at most once per batch, so the batch's number puts its messages in order."""
-    return as_messages(rows.withColumn("seq", F.lit(batch)), "DWS_ORDER_DETAIL_WIDE", "order_detail_id", rows.columns)
+    topic = "DWS_ORDER_DETAIL_WIDE"
+    sent, withdrawn = (
+        as_messages(rows.withColumn("seq", F.lit(batch)), topic, "order_detail_id", rows.columns)
+        for rows in (whole, gone)
+    )
+    # A union hides that the topic is constant, and the write would then sort all messages by it.
+    return sent.union(withdrawn.withColumn("payload", F.lit(None))).withColumn("topic", F.lit(topic))
 
 
 def join_fact_topics(
@@ -92,7 +100,7 @@ def join_fact_topics(
     orders = _payloads(context, ORDER_TOPIC, ORDER_FACT, max_bytes, "'order_info' AS feed", "revision AS seq")
     lines = _payloads(context, LINE_TOPIC, LINE_FACT, max_bytes, "'order_detail' AS feed", "seq")
 
-    def process(batch: DataFrame, store: Warehouse) -> None:
+    def join(batch: DataFrame, store: Warehouse) -> None:
         order_messages, line_messages = sides(batch)
         changed_orders, changed_lines = concurrently(
             store.spark,
@@ -100,31 +108,49 @@ def join_fact_topics(
             lambda: store.table(_JOIN.lines).advance(line_messages).new,
         )
         undated = batch.withColumn("reason", F.when(as_time("create_time").isNull(), "bad_time"))
-        with _JOIN.update(store, changed_orders, changed_lines, bound_seconds) as (previous, written):
+        with _JOIN.update(store, changed_orders, changed_lines, bound_seconds) as (previous, written, whole):
             gone = previous.join(written, "order_detail_id", "left_anti")
-            sent, withdrawn = (_wide_messages(rows, store.load.number) for rows in (written, gone))
             concurrently(
                 store.spark,
-                lambda: store.publish(WIDE_TOPIC, sent.union(withdrawn.withColumn("payload", F.lit(None)))),
+                lambda: store.publish(WIDE_TOPIC, _wide_messages(whole, gone, store.load.number)),
                 lambda: store.quarantine().append(rejects(undated, "seq", "to_json(struct(* EXCEPT (reason)))")),
                 lambda: report_joined_rows(store, repeated_ids(batch), written),
             )
 
-    return context.start("join_fact_topics", orders.unionByName(lines, allowMissingColumns=True), process, cache=True)
+    def process(batch: DataFrame, store: Warehouse) -> None:
+        with store.spooled(batch) as parsed:
+            join(parsed, store)
+
+    return context.start("join_fact_topics", orders.unionByName(lines, allowMissingColumns=True), process, cache=False)
+
+
+def _blanked(rows: DataFrame) -> DataFrame:
+    """Blank the attributes that ``rolled_up`` leaves out."""
+    bits = {name: 1 << place for place, name in enumerate(reversed(_ATTRIBUTES))}
+    return rows.withColumns({name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()})
 
 
 def _with_cell(rows: DataFrame) -> DataFrame:
     """Blank the attributes that ``rolled_up`` leaves out, and name the cell that the rest describe."""
-    bits = {name: 1 << place for place, name in enumerate(reversed(_ATTRIBUTES))}
-    kept = {name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()}
-    return rows.withColumns(kept).withColumn("cell", F.to_json(F.struct("rolled_up", *_ATTRIBUTES)))
+    return _blanked(rows).withColumn("cell", F.to_json(F.struct("rolled_up", *_ATTRIBUTES)))
+
+
+def _both_ways(rows: DataFrame) -> DataFrame:
+    """Each row with and without its category."""
+    return _blanked(rows.withColumn("rolled_up", F.explode(F.lit([0, _WITHOUT_CATEGORY]))))
 
 
-def _add_to_cube(changes: DataFrame, store: Warehouse) -> None:
-    """Sum up the changes of orders, and add them to their own cells and to all that leave out further attributes."""
-    finest = changes.groupBy("rolled_up", *_ATTRIBUTES).agg(
-        *(F.sum(name).alias(name) for name in ("lines", "amount")),
-        F.expr("sum(int(had + lines > 0) - int(had > 0)) AS order_count"),
+def _add_to_cube(signed: DataFrame, changes: DataFrame, store: Warehouse) -> None:
+    """Add the ``signed`` lines and the ``changes`` of orders to their own cells and to all that leave out more."""
+    sales = signed.groupBy(*_ATTRIBUTES).agg(
+        F.sum("sign").alias("lines"), F.expr(f"sum(CAST(sign * final_detail_amount AS {EXACT_SUM})) AS amount")
+    )
+    orders = changes.groupBy("rolled_up", *_ATTRIBUTES).agg(
+        F.expr("sum(int(had + lines > 0) - int(had > 0)) AS order_count")
+    )
+    parts = _both_ways(sales).unionByName(orders, allowMissingColumns=True)
+    finest = parts.groupBy("rolled_up", *_ATTRIBUTES).agg(
+        *(F.sum(name).alias(name) for name in ("lines", "order_count", "amount"))
     )
     further = F.explode(F.lit([bits for bits in range(2 ** len(_ATTRIBUTES)) if not bits & _WITHOUT_CATEGORY]))
     cells = _with_cell(finest.withColumn("further", further).withColumn("rolled_up", F.expr("rolled_up | further")))
@@ -145,17 +171,15 @@ def keep_sales_cube(context: JobContext, max_bytes: int = DEFAULT_BYTES_PER_BATC
     def process(batch: DataFrame, store: Warehouse) -> None:
         old, new = store.table(_COUNTED_LINES).advance(batch)
         signed = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1))).where("order_id IS NOT NULL")
-        both_ways = _with_cell(signed.withColumn("rolled_up", F.explode(F.lit([0, _WITHOUT_CATEGORY]))))
-        differences = both_ways.groupBy("order_id", "cell", "rolled_up", *_ATTRIBUTES).agg(
-            F.sum("sign").alias("lines"), F.expr(f"sum(CAST(sign * final_detail_amount AS {EXACT_SUM})) AS amount")
-        )
+        counts = _both_ways(signed).groupBy("order_id", "rolled_up", *_ATTRIBUTES).agg(F.sum("sign").alias("lines"))
+        differences = _with_cell(counts)
         per_order, key = store.table(_LINES_PER_ORDER), list(_LINES_PER_ORDER.key)
         before = per_order.fetch(differences.select(*key)).withColumnRenamed("lines", "had")
-        with cached(differences.join(before, key, "left").fillna({"had": 0})) as changes:
+        with store.spooled(differences.join(before, key, "left").fillna({"had": 0})) as changes:
             concurrently(
                 store.spark,
                 lambda: per_order.upsert(changes.selectExpr(*key, "had + lines AS lines")),
-                lambda: _add_to_cube(changes, store),
+                lambda: _add_to_cube(signed, changes, store),
             )
 
     return context.start("keep_sales_cube", wide_rows, process)

@@ -19,6 +19,7 @@ class Work:
     jobs: int = 0
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
     operators: set[str] = field(default_factory=set)
 
     def add(self, event: dict) -> None:
@@ -26,6 +27,7 @@ class Work:
         if metrics := event.get("Task Metrics"):
             self.rows_read += metrics["Input Metrics"]["Records Read"]
             self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            self.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         nodes = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
         while nodes:
             self.operators.add(nodes[-1]["nodeName"])
